@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Ship this module's functions inside the task instead of importing it on
+# the workers, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def _normal(s: str | None) -> str | None:

@@ -33,16 +33,7 @@ def decode_images(messages: DataFrame, fields: list[tuple[str, str]], keep: list
     return E.keep_rows(env, E.decoded_after(_env()), cols)
 
 
-def change_log(messages: DataFrame, fields: list[tuple[str, str]], extra: list[str] | None = None) -> DataFrame:
-    """Typed change log: one row per record whose value is a JSON object with a payload object.
-
-    Columns: topic, partition, offset, op, before_*, after_*, source_ts,
-    capture_ts (UTC instants), snapshot, server_id, source_file, source_pos,
-    source_row, plus the record columns named in ``extra`` and, when asked for,
-    ``source_table`` and ``capture_ms`` / ``source_ms`` (epoch milliseconds).
-    """
-    extra = extra or []
-    env = E.with_envelope(messages)
+def _log_exprs(fields: list[tuple[str, str]], extra: list[str]) -> list[Column]:
     p = E.payload(_env())
     src = p.getField("source")
     derived = {
@@ -52,9 +43,10 @@ def change_log(messages: DataFrame, fields: list[tuple[str, str]], extra: list[s
         "timestamp": F.col("timestamp"),
         "key": F.col("key"),
         "value": F.col("value"),
+        "capture_date": F.to_date(F.col("timestamp")),
         "_after_is_obj": E.is_object(p.getField("after")),
     }
-    cols = (
+    return (
         [F.col(c) for c in RECORD_COLUMNS]
         + [p.getField("op").alias("op")]
         + E.image_struct(p.getField("before"), fields, "before_")
@@ -70,7 +62,39 @@ def change_log(messages: DataFrame, fields: list[tuple[str, str]], extra: list[s
         ]
         + [derived[c].alias(c) for c in extra]
     )
-    return E.keep_rows(env, E.has_payload(_env()), cols)
+
+
+def change_log(messages: DataFrame, fields: list[tuple[str, str]], extra: list[str] | None = None) -> DataFrame:
+    """Typed change log: one row per record whose value is a JSON object with a payload object.
+
+    Columns: topic, partition, offset, op, before_*, after_*, source_ts,
+    capture_ts (UTC instants), snapshot, server_id, source_file, source_pos,
+    source_row, plus derived columns named in ``extra``: source_table,
+    source_ms / capture_ms (epoch milliseconds), timestamp, key, value,
+    capture_date and _after_is_obj.
+    """
+    env = E.with_envelope(messages)
+    return E.keep_rows(env, E.has_payload(_env()), _log_exprs(fields, extra or []))
+
+
+def classified_records(messages: DataFrame, fields: list[tuple[str, str]], extra: list[str] | None = None) -> DataFrame:
+    """Every record, parsed once, with its change-log columns (null unless landed),
+    ``landed`` (it is a change-log row), ``kind`` (the op, 'tombstone' or
+    'unreadable'), ``reason`` (why it is rejected, or null) and ``raw`` bytes."""
+    env = E.with_envelope(messages)
+    e = _env()
+    kind = (
+        F.when(F.col("value").isNull(), F.lit("tombstone"))
+        .when(E.has_payload(e), E.payload(e).getField("op"))
+        .otherwise(F.lit("unreadable"))
+    )
+    return env.select(
+        *_log_exprs(fields, extra or []),
+        E.has_payload(e).alias("landed"),
+        kind.alias("kind"),
+        E.reject_reason(F.col("value"), e, fields).alias("reason"),
+        F.col("value").alias("raw"),
+    )
 
 
 def log_columns(fields: list[tuple[str, str]]) -> list[str]:

@@ -29,24 +29,6 @@ def rejected_records(messages: DataFrame, fields: list[tuple[str, str]]) -> Data
     )
 
 
-def classify_records(messages: DataFrame, fields: list[tuple[str, str]], extra: list[str] | None = None) -> DataFrame:
-    """Every record with its kind: the op for change-log rows, 'tombstone', or
-    'unreadable' (unparsable or no payload), plus the reject reason if any."""
-    extra = extra or []
-    env = E.with_envelope(messages)
-    e = F.col(E.ENVELOPE_COLUMN)
-    reason = E.reject_reason(F.col("value"), e, fields)
-    kind = (
-        F.when(F.col("value").isNull(), F.lit("tombstone"))
-        .when(E.has_payload(e), E.payload(e).getField("op"))
-        .otherwise(F.lit("unreadable"))
-    )
-    return env.select(
-        "topic", "partition", "offset", *extra, kind.alias("kind"), reason.alias("reason"),
-        E.has_payload(e).alias("landed"),
-    )
-
-
 def offset_coverage(messages: DataFrame) -> DataFrame:
     """Per topic partition: offset range, records, missing offsets, broker time range."""
     return messages.groupBy("topic", "partition").agg(

@@ -60,24 +60,28 @@ def _fits(path: str, kind: str) -> str:
     return f"({t} IS NULL OR {t} = 'NULL' OR {ok})"
 
 
-def _rejects_sql(table: str, fields) -> str:
+def reason_sql(fields) -> str:
+    """SQL CASE giving a parsed record's reject reason (null when usable or a tombstone)."""
     bad_field = " OR ".join(
         f"(json_type(j, '$.payload.{img}') = 'OBJECT' AND NOT {_fits(f'$.payload.{img}.{n}', k)})"
         for img in ("before", "after")
         for n, k in fields
     )
     op = "json_extract_string(j, '$.payload.op')"
-    reason = (
-        "CASE WHEN j IS NULL THEN 'unparsable' "
+    return (
+        "CASE WHEN value IS NULL THEN NULL WHEN j IS NULL THEN 'unparsable' "
         "WHEN coalesce(json_type(j, '$.payload'), 'NULL') <> 'OBJECT' THEN 'no_payload' "
         f"WHEN {op} IS NULL OR {op} NOT IN ('r', 'c', 'u', 'd') "
         f"OR coalesce(json_type(j, CASE WHEN {op} = 'd' THEN '$.payload.before' ELSE '$.payload.after' END), 'NULL') <> 'OBJECT' "
         "THEN 'bad_envelope' "
         f"WHEN {bad_field} THEN 'bad_field' END"
     )
+
+
+def _rejects_sql(table: str, fields) -> str:
     return (
         f"SELECT topic, \"partition\", \"offset\", reason, value AS raw FROM "
-        f"(SELECT *, {reason} AS reason FROM ({S.parsed(table)}) WHERE value IS NOT NULL) WHERE reason IS NOT NULL"
+        f"(SELECT *, {reason_sql(fields)} AS reason FROM ({S.parsed(table)})) WHERE reason IS NOT NULL"
     )
 
 

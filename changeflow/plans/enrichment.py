@@ -118,7 +118,7 @@ SINK_NOT_NULL_QUARANTINE_SQL = (
     "CASE WHEN p.birth_year IS NULL THEN 'null_birth_year' END, CASE WHEN p.location IS NULL THEN 'null_location' END, "
     "CASE WHEN p.gender IS NULL THEN 'null_gender' END, CASE WHEN p.activity_type IS NULL THEN 'null_activity_type' END, "
     "CASE WHEN length(p.location) > 100 THEN 'long_location' END, CASE WHEN length(p.gender) > 10 THEN 'long_gender' END, "
-    "CASE WHEN length(p.activity_type) > 100 THEN 'long_activity_type' END], x -> x IS NOT NULL)) AS rule) r"
+    "CASE WHEN length(p.activity_type) > 100 THEN 'long_activity_type' END], lambda x: x IS NOT NULL)) AS rule) r"
 )
 SPORT_COUNTS_SQL = f"SELECT location, activity_type, count(*) AS count FROM ({S.STORED}) GROUP BY location, activity_type"
 USER_COUNTS_SQL = f"SELECT location, user_id, count(*) AS count FROM ({S.STORED}) GROUP BY location, user_id"
@@ -176,3 +176,8 @@ LATE_USER_MATCHES_SQL = (
     f"JOIN ({S.images('activity_messages', ACTIVITY_FIELDS, keep='\"partition\", \"offset\", \"timestamp\"')}) a "
     f"ON u.id = a.user_id WHERE u.\"timestamp\" > a.\"timestamp\""
 )
+STORED_USER_ACTIVITY_SQL = S.STORED
+USER_ACTIVITY_STREAM_STATIC_SQL = (
+    f"SELECT a.user_id, a.id AS activity_id, u.birth_year, u.location, u.gender, a.activity_type, a.intensity, "
+    f"a.duration FROM user_export u JOIN ({S.ACTIVITY_IMAGES}) a ON u.id = a.user_id"
+)

@@ -1,0 +1,120 @@
+"""The enrichment stream: decoded user images joined to decoded activity images.
+
+Both topics are read from their earliest record. The join keeps both sides'
+state for good (no watermark), so a workout whose user arrives later, however
+much later, still matches; RocksDB holds that state. Each pair is emitted in
+the micro-batch where its later half arrives.
+
+Sinks:
+
+* :func:`to_table` appends accepted pairs to the ``user_activity`` table and
+  breaking pairs, with their rule, to a quarantine table. Each micro-batch is
+  written into its own batch partition with a partition overwrite, so a batch
+  replayed after a crash replaces its partial output: exactly once across
+  restarts, given the checkpoint.
+* :func:`to_console` prints the decoded input schemas, then every micro-batch.
+* :func:`to_files` appends every pair to a parquet folder (the file sink's
+  own log makes it exactly once).
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from changeflow.operators import leaders as LD
+from changeflow.operators.changelog import decode_images
+from changeflow.operators.enrich import enrich
+from changeflow.schemas import ACTIVITY_FIELDS, USER_FIELDS
+from changeflow.sinks.tables import write_batch
+from changeflow.streaming.runner import start, use_rocksdb_state
+
+
+def decoded_streams(user_records: DataFrame, activity_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Typed after-images of both topics' record streams."""
+    return decode_images(user_records, USER_FIELDS), decode_images(activity_records, ACTIVITY_FIELDS)
+
+
+def enriched_stream(user_records: DataFrame, activity_records: DataFrame) -> DataFrame:
+    """Stream of (user image, activity image) pairs; unbounded symmetric join state."""
+    users, activities = decoded_streams(user_records, activity_records)
+    return enrich(users, activities)
+
+
+def table_writer(table_path: str, quarantine_path: str):
+    """foreachBatch function: accepted pairs to the table, rejected pairs (one row
+    per broken rule) to the quarantine, both idempotent by batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write_batch(LD.stored_rows(batch), table_path, batch_id)
+            write_batch(LD.rejected_pairs(batch), quarantine_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def to_table(user_records: DataFrame, activity_records: DataFrame, table_path: str, quarantine_path: str,
+             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the enrichment job that appends to the user_activity table."""
+    use_rocksdb_state(user_records.sparkSession)
+    pairs = enriched_stream(user_records, activity_records)
+    writer = pairs.writeStream.foreachBatch(table_writer(table_path, quarantine_path))
+    return start(writer, checkpoint, trigger)
+
+
+def to_files(user_records: DataFrame, activity_records: DataFrame, path: str, checkpoint: str,
+             trigger: dict | None = None) -> StreamingQuery:
+    """Start the enrichment job appending every emitted pair to a parquet folder."""
+    use_rocksdb_state(user_records.sparkSession)
+    pairs = enriched_stream(user_records, activity_records)
+    return start(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
+
+
+def console_printer(capture_path: str | None = None, out=None):
+    """foreachBatch function printing a whole micro-batch (every row, untruncated).
+
+    With ``capture_path`` the printed rows are also kept, per batch id, so a
+    caller can read back exactly what was printed.
+    """
+
+    def show(batch: DataFrame, batch_id: int) -> None:
+        stream = out or sys.stdout
+        batch.persist()
+        try:
+            n = batch.count()
+            print("-------------------------------------------", file=stream)
+            print(f"Batch: {batch_id}", file=stream)
+            print("-------------------------------------------", file=stream)
+            stream.flush()
+            batch.show(max(n, 1), truncate=False)
+            if capture_path:
+                write_batch(batch, capture_path, batch_id)
+        finally:
+            batch.unpersist()
+
+    return show
+
+
+def to_console(user_records: DataFrame, activity_records: DataFrame, checkpoint: str,
+               trigger: dict | None = None, capture_path: str | None = None) -> StreamingQuery:
+    """Print both decoded input schemas, then start printing every micro-batch of pairs."""
+    use_rocksdb_state(user_records.sparkSession)
+    users, activities = decoded_streams(user_records, activity_records)
+    activities.printSchema()
+    users.printSchema()
+    pairs = enrich(users, activities)
+    return start(pairs.writeStream.foreachBatch(console_printer(capture_path)), checkpoint, trigger)
+
+
+def stream_static(activity_records: DataFrame, users: DataFrame, path: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Join the activity stream to a static user table; no join state is kept,
+    so a workout whose user is missing from the table never matches."""
+    activities = decode_images(activity_records, ACTIVITY_FIELDS)
+    pairs = enrich(users, activities)
+    return start(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)

@@ -1,0 +1,194 @@
+"""Streaming jobs run to completion over landed topic records.
+
+Each function reads the two topics' records of a data directory as file
+streams (the offline stand-in for the Kafka topics), runs its job until the
+streams are drained, in a fresh folder under the session's shared folder, and
+returns what the job wrote. Pointed at Kafka sources and left running, the
+same jobs serve production.
+"""
+
+from __future__ import annotations
+
+import os
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from changeflow.operators import changelog as L
+from changeflow.plans.common import work_dir
+from changeflow.schemas import ACTIVITY_LOG_FIELDS, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
+from changeflow.sinks.tables import read_batches
+from changeflow.sources import tables
+from changeflow.sources.tables import message_stream
+from changeflow.streaming import enrich as EN
+from changeflow.streaming import landing as LA
+from changeflow.streaming import tables as TB
+from changeflow.streaming.synthetic import synthetic_activities
+
+DRAIN = {"availableNow": True}
+
+
+def topic_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
+    """The user and activity record streams of a data directory."""
+    users = message_stream(spark, data_dir, f"{tables.USER_MESSAGES}.parquet", max_files_per_trigger)
+    acts = message_stream(spark, data_dir, f"{tables.ACTIVITY_MESSAGES}.parquet", max_files_per_trigger)
+    return users, acts
+
+
+def _await(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pairs the unbounded stream-stream join emits, over all micro-batches."""
+    work = work_dir(spark, "stream_user_activity")
+    users, acts = topic_streams(spark, data_dir)
+    _await(EN.to_files(users, acts, os.path.join(work, "pairs"), os.path.join(work, "checkpoint"), DRAIN))
+    return spark.read.schema(USER_ACTIVITY_SCHEMA).parquet(os.path.join(work, "pairs"))
+
+
+def run_enrich_to_table(spark: SparkSession, user_records: DataFrame, activity_records: DataFrame,
+                        work: str, trigger: dict | None = None):
+    return EN.to_table(user_records, activity_records, os.path.join(work, "user_activity"),
+                       os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"), trigger or DRAIN)
+
+
+def enrich_changes_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user_activity table the enrichment job writes once both streams are drained."""
+    work = work_dir(spark, "enrich_changes_to_table")
+    users, acts = topic_streams(spark, data_dir)
+    _await(run_enrich_to_table(spark, users, acts, work))
+    return read_batches(spark, os.path.join(work, "user_activity"), USER_ACTIVITY_SCHEMA).select(
+        *USER_ACTIVITY_COLUMNS
+    )
+
+
+def enrich_changes_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row the console job printed, read back in full."""
+    work = work_dir(spark, "enrich_changes_to_console")
+    users, acts = topic_streams(spark, data_dir)
+    capture = os.path.join(work, "printed")
+    _await(EN.to_console(users, acts, os.path.join(work, "checkpoint"), DRAIN, capture))
+    return read_batches(spark, capture, USER_ACTIVITY_SCHEMA).select(*USER_ACTIVITY_COLUMNS)
+
+
+def city_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """city_stats after a refresh run that starts once the enrichment job has drained both streams."""
+    work = work_dir(spark, "city_stats_refresh")
+    users, acts = topic_streams(spark, data_dir)
+    _await(run_enrich_to_table(spark, users, acts, work))
+    target = os.path.join(work, "city_stats")
+    TB.refresh_loop(spark, os.path.join(work, "user_activity"), target, runs=1)
+    return spark.read.parquet(target)
+
+
+def user_activity_stream_static(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity stream joined to the exported user table held static."""
+    work = work_dir(spark, "user_activity_stream_static")
+    _, acts = topic_streams(spark, data_dir)
+    path = os.path.join(work, "pairs")
+    _await(EN.stream_static(acts, tables.user_export(spark, data_dir), path, os.path.join(work, "checkpoint"), DRAIN))
+    return spark.read.schema(USER_ACTIVITY_SCHEMA).parquet(path)
+
+
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, acts = topic_streams(spark, data_dir)
+    return users.unionByName(acts)
+
+
+def stream_change_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records landed in the change-log tables: topic, partition, offset, op."""
+    work = work_dir(spark, "stream_change_log_landing")
+    out = os.path.join(work, "tables")
+    _await(LA.land(_records(spark, data_dir), out, os.path.join(work, "checkpoint"), trigger=DRAIN))
+    logs = [
+        read_batches(spark, os.path.join(out, f"{name}_log")).select("topic", "partition", "offset", "op")
+        for name in ("user", "activity")
+    ]
+    return logs[0].unionByName(logs[1])
+
+
+def landed_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
+    """The user and activity change-log tables and the quarantine of a landing folder."""
+    return {
+        "user_log": read_batches(spark, os.path.join(out, "user_log")).select(*L.log_columns(USER_FIELDS)),
+        "activity_log": read_batches(spark, os.path.join(out, "activity_log")).select(
+            *L.log_columns(ACTIVITY_LOG_FIELDS)),
+        "quarantine": read_batches(spark, os.path.join(out, "quarantine")),
+    }
+
+
+def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "stream_rejected_messages")
+    path = os.path.join(work, "quarantine")
+    _await(LA.rejects(_records(spark, data_dir), path, os.path.join(work, "checkpoint"), trigger=DRAIN))
+    return spark.read.parquet(path).select("topic", "partition", "offset", "reason", "raw")
+
+
+def stream_op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "stream_op_counts")
+    path = os.path.join(work, "op_counts")
+    _await(LA.op_counts(_records(spark, data_dir), path, os.path.join(work, "checkpoint"), trigger=DRAIN))
+    return spark.read.parquet(path)
+
+
+def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    work = work_dir(spark, "stream_dedupe_messages")
+    path = os.path.join(work, "passed")
+    _await(LA.dedupe(_records(spark, data_dir), path, os.path.join(work, "checkpoint"), trigger=DRAIN))
+    return spark.read.parquet(path).select("topic", "partition", "offset", "op", "id")
+
+
+def stream_apply_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current user table kept by the user change stream, once drained."""
+    work = work_dir(spark, "stream_apply_user_changes")
+    table = os.path.join(work, "users")
+    TB.init_user_table(tables.user_export(spark, data_dir), table)
+    users, _ = topic_streams(spark, data_dir)
+    _await(TB.apply_user_changes(users, table, os.path.join(work, "checkpoint"), DRAIN))
+    return TB.read_user_table(spark, table)
+
+
+def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published city leaders after the joined stream is drained."""
+    work = work_dir(spark, "stream_city_stats")
+    users, acts = topic_streams(spark, data_dir)
+    published = os.path.join(work, "city_stats")
+    _await(TB.city_stats_stream(users, acts, os.path.join(work, "counts"), published,
+                                os.path.join(work, "checkpoint"), DRAIN))
+    return spark.read.parquet(published).select(
+        "city", "popular_sport", "popular_sport_count", "most_active_user", "most_active_user_activity_count"
+    )
+
+
+def synthetic_activity_stream(spark: SparkSession, data_dir: str, batches: int = 3,
+                              rows_per_batch: int | None = None) -> DataFrame:
+    """A few micro-batches of the synthetic workout stream for load tests.
+
+    Workouts go to users of the exported user table, with sports seen in the
+    exported workouts; by default each micro-batch holds as many rows as there
+    are exported workouts.
+    """
+    work = work_dir(spark, "synthetic_activity_stream")
+    users = tables.user_export(spark, data_dir)
+    sports = tables.activity_export(spark, data_dir).select("activity_type")
+    n = rows_per_batch or tables.activity_export(spark, data_dir).count()
+    stream = synthetic_activities(spark, users, sports, rows_per_batch=n)
+    path = os.path.join(work, "activity")
+    q = stream.writeStream.format("parquet").option("path", path).option(
+        "checkpointLocation", os.path.join(work, "checkpoint")).trigger(processingTime="0 seconds").start()
+    deadline = time.time() + 600
+    try:
+        while time.time() < deadline:
+            q.awaitTermination(0.2)
+            if q.exception() is not None:
+                raise q.exception()
+            progress = q.lastProgress
+            if progress and progress.get("batchId", -1) >= batches - 1:
+                break
+    finally:
+        q.stop()
+    return spark.read.parquet(path).select("id", "user_id", "activity_type", "intensity", "duration", "datetime")

@@ -1,0 +1,137 @@
+"""Streams that land, audit and deduplicate the change topics.
+
+The two topics' record streams share one layout, so jobs over both take their
+union; each record is decoded with the fields of its own topic.
+"""
+
+from __future__ import annotations
+
+import os
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from changeflow.operators import changelog as L
+from changeflow.operators.quality import rejected_records
+from changeflow.schemas import ACTIVITY_LOG_FIELDS, ACTIVITY_TOPIC, CHANGE_OPS, USER_FIELDS, USER_TOPIC
+from changeflow.sinks.tables import replace_table, write_batch
+from changeflow.streaming.runner import start, use_rocksdb_state
+
+# The state function runs on executors; ship it with the task instead of
+# requiring the package to be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def topic_fields(user_topic: str = USER_TOPIC, activity_topic: str = ACTIVITY_TOPIC):
+    return {user_topic: ("user", USER_FIELDS), activity_topic: ("activity", ACTIVITY_LOG_FIELDS)}
+
+
+def landing_writer(out_dir: str, topics: dict):
+    """foreachBatch function: per topic, the typed change log and the quarantine,
+    each written idempotently into the batch's partition."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for topic, (name, fields) in topics.items():
+                recs = L.classified_records(batch.where(F.col("topic") == topic), fields)
+                recs = recs.persist()
+                write_batch(recs.where(F.col("landed")).select(*L.log_columns(fields)),
+                            os.path.join(out_dir, f"{name}_log"), batch_id)
+                write_batch(recs.where(F.col("reason").isNotNull()).select(
+                    "topic", "partition", "offset", "reason", "raw"), os.path.join(out_dir, "quarantine"), batch_id)
+                recs.unpersist()
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def land(records: DataFrame, out_dir: str, checkpoint: str, topics: dict | None = None,
+         trigger: dict | None = None) -> StreamingQuery:
+    """Continuously land both topics as typed change-log tables plus a quarantine."""
+    topics = topics or topic_fields()
+    return start(records.writeStream.foreachBatch(landing_writer(out_dir, topics)), checkpoint, trigger)
+
+
+def rejects(records: DataFrame, path: str, checkpoint: str, topics: dict | None = None,
+            trigger: dict | None = None) -> StreamingQuery:
+    """Continuously append unusable records, with their reason, to a quarantine folder."""
+    topics = topics or topic_fields()
+    parts = [rejected_records(records.where(F.col("topic") == t), fields) for t, (_, fields) in topics.items()]
+    stream = parts[0]
+    for p in parts[1:]:
+        stream = stream.unionByName(p)
+    return start(stream.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
+
+
+def op_counts(records: DataFrame, path: str, checkpoint: str, topics: dict | None = None,
+              trigger: dict | None = None) -> StreamingQuery:
+    """Running record counts per topic and kind; the counts table is replaced after
+    each micro-batch from the aggregation state (one row per topic and kind)."""
+    use_rocksdb_state(records.sparkSession)
+    topics = topics or topic_fields()
+    parts = [L.classified_records(records.where(F.col("topic") == t), fields).select("topic", "kind")
+             for t, (_, fields) in topics.items()]
+    kinds = parts[0]
+    for p in parts[1:]:
+        kinds = kinds.unionByName(p)
+    counts = kinds.groupBy("topic", "kind").agg(F.count(F.lit(1)).alias("records"))
+    schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("kind", T.StringType()),
+                           T.StructField("records", T.LongType())])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        replace_table(batch, path, schema)
+
+    return start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
+
+
+_PASSED = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
+    T.StructField("offset", T.LongType()), T.StructField("op", T.StringType()), T.StructField("id", T.LongType()),
+])
+
+
+def _first_delivery(key, pdfs, state: GroupState):
+    """Pass the earliest record of a change identity the first time it is seen."""
+    if state.exists:
+        return
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return
+    rows = pd.concat(frames).sort_values(["partition", "offset"])
+    state.update((True,))
+    yield rows.head(1)[["topic", "partition", "offset", "op", "id"]]
+
+
+def dedupe(records: DataFrame, path: str, checkpoint: str, topics: dict | None = None,
+           trigger: dict | None = None) -> StreamingQuery:
+    """Drop redelivered change records before downstream use.
+
+    State per change identity remembers that it passed, with no expiry: a
+    replay after a connector outage can come any number of micro-batches
+    later. Within one micro-batch the copy with the smallest (partition,
+    offset) passes.
+    """
+    use_rocksdb_state(records.sparkSession)
+    topics = topics or topic_fields()
+    parts = []
+    for t, (_, fields) in topics.items():
+        log = L.change_log(records.where(F.col("topic") == t), fields, ["source_table"])
+        parts.append(log.where(F.col("op").isin(*CHANGE_OPS)).select(
+            "topic", "partition", "offset", "op", L.change_id(log).alias("id"),
+            "source_table", "source_file", "source_pos", "source_row"))
+    changes = parts[0]
+    for p in parts[1:]:
+        changes = changes.unionByName(p)
+    passed = changes.groupBy("source_table", "id", "source_file", "source_pos", "source_row").applyInPandasWithState(
+        _first_delivery, _PASSED, T.StructType([T.StructField("seen", T.BooleanType())]), "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return start(passed.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)

@@ -1,0 +1,47 @@
+"""Starting streaming queries with a checkpoint, and file-system helpers.
+
+Stateful queries keep their state in RocksDB (off-heap, spilled to local disk
+and checkpointed), because the join state of the enrichment stream is never
+evicted and outgrows executor heaps.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Select the RocksDB state store unless a provider is already configured."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
+def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a query on its checkpoint. ``trigger`` is passed to ``DataStreamWriter.trigger``;
+    the default runs micro-batches continuously until stopped."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
+def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process everything available now, in as many micro-batches as the source
+    limits allow, then stop."""
+    q = start(writer, checkpoint, {"availableNow": True})
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))

@@ -1,0 +1,153 @@
+"""Tables kept up to date from the streams.
+
+* **Current user table** (merge on read). The table is a base snapshot plus
+  the changes each micro-batch upserts or deletes, stored per batch id. Reading
+  it applies, per id, the last change in log order over the base row, so a
+  replayed batch changes nothing (it overwrites its own partition with the
+  same changes) and a change older than one already applied loses.
+* **Running city counts**. Each micro-batch adds its (city, sport) and
+  (city, user) counts to the previous version of the counts table, written as
+  a new version named by the batch id, then republishes the city leaders. A
+  replayed batch rebuilds its version from the previous one, so counts never
+  double.
+* **City stats refresh**. A loop rereads the whole stored user_activity table,
+  recomputes the leaders and replaces city_stats, 10 seconds after each run.
+"""
+
+from __future__ import annotations
+
+import os
+import threading
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from changeflow.operators import changes as CH
+from changeflow.operators import leaders as LD
+from changeflow.operators.changelog import change_log
+from changeflow.schemas import CHANGE_OPS, CITY_STATS_SCHEMA, USER_FIELDS
+from changeflow.sinks.tables import read_batches, replace_table, write_batch, write_table
+from changeflow.streaming.enrich import enriched_stream
+from changeflow.streaming.runner import path_exists, start, use_rocksdb_state
+
+USER_STATE_FIELDS = ["birth_year", "location", "gender"]
+
+
+# Current user table ----------------------------------------------------------
+
+def init_user_table(users: DataFrame, table_dir: str) -> None:
+    """Write the base snapshot: the export with identical repeats collapsed."""
+    write_table(users.select("id", *USER_STATE_FIELDS), os.path.join(table_dir, "base"))
+
+
+def user_change_writer(table_dir: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, os.path.join(table_dir, "changes"), batch_id)
+
+    return write
+
+
+def apply_user_changes(records: DataFrame, table_dir: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Upsert and delete the user changes of each micro-batch into the current user table."""
+    log = change_log(records, USER_FIELDS, ["source_table"])
+    changes = log.where(F.col("op").isin(*CHANGE_OPS))
+    writer = changes.writeStream.foreachBatch(user_change_writer(table_dir))
+    return start(writer, checkpoint, trigger)
+
+
+def read_user_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The current user table: base rows with every applied change merged in."""
+    base = spark.read.parquet(os.path.join(table_dir, "base"))
+    changes_path = os.path.join(table_dir, "changes")
+    if not path_exists(spark, changes_path):
+        return CH.current_rows(base, _empty_log(spark), USER_STATE_FIELDS)
+    return CH.current_rows(base, read_batches(spark, changes_path), USER_STATE_FIELDS).where(
+        F.col("id").isNotNull()
+    )
+
+
+def _empty_log(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(
+        [], "op string, before_id bigint, after_id bigint, after_birth_year int, after_location string, "
+            "after_gender string, source_file string, source_pos bigint, source_row int, partition int, offset bigint"
+    )
+
+
+# Running city counts -------------------------------------------------------
+
+def _version_path(counts_dir: str, batch_id: int) -> str:
+    return os.path.join(counts_dir, f"v{batch_id:012d}")
+
+
+def city_counts_writer(counts_dir: str, published_path: str):
+    """foreachBatch function: fold the batch's pair counts into the running
+    counts and publish the leaders."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = LD.stored_rows(batch).where(F.col("location").isNotNull())
+        delta = rows.groupingSets(
+            [["location", "activity_type"], ["location", "user_id"]], "location", "activity_type", "user_id"
+        ).agg(F.count(F.lit(1)).alias("n"))
+        previous = _version_path(counts_dir, batch_id - 1)
+        if batch_id > 0 and path_exists(spark, previous):
+            delta = delta.unionByName(spark.read.parquet(previous))
+        keys = ["location", "activity_type", "user_id"]
+        running = delta.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
+        current = _version_path(counts_dir, batch_id)
+        write_table(running, current)
+        stored = spark.read.parquet(current)
+        replace_table(leaders_from_counts(stored), published_path, CITY_STATS_SCHEMA)
+
+    return write
+
+
+def leaders_from_counts(counts: DataFrame) -> DataFrame:
+    """City leaders from running counts: rows with a null user_id count sports,
+    rows with a null activity_type count users."""
+    sport = F.min(F.when(F.col("user_id").isNull(), F.struct((-F.col("n")).alias("neg"),
+                                                             F.col("activity_type").alias("item"))))
+    user = F.min(F.when(F.col("activity_type").isNull(), F.struct((-F.col("n")).alias("neg"),
+                                                                  F.col("user_id").alias("item"))))
+    best = counts.groupBy("location").agg(sport.alias("s"), user.alias("u"))
+    return best.select(
+        F.col("location").alias("city"), F.col("s.item").alias("popular_sport"),
+        (-F.col("s.neg")).alias("popular_sport_count"), F.col("u.item").alias("most_active_user"),
+        (-F.col("u.neg")).alias("most_active_user_activity_count"),
+    )
+
+
+def city_stats_stream(user_records: DataFrame, activity_records: DataFrame, counts_dir: str,
+                      published_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Maintain running city counts from the joined stream; publish leaders per micro-batch."""
+    use_rocksdb_state(user_records.sparkSession)
+    pairs = enriched_stream(user_records, activity_records)
+    return start(pairs.writeStream.foreachBatch(city_counts_writer(counts_dir, published_path)), checkpoint, trigger)
+
+
+# Periodic refresh ------------------------------------------------------------
+
+def refresh_once(spark: SparkSession, user_activity_path: str, city_stats_path: str) -> None:
+    """Reread the whole stored table and replace city_stats with its leaders."""
+    rows = read_batches(spark, user_activity_path)
+    replace_table(LD.city_leaders(rows), city_stats_path, CITY_STATS_SCHEMA)
+
+
+def refresh_loop(spark: SparkSession, user_activity_path: str, city_stats_path: str, interval_s: float = 10.0,
+                 runs: int | None = None, stop: threading.Event | None = None) -> int:
+    """Refresh city_stats every ``interval_s`` seconds after the previous run ends,
+    until ``stop`` is set or ``runs`` runs are done. Returns the runs made."""
+    made = 0
+    while (runs is None or made < runs) and not (stop and stop.is_set()):
+        refresh_once(spark, user_activity_path, city_stats_path)
+        made += 1
+        if runs is not None and made >= runs:
+            break
+        if stop:
+            stop.wait(interval_s)
+        else:
+            time.sleep(interval_s)
+    return made
