@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.schemas import CHANGE_OPS, ENVELOPE_DDL, KEY_DDL
+from changeflow.schemas import CHANGE_OPS, KEY_DDL, SOURCE_DDL
 
 # Strict JSON: no single-quoted strings.
 _JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
@@ -52,20 +52,33 @@ def readable(value: Column) -> Column:
     )
 
 
-def parse_envelope(value: Column) -> Column:
+def envelope_ddl(fields: list[tuple[str, str]] | None) -> str:
+    """Envelope schema. With ``fields``, each image is a struct of one variant per
+    known field (unknown fields are skipped while parsing); without, each image
+    is one variant holding the whole object."""
+    if fields is None:
+        image = "variant"
+    else:
+        image = "struct<" + ", ".join(f"`{n}`: variant" for n, _ in fields) + ">"
+    return (
+        f"struct<payload: struct<before: {image}, after: {image}, source: {SOURCE_DDL}, "
+        f"op: string, ts_ms: bigint>, _corrupt: string>"
+    )
+
+
+def parse_envelope(value: Column, fields: list[tuple[str, str]] | None) -> Column:
     """Parse message bytes into the envelope struct, or null when unreadable."""
-    env_ddl = ENVELOPE_DDL[:-1] + ", _corrupt: string>"
-    return F.when(readable(value), F.from_json(message_text(value), env_ddl, _JSON_OPTIONS))
+    return F.when(readable(value), F.from_json(message_text(value), envelope_ddl(fields), _JSON_OPTIONS))
 
 
-def with_envelope(messages: DataFrame, value_col: str = "value") -> DataFrame:
+def with_envelope(messages: DataFrame, fields: list[tuple[str, str]] | None, value_col: str = "value") -> DataFrame:
     """Add the parsed envelope as one column, parsed exactly once per record.
 
     Later filters on the envelope must not be pushed below this projection,
     because Catalyst would then copy the JSON parse into the filter. Callers
     therefore select rows with :func:`keep_rows` rather than ``where``.
     """
-    return messages.withColumn(ENVELOPE_COLUMN, parse_envelope(F.col(value_col)))
+    return messages.withColumn(ENVELOPE_COLUMN, parse_envelope(F.col(value_col), fields))
 
 
 def keep_rows(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
@@ -85,21 +98,21 @@ def payload(env: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    """True when a variant holds a JSON object (false for SQL null and JSON null)."""
+    """True when a whole-image variant holds a JSON object (false for SQL and JSON null)."""
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
 
 
-def variant_field(img: Column, name: str) -> Column:
-    return F.variant_get(img, f"$.{name}", "variant")
+def image_present(img: Column) -> Column:
+    """True when a parsed image (struct of field variants) was a JSON object."""
+    return img.isNotNull()
 
 
-def typed_field(img: Column, name: str, kind: str) -> Column:
-    """One image field typed by its JSON type; null when it does not fit.
+def typed_value(v: Column, kind: str) -> Column:
+    """A field's variant typed by its JSON type; null when it does not fit.
 
     kind is ``bigint``, ``int``, ``string`` or ``epoch_ms_ntz`` (a JSON integer of
     epoch milliseconds read as zone-less wall-clock time).
     """
-    v = variant_field(img, name)
     t = F.schema_of_variant(v)
     if kind == "bigint":
         return F.when(t == "BIGINT", F.variant_get(v, "$", "bigint"))
@@ -108,14 +121,12 @@ def typed_field(img: Column, name: str, kind: str) -> Column:
     if kind == "string":
         return F.when(t.isin(*_SCALAR_TYPES) | t.startswith("DECIMAL"), F.variant_get(v, "$", "string"))
     if kind == "epoch_ms_ntz":
-        ms = F.when(t == "BIGINT", F.variant_get(v, "$", "bigint"))
-        return epoch_ms_to_ntz(ms)
+        return epoch_ms_to_ntz(F.when(t == "BIGINT", F.variant_get(v, "$", "bigint")))
     raise ValueError(f"unknown field kind {kind!r}")
 
 
-def field_fits(img: Column, name: str, kind: str) -> Column:
-    """True when the field is absent, JSON null, or of its type."""
-    v = variant_field(img, name)
+def value_fits(v: Column, kind: str) -> Column:
+    """True when a field is absent, JSON null, or of its type."""
     t = F.schema_of_variant(v)
     if kind in ("bigint", "epoch_ms_ntz"):
         ok = t == "BIGINT"
@@ -133,10 +144,9 @@ def spark_type(kind: str) -> str:
 
 
 def image_struct(img: Column, fields: list[tuple[str, str]], prefix: str = "") -> list[Column]:
-    """Typed columns of one image; all null when the image is not an object."""
-    obj = is_object(img)
+    """Typed columns of one parsed image; all null when the image is not an object."""
     return [
-        F.when(obj, typed_field(img, name, kind)).cast(spark_type(kind)).alias(prefix + name)
+        typed_value(img.getField(name), kind).cast(spark_type(kind)).alias(prefix + name)
         for name, kind in fields
     ]
 
@@ -158,15 +168,7 @@ def has_payload(env: Column) -> Column:
 
 def decoded_after(env: Column) -> Column:
     """True when the record carries a decoded after-image (an object)."""
-    return has_payload(env) & is_object(payload(env).getField("after"))
-
-
-def image_id(env: Column) -> Column:
-    """Id of the row a change touches: after.id, or before.id when after is null."""
-    p = payload(env)
-    after_id = F.when(is_object(p.getField("after")), typed_field(p.getField("after"), "id", "bigint"))
-    before_id = F.when(is_object(p.getField("before")), typed_field(p.getField("before"), "id", "bigint"))
-    return F.when(is_object(p.getField("after")), after_id).otherwise(before_id)
+    return has_payload(env) & image_present(payload(env).getField("after"))
 
 
 def key_id(key: Column) -> Column:
@@ -196,10 +198,10 @@ def reject_reason(value: Column, env: Column, fields: list[tuple[str, str]]) ->
     unparsable = env.isNull() | (p.isNull() & corrupt.isNotNull() & ~root_is_object)
     op = p.getField("op")
     before, after = p.getField("before"), p.getField("after")
-    needed_ok = F.when(op == "d", is_object(before)).otherwise(is_object(after))
+    needed_ok = F.when(op == "d", image_present(before)).otherwise(image_present(after))
     bad_envelope = ~F.coalesce(op.isin(*CHANGE_OPS), F.lit(False)) | ~needed_ok
     fits = [
-        F.when(is_object(img), field_fits(img, name, kind)).otherwise(F.lit(True))
+        F.when(image_present(img), value_fits(img.getField(name), kind)).otherwise(F.lit(True))
         for img in (before, after)
         for name, kind in fields
     ]

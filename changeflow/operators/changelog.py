@@ -27,7 +27,7 @@ def decode_images(messages: DataFrame, fields: list[tuple[str, str]], keep: list
     columns (topic, partition, offset, timestamp, ...) to carry along.
     """
     keep = keep or []
-    env = E.with_envelope(messages)
+    env = E.with_envelope(messages, fields)
     after = E.payload(_env()).getField("after")
     cols = [F.col(c) for c in keep] + E.image_struct(after, fields)
     return E.keep_rows(env, E.decoded_after(_env()), cols)
@@ -44,7 +44,7 @@ def _log_exprs(fields: list[tuple[str, str]], extra: list[str]) -> list[Column]:
         "key": F.col("key"),
         "value": F.col("value"),
         "capture_date": F.to_date(F.col("timestamp")),
-        "_after_is_obj": E.is_object(p.getField("after")),
+        "_after_is_obj": E.image_present(p.getField("after")),
     }
     return (
         [F.col(c) for c in RECORD_COLUMNS]
@@ -73,7 +73,7 @@ def change_log(messages: DataFrame, fields: list[tuple[str, str]], extra: list[s
     source_ms / capture_ms (epoch milliseconds), timestamp, key, value,
     capture_date and _after_is_obj.
     """
-    env = E.with_envelope(messages)
+    env = E.with_envelope(messages, fields)
     return E.keep_rows(env, E.has_payload(_env()), _log_exprs(fields, extra or []))
 
 
@@ -81,7 +81,7 @@ def classified_records(messages: DataFrame, fields: list[tuple[str, str]], extra
     """Every record, parsed once, with its change-log columns (null unless landed),
     ``landed`` (it is a change-log row), ``kind`` (the op, 'tombstone' or
     'unreadable'), ``reason`` (why it is rejected, or null) and ``raw`` bytes."""
-    env = E.with_envelope(messages)
+    env = E.with_envelope(messages, fields)
     e = _env()
     kind = (
         F.when(F.col("value").isNull(), F.lit("tombstone"))

@@ -20,7 +20,7 @@ def rejected_records(messages: DataFrame, fields: list[tuple[str, str]]) -> Data
 
     Columns: topic, partition, offset, reason, raw (the value bytes unchanged).
     """
-    env = E.with_envelope(messages)
+    env = E.with_envelope(messages, fields)
     reason = E.reject_reason(F.col("value"), F.col(E.ENVELOPE_COLUMN), fields)
     return E.keep_rows(
         env.withColumn("_reason", reason),
@@ -84,7 +84,7 @@ def schema_drift(messages: DataFrame, reader_fields: list[str]) -> DataFrame:
     One row per topic, field and kind with the records showing it and the
     first and last capture time among them.
     """
-    env = E.with_envelope(messages)
+    env = E.with_envelope(messages, None)
     e = F.col(E.ENVELOPE_COLUMN)
     p = E.payload(e)
     known = F.array(*[F.lit(f) for f in reader_fields])

@@ -99,12 +99,6 @@ SOURCE_DDL = (
     "snapshot: string, db: string, sequence: string, table: string, server_id: bigint, "
     "gtid: string, file: string, pos: bigint, row: int, thread: bigint, query: string>"
 )
-# Envelope as parsed: both row images stay variants so that each field can be
-# typed by its JSON type (a mistyped field is null in that row only).
-ENVELOPE_DDL = (
-    "struct<payload: struct<before: variant, after: variant, source: " + SOURCE_DDL
-    + ", op: string, ts_ms: bigint, transaction: variant>>"
-)
 KEY_DDL = "struct<payload: struct<id: variant>>"
 
 CHANGE_OPS = ["r", "c", "u", "d"]
