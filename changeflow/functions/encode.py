@@ -12,12 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_KEEP_NULLS = {"ignoreNullFields": "false"}
-
+from changeflow.functions.clock import ntz_to_epoch_ms
 
-def ntz_to_epoch_ms(col: Column) -> Column:
-    """Milliseconds from 1970-01-01 00:00:00 to a timestamp_ntz, zone independent."""
-    return F.timestamp_diff("MILLISECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), col)
+_KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def encode_inserts(rows: DataFrame, topic: str, table: str, database: str, server_name: str,

@@ -20,8 +20,3 @@ def pick(values: list[str], seed: int, tag: str, key: Column) -> Column:
     """One of ``values``, uniformly."""
     idx = uniform_int(seed, tag, key, 1, len(values))
     return F.element_at(F.array(*[F.lit(v) for v in values]), idx)
-
-
-def wall_clock_text(ts: Column) -> Column:
-    """A time as zone-less wall-clock text in whole seconds."""
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss")

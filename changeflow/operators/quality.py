@@ -159,11 +159,12 @@ def location_variants(values: DataFrame) -> DataFrame:
     return out.select("location", "normal", "variants", "users")
 
 
-def column_profile(df: DataFrame, columns: list[str], text_formats: dict[str, str] | None = None) -> DataFrame:
+def column_profile(df: DataFrame, columns: list[str], text_formats: dict | None = None) -> DataFrame:
     """Per column: rows, nulls, exact distinct non-null values, min and max as text.
 
     One aggregation pass computes all columns; min and max compare in the
-    column's own type and are rendered as text afterwards.
+    column's own type and are rendered as text afterwards (``text_formats``
+    maps a column to a Column -> Column renderer; the default is a cast).
     """
     text_formats = text_formats or {}
     aggs = [F.count(F.lit(1)).alias("_rows")]
@@ -179,7 +180,7 @@ def column_profile(df: DataFrame, columns: list[str], text_formats: dict[str, st
     def as_text(c: str, suffix: str):
         col = F.col(f"{c}__{suffix}")
         if c in text_formats:
-            return F.date_format(col, text_formats[c])
+            return text_formats[c](col)
         return col.cast("string")
 
     rows = [

@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.encode import encode_inserts, ntz_to_epoch_ms
+from changeflow.functions.clock import ntz_to_epoch_ms, wall_clock_text
+from changeflow.functions.encode import encode_inserts
 from changeflow.functions.ids import dense_ids
 from changeflow.operators import quality as Q
 from changeflow.operators.ranges import scan_ranges
@@ -23,9 +24,6 @@ from changeflow.schemas import (
 from changeflow.sinks.tables import write_table
 from changeflow.sources import tables
 
-DATETIME_TEXT = "yyyy-MM-dd HH:mm:ss"
-
-
 def user_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct exported users and exported rows."""
     return tables.user_export(spark, data_dir).agg(
@@ -101,14 +99,14 @@ def activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.column_profile(
         tables.activity_export(spark, data_dir),
         ["id", "user_id", "activity_type", "intensity", "duration", "datetime"],
-        {"datetime": DATETIME_TEXT},
+        {"datetime": wall_clock_text},
     )
 
 
 def activity_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workout times as zone-less 'yyyy-MM-dd HH:mm:ss' text."""
     acts = tables.activity_export(spark, data_dir)
-    return acts.select("id", F.date_format("datetime", DATETIME_TEXT).alias("datetime_text"))
+    return acts.select("id", wall_clock_text(F.col("datetime")).alias("datetime_text"))
 
 
 def location_variants(spark: SparkSession, data_dir: str) -> DataFrame:

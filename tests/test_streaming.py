@@ -1,0 +1,245 @@
+"""Streaming jobs equal their batch forms for any micro-batch split, across restarts.
+
+Records are made up for the tests (see tests/messages.py). Each step writes
+new files into the input folders and runs the job until drained on the same
+checkpoint, as a restart would.
+"""
+
+import os
+import tempfile
+
+from changeflow.operators import changelog as L
+from changeflow.operators import leaders as LD
+from changeflow.operators.enrich import enrich
+from changeflow.operators.quality import rejected_records
+from changeflow.plans.common import shared_dir
+from changeflow.schemas import ACTIVITY_FIELDS, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
+from changeflow.sinks.tables import read_batches
+from changeflow.streaming import enrich as EN
+from changeflow.streaming import landing as LA
+from changeflow.streaming import tables as TB
+from tests.helpers import spark_rows
+from tests.messages import ACTIVITY_TOPIC, USER_TOPIC, Topic, activity, envelope, user
+
+
+class Feed:
+    """Two input folders that receive one parquet file per step."""
+
+    def __init__(self, spark):
+        self.spark = spark
+        self.root = tempfile.mkdtemp(prefix="feed-", dir=shared_dir(spark).replace("file:", ""))
+        self.users, self.acts = Topic(USER_TOPIC), Topic(ACTIVITY_TOPIC)
+        self.step = 0
+        self.seen = {USER_TOPIC: 0, ACTIVITY_TOPIC: 0}
+
+    def push(self):
+        for topic, name in ((self.users, "u"), (self.acts, "a")):
+            new = topic.rows[self.seen[topic.topic]:]
+            self.seen[topic.topic] = len(topic.rows)
+            if new:
+                topic.frame(self.spark, new).coalesce(1).write.parquet(os.path.join(self.root, name, f"s{self.step}"))
+        self.step += 1
+
+    def streams(self):
+        for name in ("u", "a"):
+            os.makedirs(os.path.join(self.root, name), exist_ok=True)
+        u = self.spark.readStream.schema(self._schema()).option("recursiveFileLookup", "true").parquet(
+            os.path.join(self.root, "u"))
+        a = self.spark.readStream.schema(self._schema()).option("recursiveFileLookup", "true").parquet(
+            os.path.join(self.root, "a"))
+        return u, a
+
+    def _schema(self):
+        from changeflow.schemas import MESSAGE_SCHEMA
+
+        return MESSAGE_SCHEMA
+
+    def all_records(self):
+        return self.users.frame(self.spark), self.acts.frame(self.spark)
+
+    def path(self, name):
+        return os.path.join(self.root, name)
+
+
+def drain(query):
+    query.awaitTermination()
+    assert query.exception() is None
+
+
+DRAIN = {"availableNow": True}
+
+
+def schedule(feed):
+    """The arrival schedule: late user, update, delete, later workouts."""
+    u, a = feed.users, feed.acts
+    yield lambda: (u.add(envelope("c", "user", after=user(1, 1980, "Ulm", "male"), pos=1)),
+                   a.add(envelope("c", "activity", after=activity(10, 1, "run", 1, 30), pos=2)),
+                   a.add(envelope("c", "activity", after=activity(11, 2, "yoga", 1, 30), pos=3)))
+    yield lambda: u.add(envelope("c", "user", after=user(2, 1990, "Bonn", "female"), pos=4))
+    yield lambda: u.add(envelope("u", "user", before=user(1, 1980, "Ulm", "male"),
+                                 after=user(1, 1980, "Essen", "male"), pos=5))
+    yield lambda: (u.add(envelope("d", "user", before=user(2, 1990, "Bonn", "female"), pos=6)),
+                   a.add(envelope("c", "activity", after=activity(12, 2, "yoga", 2, 40), pos=7)))
+    yield lambda: a.add(envelope("c", "activity", after=activity(13, 1, "run", 3, 50), pos=8))
+    yield lambda: None
+
+
+def test_stream_join_schedule(spark):
+    feed = Feed(spark)
+    out, ckpt = feed.path("out"), feed.path("ckpt")
+    seen = []
+    expected_new = [{(1, 10, "Ulm")}, {(2, 11, "Bonn")}, {(1, 10, "Essen")}, {(2, 12, "Bonn")},
+                    {(1, 13, "Ulm"), (1, 13, "Essen")}, set()]
+    for step, want in zip(schedule(feed), expected_new):
+        step()
+        feed.push()
+        u, a = feed.streams()
+        drain(EN.to_files(u, a, out, ckpt, DRAIN))
+        rows = [(r.user_id, r.activity_id, r.location) for r in spark.read.schema(USER_ACTIVITY_SCHEMA).parquet(out).collect()]
+        new = sorted(rows)
+        for r in seen:
+            new.remove(r)
+        assert set(new) == want and len(new) == len(want)
+        seen = sorted(rows)
+    users, acts = feed.all_records()
+    batch = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
+    assert spark_rows(spark.read.schema(USER_ACTIVITY_SCHEMA).parquet(out)) == spark_rows(batch)
+
+
+def test_table_sink_is_idempotent_per_batch(spark):
+    path = os.path.join(tempfile.mkdtemp(dir=shared_dir(spark).replace("file:", "")), "t")
+    df = spark.createDataFrame([(1, 2, 1980, "Ulm", "m", "run", 1, 1)], USER_ACTIVITY_SCHEMA)
+    write = EN.table_writer(path, path + "_q")
+    write(df, 0)
+    write(df, 1)
+    write(df, 1)  # replayed batch
+    assert read_batches(spark, path).count() == 2
+
+
+def test_enrich_to_table_restarts_and_quarantine(spark):
+    feed = Feed(spark)
+    table, quarantine, ckpt = feed.path("t"), feed.path("q"), feed.path("c")
+    for step in schedule(feed):
+        step()
+        # a workout whose sport name is too long for the table (made up)
+        feed.acts.add(envelope("c", "activity", after=activity(100 + feed.step, 1, "x" * 101, 1, 1), pos=50))
+        feed.push()
+        u, a = feed.streams()
+        drain(EN.to_table(u, a, table, quarantine, ckpt, DRAIN))
+    users, acts = feed.all_records()
+    pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
+    got = read_batches(spark, table).select(*USER_ACTIVITY_COLUMNS)
+    assert spark_rows(got) == spark_rows(LD.stored_rows(pairs))
+    q = read_batches(spark, quarantine).select(*USER_ACTIVITY_COLUMNS, "rule")
+    assert spark_rows(q) == spark_rows(LD.rejected_pairs(pairs))
+
+
+def test_landing_rejects_and_counts(spark):
+    feed = Feed(spark)
+    for step in schedule(feed):
+        step()
+        feed.users.add(None).add(b"{broken")  # a tombstone and a junk record (made up)
+        feed.push()
+        u, a = feed.streams()
+        records = u.unionByName(a)
+        drain(LA.land(records, feed.path("land"), feed.path("c1"), trigger=DRAIN))
+        u, a = feed.streams()
+        drain(LA.rejects(u.unionByName(a), feed.path("rej"), feed.path("c2"), trigger=DRAIN))
+        u, a = feed.streams()
+        drain(LA.op_counts(u.unionByName(a), feed.path("ops"), feed.path("c3"), trigger=DRAIN))
+    users, acts = feed.all_records()
+    landed = read_batches(spark, os.path.join(feed.path("land"), "user_log")).select(*L.log_columns(USER_FIELDS))
+    assert spark_rows(landed) == spark_rows(L.change_log(users, USER_FIELDS).select(*L.log_columns(USER_FIELDS)))
+    rej = spark.read.parquet(feed.path("rej")).select("topic", "partition", "offset", "reason", "raw")
+    assert spark_rows(rej) == spark_rows(rejected_records(users, USER_FIELDS).unionByName(
+        rejected_records(acts, ACTIVITY_FIELDS)))
+    counts = {(r.topic, r.kind): r.records for r in spark.read.parquet(feed.path("ops")).collect()}
+    assert counts[(USER_TOPIC, "tombstone")] == 6 and counts[(USER_TOPIC, "unreadable")] == 6
+    assert counts[(ACTIVITY_TOPIC, "c")] == 4
+
+
+def test_dedupe_drops_late_copies(spark):
+    feed = Feed(spark)
+    first = envelope("c", "user", after=user(7, 1980, "Ulm", "male"), pos=70)
+    feed.users.add(first).add(first)  # a copy within the same micro-batch
+    feed.push()
+    feed.users.add(envelope("c", "user", after=user(8, 1981, "Ulm", "male"), pos=80))
+    feed.push()
+    feed.users.add(first)  # a replay many batches later
+    feed.push()
+    for _ in range(3):
+        u, _ = feed.streams()
+        drain(LA.dedupe(u, feed.path("out"), feed.path("c"), trigger=DRAIN))
+    passed = sorted((r.offset, r.id) for r in spark.read.parquet(feed.path("out")).collect())
+    assert passed == [(0, 7), (2, 8)]
+
+
+def test_user_table_ignores_older_and_replayed_changes(spark):
+    feed = Feed(spark)
+    base = spark.createDataFrame([(1, 1970, "Ulm", "m"), (1, 1970, "Ulm", "m"), (2, 1971, "Bonn", "f")],
+                                 "id bigint, birth_year int, location string, gender string")
+    TB.init_user_table(base, feed.path("users"))
+    newer = envelope("u", "user", before=user(1, 1970, "Ulm", "m"), after=user(1, 1970, "Essen", "m"), pos=200)
+    older = envelope("u", "user", before=user(1, 1970, "Ulm", "m"), after=user(1, 1970, "Köln", "m"), pos=100)
+    feed.users.add(newer)
+    feed.push()
+    feed.users.add(older).add(newer).add(envelope("d", "user", before=user(2, 1971, "Bonn", "f"), pos=300))
+    feed.push()
+    u, _ = feed.streams()
+    drain(TB.apply_user_changes(u, feed.path("users"), feed.path("c"), DRAIN))
+    got = sorted(tuple(r) for r in TB.read_user_table(spark, feed.path("users")).collect())
+    assert got == [(1, 1970, "Essen", "m")]
+
+
+def test_city_stats_stream_matches_batch(spark):
+    feed = Feed(spark)
+    for step in schedule(feed):
+        step()
+        feed.push()
+        u, a = feed.streams()
+        drain(TB.city_stats_stream(u, a, feed.path("counts"), feed.path("pub"), feed.path("c"), DRAIN))
+    users, acts = feed.all_records()
+    pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
+    assert spark_rows(spark.read.parquet(feed.path("pub"))) == spark_rows(LD.city_leaders(LD.stored_rows(pairs)))
+
+
+def test_console_prints_schemas_and_every_row(spark, capsys):
+    feed = Feed(spark)
+    for step in schedule(feed):
+        step()
+    feed.push()
+    u, a = feed.streams()
+    drain(EN.to_console(u, a, feed.path("c"), DRAIN))
+    out = capsys.readouterr().out
+    assert out.count("root") == 2 and "activity_type" in out and "Batch: 0" in out
+    assert out.count("| Essen") + out.count("|Essen") >= 2
+
+
+def test_refresh_replaces_whole_table(spark):
+    feed = Feed(spark)
+    for step in schedule(feed):
+        step()
+    feed.push()
+    u, a = feed.streams()
+    drain(EN.to_table(u, a, feed.path("t"), feed.path("q"), feed.path("c"), DRAIN))
+    target = feed.path("city_stats")
+    assert TB.refresh_loop(spark, feed.path("t"), target, interval_s=0.01, runs=2) == 2
+    stats = spark.read.parquet(target)
+    assert [f.dataType.simpleString() for f in stats.schema.fields] == ["string", "string", "bigint", "bigint",
+                                                                       "bigint"]
+    users, acts = feed.all_records()
+    pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
+    assert spark_rows(stats) == spark_rows(LD.city_leaders(LD.stored_rows(pairs)))
+
+
+def test_stream_static_join(spark):
+    feed = Feed(spark)
+    for step in schedule(feed):
+        step()
+        feed.push()
+    users = spark.createDataFrame([(1, 1980, "Ulm", "m"), (1, 1980, "Ulm", "m")],
+                                  "id bigint, birth_year int, location string, gender string")
+    _, a = feed.streams()
+    drain(EN.stream_static(a, users, feed.path("o"), feed.path("c"), DRAIN))
+    got = sorted((r.user_id, r.activity_id) for r in spark.read.schema(USER_ACTIVITY_SCHEMA).parquet(feed.path("o")).collect())
+    assert got == [(1, 10), (1, 10), (1, 13), (1, 13)]
