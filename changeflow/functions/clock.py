@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 
 def wall_clock_text(col: Column) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' (zero-padded, 24-hour, fraction dropped)."""
-    return F.format_string(
+    """'yyyy-MM-dd HH:mm:ss' (zero-padded, 24-hour, fraction dropped); null stays null."""
+    text = F.format_string(
         "%04d-%02d-%02d %02d:%02d:%02d",
         F.year(col), F.month(col), F.dayofmonth(col), F.hour(col), F.minute(col), F.second(col),
     )
+    return F.when(col.isNotNull(), text)
 
 
 def ntz_to_epoch_ms(col: Column) -> Column:
