@@ -27,7 +27,7 @@ def decode_images(messages: DataFrame, fields: list[tuple[str, str]], keep: list
     columns (topic, partition, offset, timestamp, ...) to carry along.
     """
     keep = keep or []
-    env = E.with_envelope(messages, fields)
+    env = E.with_envelope(messages, fields, ("after",))
     after = E.payload(_env()).getField("after")
     cols = [F.col(c) for c in keep] + E.image_struct(after, fields)
     return E.keep_rows(env, E.decoded_after(_env()), cols)
