@@ -13,11 +13,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.session import shared_dir
+
 
 def dense_ids(df: DataFrame, order: list[Column], start: Column | int, name: str = "id",
               num_partitions: int | None = None) -> DataFrame:
     """Add ``name`` = start + 1, start + 2, ... following ``order`` (which must be unique)."""
     spark = df.sparkSession
+    shared_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)

@@ -6,14 +6,11 @@ the tables it needs and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import changelog as L
 from changeflow.operators.enrich import enrich
+from changeflow.session import work_dir
 from changeflow.schemas import ACTIVITY_FIELDS, ACTIVITY_LOG_FIELDS, USER_FIELDS
 from changeflow.sources import tables
 
@@ -41,23 +38,3 @@ def activity_log(spark: SparkSession, data_dir: str, extra: list[str] | None = N
 def image_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded user image joined to every decoded activity image of that user."""
     return enrich(user_images(spark, data_dir), activity_images(spark, data_dir))
-
-
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables of this session.
-
-    It is the folder the cluster names in ``spark.checkpoint.dir``; only when
-    that is unset (local runs and tests) is a private temporary folder created.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
-    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="changeflow-"))
-    return sc.getCheckpointDir()
-
-
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder, under the shared folder, for one run's tables and checkpoints."""
-    return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators import changelog as L
-from changeflow.plans.common import work_dir
+from changeflow.session import work_dir
 from changeflow.schemas import ACTIVITY_LOG_FIELDS, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
 from changeflow.sinks.tables import read_batches
 from changeflow.sources import tables

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.ids import dense_ids
 from changeflow.operators.ranges import range_predicates, scan_ranges
 from changeflow.plans import exports
-from changeflow.plans.common import shared_dir
+from changeflow.session import shared_dir
 from tests.helpers import sf_dir, spark_rows
 
 

@@ -12,7 +12,7 @@ from changeflow.operators import changelog as L
 from changeflow.operators import leaders as LD
 from changeflow.operators.enrich import enrich
 from changeflow.operators.quality import rejected_records
-from changeflow.plans.common import shared_dir
+from changeflow.session import shared_dir
 from changeflow.schemas import ACTIVITY_FIELDS, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
 from changeflow.sinks.tables import read_batches
 from changeflow.streaming import enrich as EN
