@@ -31,3 +31,45 @@ def enrich(users: DataFrame, activities: DataFrame, extra_activity_columns: list
     )
     joined = a.join(u, a["user_id"] == u["_uid"], "inner")
     return joined.select(*USER_ACTIVITY_COLUMNS, *extra)
+
+
+def hot_keys(activities: DataFrame, key: str = "user_id", share: float = 0.01) -> DataFrame:
+    """Keys holding at least ``share`` of all rows (nulls excluded).
+
+    At most ``1 / share`` keys can qualify, so the result has a proven size
+    bound and may be broadcast. Counting is a partially aggregated group-by.
+    """
+    counts = activities.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = activities.agg(F.count(F.lit(1)).alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.col("_total") * share).select(
+        F.col(key).alias("hot_key")
+    )
+
+
+def salted_enrich(users: DataFrame, activities: DataFrame, hot: DataFrame, buckets: int = 8,
+                  extra_activity_columns: list[str] | None = None) -> DataFrame:
+    """:func:`enrich` with each hot user's workouts spread over ``buckets`` join keys.
+
+    A workout of a hot user gets salt ``pmod(xxhash64(id), buckets)`` (the same
+    on every replay); the hot user's images are repeated once per salt, other
+    users and workouts keep salt 0. Every pair still meets exactly once, but a
+    user holding a large share of all workouts no longer sits in one join (or
+    join-state) partition. ``hot`` (column ``hot_key``) must be small, e.g. from
+    :func:`hot_keys`; it is broadcast.
+    """
+    extra = extra_activity_columns or []
+    hot_b = F.broadcast(hot.select(F.col("hot_key").alias("_hot")).distinct())
+    a = activities.select(
+        F.col("id").alias("activity_id"), "user_id", "activity_type", "intensity", "duration", *extra
+    )
+    a = a.join(hot_b, a["user_id"] == hot_b["_hot"], "left").withColumn(
+        "_salt", F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64("activity_id"), F.lit(buckets))).otherwise(0)
+    ).drop("_hot")
+    u = users.select(F.col("id").alias("_uid"), "birth_year", "location", "gender")
+    u = u.join(hot_b, u["_uid"] == hot_b["_hot"], "left").withColumn(
+        "_usalt",
+        F.explode(F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>"))
+                  .otherwise(F.array(F.lit(0).cast("bigint")))),
+    ).drop("_hot")
+    joined = a.join(u, (a["user_id"] == u["_uid"]) & (a["_salt"] == u["_usalt"]), "inner")
+    return joined.select(*USER_ACTIVITY_COLUMNS, *extra)

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import leaders as LD
 from changeflow.operators.changelog import decode_images
-from changeflow.operators.enrich import enrich
+from changeflow.operators.enrich import enrich, salted_enrich
 from changeflow.schemas import ACTIVITY_FIELDS, USER_FIELDS
 from changeflow.sinks.tables import write_batch
 from changeflow.streaming.runner import start, use_rocksdb_state
@@ -37,9 +37,17 @@ def decoded_streams(user_records: DataFrame, activity_records: DataFrame) -> tup
     return decode_images(user_records, USER_FIELDS), decode_images(activity_records, ACTIVITY_FIELDS)
 
 
-def enriched_stream(user_records: DataFrame, activity_records: DataFrame) -> DataFrame:
-    """Stream of (user image, activity image) pairs; unbounded symmetric join state."""
+def enriched_stream(user_records: DataFrame, activity_records: DataFrame,
+                    hot_users: DataFrame | None = None, buckets: int = 8) -> DataFrame:
+    """Stream of (user image, activity image) pairs; unbounded symmetric join state.
+
+    With ``hot_users`` (column ``hot_key``, a small static table such as
+    :func:`changeflow.operators.enrich.hot_keys` over stored rows), those users'
+    workouts are salted over ``buckets`` join-state partitions.
+    """
     users, activities = decoded_streams(user_records, activity_records)
+    if hot_users is not None and buckets > 1:
+        return salted_enrich(users, activities, hot_users, buckets)
     return enrich(users, activities)
 
 
@@ -59,19 +67,24 @@ def table_writer(table_path: str, quarantine_path: str):
 
 
 def to_table(user_records: DataFrame, activity_records: DataFrame, table_path: str, quarantine_path: str,
-             checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start the enrichment job that appends to the user_activity table."""
+             checkpoint: str, trigger: dict | None = None, hot_users: DataFrame | None = None,
+             buckets: int = 8) -> StreamingQuery:
+    """Start the enrichment job that appends to the user_activity table.
+
+    The salting choice (``hot_users``, ``buckets``) shapes the join state and
+    must stay the same across restarts on one checkpoint.
+    """
     use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records)
+    pairs = enriched_stream(user_records, activity_records, hot_users, buckets)
     writer = pairs.writeStream.foreachBatch(table_writer(table_path, quarantine_path))
     return start(writer, checkpoint, trigger)
 
 
 def to_files(user_records: DataFrame, activity_records: DataFrame, path: str, checkpoint: str,
-             trigger: dict | None = None) -> StreamingQuery:
+             trigger: dict | None = None, hot_users: DataFrame | None = None, buckets: int = 8) -> StreamingQuery:
     """Start the enrichment job appending every emitted pair to a parquet folder."""
     use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records)
+    pairs = enriched_stream(user_records, activity_records, hot_users, buckets)
     return start(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
 
 

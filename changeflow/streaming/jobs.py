@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators import changelog as L
+from changeflow.operators.enrich import hot_keys
 from changeflow.session import work_dir
 from changeflow.schemas import ACTIVITY_LOG_FIELDS, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
 from changeflow.sinks.tables import read_batches
@@ -36,6 +37,15 @@ def topic_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     return users, acts
 
 
+def hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users owning at least 1% of the exported workouts (at most 100 ids).
+
+    The streaming joins salt these users' workouts over several join-state
+    partitions; the set only tunes the layout, never the result.
+    """
+    return hot_keys(tables.activity_export(spark, data_dir))
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -46,21 +56,22 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs the unbounded stream-stream join emits, over all micro-batches."""
     work = work_dir(spark, "stream_user_activity")
     users, acts = topic_streams(spark, data_dir)
-    _await(EN.to_files(users, acts, os.path.join(work, "pairs"), os.path.join(work, "checkpoint"), DRAIN))
+    _await(EN.to_files(users, acts, os.path.join(work, "pairs"), os.path.join(work, "checkpoint"), DRAIN,
+                       hot_users(spark, data_dir)))
     return spark.read.schema(USER_ACTIVITY_SCHEMA).parquet(os.path.join(work, "pairs"))
 
 
 def run_enrich_to_table(spark: SparkSession, user_records: DataFrame, activity_records: DataFrame,
-                        work: str, trigger: dict | None = None):
+                        work: str, trigger: dict | None = None, hot: DataFrame | None = None):
     return EN.to_table(user_records, activity_records, os.path.join(work, "user_activity"),
-                       os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"), trigger or DRAIN)
+                       os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"), trigger or DRAIN, hot)
 
 
 def enrich_changes_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user_activity table the enrichment job writes once both streams are drained."""
     work = work_dir(spark, "enrich_changes_to_table")
     users, acts = topic_streams(spark, data_dir)
-    _await(run_enrich_to_table(spark, users, acts, work))
+    _await(run_enrich_to_table(spark, users, acts, work, hot=hot_users(spark, data_dir)))
     return read_batches(spark, os.path.join(work, "user_activity"), USER_ACTIVITY_SCHEMA).select(
         *USER_ACTIVITY_COLUMNS
     )
@@ -79,7 +90,7 @@ def city_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """city_stats after a refresh run that starts once the enrichment job has drained both streams."""
     work = work_dir(spark, "city_stats_refresh")
     users, acts = topic_streams(spark, data_dir)
-    _await(run_enrich_to_table(spark, users, acts, work))
+    _await(run_enrich_to_table(spark, users, acts, work, hot=hot_users(spark, data_dir)))
     target = os.path.join(work, "city_stats")
     TB.refresh_loop(spark, os.path.join(work, "user_activity"), target, runs=1)
     return spark.read.parquet(target)
@@ -158,7 +169,7 @@ def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     users, acts = topic_streams(spark, data_dir)
     published = os.path.join(work, "city_stats")
     _await(TB.city_stats_stream(users, acts, os.path.join(work, "counts"), published,
-                                os.path.join(work, "checkpoint"), DRAIN))
+                                os.path.join(work, "checkpoint"), DRAIN, hot_users(spark, data_dir)))
     return spark.read.parquet(published).select(
         "city", "popular_sport", "popular_sport_count", "most_active_user", "most_active_user_activity_count"
     )

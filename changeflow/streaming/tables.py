@@ -92,8 +92,10 @@ def city_counts_writer(counts_dir: str, published_path: str):
         delta = rows.groupingSets(
             [["location", "activity_type"], ["location", "user_id"]], "location", "activity_type", "user_id"
         ).agg(F.count(F.lit(1)).alias("n"))
-        previous = _version_path(counts_dir, batch_id - 1)
-        if batch_id > 0 and path_exists(spark, previous):
+        if batch_id > 0:
+            previous = _version_path(counts_dir, batch_id - 1)
+            if not path_exists(spark, previous):
+                raise RuntimeError(f"running counts of batch {batch_id - 1} are missing at {previous}")
             delta = delta.unionByName(spark.read.parquet(previous))
         keys = ["location", "activity_type", "user_id"]
         running = delta.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
@@ -121,10 +123,11 @@ def leaders_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def city_stats_stream(user_records: DataFrame, activity_records: DataFrame, counts_dir: str,
-                      published_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+                      published_path: str, checkpoint: str, trigger: dict | None = None,
+                      hot_users: DataFrame | None = None, buckets: int = 8) -> StreamingQuery:
     """Maintain running city counts from the joined stream; publish leaders per micro-batch."""
     use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records)
+    pairs = enriched_stream(user_records, activity_records, hot_users, buckets)
     return start(pairs.writeStream.foreachBatch(city_counts_writer(counts_dir, published_path)), checkpoint, trigger)
 
 

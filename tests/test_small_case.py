@@ -60,3 +60,19 @@ def test_orphans_and_cascade(spark):
     assert sorted(r.id for r in users_left.collect()) == [2, 3, 4, 5]
     assert sorted(r.id for r in acts_left.collect()) == [4, 5, 6, 7, 8, 9]
     assert acts_left.where(F.col("user_id") == 1).count() == 0
+
+
+def test_salted_join_equals_plain_join(spark):
+    from changeflow.operators.enrich import hot_keys, salted_enrich
+    from tests.helpers import spark_rows
+
+    # made-up rows: user 1 holds most workouts and has two profile versions
+    users = spark.createDataFrame(USERS + [(1, 1961, "Ulm", "female"), (None, 1999, "Ulm", "male")],
+                                  "id bigint, birth_year int, location string, gender string")
+    acts = spark.createDataFrame(ACTS + [(100 + i, 1, "run", i % 5, 30) for i in range(300)] + [(None, 1, "x", 1, 1)],
+                                 "id bigint, user_id bigint, activity_type string, intensity int, duration int")
+    hot = hot_keys(acts, share=0.2)
+    assert [r.hot_key for r in hot.collect()] == [1]
+    salted = salted_enrich(users, acts, hot, buckets=4)
+    assert spark_rows(salted) == spark_rows(enrich(users, acts))
+    assert salted.count() == 2 * (3 + 300 + 1) + 4

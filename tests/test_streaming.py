@@ -243,3 +243,17 @@ def test_stream_static_join(spark):
     drain(EN.stream_static(a, users, feed.path("o"), feed.path("c"), DRAIN))
     got = sorted((r.user_id, r.activity_id) for r in spark.read.schema(USER_ACTIVITY_SCHEMA).parquet(feed.path("o")).collect())
     assert got == [(1, 10), (1, 10), (1, 13), (1, 13)]
+
+
+def test_salted_stream_join_matches_batch(spark):
+    feed = Feed(spark)
+    for step in schedule(feed):
+        step()
+        feed.push()
+        u, a = feed.streams()
+        hot = spark.createDataFrame([(1,)], "hot_key bigint")
+        drain(EN.to_table(u, a, feed.path("t"), feed.path("q"), feed.path("c"), DRAIN, hot_users=hot, buckets=4))
+    users, acts = feed.all_records()
+    pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
+    got = read_batches(spark, feed.path("t")).select(*USER_ACTIVITY_COLUMNS)
+    assert spark_rows(got) == spark_rows(LD.stored_rows(pairs))
