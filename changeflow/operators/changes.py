@@ -95,7 +95,7 @@ def remove_referencing(children: DataFrame, parent_keys: DataFrame, fk: str) ->
     return children.join(keys, children[fk] == keys["_key"], "left_anti")
 
 
-def versions(log: DataFrame, fields: list[str]) -> DataFrame:
+def versions(log: DataFrame, fields: list[str], bucket_bytes: int = 64 << 20) -> DataFrame:
     """Version history per id with validity intervals in source time.
 
     Input: one log row per change identity. Each insert, snapshot read or
@@ -104,10 +104,20 @@ def versions(log: DataFrame, fields: list[str]) -> DataFrame:
     delete closes the last version without adding one. The result also carries
     the log coordinates of the opening and the next change, which the as-of
     join uses to order changes that share a source second.
+
+    The scan over an id's changes runs in two levels so that an id with a huge
+    number of changes is never one task: changes are cut into segments of
+    (id, binlog file, ``bucket_bytes`` of binlog positions), whose size the
+    byte span bounds; ``lead`` and running counts run within segments, and a
+    window over one summary row per segment links each segment to the next.
     """
-    changes = log.where(F.col("op").isin(*CHANGE_OPS)).withColumn("id", change_id(log))
+    changes = (
+        log.where(F.col("op").isin(*CHANGE_OPS))
+        .withColumn("id", change_id(log))
+        .withColumn("_seg", F.floor(F.col("source_pos") / F.lit(bucket_bytes)))
+    )
+    seg = ["id", "source_file", "_seg"]
     order = [F.col("source_file"), F.col("source_pos"), F.col("source_row")]
-    w = Window.partitionBy("id").orderBy(*order)
     point = F.struct(
         F.col("source_ts").alias("ts"),
         F.col("server_id").alias("server"),
@@ -115,20 +125,41 @@ def versions(log: DataFrame, fields: list[str]) -> DataFrame:
         F.col("source_pos").alias("pos"),
         F.col("source_row").alias("row"),
     )
-    opened = changes.select(
-        "id",
+    not_delete = F.when(F.col("op") != "d", 1).otherwise(0)
+    w = Window.partitionBy(*seg).orderBy(*order)
+    local = changes.select(
+        *seg,
         "op",
         *[F.col(f"after_{f}").alias(f) for f in fields],
-        F.col("source_ts").alias("valid_from"),
-        F.lead("source_ts").over(w).alias("valid_to"),
         point.alias("opened_at"),
-        F.lead(point).over(w).alias("closed_at"),
-        F.sum(F.when(F.col("op") != "d", 1).otherwise(0)).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ).cast("int").alias("version"),
+        F.lead(point).over(w).alias("_next_here"),
+        F.sum(not_delete).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_here"),
     )
-    return opened.where(F.col("op") != "d").drop("op").withColumn(
-        "is_current", F.col("closed_at").isNull()
+    summary = changes.groupBy(*seg).agg(
+        F.min(F.struct(*order, point.alias("p"))).getField("p").alias("_first"),
+        F.sum(not_delete).alias("_n"),
+    )
+    ws = Window.partitionBy("id").orderBy("source_file", "_seg")
+    linked = summary.select(
+        *[F.col(c).alias(f"_s_{c}") for c in seg],
+        F.lead("_first").over(ws).alias("_next_seg"),
+        F.coalesce(F.sum("_n").over(ws.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+    )
+    cond = None
+    for c in seg:
+        term = local[c].eqNullSafe(linked[f"_s_{c}"])
+        cond = term if cond is None else cond & term
+    joined = local.join(linked, cond, "inner")
+    closed = F.coalesce(F.col("_next_here"), F.col("_next_seg"))
+    return joined.where(F.col("op") != "d").select(
+        "id",
+        *fields,
+        F.col("opened_at.ts").alias("valid_from"),
+        closed.getField("ts").alias("valid_to"),
+        "opened_at",
+        closed.alias("closed_at"),
+        (F.col("_before") + F.col("_here")).cast("int").alias("version"),
+        closed.isNull().alias("is_current"),
     )
 
 

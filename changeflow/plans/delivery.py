@@ -37,16 +37,27 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic partition: records, distinct changes, redelivered copies and the first replay time."""
+    """Per topic partition: records, distinct changes, redelivered copies and the first replay time.
+
+    The first delivery of each change identity comes from a partially
+    aggregated ``min`` and is joined back on the identity (null-safe), so even
+    a change delivered a huge number of times is split by adaptive skew handling
+    instead of being ranked in one task.
+    """
     log = L.with_identity(
         both_logs(spark, data_dir, ["source_table", "timestamp"]).where(F.col("op").isin(*CHANGE_OPS))
     )
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*L.IDENTITY).orderBy("partition", "offset")
-    ranked = log.withColumn("_first", F.row_number().over(w) == 1)
+    firsts = log.groupBy(*L.IDENTITY).agg(F.min(F.struct("partition", "offset")).alias("_f"))
+    firsts = firsts.select(*[F.col(c).alias(f"_i_{c}") for c in L.IDENTITY], "_f")
+    cond = None
+    for c in L.IDENTITY:
+        term = log[c].eqNullSafe(firsts[f"_i_{c}"])
+        cond = term if cond is None else cond & term
+    flagged = log.join(firsts, cond, "inner").withColumn(
+        "_first", (F.col("partition") == F.col("_f.partition")) & (F.col("offset") == F.col("_f.offset"))
+    )
     ident = F.struct(*[F.col(c) for c in L.IDENTITY])
-    agg = ranked.groupBy("topic", "partition").agg(
+    agg = flagged.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(ident).alias("changes"),
         F.min(F.when(~F.col("_first"), F.col("timestamp"))).alias("first_redelivery_ts"),

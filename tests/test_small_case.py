@@ -76,3 +76,15 @@ def test_salted_join_equals_plain_join(spark):
     salted = salted_enrich(users, acts, hot, buckets=4)
     assert spark_rows(salted) == spark_rows(enrich(users, acts))
     assert salted.count() == 2 * (3 + 300 + 1) + 4
+
+
+def test_versions_do_not_depend_on_segment_size(spark):
+    from changeflow.operators.changelog import first_copies
+    from changeflow.plans import common as C
+    from tests.helpers import sf_dir, spark_rows
+
+    log = first_copies(C.user_log(spark, sf_dir("sf0.01"), ["source_table"]))
+    fields = ["birth_year", "location", "gender"]
+    whole = CH.versions(log, fields)
+    for size in (1, 1000, 50000):
+        assert spark_rows(CH.versions(log, fields, bucket_bytes=size)) == spark_rows(whole)
