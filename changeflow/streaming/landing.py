@@ -9,7 +9,6 @@ from __future__ import annotations
 import os
 import sys
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,15 +98,26 @@ _PASSED = T.StructType([
 
 
 def _first_delivery(key, pdfs, state: GroupState):
-    """Pass the earliest record of a change identity the first time it is seen."""
+    """Pass the earliest record of a change identity the first time it is seen.
+
+    The identity's records arrive as Arrow chunks; only the running earliest
+    record is kept, so memory stays constant however many copies a batch holds.
+    """
     if state.exists:
         return
-    frames = [p for p in pdfs if len(p)]
-    if not frames:
+    best = None
+    for chunk in pdfs:
+        if not len(chunk):
+            continue
+        first = chunk.sort_values(["partition", "offset"]).head(1)
+        if best is None or (first["partition"].iat[0], first["offset"].iat[0]) < (
+            best["partition"].iat[0], best["offset"].iat[0]
+        ):
+            best = first
+    if best is None:
         return
-    rows = pd.concat(frames).sort_values(["partition", "offset"])
     state.update((True,))
-    yield rows.head(1)[["topic", "partition", "offset", "op", "id"]]
+    yield best[["topic", "partition", "offset", "op", "id"]]
 
 
 def dedupe(records: DataFrame, path: str, checkpoint: str, topics: dict | None = None,
