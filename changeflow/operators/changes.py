@@ -23,21 +23,17 @@ def _nulls_last_key(cols: list[str]) -> Column:
     return F.struct(*parts)
 
 
-def current_rows(export: DataFrame, log: DataFrame, fields: list[str]) -> DataFrame:
-    """Merge a change log into a table export; one row per live id.
-
-    For an id with changes only its last change in log order counts: an
-    insert, snapshot read or update gives its after-image, a delete removes the
-    id. An id without changes keeps its export row; identical repeats collapse,
-    and of differing repeats the smallest (nulls last) is kept.
+def merged_state(export: DataFrame, log: DataFrame, fields: list[str]) -> DataFrame:
+    """Per id: ``last``, its last change in log order (null without changes), and
+    ``kept``, its export row (the smallest with nulls last among differing repeats).
 
     Both inputs meet in one aggregation by id (a single shuffle): the last
     change is a ``max`` over the log order and the export row a ``min``, both
-    partially aggregated before the exchange.
+    partially aggregated before the exchange. Live rows and deleted ids are both
+    read from this one result, so a plan needing both shuffles once.
     """
     changes = log.where(F.col("op").isin(*CHANGE_OPS)).select(
         change_id(log).alias("id"),
-        F.lit(True).alias("_is_change"),
         F.struct(
             F.col("source_file").alias("file"),
             F.col("source_pos").alias("pos"),
@@ -51,38 +47,40 @@ def current_rows(export: DataFrame, log: DataFrame, fields: list[str]) -> DataFr
     )
     rows = export.select(
         F.col("id"),
-        F.lit(False).alias("_is_change"),
         F.lit(None).cast(changes.schema["_change"].dataType).alias("_change"),
         _nulls_last_key(fields).alias("_row"),
     )
-    merged = changes.unionByName(rows).groupBy("id").agg(
-        F.max("_change").alias("last"), F.min("_row").alias("kept")
-    )
-    merged = merged.where(F.col("last").isNull() | (F.col("last.op") != "d"))
-    return merged.select(
+    return changes.unionByName(rows).groupBy("id").agg(F.max("_change").alias("last"), F.min("_row").alias("kept"))
+
+
+def live_rows(merged: DataFrame, fields: list[str]) -> DataFrame:
+    """Rows of :func:`merged_state` still alive: the last change's after-image,
+    or the export row for ids without changes; a last delete removes the id."""
+    alive = merged.where(F.col("last").isNull() | (F.col("last.op") != "d"))
+    return alive.select(
         "id",
         *[F.when(F.col("last").isNotNull(), F.col(f"last.{f}")).otherwise(F.col(f"kept.{f}")).alias(f) for f in fields],
     )
 
 
-def _nulls_last_type(export: DataFrame, fields: list[str]):
-    return export.select(_nulls_last_key(fields).alias("k")).schema["k"].dataType
+def deleted_from(merged: DataFrame) -> DataFrame:
+    """Ids of :func:`merged_state` whose last change is a delete."""
+    return merged.where((F.col("last.op") == "d") & F.col("id").isNotNull()).select("id")
 
 
-def deleted_ids(log: DataFrame) -> DataFrame:
-    """Ids whose last change in log order is a delete."""
-    last = (
-        log.where(F.col("op").isin(*CHANGE_OPS))
-        .select(change_id(log).alias("id"), F.struct(
-            F.col("source_file").alias("file"),
-            F.col("source_pos").alias("pos"),
-            F.col("source_row").alias("row"),
-            F.col("op"),
-        ).alias("c"))
-        .groupBy("id")
-        .agg(F.max("c").alias("last"))
-    )
-    return last.where((F.col("last.op") == "d") & F.col("id").isNotNull()).select("id")
+def current_rows(export: DataFrame, log: DataFrame, fields: list[str]) -> DataFrame:
+    """Merge a change log into a table export; one row per live id.
+
+    For an id with changes only its last change in log order counts: an
+    insert, snapshot read or update gives its after-image, a delete removes the
+    id. An id without changes keeps its export row; identical repeats collapse,
+    and of differing repeats the smallest (nulls last) is kept.
+    """
+    return live_rows(merged_state(export, log, fields), fields)
+
+
+def _nulls_last_type(export: DataFrame, fields: list[str]):
+    return export.select(_nulls_last_key(fields).alias("k")).schema["k"].dataType
 
 
 def remove_referencing(children: DataFrame, parent_keys: DataFrame, fk: str) -> DataFrame:

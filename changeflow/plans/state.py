@@ -25,9 +25,14 @@ USER_STATE_FIELDS = ["birth_year", "location", "gender"]
 ACTIVITY_STATE_FIELDS = ["user_id", "activity_type", "intensity", "duration", "datetime"]
 
 
+def user_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user id: last logged change and export row (see ``merged_state``)."""
+    return CH.merged_state(tables.user_export(spark, data_dir), C.user_log(spark, data_dir), USER_STATE_FIELDS)
+
+
 def current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current user table: the export with the user change log applied."""
-    return CH.current_rows(tables.user_export(spark, data_dir), C.user_log(spark, data_dir), USER_STATE_FIELDS)
+    return CH.live_rows(user_state(spark, data_dir), USER_STATE_FIELDS)
 
 
 def current_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +49,14 @@ def apply_activity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_activities(spark, data_dir).where(F.col("id").isNotNull())
 
 
+def _cascaded(spark: SparkSession, data_dir: str, users: DataFrame) -> DataFrame:
+    """Current workouts without those of users whose last change is a delete."""
+    return CH.remove_referencing(apply_activity_changes(spark, data_dir), CH.deleted_from(users), "user_id")
+
+
 def apply_deletes_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current workouts without those of users whose last change is a delete."""
-    deleted = CH.deleted_ids(C.user_log(spark, data_dir))
-    return CH.remove_referencing(apply_activity_changes(spark, data_dir), deleted, "user_id")
+    return _cascaded(spark, data_dir, user_state(spark, data_dir))
 
 
 def user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +89,13 @@ def user_activity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_activity_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live workouts joined to their users' current profiles."""
-    acts = apply_deletes_cascade(spark, data_dir)
-    users = apply_user_changes(spark, data_dir)
-    return enrich(users, acts, ["datetime"])
+    """Live workouts joined to their users' current profiles.
+
+    The inner join with the current users already drops workouts of deleted
+    users (a deleted user is not current), which is the cascade; so the user
+    change log is parsed and shuffled once.
+    """
+    return enrich(apply_user_changes(spark, data_dir), apply_activity_changes(spark, data_dir), ["datetime"])
 
 
 def city_stats_current(spark: SparkSession, data_dir: str) -> DataFrame:
