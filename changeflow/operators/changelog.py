@@ -33,48 +33,61 @@ def decode_images(messages: DataFrame, fields: list[tuple[str, str]], keep: list
     return E.keep_rows(env, E.decoded_after(_env()), cols)
 
 
-def _log_exprs(fields: list[tuple[str, str]], extra: list[str]) -> list[Column]:
+def _log_exprs(fields: list[tuple[str, str]], extra: list[str], parts: tuple[str, ...] = E.ALL_PARTS) -> list[Column]:
+    """Change-log columns; columns of payload parts not parsed are typed nulls."""
     p = E.payload(_env())
     src = p.getField("source")
+
+    def part(name: str, value: Column, spark_type: str) -> Column:
+        return value if name in parts else F.lit(None).cast(spark_type)
+
+    def image(name: str, prefix: str) -> list[Column]:
+        if name in parts:
+            return E.image_struct(p.getField(name), fields, prefix)
+        return [F.lit(None).cast(E.spark_type(k)).alias(prefix + n) for n, k in fields]
+
     derived = {
-        "source_table": src.getField("table"),
-        "source_ms": src.getField("ts_ms"),
-        "capture_ms": p.getField("ts_ms"),
+        "source_table": part("source", src.getField("table"), "string"),
+        "source_ms": part("source", src.getField("ts_ms"), "bigint"),
+        "capture_ms": part("ts_ms", p.getField("ts_ms"), "bigint"),
         "timestamp": F.col("timestamp"),
         "key": F.col("key"),
         "value": F.col("value"),
         "capture_date": F.to_date(F.col("timestamp")),
-        "_after_is_obj": E.image_present(p.getField("after")),
+        "_after_is_obj": part("after", E.image_present(p.getField("after")), "boolean"),
     }
     return (
         [F.col(c) for c in RECORD_COLUMNS]
-        + [p.getField("op").alias("op")]
-        + E.image_struct(p.getField("before"), fields, "before_")
-        + E.image_struct(p.getField("after"), fields, "after_")
+        + [part("op", p.getField("op"), "string").alias("op")]
+        + image("before", "before_")
+        + image("after", "after_")
         + [
-            E.epoch_ms_to_instant(src.getField("ts_ms")).alias("source_ts"),
-            E.epoch_ms_to_instant(p.getField("ts_ms")).alias("capture_ts"),
-            src.getField("snapshot").alias("snapshot"),
-            src.getField("server_id").alias("server_id"),
-            src.getField("file").alias("source_file"),
-            src.getField("pos").alias("source_pos"),
-            src.getField("row").alias("source_row"),
+            part("source", E.epoch_ms_to_instant(src.getField("ts_ms")), "timestamp").alias("source_ts"),
+            part("ts_ms", E.epoch_ms_to_instant(p.getField("ts_ms")), "timestamp").alias("capture_ts"),
+            part("source", src.getField("snapshot"), "string").alias("snapshot"),
+            part("source", src.getField("server_id"), "bigint").alias("server_id"),
+            part("source", src.getField("file"), "string").alias("source_file"),
+            part("source", src.getField("pos"), "bigint").alias("source_pos"),
+            part("source", src.getField("row"), "int").alias("source_row"),
         ]
         + [derived[c].alias(c) for c in extra]
     )
 
 
-def change_log(messages: DataFrame, fields: list[tuple[str, str]], extra: list[str] | None = None) -> DataFrame:
+def change_log(messages: DataFrame, fields: list[tuple[str, str]], extra: list[str] | None = None,
+               parts: tuple[str, ...] = E.ALL_PARTS) -> DataFrame:
     """Typed change log: one row per record whose value is a JSON object with a payload object.
 
     Columns: topic, partition, offset, op, before_*, after_*, source_ts,
     capture_ts (UTC instants), snapshot, server_id, source_file, source_pos,
     source_row, plus derived columns named in ``extra``: source_table,
     source_ms / capture_ms (epoch milliseconds), timestamp, key, value,
-    capture_date and _after_is_obj.
+    capture_date and _after_is_obj. Only the payload ``parts`` named are
+    parsed (the rest come out null), which jobs reading a few fields use to
+    parse less.
     """
-    env = E.with_envelope(messages, fields)
-    return E.keep_rows(env, E.has_payload(_env()), _log_exprs(fields, extra or []))
+    env = E.with_envelope(messages, fields, parts)
+    return E.keep_rows(env, E.has_payload(_env()), _log_exprs(fields, extra or [], parts))
 
 
 def classified_records(messages: DataFrame, fields: list[tuple[str, str]], extra: list[str] | None = None) -> DataFrame:

@@ -19,18 +19,29 @@ from changeflow.sinks.tables import write_table
 from changeflow.sources import tables
 
 
-def both_logs(spark: SparkSession, data_dir: str, extra: list[str]) -> DataFrame:
-    """User and activity change logs, stacked on their common columns plus ``extra``."""
+ID_ONLY = [("id", "bigint")]
+
+
+def both_logs(spark: SparkSession, data_dir: str, extra: list[str],
+              parts: tuple[str, ...] = ("before", "after", "source", "op", "ts_ms")) -> DataFrame:
+    """User and activity change logs, stacked on their common columns plus ``extra``.
+
+    The audits need image ids only, so images are parsed for ``id`` alone, and
+    only the payload ``parts`` named.
+    """
     common = ["topic", "partition", "offset", "op", "before_id", "after_id", "source_ts", "capture_ts",
               "snapshot", "server_id", "source_file", "source_pos", "source_row"] + extra
-    users = C.user_log(spark, data_dir, extra).select(*common)
-    acts = C.activity_log(spark, data_dir, extra).select(*common)
-    return users.unionByName(acts)
+    logs = [
+        L.change_log(tables.read_messages(spark, data_dir, name), ID_ONLY, extra, parts).select(*common)
+        for name in (tables.USER_MESSAGES, tables.ACTIVITY_MESSAGES)
+    ]
+    return logs[0].unionByName(logs[1])
 
 
 def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per change identity (its first delivery) with the number of copies."""
-    log = both_logs(spark, data_dir, ["source_table"]).where(F.col("op").isin(*CHANGE_OPS))
+    log = both_logs(spark, data_dir, ["source_table"], ("before", "after", "source", "op")).where(
+        F.col("op").isin(*CHANGE_OPS))
     firsts = L.first_copies(log.select("topic", "partition", "offset", "op", "before_id", "after_id",
                                        "source_table", "source_file", "source_pos", "source_row"))
     return firsts.select("topic", "partition", "offset", "op", "id", "source_file", "source_pos", "source_row", "copies")
@@ -45,7 +56,8 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     instead of being ranked in one task.
     """
     log = L.with_identity(
-        both_logs(spark, data_dir, ["source_table", "timestamp"]).where(F.col("op").isin(*CHANGE_OPS))
+        both_logs(spark, data_dir, ["source_table", "timestamp"], ("before", "after", "source", "op"))
+        .where(F.col("op").isin(*CHANGE_OPS))
     )
     firsts = log.groupBy(*L.IDENTITY).agg(F.min(F.struct("partition", "offset")).alias("_f"))
     firsts = firsts.select(*[F.col(c).alias(f"_i_{c}") for c in L.IDENTITY], "_f")
@@ -83,11 +95,11 @@ def op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LG.lag_stats(both_logs(spark, data_dir, ["source_ms", "capture_ms"]))
+    return LG.lag_stats(both_logs(spark, data_dir, ["source_ms", "capture_ms"], ("source", "ts_ms")))
 
 
 def capture_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return LG.lag_quantiles_approx(both_logs(spark, data_dir, ["source_ms", "capture_ms"]))
+    return LG.lag_quantiles_approx(both_logs(spark, data_dir, ["source_ms", "capture_ms"], ("source", "ts_ms")))
 
 
 def offset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +108,7 @@ def offset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.snapshot_completeness(both_logs(spark, data_dir, []))
+    return Q.snapshot_completeness(both_logs(spark, data_dir, [], ("after", "source", "op")))
 
 
 def key_partition_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +117,7 @@ def key_partition_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_image_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.key_image_mismatch(both_logs(spark, data_dir, ["key", "_after_is_obj"]))
+    return Q.key_image_mismatch(both_logs(spark, data_dir, ["key", "_after_is_obj"], ("before", "after")))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
