@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.functions.envelope import ALL_PARTS
 from changeflow.operators import changelog as L
 from changeflow.operators.enrich import enrich
 from changeflow.session import work_dir
@@ -27,12 +28,14 @@ def activity_images(spark: SparkSession, data_dir: str, keep: list[str] | None =
     return L.decode_images(tables.activity_messages(spark, data_dir), ACTIVITY_FIELDS, keep)
 
 
-def user_log(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return L.change_log(tables.user_messages(spark, data_dir), USER_FIELDS, extra)
+def user_log(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
+             parts: tuple[str, ...] = ALL_PARTS) -> DataFrame:
+    return L.change_log(tables.user_messages(spark, data_dir), USER_FIELDS, extra, parts)
 
 
-def activity_log(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return L.change_log(tables.activity_messages(spark, data_dir), ACTIVITY_LOG_FIELDS, extra)
+def activity_log(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
+                 parts: tuple[str, ...] = ALL_PARTS) -> DataFrame:
+    return L.change_log(tables.activity_messages(spark, data_dir), ACTIVITY_LOG_FIELDS, extra, parts)
 
 
 def image_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

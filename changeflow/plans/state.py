@@ -68,7 +68,9 @@ def user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_activity_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each inserted workout with the user version in effect when it was inserted."""
     vers = CH.versions(first_copies(C.user_log(spark, data_dir, ["source_table"])), USER_STATE_FIELDS)
-    inserts = first_copies(C.activity_log(spark, data_dir, ["source_table"]).where(F.col("op") == "c"))
+    inserts = first_copies(
+        C.activity_log(spark, data_dir, ["source_table"], ("after", "source", "op")).where(F.col("op") == "c")
+    )
     events = inserts.where(F.col("after_user_id").isNotNull()).select(
         F.col("after_user_id").alias("user_id"),
         F.col("after_id").alias("activity_id"),
