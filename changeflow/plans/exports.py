@@ -12,6 +12,8 @@ from changeflow.functions.clock import ntz_to_epoch_ms, wall_clock_text
 from changeflow.functions.encode import encode_inserts
 from changeflow.functions.ids import dense_ids
 from changeflow.operators import quality as Q
+from changeflow.operators.enrich import hot_keys
+from changeflow.operators.synthetic import synthetic_activities, synthetic_users
 from changeflow.operators.ranges import scan_ranges
 from changeflow.plans import common as C
 from changeflow.plans import sqlparts as S
@@ -180,3 +182,58 @@ LOCATION_VARIANTS_SQL = (
     "FROM v GROUP BY location), n AS (SELECT normal, count(*) AS variants FROM d GROUP BY normal) "
     "SELECT d.location, d.normal, n.variants, d.users FROM d JOIN n USING (normal) WHERE n.variants >= 2"
 )
+
+
+def synthetic_user_table(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """As many synthetic users as the export has ids, with its cities and genders."""
+    users = tables.user_export(spark, data_dir)
+    n = users.agg(F.count_distinct("id")).first()[0]
+    return synthetic_users(spark, n, users.select("location"), users.select("gender"), seed)
+
+
+def synthetic_activity_table(spark: SparkSession, data_dir: str, seed: int = 7) -> DataFrame:
+    """As many synthetic workouts as the export has rows, by exported users, with
+    exported sports, timed within the exported workouts' time span."""
+    acts = tables.activity_export(spark, data_dir)
+    n, lo, hi = acts.agg(F.count(F.lit(1)), F.min("datetime"), F.max("datetime")).first()
+    span = int((hi - lo).total_seconds()) + 1 if lo is not None and hi is not None else 1
+    start = lo if lo is not None else F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    return synthetic_activities(spark, n, tables.user_export(spark, data_dir), acts.select("activity_type"),
+                                start, span, seed)
+
+
+def synthetic_user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the synthetic user table, to check its ranges."""
+    return Q.column_profile(synthetic_user_table(spark, data_dir), ["id", "birth_year", "location", "gender"])
+
+
+def synthetic_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column profile of the synthetic workout table, to check its ranges."""
+    return Q.column_profile(
+        synthetic_activity_table(spark, data_dir),
+        ["id", "user_id", "activity_type", "intensity", "duration", "datetime"],
+        {"datetime": wall_clock_text},
+    )
+
+
+def hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users owning at least 1% of the exported workouts, with their share.
+
+    These are the join keys the enrichment streams salt; at most 100 users can
+    qualify.
+    """
+    acts = tables.activity_export(spark, data_dir)
+    hot = hot_keys(acts)
+    counts = acts.groupBy("user_id").agg(F.count(F.lit(1)).alias("workouts"))
+    total = acts.agg(F.count(F.lit(1)).alias("_total"))
+    joined = counts.join(F.broadcast(hot), counts["user_id"] == hot["hot_key"], "left_semi")
+    return joined.crossJoin(F.broadcast(total)).select(
+        "user_id", "workouts", (F.col("workouts") / F.col("_total")).alias("share")
+    )
+
+
+HOT_USERS_SQL = (
+    "SELECT user_id, count(*) AS workouts, count(*) / (SELECT count(*) FROM activity_export) AS share "
+    "FROM activity_export WHERE user_id IS NOT NULL GROUP BY user_id "
+    "HAVING count(*) >= 0.01 * (SELECT count(*) FROM activity_export)"
+)

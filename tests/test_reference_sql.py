@@ -20,7 +20,7 @@ PLANS = [
                 "land_change_log"]),
     (exports, ["user_count", "constraint_violations", "orphan_activity", "append_with_ids",
                "partitioned_table_scan", "user_profile", "activity_profile", "activity_timestamps",
-               "location_variants"]),
+               "location_variants", "hot_users"]),
 ]
 CASES = [(m, n) for m, names in PLANS for n in names]
 DIRS = ["sf0.01", "odd"]
