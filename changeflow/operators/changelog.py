@@ -159,3 +159,16 @@ def log_order(prefix: str = "") -> Column:
         F.col(prefix + "source_pos").alias("pos"),
         F.col(prefix + "source_row").alias("row"),
     )
+
+
+def record_kinds(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Every record with its kind: ``payload.op`` for change-log rows, 'tombstone'
+    for a null value, 'unreadable' otherwise. Only the op is parsed."""
+    env = E.with_envelope(messages, None, ("op",))
+    e = _env()
+    kind = (
+        F.when(F.col("value").isNull(), F.lit("tombstone"))
+        .when(E.has_payload(e), E.payload(e).getField("op"))
+        .otherwise(F.lit("unreadable"))
+    )
+    return env.select("topic", "partition", "offset", *(extra or []), kind.alias("kind"))

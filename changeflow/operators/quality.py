@@ -20,7 +20,7 @@ def rejected_records(messages: DataFrame, fields: list[tuple[str, str]]) -> Data
 
     Columns: topic, partition, offset, reason, raw (the value bytes unchanged).
     """
-    env = E.with_envelope(messages, fields)
+    env = E.with_envelope(messages, fields, ("before", "after", "op"))
     reason = E.reject_reason(F.col("value"), F.col(E.ENVELOPE_COLUMN), fields)
     return E.keep_rows(
         env.withColumn("_reason", reason),

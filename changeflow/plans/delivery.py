@@ -88,8 +88,8 @@ def _messages(spark: SparkSession, data_dir: str):
 def op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per topic and kind: the op as given, 'tombstone' or 'unreadable'."""
     out = None
-    for msgs, fields in _messages(spark, data_dir):
-        kinds = L.classified_records(msgs, fields).groupBy("topic", "kind").agg(F.count(F.lit(1)).alias("records"))
+    for msgs, _ in _messages(spark, data_dir):
+        kinds = L.record_kinds(msgs).groupBy("topic", "kind").agg(F.count(F.lit(1)).alias("records"))
         out = kinds if out is None else out.unionByName(kinds)
     return out
 

@@ -76,11 +76,7 @@ def op_counts(records: DataFrame, path: str, checkpoint: str, topics: dict | Non
     each micro-batch from the aggregation state (one row per topic and kind)."""
     use_rocksdb_state(records.sparkSession)
     topics = topics or topic_fields()
-    parts = [L.classified_records(records.where(F.col("topic") == t), fields).select("topic", "kind")
-             for t, (_, fields) in topics.items()]
-    kinds = parts[0]
-    for p in parts[1:]:
-        kinds = kinds.unionByName(p)
+    kinds = L.record_kinds(records.where(F.col("topic").isin(*topics))).select("topic", "kind")
     counts = kinds.groupBy("topic", "kind").agg(F.count(F.lit(1)).alias("records"))
     schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("kind", T.StringType()),
                            T.StructField("records", T.LongType())])
