@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from changeflow.operators import quality as Q
 from changeflow.plans import common as C
 from changeflow.plans import sqlparts as S
 from changeflow.schemas import ACTIVITY_FIELDS, ACTIVITY_LOG_FIELDS, CHANGE_OPS, USER_FIELDS
+from changeflow.session import remove_own_folder, work_dir
 from changeflow.sinks.tables import write_table
 from changeflow.sources import tables
 
@@ -130,39 +130,38 @@ def land_change_log(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Land both topics as change-log tables partitioned by capture date, quarantine junk,
     and return per topic and capture date the records landed, tombstones and quarantined.
 
-    Each topic's records are parsed once into a persisted frame that feeds the
-    log table, the quarantine and the counts. Writes replace the capture dates
-    they carry, so a rerun over the same records leaves the tables unchanged.
+    Each topic's records are parsed once into a staging table in the shared
+    folder (raw bytes kept only for rejects), which cuts the lineage; the log
+    table, the quarantine and the counts are column-pruned reads of it, and the
+    staging table is removed afterwards. Writes replace the capture dates they
+    carry, so a rerun over the same records leaves the tables unchanged. The
+    counts are also written, as ``landing_counts``.
     """
     out_dir = out_dir or C.work_dir(spark, "land_change_log")
+    staging_root = work_dir(spark, "land_change_log_staging")
     counts = []
     for (msgs, fields), name in zip(_messages(spark, data_dir), ["user", "activity"]):
-        recs = L.classified_records(msgs, fields, ["capture_date"]).persist(StorageLevel.MEMORY_AND_DISK)
+        staged = os.path.join(staging_root, name)
+        recs = L.classified_records(msgs, fields, ["capture_date"])
+        write_table(recs.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))), staged)
+        recs = spark.read.parquet(staged)
         write_table(recs.where(F.col("landed")).select(*L.log_columns(fields), "capture_date"),
                     os.path.join(out_dir, f"{name}_log"), ["capture_date"])
         write_table(recs.where(F.col("reason").isNotNull()).select(
             "topic", "partition", "offset", "reason", "raw", "capture_date"),
             os.path.join(out_dir, f"{name}_quarantine"), ["capture_date"])
-        counts.append(_landing_counts(spark.read.parquet(os.path.join(out_dir, f"{name}_log")),
-                                      spark.read.parquet(os.path.join(out_dir, f"{name}_quarantine")),
-                                      recs.where(F.col("kind") == "tombstone")))
-        recs.unpersist()
-    return counts[0].unionByName(counts[1])
-
-
-def _landing_counts(log: DataFrame, quarantine: DataFrame, tombstones: DataFrame) -> DataFrame:
-    """Counts per topic and capture date, read back from what was written."""
-    kinds = (
-        log.select("topic", "capture_date", F.lit(1).alias("l"), F.lit(0).alias("t"), F.lit(0).alias("q"))
-        .unionByName(tombstones.select("topic", "capture_date", F.lit(0).alias("l"), F.lit(1).alias("t"),
-                                       F.lit(0).alias("q")))
-        .unionByName(quarantine.select("topic", "capture_date", F.lit(0).alias("l"), F.lit(0).alias("t"),
-                                       F.lit(1).alias("q")))
-    )
-    return kinds.groupBy("topic", "capture_date").agg(
-        F.sum("l").cast("bigint").alias("landed"),
-        F.sum("t").cast("bigint").alias("tombstones"),
-        F.sum("q").cast("bigint").alias("quarantined"),
+        counts.append(_landing_counts(recs))
+    write_table(counts[0].unionByName(counts[1]), os.path.join(out_dir, "landing_counts"))
+    remove_own_folder(spark, staging_root)
+    return spark.read.parquet(os.path.join(out_dir, "landing_counts"))
+
+
+def _landing_counts(recs: DataFrame) -> DataFrame:
+    """Per topic and capture date: landed records, tombstones and quarantined records."""
+    return recs.groupBy("topic", "capture_date").agg(
+        F.count(F.when(F.col("landed"), 1)).alias("landed"),
+        F.count(F.when(F.col("kind") == "tombstone", 1)).alias("tombstones"),
+        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("quarantined"),
     )
 
 
