@@ -53,3 +53,8 @@ def replace_table(df: DataFrame, path: str, schema) -> None:
     """Replace a table whole, casting to its declared column types first."""
     typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
     typed.write.mode("overwrite").parquet(path)
+
+
+def reset_table(spark: SparkSession, path: str, schema) -> None:
+    """Create, or empty, a table with the given column types."""
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)

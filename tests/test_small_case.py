@@ -88,3 +88,15 @@ def test_versions_do_not_depend_on_segment_size(spark):
     whole = CH.versions(log, fields)
     for size in (1, 1000, 50000):
         assert spark_rows(CH.versions(log, fields, bucket_bytes=size)) == spark_rows(whole)
+
+
+def test_reset_table_keeps_types(spark):
+    from changeflow.schemas import CITY_STATS_SCHEMA
+    from changeflow.session import work_dir
+    from changeflow.sinks.tables import reset_table
+
+    path = work_dir(spark, "reset")
+    reset_table(spark, path, CITY_STATS_SCHEMA)
+    back = spark.read.parquet(path)
+    assert back.count() == 0
+    assert [f.dataType for f in back.schema.fields] == [f.dataType for f in CITY_STATS_SCHEMA.fields]
