@@ -5,7 +5,7 @@ tables, joins workouts to user profiles in batch and in Structured Streaming,
 keeps the joined table exactly once across restarts, and derives per-city
 leaderboards, change-log maintenance (merges, versions, cascades) and data
 quality reports from it. Everything is DataFrame / SQL work that Spark plans
-and distributes; no row is pulled through the driver.
+and distributes; no row is pulled through Spark's driver.
 """
 
 __version__ = "0.1.0"

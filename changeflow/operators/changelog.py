@@ -111,7 +111,7 @@ def classified_records(messages: DataFrame, fields: list[tuple[str, str]], extra
 
 
 def log_columns(fields: list[tuple[str, str]]) -> list[str]:
-    """Contract column order of a change log over the given image fields."""
+    """Column order of a change log over the given image fields."""
     return (
         RECORD_COLUMNS
         + ["op"]
