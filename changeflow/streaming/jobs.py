@@ -9,6 +9,7 @@ same jobs serve production.
 
 from __future__ import annotations
 
+import functools
 import os
 import time
 
@@ -25,6 +26,7 @@ from changeflow.sources.tables import message_stream
 from changeflow.streaming import enrich as EN
 from changeflow.streaming import landing as LA
 from changeflow.streaming import tables as TB
+from changeflow.streaming.runner import state_partitions
 from changeflow.streaming.synthetic import synthetic_activities
 
 DRAIN = {"availableNow": True}
@@ -52,6 +54,18 @@ def _await(query) -> None:
         raise query.exception()
 
 
+def sized(job):
+    """Run a whole streaming job with state partitions sized to the cluster."""
+
+    @functools.wraps(job)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        with state_partitions(spark):
+            return job(spark, data_dir, *args, **kwargs)
+
+    return run
+
+
+@sized
 def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs the unbounded stream-stream join emits, over all micro-batches."""
     work = work_dir(spark, "stream_user_activity")
@@ -67,6 +81,7 @@ def run_enrich_to_table(spark: SparkSession, user_records: DataFrame, activity_r
                        os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"), trigger or DRAIN, hot)
 
 
+@sized
 def enrich_changes_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user_activity table the enrichment job writes once both streams are drained."""
     work = work_dir(spark, "enrich_changes_to_table")
@@ -77,6 +92,7 @@ def enrich_changes_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@sized
 def enrich_changes_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row the console job printed, read back in full."""
     work = work_dir(spark, "enrich_changes_to_console")
@@ -86,6 +102,7 @@ def enrich_changes_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, capture, USER_ACTIVITY_SCHEMA).select(*USER_ACTIVITY_COLUMNS)
 
 
+@sized
 def city_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """city_stats after a refresh run that starts once the enrichment job has drained both streams."""
     work = work_dir(spark, "city_stats_refresh")
@@ -96,6 +113,7 @@ def city_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+@sized
 def user_activity_stream_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activity stream joined to the exported user table held static."""
     work = work_dir(spark, "user_activity_stream_static")
@@ -110,6 +128,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.unionByName(acts)
 
 
+@sized
 def stream_change_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records landed in the change-log tables: topic, partition, offset, op."""
     work = work_dir(spark, "stream_change_log_landing")
@@ -132,6 +151,7 @@ def landed_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     }
 
 
+@sized
 def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "stream_rejected_messages")
     path = os.path.join(work, "quarantine")
@@ -139,6 +159,7 @@ def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("topic", "partition", "offset", "reason", "raw")
 
 
+@sized
 def stream_op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "stream_op_counts")
     path = os.path.join(work, "op_counts")
@@ -146,6 +167,7 @@ def stream_op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@sized
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "stream_dedupe_messages")
     path = os.path.join(work, "passed")
@@ -153,6 +175,7 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select("topic", "partition", "offset", "op", "id")
 
 
+@sized
 def stream_apply_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current user table kept by the user change stream, once drained."""
     work = work_dir(spark, "stream_apply_user_changes")
@@ -163,6 +186,7 @@ def stream_apply_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return TB.read_user_table(spark, table)
 
 
+@sized
 def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published city leaders after the joined stream is drained."""
     work = work_dir(spark, "stream_city_stats")
@@ -175,6 +199,7 @@ def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@sized
 def synthetic_activity_stream(spark: SparkSession, data_dir: str, batches: int = 3,
                               rows_per_batch: int | None = None) -> DataFrame:
     """A few micro-batches of the synthetic workout stream for load tests.

@@ -7,6 +7,8 @@ evicted and outgrows executor heaps.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -45,3 +47,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streaming queries inside this block with ``n`` shuffle (and state) partitions.
+
+    A stream fixes its state partitioning when it first starts on a checkpoint
+    (restarts keep the stored value). Each partition of a stateful operator
+    opens its own state store, so a small stream started under a large
+    ``spark.sql.shuffle.partitions`` spends most of its time opening empty
+    stores. By default the count follows the cluster: twice the default
+    parallelism, capped by the configured shuffle partitions.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    if n is None:
+        n = max(1, min(int(old), 2 * spark.sparkContext.defaultParallelism))
+    spark.conf.set(key, str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set(key, old)
