@@ -27,3 +27,8 @@ def ntz_to_epoch_ms(col: Column) -> Column:
     seconds = F.hour(col).cast("long") * 3600 + F.minute(col).cast("long") * 60
     millis = (F.date_part(F.lit("SECOND"), col) * 1000).cast("long")
     return days * F.lit(86400000).cast("long") + seconds * 1000 + millis
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions import envelope as E
+from changeflow.functions.clock import utc_date
 
 RECORD_COLUMNS = ["topic", "partition", "offset"]
 
@@ -53,7 +54,7 @@ def _log_exprs(fields: list[tuple[str, str]], extra: list[str], parts: tuple[str
         "timestamp": F.col("timestamp"),
         "key": F.col("key"),
         "value": F.col("value"),
-        "capture_date": F.to_date(F.col("timestamp")),
+        "capture_date": utc_date(F.col("timestamp")),
         "_after_is_obj": part("after", E.image_present(p.getField("after")), "boolean"),
     }
     return (

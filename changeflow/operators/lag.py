@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.functions.clock import utc_date
+
 
 def with_lag(log: DataFrame) -> DataFrame:
     """Add lag_ms and source_date (UTC date of the source commit time).
@@ -12,7 +14,7 @@ def with_lag(log: DataFrame) -> DataFrame:
     ``log`` carries source_ms and capture_ms (epoch milliseconds).
     """
     return log.withColumn("lag_ms", F.col("capture_ms") - F.col("source_ms")).withColumn(
-        "source_date", F.to_date(F.col("source_ts"))
+        "source_date", utc_date(F.col("source_ts"))
     )
 
 

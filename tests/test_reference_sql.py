@@ -49,3 +49,16 @@ def test_city_stats_forms_agree(spark):
     a = leaders.city_leaders(rows)
     b = leaders.city_leaders_joined(rows)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("name", ["capture_lag_stats", "land_change_log", "user_change_log", "activity_change_log",
+                                  "late_user_matches", "activity_profile", "redelivery_report"])
+def test_results_do_not_depend_on_session_zone(spark, name):
+    d = sf_dir("sf0.01")
+    module = next(m for m, names in PLANS if name in names)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        assert_same(getattr(module, name)(spark, d), duck(d), getattr(module, name.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
