@@ -32,3 +32,30 @@ def test_scan_prunes_columns(spark):
 def test_as_of_join_is_equi_join(spark):
     plan = _plan(state.user_activity_as_of(spark, sf_dir("sf0.01")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_message_scan_reads_only_needed_columns(spark):
+    plan = _plan(decoding.decode_user_messages(spark, sf_dir("sf0.01")))
+    assert "ReadSchema: struct<value:binary>" in plan
+
+
+def test_filters_reach_the_scan(spark):
+    from changeflow.plans import exports
+
+    plan = _plan(exports.orphan_activity(spark, sf_dir("sf0.01")))
+    assert "PushedFilters: [IsNotNull(user_id)]" in plan
+
+
+def test_leaders_aggregate_before_each_shuffle(spark):
+    from changeflow.operators import leaders
+
+    rows = enrichment.stored_user_activity(spark, sf_dir("sf0.01"))
+    df = leaders.city_leaders(rows)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    lines = plan.splitlines()
+    exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(location" in line]
+    assert exchanges
+    for i in exchanges:
+        below = "\n".join(lines[i + 1:i + 4])
+        assert "partial_" in below, below
