@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.operators.changelog import change_id
 from changeflow.schemas import CHANGE_OPS
@@ -23,34 +24,60 @@ def _nulls_last_key(cols: list[str]) -> Column:
     return F.struct(*parts)
 
 
-def merged_state(export: DataFrame, log: DataFrame, fields: list[str]) -> DataFrame:
+def merged_state(export: DataFrame | None, log: DataFrame | None, fields: list[str],
+                 state: DataFrame | None = None) -> DataFrame:
     """Per id: ``last``, its last change in log order (null without changes), and
     ``kept``, its export row (the smallest with nulls last among differing repeats).
 
-    Both inputs meet in one aggregation by id (a single shuffle): the last
+    All inputs meet in one aggregation by id (a single shuffle): the last
     change is a ``max`` over the log order and the export row a ``min``, both
-    partially aggregated before the exchange. Live rows and deleted ids are both
-    read from this one result, so a plan needing both shuffles once.
+    partially aggregated before the exchange. ``state`` is an earlier result of
+    this function; folding new changes into it gives the same state as
+    folding everything at once, which lets a table compact its change history.
+    Live rows and deleted ids are both read from the result.
     """
-    changes = log.where(F.col("op").isin(*CHANGE_OPS)).select(
-        change_id(log).alias("id"),
-        F.struct(
-            F.col("source_file").alias("file"),
-            F.col("source_pos").alias("pos"),
-            F.col("source_row").alias("row"),
-            (-F.col("partition")).alias("npart"),
-            (-F.col("offset")).alias("noff"),
-            F.col("op"),
-            *[F.col(f"after_{f}").alias(f) for f in fields],
-        ).alias("_change"),
-        F.lit(None).cast(_nulls_last_type(export, fields)).alias("_row"),
-    )
-    rows = export.select(
-        F.col("id"),
-        F.lit(None).cast(changes.schema["_change"].dataType).alias("_change"),
-        _nulls_last_key(fields).alias("_row"),
-    )
-    return changes.unionByName(rows).groupBy("id").agg(F.max("_change").alias("last"), F.min("_row").alias("kept"))
+    parts = []
+    change_type = row_type = None
+    if log is not None:
+        changes = log.where(F.col("op").isin(*CHANGE_OPS)).select(
+            change_id(log).alias("id"),
+            F.struct(
+                F.col("source_file").alias("file"),
+                F.col("source_pos").alias("pos"),
+                F.col("source_row").alias("row"),
+                (-F.col("partition")).alias("npart"),
+                (-F.col("offset")).alias("noff"),
+                F.col("op"),
+                *[F.col(f"after_{f}").alias(f) for f in fields],
+            ).alias("_change"),
+        )
+        change_type = changes.schema["_change"].dataType
+        parts.append(changes)
+    if export is not None:
+        rows = export.select(F.col("id"), _nulls_last_key(fields).alias("_row"))
+        row_type = rows.schema["_row"].dataType
+        parts.append(rows)
+    if state is not None:
+        parts.append(state.select("id", F.col("last").alias("_change"), F.col("kept").alias("_row")))
+        change_type = change_type or state.schema["last"].dataType
+        row_type = row_type or state.schema["kept"].dataType
+    if change_type is None:
+        change_type = T.StructType(
+            [T.StructField("file", T.StringType()), T.StructField("pos", T.LongType()),
+             T.StructField("row", T.IntegerType()), T.StructField("npart", T.IntegerType()),
+             T.StructField("noff", T.LongType()), T.StructField("op", T.StringType())]
+            + [T.StructField(f, export.schema[f].dataType) for f in fields]
+        )
+    filled = []
+    for part in parts:
+        cols = [F.col("id")]
+        cols.append(F.col("_change") if "_change" in part.columns else F.lit(None).cast(change_type).alias("_change"))
+        cols.append(F.col("_row") if "_row" in part.columns else F.lit(None).cast(row_type).alias("_row"))
+        filled.append(part.select(*cols))
+    union = filled[0]
+    for part in filled[1:]:
+        union = union.unionByName(part)
+    return union.groupBy("id").agg(F.max("_change").alias("last"), F.min("_row").alias("kept"))
 
 
 def live_rows(merged: DataFrame, fields: list[str]) -> DataFrame:
@@ -79,10 +106,6 @@ def current_rows(export: DataFrame, log: DataFrame, fields: list[str]) -> DataFr
     return live_rows(merged_state(export, log, fields), fields)
 
 
-def _nulls_last_type(export: DataFrame, fields: list[str]):
-    return export.select(_nulls_last_key(fields).alias("k")).schema["k"].dataType
-
-
 def remove_referencing(children: DataFrame, parent_keys: DataFrame, fk: str) -> DataFrame:
     """Drop child rows whose foreign key is one of ``parent_keys.id`` (a cascade).
 

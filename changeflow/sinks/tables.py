@@ -35,8 +35,8 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A table written by :func:`write_batch`, without the batch column."""
+def read_batches(spark: SparkSession, path: str, schema=None, with_batch: bool = False) -> DataFrame:
+    """A table written by :func:`write_batch`, without the batch column unless asked for."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())]))
@@ -45,8 +45,9 @@ def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     except Exception:
         if schema is None:
             raise
-        return spark.createDataFrame([], schema)
-    return df.drop(BATCH_COLUMN)
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint")) if with_batch else empty
+    return df if with_batch else df.drop(BATCH_COLUMN)
 
 
 def replace_table(df: DataFrame, path: str, schema) -> None:

@@ -37,43 +37,74 @@ USER_STATE_FIELDS = ["birth_year", "location", "gender"]
 
 # Current user table ----------------------------------------------------------
 
+def _state_path(table_dir: str, version: int) -> str:
+    return os.path.join(table_dir, "state", f"v{version:012d}")
+
+
+def latest_state_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int:
+    """Newest complete compaction (number of micro-batches it covers), optionally below a bound."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(os.path.join(table_dir, "state"))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = -1
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if not name.startswith("v"):
+            continue
+        version = int(name[1:])
+        done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if done and (below is None or version < below) and version > best:
+            best = version
+    return best
+
+
 def init_user_table(users: DataFrame, table_dir: str) -> None:
-    """Write the base snapshot: the export with identical repeats collapsed."""
-    write_table(users.select("id", *USER_STATE_FIELDS), os.path.join(table_dir, "base"))
+    """Write the starting state: the export, identical repeats collapsed, no changes yet."""
+    write_table(CH.merged_state(users, None, USER_STATE_FIELDS), _state_path(table_dir, 0))
+
 
+def user_change_writer(table_dir: str, compact_every: int = 10):
+    """foreachBatch function: record the batch's changes under its batch id, and
+    every ``compact_every`` batches fold the recorded changes into a new state."""
 
-def user_change_writer(table_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         write_batch(batch, os.path.join(table_dir, "changes"), batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            version = batch_id + 1
+            write_table(_fold(spark, table_dir, version), _state_path(table_dir, version))
 
     return write
 
 
+def _fold(spark: SparkSession, table_dir: str, upto: int) -> DataFrame:
+    """State covering batches below ``upto``: the newest older state plus later changes."""
+    base = latest_state_version(spark, table_dir, below=upto)
+    state = spark.read.parquet(_state_path(table_dir, base))
+    changes = read_batches(spark, os.path.join(table_dir, "changes"), with_batch=True)
+    newer = changes.where((F.col("batch_id") >= base) & (F.col("batch_id") < upto)).drop("batch_id")
+    return CH.merged_state(None, newer, USER_STATE_FIELDS, state)
+
+
 def apply_user_changes(records: DataFrame, table_dir: str, checkpoint: str,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, compact_every: int = 10) -> StreamingQuery:
     """Upsert and delete the user changes of each micro-batch into the current user table."""
     log = change_log(records, USER_FIELDS, ["source_table"])
     changes = log.where(F.col("op").isin(*CHANGE_OPS))
-    writer = changes.writeStream.foreachBatch(user_change_writer(table_dir))
+    writer = changes.writeStream.foreachBatch(user_change_writer(table_dir, compact_every))
     return start(writer, checkpoint, trigger)
 
 
 def read_user_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current user table: base rows with every applied change merged in."""
-    base = spark.read.parquet(os.path.join(table_dir, "base"))
+    """The current user table: the newest compacted state with later changes folded in."""
+    version = latest_state_version(spark, table_dir)
+    state = spark.read.parquet(_state_path(table_dir, version))
     changes_path = os.path.join(table_dir, "changes")
-    if not path_exists(spark, changes_path):
-        return CH.current_rows(base, _empty_log(spark), USER_STATE_FIELDS)
-    return CH.current_rows(base, read_batches(spark, changes_path), USER_STATE_FIELDS).where(
-        F.col("id").isNotNull()
-    )
-
-
-def _empty_log(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        [], "op string, before_id bigint, after_id bigint, after_birth_year int, after_location string, "
-            "after_gender string, source_file string, source_pos bigint, source_row int, partition int, offset bigint"
-    )
+    if path_exists(spark, changes_path):
+        changes = read_batches(spark, changes_path, with_batch=True)
+        newer = changes.where(F.col("batch_id") >= version).drop("batch_id")
+        state = CH.merged_state(None, newer, USER_STATE_FIELDS, state)
+    return CH.live_rows(state, USER_STATE_FIELDS).where(F.col("id").isNotNull())
 
 
 # Running city counts -------------------------------------------------------

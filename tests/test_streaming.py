@@ -257,3 +257,22 @@ def test_salted_stream_join_matches_batch(spark):
     pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
     got = read_batches(spark, feed.path("t")).select(*USER_ACTIVITY_COLUMNS)
     assert spark_rows(got) == spark_rows(LD.stored_rows(pairs))
+
+
+def test_user_table_compaction_keeps_log_order(spark):
+    for every in (1, 2, 100):
+        feed = Feed(spark)
+        base = spark.createDataFrame([(1, 1970, "Ulm", "m"), (2, 1971, "Bonn", "f"), (3, 1972, "Hof", "f")],
+                                     "id bigint, birth_year int, location string, gender string")
+        TB.init_user_table(base, feed.path("users"))
+        newer = envelope("u", "user", before=user(1, 1970, "Ulm", "m"), after=user(1, 1970, "Essen", "m"), pos=200)
+        older = envelope("u", "user", before=user(1, 1970, "Ulm", "m"), after=user(1, 1970, "Köln", "m"), pos=100)
+        delete = envelope("d", "user", before=user(2, 1971, "Bonn", "f"), pos=300)
+        reinsert_older = envelope("c", "user", after=user(2, 1971, "Bonn", "f"), pos=50)
+        for record in (newer, delete, older, reinsert_older, newer):
+            feed.users.add(record)
+            feed.push()
+            u, _ = feed.streams()
+            drain(TB.apply_user_changes(u, feed.path("users"), feed.path("c"), DRAIN, compact_every=every))
+        got = sorted(tuple(r) for r in TB.read_user_table(spark, feed.path("users")).collect())
+        assert got == [(1, 1970, "Essen", "m"), (3, 1972, "Hof", "f")], every
