@@ -99,6 +99,7 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[Column]) -> DataFr
 
 
 def payload(env: Column) -> Column:
+    """The envelope's payload struct."""
     return env.getField("payload")
 
 
@@ -145,6 +146,7 @@ def value_fits(v: Column, kind: str) -> Column:
 
 
 def spark_type(kind: str) -> str:
+    """Spark SQL type of a decoder field kind."""
     return {"bigint": "bigint", "int": "int", "string": "string", "epoch_ms_ntz": "timestamp_ntz"}[kind]
 
 
@@ -168,6 +170,7 @@ def epoch_ms_to_instant(ms: Column) -> Column:
 
 
 def has_payload(env: Column) -> Column:
+    """True when the record parsed as a JSON object with a payload object."""
     return env.isNotNull() & payload(env).isNotNull()
 
 

@@ -21,20 +21,24 @@ ACTIVITY_LOG_FIELD_NAMES = [n for n, _ in ACTIVITY_LOG_FIELDS]
 
 
 def user_images(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Decoded user after-images of a data directory."""
     return L.decode_images(tables.user_messages(spark, data_dir), USER_FIELDS, keep)
 
 
 def activity_images(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """Decoded workout after-images of a data directory."""
     return L.decode_images(tables.activity_messages(spark, data_dir), ACTIVITY_FIELDS, keep)
 
 
 def user_log(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
              parts: tuple[str, ...] = ALL_PARTS) -> DataFrame:
+    """The user topic as a typed change log (only the payload ``parts`` parsed)."""
     return L.change_log(tables.user_messages(spark, data_dir), USER_FIELDS, extra, parts)
 
 
 def activity_log(spark: SparkSession, data_dir: str, extra: list[str] | None = None,
                  parts: tuple[str, ...] = ALL_PARTS) -> DataFrame:
+    """The workout topic as a typed change log (only the payload ``parts`` parsed)."""
     return L.change_log(tables.activity_messages(spark, data_dir), ACTIVITY_LOG_FIELDS, extra, parts)
 
 

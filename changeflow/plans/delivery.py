@@ -95,32 +95,43 @@ def op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capture_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and UTC source date: changes and the exact min, max, mean, p50 and p99 capture lag
+    (connector capture time minus source commit time), to watch how far the connector trails."""
     return LG.lag_stats(both_logs(spark, data_dir, ["source_ms", "capture_ms"], ("source", "ts_ms")))
 
 
 def capture_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50 and p99 capture lag per topic and UTC source date from bounded sketches."""
     return LG.lag_quantiles_approx(both_logs(spark, data_dir, ["source_ms", "capture_ms"], ("source", "ts_ms")))
 
 
 def offset_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: offset range, records, missing offsets and broker time range,
+    to check that nothing was lost or read twice."""
     msgs = tables.user_messages(spark, data_dir).unionByName(tables.activity_messages(spark, data_dir))
     return Q.offset_coverage(msgs)
 
 
 def snapshot_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic and source server: snapshot reads and first/last markers, to check the
+    initial snapshot was read completely."""
     return Q.snapshot_completeness(both_logs(spark, data_dir, [], ("after", "source", "op")))
 
 
 def key_partition_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record keys found in more than one partition of a topic, which would break per-key order."""
     msgs = tables.user_messages(spark, data_dir).unionByName(tables.activity_messages(spark, data_dir))
     return Q.key_partition_check(msgs)
 
 
 def key_image_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change records whose key id differs from the id in their row image."""
     return Q.key_image_mismatch(both_logs(spark, data_dir, ["key", "_after_is_obj"], ("before", "after")))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Image fields the fixed reader schemas do not know, and reader fields images lack,
+    with the records showing them and when they were first and last seen."""
     users = Q.schema_drift(tables.user_messages(spark, data_dir), [n for n, _ in USER_FIELDS])
     acts = Q.schema_drift(tables.activity_messages(spark, data_dir), [n for n, _ in ACTIVITY_FIELDS])
     return users.unionByName(acts)

@@ -35,30 +35,37 @@ def city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sport_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored user_activity rows per (city, sport), repeats included."""
     return LD.sport_counts(stored_user_activity(spark, data_dir))
 
 
 def user_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored user_activity rows per (city, user): activity is the number of workouts."""
     return LD.user_counts(stored_user_activity(spark, data_dir))
 
 
 def sport_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sports ranked within each city by row count, ties by sport name."""
     return LD.sport_ranks(stored_user_activity(spark, data_dir))
 
 
 def popular_sport(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent sport per city, one row per city even on ties (smallest name wins)."""
     return LD.popular_sport(stored_user_activity(spark, data_dir))
 
 
 def most_active_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The user with the most workouts per city over all sports (smallest id wins ties)."""
     return LD.most_active_user(stored_user_activity(spark, data_dir))
 
 
 def approx_city_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City leaders from frequent-item sketches: within 1% of a city's rows of the true leaders."""
     return LD.approx_city_leaders(stored_user_activity(spark, data_dir))
 
 
 def approx_distinct_users_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog++ estimate of distinct active users per city."""
     return LD.approx_distinct_users(stored_user_activity(spark, data_dir))
 
 

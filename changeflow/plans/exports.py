@@ -34,12 +34,14 @@ def user_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported rows breaking the source tables' primary key or VARCHAR limits, one row per rule."""
     users = Q.constraint_violations(tables.user_export(spark, data_dir), "user", USER_SOURCE_MAX_LENGTH)
     acts = Q.constraint_violations(tables.activity_export(spark, data_dir), "activity", ACTIVITY_SOURCE_MAX_LENGTH)
     return users.unionByName(acts)
 
 
 def orphan_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported workouts whose non-null user_id matches no exported user."""
     return Q.orphans(tables.activity_export(spark, data_dir), tables.user_export(spark, data_dir), "user_id")
 
 
@@ -94,10 +96,12 @@ def partitioned_table_scan(spark: SparkSession, data_dir: str, ranges: int = 8,
 
 
 def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported user column: rows, nulls, distinct values, minimum and maximum."""
     return Q.column_profile(tables.user_export(spark, data_dir), ["id", "birth_year", "location", "gender"])
 
 
 def activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per exported workout column: rows, nulls, distinct values, minimum and maximum."""
     return Q.column_profile(
         tables.activity_export(spark, data_dir),
         ["id", "user_id", "activity_type", "intensity", "duration", "datetime"],
@@ -112,18 +116,22 @@ def activity_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored city spellings that collide once case, surrounding white space and Unicode
+    composition are ignored, from the user export and the decoded user images."""
     exported = tables.user_export(spark, data_dir).select("id", "location")
     decoded = C.user_images(spark, data_dir).select("id", "location")
     return Q.location_variants(exported.unionByName(decoded))
 
 
 def encode_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported users as insert change records (topic, key, value) that the decoder reads back."""
     users = tables.user_export(spark, data_dir)
     image = [F.col(c) for c in ["id", "birth_year", "location", "gender"]]
     return encode_inserts(users, USER_TOPIC, "user", "workouts", "fitcdc", image)
 
 
 def encode_activity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported workouts as insert change records, the workout time as epoch milliseconds."""
     acts = tables.activity_export(spark, data_dir)
     image = [F.col(c) for c in ["id", "user_id", "activity_type", "intensity", "duration"]] + [
         ntz_to_epoch_ms(F.col("datetime")).alias("datetime")

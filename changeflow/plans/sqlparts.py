@@ -44,6 +44,7 @@ def parsed(table: str) -> str:
 
 
 def image_columns(j: str, image: str, fields, prefix: str = "") -> str:
+    """SQL columns of one image's typed fields."""
     obj = f"json_type({j}, '$.payload.{image}') = 'OBJECT'"
     return ", ".join(
         f"CASE WHEN {obj} THEN {typed(j, f'$.payload.{image}.{n}', k)} END AS {prefix}{n}" for n, k in fields
@@ -99,8 +100,8 @@ STORED = (
     f"AND length(activity_type) <= 100"
 )
 
-# One change per identity (smallest partition, then offset) with op r, c, u or d.
 def first_changes(log_sql: str) -> str:
+    """SQL: one change per identity (smallest partition, then offset) with op r, c, u or d."""
     return (
         f"SELECT * EXCLUDE (rn) FROM (SELECT *, CASE WHEN op = 'd' THEN before_id ELSE after_id END AS id, "
         f"row_number() OVER (PARTITION BY source_table, CASE WHEN op = 'd' THEN before_id ELSE after_id END, "

@@ -42,10 +42,12 @@ def current_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current user table: one row per live user after applying the change log."""
     return current_users(spark, data_dir).where(F.col("id").isNotNull())
 
 
 def apply_activity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current workout table after applying the change log (cascades not applied)."""
     return current_activities(spark, data_dir).where(F.col("id").isNotNull())
 
 

@@ -37,6 +37,7 @@ def read(
 
 
 def append(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+    """Append rows to a JDBC table (at least once; see :func:`exactly_once_writer`)."""
     df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table).options(**properties).save()
 
 

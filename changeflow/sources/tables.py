@@ -22,6 +22,7 @@ WORKOUT_UPLOADS = "workout_uploads"
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a table in a data directory."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 
@@ -36,22 +37,27 @@ def read_messages(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def user_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed records of the user topic."""
     return read_messages(spark, base_dir, USER_MESSAGES)
 
 
 def activity_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed records of the workout topic."""
     return read_messages(spark, base_dir, ACTIVITY_MESSAGES)
 
 
 def user_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The paged export of the user table."""
     return read_table(spark, base_dir, USER_EXPORT)
 
 
 def activity_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The paged export of the workout table."""
     return read_table(spark, base_dir, ACTIVITY_EXPORT)
 
 
 def workout_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device uploads waiting to be inserted."""
     return read_table(spark, base_dir, WORKOUT_UPLOADS)
 
 

@@ -77,6 +77,7 @@ def stream_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_enrich_to_table(spark: SparkSession, user_records: DataFrame, activity_records: DataFrame,
                         work: str, trigger: dict | None = None, hot: DataFrame | None = None):
+    """Start the enrichment job writing into ``work`` (table, quarantine, checkpoint)."""
     return EN.to_table(user_records, activity_records, os.path.join(work, "user_activity"),
                        os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"), trigger or DRAIN, hot)
 
@@ -153,6 +154,7 @@ def landed_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
 
 @sized
 def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine the rejects stream fills, once both streams are drained."""
     work = work_dir(spark, "stream_rejected_messages")
     path = os.path.join(work, "quarantine")
     _await(LA.rejects(_records(spark, data_dir), path, os.path.join(work, "checkpoint"), trigger=DRAIN))
@@ -161,6 +163,7 @@ def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @sized
 def stream_op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running counts per topic and kind, once both streams are drained."""
     work = work_dir(spark, "stream_op_counts")
     path = os.path.join(work, "op_counts")
     _await(LA.op_counts(_records(spark, data_dir), path, os.path.join(work, "checkpoint"), trigger=DRAIN))
@@ -169,6 +172,7 @@ def stream_op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @sized
 def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records the dedupe stream passes downstream, once both streams are drained."""
     work = work_dir(spark, "stream_dedupe_messages")
     path = os.path.join(work, "passed")
     _await(LA.dedupe(_records(spark, data_dir), path, os.path.join(work, "checkpoint"), trigger=DRAIN))

@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def topic_fields(user_topic: str = USER_TOPIC, activity_topic: str = ACTIVITY_TOPIC):
+    """Topic name -> (table name, decoder fields) for both topics."""
     return {user_topic: ("user", USER_FIELDS), activity_topic: ("activity", ACTIVITY_LOG_FIELDS)}
 
 
