@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.clock import ntz_to_epoch_ms
 
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 

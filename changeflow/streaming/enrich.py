@@ -28,8 +28,8 @@ from changeflow.operators import leaders as LD
 from changeflow.operators.changelog import decode_images
 from changeflow.operators.enrich import enrich, salted_enrich
 from changeflow.schemas import ACTIVITY_FIELDS, USER_FIELDS
-from changeflow.sinks.tables import write_batch
-from changeflow.streaming.runner import start, use_rocksdb_state
+from changeflow.sinks.tables import write_batch, write_table
+from changeflow.streaming.runner import path_exists, start, use_rocksdb_state
 
 
 def decoded_streams(user_records: DataFrame, activity_records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,6 +51,22 @@ def enriched_stream(user_records: DataFrame, activity_records: DataFrame,
     return enrich(users, activities)
 
 
+def pinned_hot_users(hot_users: DataFrame | None, checkpoint: str) -> DataFrame | None:
+    """The hot-user set a checkpoint was started with.
+
+    Salting shapes the join state, so a restarted job must salt exactly as
+    before: the set given at the first start is stored beside the checkpoint
+    and read back on every restart, whatever is passed later.
+    """
+    if hot_users is None:
+        return None
+    spark = hot_users.sparkSession
+    path = checkpoint.rstrip("/") + "_hot_users"
+    if not path_exists(spark, path):
+        write_table(hot_users.select("hot_key"), path)
+    return spark.read.parquet(path)
+
+
 def table_writer(table_path: str, quarantine_path: str):
     """foreachBatch function: accepted pairs to the table, rejected pairs (one row
     per broken rule) to the quarantine, both idempotent by batch id."""
@@ -71,11 +87,11 @@ def to_table(user_records: DataFrame, activity_records: DataFrame, table_path: s
              buckets: int = 8) -> StreamingQuery:
     """Start the enrichment job that appends to the user_activity table.
 
-    The salting choice (``hot_users``, ``buckets``) shapes the join state and
-    must stay the same across restarts on one checkpoint.
+    ``hot_users`` is pinned to the checkpoint at the first start (see
+    :func:`pinned_hot_users`); ``buckets`` must stay the same across restarts.
     """
     use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records, hot_users, buckets)
+    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(hot_users, checkpoint), buckets)
     writer = pairs.writeStream.foreachBatch(table_writer(table_path, quarantine_path))
     return start(writer, checkpoint, trigger)
 
@@ -84,7 +100,7 @@ def to_files(user_records: DataFrame, activity_records: DataFrame, path: str, ch
              trigger: dict | None = None, hot_users: DataFrame | None = None, buckets: int = 8) -> StreamingQuery:
     """Start the enrichment job appending every emitted pair to a parquet folder."""
     use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records, hot_users, buckets)
+    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(hot_users, checkpoint), buckets)
     return start(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
 
 

@@ -14,7 +14,6 @@ import os
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changeflow.operators import changelog as L
 from changeflow.operators.enrich import hot_keys

@@ -29,7 +29,7 @@ from changeflow.operators import leaders as LD
 from changeflow.operators.changelog import change_log
 from changeflow.schemas import CHANGE_OPS, CITY_STATS_SCHEMA, USER_FIELDS
 from changeflow.sinks.tables import read_batches, replace_table, write_batch, write_table
-from changeflow.streaming.enrich import enriched_stream
+from changeflow.streaming.enrich import enriched_stream, pinned_hot_users
 from changeflow.streaming.runner import path_exists, start, use_rocksdb_state
 
 USER_STATE_FIELDS = ["birth_year", "location", "gender"]
@@ -158,7 +158,7 @@ def city_stats_stream(user_records: DataFrame, activity_records: DataFrame, coun
                       hot_users: DataFrame | None = None, buckets: int = 8) -> StreamingQuery:
     """Maintain running city counts from the joined stream; publish leaders per micro-batch."""
     use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records, hot_users, buckets)
+    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(hot_users, checkpoint), buckets)
     return start(pairs.writeStream.foreachBatch(city_counts_writer(counts_dir, published_path)), checkpoint, trigger)
 
 

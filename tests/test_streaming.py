@@ -251,7 +251,8 @@ def test_salted_stream_join_matches_batch(spark):
         step()
         feed.push()
         u, a = feed.streams()
-        hot = spark.createDataFrame([(1,)], "hot_key bigint")
+        # the hot set changes between restarts; the one from the first start must stay in force
+        hot = spark.createDataFrame([(1 if feed.step < 3 else 2,)], "hot_key bigint")
         drain(EN.to_table(u, a, feed.path("t"), feed.path("q"), feed.path("c"), DRAIN, hot_users=hot, buckets=4))
     users, acts = feed.all_records()
     pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
