@@ -41,7 +41,7 @@ def append(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> N
     df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table).options(**properties).save()
 
 
-def replace(df: DataFrame, url: str, table: str, properties: dict[str, str]) -> None:
+def replace(df: DataFrame, *, url: str, table: str, properties: dict[str, str]) -> None:
     """Overwrite the rows of a table while keeping its DDL."""
     (
         df.write.format("jdbc").mode("overwrite").option("truncate", "true")

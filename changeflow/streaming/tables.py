@@ -164,19 +164,29 @@ def city_stats_stream(user_records: DataFrame, activity_records: DataFrame, coun
 
 # Periodic refresh ------------------------------------------------------------
 
-def refresh_once(spark: SparkSession, user_activity_path: str, city_stats_path: str) -> None:
-    """Reread the whole stored table and replace city_stats with its leaders."""
+def refresh_once(spark: SparkSession, user_activity_path: str, city_stats_path: str, write=None) -> None:
+    """Reread the whole stored table and replace city_stats with its leaders.
+
+    ``write(df)`` replaces the target another way, e.g. a JDBC table through
+    ``functools.partial(changeflow.sinks.jdbc.replace, url=..., table=..., properties=...)``
+    (truncate, so the table keeps its DDL); by default a parquet table at
+    ``city_stats_path`` is replaced with the declared column types.
+    """
     rows = read_batches(spark, user_activity_path)
-    replace_table(LD.city_leaders(rows), city_stats_path, CITY_STATS_SCHEMA)
+    leaders = LD.city_leaders(rows)
+    if write is not None:
+        write(leaders.select(*[F.col(f.name).cast(f.dataType) for f in CITY_STATS_SCHEMA.fields]))
+    else:
+        replace_table(leaders, city_stats_path, CITY_STATS_SCHEMA)
 
 
 def refresh_loop(spark: SparkSession, user_activity_path: str, city_stats_path: str, interval_s: float = 10.0,
-                 runs: int | None = None, stop: threading.Event | None = None) -> int:
+                 runs: int | None = None, stop: threading.Event | None = None, write=None) -> int:
     """Refresh city_stats every ``interval_s`` seconds after the previous run ends,
     until ``stop`` is set or ``runs`` runs are done. Returns the runs made."""
     made = 0
     while (runs is None or made < runs) and not (stop and stop.is_set()):
-        refresh_once(spark, user_activity_path, city_stats_path)
+        refresh_once(spark, user_activity_path, city_stats_path, write)
         made += 1
         if runs is not None and made >= runs:
             break

@@ -100,3 +100,14 @@ def test_reset_table_keeps_types(spark):
     back = spark.read.parquet(path)
     assert back.count() == 0
     assert [f.dataType for f in back.schema.fields] == [f.dataType for f in CITY_STATS_SCHEMA.fields]
+
+
+def test_command_line_lists_and_runs(spark, tmp_path):
+    from changeflow.__main__ import available_jobs, main
+    from tests.helpers import sf_dir
+
+    found = available_jobs()
+    assert {"city_stats", "user_activity", "stream_user_activity", "apply_user_changes"} <= set(found)
+    out = str(tmp_path / "user_count")
+    assert main(["run", "user_count", "--data", sf_dir("sf0.01"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
