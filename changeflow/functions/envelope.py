@@ -31,6 +31,9 @@ _SCALAR_TYPES = ["STRING", "BIGINT", "BOOLEAN", "DOUBLE", "FLOAT"]
 
 ENVELOPE_COLUMN = "_env"
 
+# White space JSON allows around values: space, tab, line feed, carriage return.
+_JSON_SPACE = " \t\n\r"
+
 
 def message_text(value: Column) -> Column:
     """Message bytes as UTF-8 text; null for null bytes."""
@@ -47,8 +50,8 @@ def readable(value: Column) -> Column:
     return (
         value.isNotNull()
         & F.is_valid_utf8(text)
-        & F.rtrim(text).endswith("}")
-        & F.ltrim(text).startswith("{")
+        & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
+        & F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{")
     )
 
 
@@ -183,7 +186,7 @@ def key_id(key: Column) -> Column:
     """Integer ``payload.id`` of a record key in UTF-8 JSON, else null."""
     text = key.cast("string")
     parsed = F.when(
-        key.isNotNull() & F.is_valid_utf8(text) & F.rtrim(text).endswith("}"),
+        key.isNotNull() & F.is_valid_utf8(text) & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"),
         F.from_json(text, KEY_DDL, {"allowSingleQuotes": "false"}),
     )
     v = parsed.getField("payload").getField("id")

@@ -83,3 +83,14 @@ def test_activity_datetime_is_wall_clock(spark):
     assert str(rows[1]) == "2026-03-05 07:08:09" and rows[2] is None
     images = L.decode_images(t.frame(spark), ACTIVITY_FIELDS).columns
     assert "datetime" not in images
+
+
+def test_json_white_space_around_the_object(spark):
+    t = Topic(USER_TOPIC)
+    body = envelope("c", "user", after=user(1, 1980, "Ulm", "male"))
+    t.add(b"\n\t " + body + b"\r\n")
+    t.add(b"\n" + body + b"\n x")
+    got = L.decode_images(t.frame(spark), USER_FIELDS, ["offset"]).collect()
+    assert [r.offset for r in got] == [0]
+    reasons = {r.offset: r.reason for r in rejected_records(t.frame(spark), USER_FIELDS).collect()}
+    assert reasons == {1: "unparsable"}
