@@ -110,6 +110,23 @@ def city_stats_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return LD.city_leaders(rows)
 
 
+def daily_city_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and workout day (wall-clock date): workouts, distinct active users and
+    minutes trained, over the current workouts with their users' current profiles.
+
+    Workouts without a time or a city are left out. The distinct count is
+    planned as a two-level aggregation, so a busy city-day is never one task.
+    """
+    rows = user_activity_current(spark, data_dir).where(
+        F.col("location").isNotNull() & F.col("datetime").isNotNull()
+    )
+    return rows.groupBy(F.col("location").alias("city"), F.to_date("datetime").alias("day")).agg(
+        F.count(F.lit(1)).alias("workouts"),
+        F.count_distinct("user_id").alias("active_users"),
+        F.sum("duration").cast("bigint").alias("minutes"),
+    )
+
+
 def cascade_delete_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Exported users and workouts left after the logged user deletes, cascaded."""
     log = C.user_log(spark, data_dir)
@@ -215,3 +232,8 @@ CASCADE_DELETE_SQL = (
     f"UNION ALL SELECT 'activity', id, user_id FROM activity_export a WHERE a.user_id IS NULL "
     f"OR NOT EXISTS (SELECT 1 FROM ({_DELETE_KEYS_SQL}) k WHERE k.id = a.user_id)"
 )
+DAILY_CITY_ACTIVITY_SQL = (
+    f"SELECT location AS city, CAST(datetime AS DATE) AS day, count(*) AS workouts, count(DISTINCT user_id) "
+    f"AS active_users, CAST(sum(duration) AS BIGINT) AS minutes FROM ({USER_ACTIVITY_CURRENT_SQL}) "
+    f"WHERE location IS NOT NULL AND datetime IS NOT NULL GROUP BY location, CAST(datetime AS DATE)"
+)

@@ -14,7 +14,8 @@ PLANS = [
                   "sport_ranks", "popular_sport", "most_active_user", "user_activity_from_exports",
                   "user_activity_deduped", "unmatched_activity", "late_user_matches"]),
     (state, ["apply_user_changes", "apply_activity_changes", "apply_deletes_cascade", "user_versions",
-             "user_activity_as_of", "user_activity_current", "city_stats_current", "cascade_delete"]),
+             "user_activity_as_of", "user_activity_current", "city_stats_current", "cascade_delete",
+             "daily_city_activity"]),
     (delivery, ["dedupe_messages", "redelivery_report", "op_counts", "capture_lag_stats", "offset_coverage",
                 "snapshot_completeness", "key_partition_check", "key_image_mismatch", "schema_drift_report",
                 "land_change_log"]),
