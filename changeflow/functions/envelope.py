@@ -50,8 +50,8 @@ def readable(value: Column) -> Column:
     return (
         value.isNotNull()
         & F.is_valid_utf8(text)
-        & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}")
-        & F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{")
+        & _ends_with_brace(text)
+        & _starts_with_brace(text)
     )
 
 
@@ -72,6 +72,17 @@ def envelope_ddl(fields: list[tuple[str, str]] | None, parts: tuple[str, ...] =
     return f"struct<payload: struct<{payload_ddl}>, _corrupt: string>"
 
 
+def _ends_with_brace(text: Column) -> Column:
+    # Trimming spaces only is the fast path; tabs and line breaks are rare.
+    return F.when(F.rtrim(text).endswith("}"), F.lit(True)).otherwise(
+        F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"))
+
+
+def _starts_with_brace(text: Column) -> Column:
+    return F.when(F.ltrim(text).startswith("{"), F.lit(True)).otherwise(
+        F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{"))
+
+
 def parse_envelope(value: Column, fields: list[tuple[str, str]] | None,
                    parts: tuple[str, ...] = ALL_PARTS) -> Column:
     """Parse message bytes into the envelope struct, or null when unreadable."""
@@ -186,7 +197,7 @@ def key_id(key: Column) -> Column:
     """Integer ``payload.id`` of a record key in UTF-8 JSON, else null."""
     text = key.cast("string")
     parsed = F.when(
-        key.isNotNull() & F.is_valid_utf8(text) & F.rtrim(text, F.lit(_JSON_SPACE)).endswith("}"),
+        key.isNotNull() & F.is_valid_utf8(text) & _ends_with_brace(text),
         F.from_json(text, KEY_DDL, {"allowSingleQuotes": "false"}),
     )
     v = parsed.getField("payload").getField("id")
