@@ -2,10 +2,12 @@
 
 A message value is UTF-8 JSON ``{"schema": ..., "payload": {"before", "after",
 "source", "op", "ts_ms", "transaction"}}``. The schema header is never read.
-Both row images are parsed as variants so that every field can be typed by its
-JSON type: an integer field takes only a JSON integer within the type's range,
-a string field takes a string, number or boolean, and anything else is null in
-that row only while the other fields survive. Unknown fields are dropped.
+Each row image is parsed as a struct holding one variant per known field, so
+every field can be typed by its JSON type: an integer field takes only a JSON
+integer within the type's range, a string field takes a string, number or
+boolean, and anything else is null in that row only while the other fields
+survive. Unknown fields are skipped by the parser. Only the payload parts a
+job reads are parsed.
 
 All functions here build Column expressions, so decoding stays inside the JVM
 and works the same on batch and streaming DataFrames. The JSON text is parsed
