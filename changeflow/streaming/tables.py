@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from changeflow.operators import changes as CH
 from changeflow.operators import leaders as LD
 from changeflow.operators.changelog import change_log
-from changeflow.schemas import CHANGE_OPS, CITY_STATS_SCHEMA, USER_FIELDS
+from changeflow.schemas import CHANGE_OPS, CITY_STATS_SCHEMA, USER_ACTIVITY_SCHEMA, USER_FIELDS
 from changeflow.sinks.tables import read_batches, replace_table, write_batch, write_table
 from changeflow.streaming.enrich import enriched_stream, pinned_hot_users
 from changeflow.streaming.runner import path_exists, start, use_rocksdb_state
@@ -172,7 +172,8 @@ def refresh_once(spark: SparkSession, user_activity_path: str, city_stats_path:
     (truncate, so the table keeps its DDL); by default a parquet table at
     ``city_stats_path`` is replaced with the declared column types.
     """
-    rows = read_batches(spark, user_activity_path)
+    # Before the first micro-batch lands the table is absent: read it as empty.
+    rows = read_batches(spark, user_activity_path, USER_ACTIVITY_SCHEMA)
     leaders = LD.city_leaders(rows)
     if write is not None:
         write(leaders.select(*[F.col(f.name).cast(f.dataType) for f in CITY_STATS_SCHEMA.fields]))

@@ -277,3 +277,10 @@ def test_user_table_compaction_keeps_log_order(spark):
             drain(TB.apply_user_changes(u, feed.path("users"), feed.path("c"), DRAIN, compact_every=every))
         got = sorted(tuple(r) for r in TB.read_user_table(spark, feed.path("users")).collect())
         assert got == [(1, 1970, "Essen", "m"), (3, 1972, "Hof", "f")], every
+
+
+def test_refresh_before_any_rows_gives_empty_stats(spark):
+    feed = Feed(spark)
+    target = feed.path("city_stats")
+    TB.refresh_once(spark, feed.path("not_written_yet"), target)
+    assert spark.read.parquet(target).count() == 0
