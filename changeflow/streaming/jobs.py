@@ -194,10 +194,8 @@ def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published city leaders after the joined stream is drained."""
     work = work_dir(spark, "stream_city_stats")
     users, acts = topic_streams(spark, data_dir)
-    published = os.path.join(work, "city_stats")
-    _await(TB.city_stats_stream(users, acts, os.path.join(work, "counts"), published,
-                                os.path.join(work, "checkpoint"), DRAIN, hot_users(spark, data_dir)))
-    return spark.read.parquet(published).select(
+    TB.city_stats_streams(users, acts, work, DRAIN, hot_users(spark, data_dir), wait=True)
+    return spark.read.parquet(os.path.join(work, "city_stats")).select(
         "city", "popular_sport", "popular_sport_count", "most_active_user", "most_active_user_activity_count"
     )
 

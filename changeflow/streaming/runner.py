@@ -41,6 +41,13 @@ def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> None:
         raise q.exception()
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    """Create a folder (and parents) if missing, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(p)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, on any file system Hadoop can reach."""
     jvm = spark.sparkContext._jvm

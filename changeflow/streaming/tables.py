@@ -5,11 +5,9 @@
   it applies, per id, the last change in log order over the base row, so a
   replayed batch changes nothing (it overwrites its own partition with the
   same changes) and a change older than one already applied loses.
-* **Running city counts**. Each micro-batch adds its (city, sport) and
-  (city, user) counts to the previous version of the counts table, written as
-  a new version named by the batch id, then republishes the city leaders. A
-  replayed batch rebuilds its version from the previous one, so counts never
-  double.
+* **Running city counts**. Two chained streams: the joined stream's stored
+  rows, then running counts in the aggregation state whose changes are folded
+  into the leader table after each micro-batch (see below).
 * **City stats refresh**. A loop rereads the whole stored user_activity table,
   recomputes the leaders and replaces city_stats, 10 seconds after each run.
 """
@@ -30,7 +28,7 @@ from changeflow.operators.changelog import change_log
 from changeflow.schemas import CHANGE_OPS, CITY_STATS_SCHEMA, USER_ACTIVITY_SCHEMA, USER_FIELDS
 from changeflow.sinks.tables import read_batches, replace_table, write_batch, write_table
 from changeflow.streaming.enrich import enriched_stream, pinned_hot_users
-from changeflow.streaming.runner import path_exists, start, use_rocksdb_state
+from changeflow.streaming.runner import make_dirs, path_exists, start, use_rocksdb_state
 
 USER_STATE_FIELDS = ["birth_year", "location", "gender"]
 
@@ -108,58 +106,116 @@ def read_user_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 # Running city counts -------------------------------------------------------
+#
+# Spark allows no aggregation after a stream-stream join (without watermarks),
+# so the city leaders run as two chained streams. Stage one appends the joined
+# stream's stored rows to a parquet folder through the file sink (exactly
+# once). Stage two reads that folder as a stream and keeps the (city, sport)
+# and (city, user) counts in the aggregation state; in update mode each
+# micro-batch emits only the counts it changed. Counts only grow, so a city's
+# leader after a batch is the best of its previous leader and the changed
+# counts: the leader table is folded from those alone, and a batch costs what
+# it touches, not the number of users.
+
+
+def stored_rows_stream(user_records: DataFrame, activity_records: DataFrame, path: str, checkpoint: str,
+                       trigger: dict | None = None, hot_users: DataFrame | None = None,
+                       buckets: int = 8) -> StreamingQuery:
+    """Stage one: append the stored rows of the enrichment stream to ``path``."""
+    use_rocksdb_state(user_records.sparkSession)
+    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(hot_users, checkpoint), buckets)
+    writer = LD.stored_rows(pairs).writeStream.format("parquet").option("path", path).outputMode("append")
+    return start(writer, checkpoint, trigger)
+
 
-def _version_path(counts_dir: str, batch_id: int) -> str:
-    return os.path.join(counts_dir, f"v{batch_id:012d}")
+def counted_items(rows: DataFrame) -> DataFrame:
+    """Each stored row as its two counted items: (city, sport) and (city, user)."""
+    sport = F.struct(F.lit("sport").alias("kind"), F.col("activity_type").alias("sport"),
+                     F.lit(None).cast("bigint").alias("user"))
+    person = F.struct(F.lit("user").alias("kind"), F.lit(None).cast("string").alias("sport"),
+                      F.col("user_id").alias("user"))
+    return rows.select("location", F.explode(F.array(sport, person)).alias("i")).select("location", "i.*")
 
 
-def city_counts_writer(counts_dir: str, published_path: str):
-    """foreachBatch function: fold the batch's pair counts into the running
-    counts and publish the leaders."""
+def _leaders_path(leaders_dir: str, batch_id: int) -> str:
+    return os.path.join(leaders_dir, f"v{batch_id:012d}")
+
+
+def leaders_writer(leaders_dir: str, published_path: str):
+    """foreachBatch function: fold the changed counts into the leader table and publish.
+
+    The leader of a (city, kind) is the smallest (-count, item); with counts
+    that only grow, the previous leaders plus the changed counts hold the new
+    leaders. A replayed batch folds the same totals into the same previous
+    version, so the result does not change.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = LD.stored_rows(batch).where(F.col("location").isNotNull())
-        delta = rows.groupingSets(
-            [["location", "activity_type"], ["location", "user_id"]], "location", "activity_type", "user_id"
-        ).agg(F.count(F.lit(1)).alias("n"))
+        candidates = batch.select("location", "kind", "sport", "user", "n")
         if batch_id > 0:
-            previous = _version_path(counts_dir, batch_id - 1)
+            previous = _leaders_path(leaders_dir, batch_id - 1)
             if not path_exists(spark, previous):
-                raise RuntimeError(f"running counts of batch {batch_id - 1} are missing at {previous}")
-            delta = delta.unionByName(spark.read.parquet(previous))
-        keys = ["location", "activity_type", "user_id"]
-        running = delta.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n"))
-        current = _version_path(counts_dir, batch_id)
-        write_table(running, current)
-        stored = spark.read.parquet(current)
-        replace_table(leaders_from_counts(stored), published_path, CITY_STATS_SCHEMA)
+                raise RuntimeError(f"leaders of batch {batch_id - 1} are missing at {previous}")
+            candidates = candidates.unionByName(spark.read.parquet(previous))
+        best = candidates.groupBy("location", "kind").agg(
+            F.min(F.struct((-F.col("n")).alias("neg"), "sport", "user")).alias("b")
+        )
+        current = _leaders_path(leaders_dir, batch_id)
+        write_table(best.select("location", "kind", "b.sport", "b.user", (-F.col("b.neg")).alias("n")), current)
+        replace_table(publishable(spark.read.parquet(current)), published_path, CITY_STATS_SCHEMA)
 
     return write
 
 
-def leaders_from_counts(counts: DataFrame) -> DataFrame:
-    """City leaders from running counts: rows with a null user_id count sports,
-    rows with a null activity_type count users."""
-    sport = F.min(F.when(F.col("user_id").isNull(), F.struct((-F.col("n")).alias("neg"),
-                                                             F.col("activity_type").alias("item"))))
-    user = F.min(F.when(F.col("activity_type").isNull(), F.struct((-F.col("n")).alias("neg"),
-                                                                  F.col("user_id").alias("item"))))
-    best = counts.groupBy("location").agg(sport.alias("s"), user.alias("u"))
-    return best.select(
-        F.col("location").alias("city"), F.col("s.item").alias("popular_sport"),
-        (-F.col("s.neg")).alias("popular_sport_count"), F.col("u.item").alias("most_active_user"),
-        (-F.col("u.neg")).alias("most_active_user_activity_count"),
+def publishable(leaders: DataFrame) -> DataFrame:
+    """The leader table (one row per city and kind) as city_stats rows."""
+    sport = F.max(F.when(F.col("kind") == "sport", F.struct("sport", "n")))
+    person = F.max(F.when(F.col("kind") == "user", F.struct("user", "n")))
+    per_city = leaders.groupBy("location").agg(sport.alias("s"), person.alias("u"))
+    return per_city.select(
+        F.col("location").alias("city"), F.col("s.sport").alias("popular_sport"),
+        F.col("s.n").alias("popular_sport_count"), F.col("u.user").alias("most_active_user"),
+        F.col("u.n").alias("most_active_user_activity_count"),
     )
 
 
-def city_stats_stream(user_records: DataFrame, activity_records: DataFrame, counts_dir: str,
-                      published_path: str, checkpoint: str, trigger: dict | None = None,
-                      hot_users: DataFrame | None = None, buckets: int = 8) -> StreamingQuery:
-    """Maintain running city counts from the joined stream; publish leaders per micro-batch."""
-    use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(hot_users, checkpoint), buckets)
-    return start(pairs.writeStream.foreachBatch(city_counts_writer(counts_dir, published_path)), checkpoint, trigger)
+def city_counts_stream(stored_path: str, leaders_dir: str, published_path: str, checkpoint: str,
+                       trigger: dict | None = None) -> StreamingQuery:
+    """Stage two: running counts in the aggregation state, leaders published per micro-batch."""
+    spark = SparkSession.getActiveSession()
+    use_rocksdb_state(spark)
+    make_dirs(spark, stored_path)
+    rows = spark.readStream.schema(USER_ACTIVITY_SCHEMA).parquet(stored_path)
+    counts = counted_items(rows).groupBy("location", "kind", "sport", "user").agg(F.count(F.lit(1)).alias("n"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(leaders_writer(leaders_dir, published_path))
+    return start(writer, checkpoint, trigger)
+
+
+def city_stats_streams(user_records: DataFrame, activity_records: DataFrame, out_dir: str,
+                       trigger: dict | None = None, hot_users: DataFrame | None = None, buckets: int = 8,
+                       wait: bool = False) -> list[StreamingQuery]:
+    """Start both stages under ``out_dir`` (stored rows, leaders, city_stats, checkpoints).
+
+    With ``wait`` each stage runs to the end of its trigger before the next
+    starts, as needed with ``availableNow`` so that stage two sees every row.
+    """
+    stored = os.path.join(out_dir, "stored")
+    first = stored_rows_stream(user_records, activity_records, stored, os.path.join(out_dir, "checkpoint_join"),
+                               trigger, hot_users, buckets)
+    if wait:
+        _finish(first)
+    second = city_counts_stream(stored, os.path.join(out_dir, "leaders"), os.path.join(out_dir, "city_stats"),
+                                os.path.join(out_dir, "checkpoint_counts"), trigger)
+    if wait:
+        _finish(second)
+    return [first, second]
+
+
+def _finish(query: StreamingQuery) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 # Periodic refresh ------------------------------------------------------------

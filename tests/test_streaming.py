@@ -197,10 +197,12 @@ def test_city_stats_stream_matches_batch(spark):
         step()
         feed.push()
         u, a = feed.streams()
-        drain(TB.city_stats_stream(u, a, feed.path("counts"), feed.path("pub"), feed.path("c"), DRAIN))
-    users, acts = feed.all_records()
-    pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
-    assert spark_rows(spark.read.parquet(feed.path("pub"))) == spark_rows(LD.city_leaders(LD.stored_rows(pairs)))
+        TB.city_stats_streams(u, a, feed.path("city"), DRAIN, wait=True)
+        # after every step the published leaders equal the batch leaders of the rows so far
+        users, acts = feed.all_records()
+        pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
+        published = spark.read.parquet(os.path.join(feed.path("city"), "city_stats"))
+        assert spark_rows(published) == spark_rows(LD.city_leaders(LD.stored_rows(pairs)))
 
 
 def test_console_prints_schemas_and_every_row(spark, capsys):
