@@ -45,3 +45,13 @@ def activity_log(spark: SparkSession, data_dir: str, extra: list[str] | None = N
 def image_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded user image joined to every decoded activity image of that user."""
     return enrich(user_images(spark, data_dir), activity_images(spark, data_dir))
+
+
+def written(spark: SparkSession, df: DataFrame, path: str | None, name: str) -> DataFrame:
+    """Write ``df`` as the table at ``path`` (by default a fresh folder under the
+    shared folder) and return the table as written."""
+    from changeflow.sinks.tables import write_table
+
+    target = path or work_dir(spark, name)
+    write_table(df, target)
+    return spark.read.parquet(target)

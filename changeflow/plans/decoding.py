@@ -32,13 +32,18 @@ def activity_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.activity_log(spark, data_dir).select(*L.log_columns(ACTIVITY_LOG_FIELDS))
 
 
-def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of both topics that carry no usable change, with the reason."""
     users = rejected_records(tables.user_messages(spark, data_dir), USER_FIELDS)
     activities = rejected_records(tables.activity_messages(spark, data_dir), ACTIVITY_LOG_FIELDS)
     return users.unionByName(activities)
 
 
+def rejected_messages(spark: SparkSession, data_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Write the records that carry no usable change, with the reason, to a quarantine table."""
+    return C.written(spark, rejected(spark, data_dir), quarantine_path, "quarantine")
+
+
 DECODE_USER_MESSAGES_SQL = S.USER_IMAGES
 DECODE_ACTIVITY_MESSAGES_SQL = S.ACTIVITY_IMAGES
 USER_CHANGE_LOG_SQL = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from changeflow.operators import leaders as LD
 from changeflow.operators.enrich import enrich
 from changeflow.operators.quality import orphans
 from changeflow.plans import common as C
+from changeflow.session import remove_own_folder, work_dir
+from changeflow.sinks.tables import write_table
 from changeflow.plans import sqlparts as S
 from changeflow.schemas import ACTIVITY_FIELDS, USER_FIELDS
 from changeflow.sources import tables
@@ -24,9 +28,23 @@ def stored_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return LD.stored_rows(C.image_pairs(spark, data_dir))
 
 
-def sink_not_null_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs the user_activity table rejects, one row per pair and broken rule."""
-    return LD.rejected_pairs(C.image_pairs(spark, data_dir))
+def sink_not_null_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write accepted pairs to the user_activity table and rejected pairs, one row per
+    broken rule, to a quarantine table; return the quarantine.
+
+    The join runs once into a staging table with each pair's broken rules; both
+    tables are column-pruned reads of it, and the staging table is removed.
+    """
+    out_dir = out_dir or work_dir(spark, "sink_not_null_quarantine")
+    staging = work_dir(spark, "sink_staging")
+    pairs = C.image_pairs(spark, data_dir)
+    write_table(pairs.withColumn("_rules", LD.sink_rules(pairs)), staging)
+    staged = spark.read.parquet(staging)
+    write_table(staged.where(F.size("_rules") == 0).drop("_rules"), os.path.join(out_dir, "user_activity"))
+    write_table(staged.select(*[c for c in staged.columns if c != "_rules"], F.explode("_rules").alias("rule")),
+                os.path.join(out_dir, "quarantine"))
+    remove_own_folder(spark, staging)
+    return spark.read.parquet(os.path.join(out_dir, "quarantine"))
 
 
 def city_stats(spark: SparkSession, data_dir: str) -> DataFrame:

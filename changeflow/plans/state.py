@@ -41,24 +41,35 @@ def current_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.current_rows(export, C.activity_log(spark, data_dir), ACTIVITY_STATE_FIELDS)
 
 
-def apply_user_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current user table: one row per live user after applying the change log."""
+def live_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per live user after applying the change log to the export."""
     return current_users(spark, data_dir).where(F.col("id").isNotNull())
 
 
-def apply_activity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current workout table after applying the change log (cascades not applied)."""
+def live_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per live workout after applying the change log (cascades not applied)."""
     return current_activities(spark, data_dir).where(F.col("id").isNotNull())
 
 
-def _cascaded(spark: SparkSession, data_dir: str, users: DataFrame) -> DataFrame:
-    """Current workouts without those of users whose last change is a delete."""
-    return CH.remove_referencing(apply_activity_changes(spark, data_dir), CH.deleted_from(users), "user_id")
+def cascaded_activities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live workouts without those of users whose last change is a delete."""
+    return CH.remove_referencing(live_activities(spark, data_dir), CH.deleted_from(user_state(spark, data_dir)),
+                                 "user_id")
 
 
-def apply_deletes_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current workouts without those of users whose last change is a delete."""
-    return _cascaded(spark, data_dir, user_state(spark, data_dir))
+def apply_user_changes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the current user table (one row per live user) and return it."""
+    return C.written(spark, live_users(spark, data_dir), table_path, "current_users")
+
+
+def apply_activity_changes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the current workout table (change log applied, cascades not) and return it."""
+    return C.written(spark, live_activities(spark, data_dir), table_path, "current_activities")
+
+
+def apply_deletes_cascade(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Write the current workout table with cascaded deletes applied and return it."""
+    return C.written(spark, cascaded_activities(spark, data_dir), table_path, "current_activities_cascaded")
 
 
 def user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +110,7 @@ def user_activity_current(spark: SparkSession, data_dir: str) -> DataFrame:
     users (a deleted user is not current), which is the cascade; so the user
     change log is parsed and shuffled once.
     """
-    return enrich(apply_user_changes(spark, data_dir), apply_activity_changes(spark, data_dir), ["datetime"])
+    return enrich(live_users(spark, data_dir), live_activities(spark, data_dir), ["datetime"])
 
 
 def city_stats_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,3 +19,25 @@ def test_rerun_leaves_tables_unchanged(spark):
         assert spark_rows(spark.read.parquet(os.path.join(out, n))) == rows, n
     parent = os.path.dirname(out.replace("file:", ""))
     assert not [f for f in os.listdir(parent) if f.startswith("land_change_log_staging")]
+
+
+def test_sink_job_writes_accepted_and_quarantined_pairs(spark):
+    from changeflow.plans import enrichment
+
+    d = sf_dir("sf0.01")
+    out = work_dir(spark, "sink-test")
+    quarantine = enrichment.sink_not_null_quarantine(spark, d, out)
+    accepted = spark.read.parquet(os.path.join(out, "user_activity"))
+    assert spark_rows(accepted) == spark_rows(enrichment.stored_user_activity(spark, d))
+    assert quarantine.count() > 0
+    parent = os.path.dirname(out.replace("file:", ""))
+    assert not [f for f in os.listdir(parent) if f.startswith("sink_staging")]
+
+
+def test_current_tables_are_written(spark):
+    from changeflow.plans import state
+
+    d = sf_dir("sf0.01")
+    path = work_dir(spark, "current-users-test")
+    back = state.apply_user_changes(spark, d, path)
+    assert spark_rows(spark.read.parquet(path)) == spark_rows(back) == spark_rows(state.live_users(spark, d))
