@@ -147,3 +147,15 @@ def stream_static(activity_records: DataFrame, users: DataFrame, path: str, chec
     activities = decode_images(activity_records, ACTIVITY_FIELDS)
     pairs = enrich(users, activities)
     return start(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
+
+
+def enrich_topics_to_table(spark, servers: str, user_topic: str, activity_topic: str, table_path: str,
+                           quarantine_path: str, checkpoint: str, hot_users: DataFrame | None = None,
+                           buckets: int = 8, trigger: dict | None = None) -> StreamingQuery:
+    """The enrichment job wired to Kafka: both topics from their earliest record
+    into the user_activity table and its quarantine, exactly once."""
+    from changeflow.sources.kafka import topic_stream
+
+    users = topic_stream(spark, servers, user_topic)
+    activities = topic_stream(spark, servers, activity_topic)
+    return to_table(users, activities, table_path, quarantine_path, checkpoint, trigger, hot_users, buckets)
