@@ -111,3 +111,16 @@ def test_command_line_lists_and_runs(spark, tmp_path):
     out = str(tmp_path / "user_count")
     assert main(["run", "user_count", "--data", sf_dir("sf0.01"), "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_hot_keys_have_a_size_bound(spark):
+    from changeflow.operators.enrich import hot_keys
+
+    # made-up workouts: 1000 users with equal shares, one user with a third of all rows
+    rows = [(i, i % 1000) for i in range(3000)] + [(10_000 + i, 7777) for i in range(1500)]
+    acts = spark.createDataFrame(rows, "id bigint, user_id bigint")
+    for share in (0.3, 0.01, 0.0005):
+        got = [r.hot_key for r in hot_keys(acts, share=share).collect()]
+        assert len(got) <= 1 / share
+        assert 7777 in got
+    assert [r.hot_key for r in hot_keys(acts, share=0.3).collect()] == [7777]
