@@ -59,3 +59,8 @@ def test_leaders_aggregate_before_each_shuffle(spark):
     for i in exchanges:
         below = "\n".join(lines[i + 1:i + 4])
         assert "partial_" in below, below
+
+
+def test_current_join_parses_each_log_once(spark):
+    plan = _plan(state.user_activity_current(spark, sf_dir("sf0.01")))
+    assert plan.count("from_json(") == 2
