@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import exact_dedup
+from changeflow.llm import exact_dedup, packing, token_planes
+from changeflow.llm.tokens import tokenizer_path
+from changeflow.llm.work import ROW_KEY, stored
+from changeflow.session import work_dir
 from changeflow.sources.tables import read_table
 
+TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_TOKENS = 4096
+
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the one that stays of its group of equal texts.
@@ -17,3 +23,22 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     marked = exact_dedup.mark_copies(read_table(spark, data_dir, "documents"))
     return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place and checksum in the token table, read back from its files.
+
+    The texts are encoded, written as compressed planes in ascending doc_id
+    order, each document ending with id 2, and decoded again.
+    """
+    path = work_dir(spark, "tokens")
+    token_planes.write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_path(TOKENIZER), end_id=2)
+    return token_planes.checksums(token_planes.read_tokens(spark, path))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4096 tokens."""
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(TOKENIZER), end_id=1, capacity=SEQUENCE_TOKENS)
+    summed = stored(pieces.select("doc_id", *ROW_KEY, "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    placed = packing.place_pieces(summed, SEQUENCE_TOKENS)
+    return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
