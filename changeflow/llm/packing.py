@@ -15,11 +15,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.tokens import ID, by_slice, encoder
-from changeflow.llm.work import ROW_KEY, buckets_for, stored, with_row_key
+from changeflow.llm.work import ROW_KEY, buckets_for, small_table, stored, sum_before, with_row_key
 
 ROWS_PER_GROUP = 100_000
 PIECES = "doc_id long, row_file long, row_index long, piece int, start long, length int, ids binary"
@@ -118,15 +118,11 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     spark = pieces.sparkSession
     # At most one row per length.
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
-    places = spark.createDataFrame(plan_sequences(counts, capacity), PLACES)
-    groups = spark.createDataFrame([(x, buckets_for(n, ROWS_PER_GROUP)) for x, n in counts.items()], "length int, groups int")
-    # Number the pieces of each length in groups of bounded size, so a frequent length is no single task.
+    places = small_table(spark, plan_sequences(counts, capacity), PLACES)
+    groups = small_table(spark, [(x, buckets_for(n, ROWS_PER_GROUP)) for x, n in counts.items()], "length int, groups int")
     key = [*ROW_KEY, "piece"]
-    grouped = pieces.join(F.broadcast(groups), "length").withColumn("group", F.pmod(F.xxhash64(*key), "groups")).drop("groups")
-    before = Window.partitionBy("length").orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
-    starts = grouped.groupBy("length", "group").agg(F.count(F.lit(1)).alias("n")).select("length", "group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("length", "group").orderBy(*key))
-    numbered = grouped.withColumn("within", within).join(starts, ["length", "group"]).withColumn("number", F.col("before") + F.col("within") - 1)
+    group = F.pmod(F.xxhash64(*key), "groups")
+    numbered = sum_before(pieces.join(F.broadcast(groups), "length"), ["length"], group, key, F.lit(1), "number")
     p = F.broadcast(places).alias("p")
     fits = (F.col("n.length") == F.col("p.length")) & (F.col("number") >= F.col("p.first")) & (F.col("number") < F.col("p.last"))
     return numbered.alias("n").join(p, fits).select(

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import exact_dedup, packing, token_planes
+from changeflow.llm import exact_dedup, kd_shards, mixing, packing, token_planes, top_k
 from changeflow.llm.tokens import tokenizer_path
-from changeflow.llm.work import ROW_KEY, stored
+from changeflow.llm.work import ROW_KEY, stored, with_row_key
 from changeflow.session import work_dir
 from changeflow.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
+SHARDS = 24
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,3 +43,29 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     summed = stored(pieces.select("doc_id", *ROW_KEY, "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
     placed = packing.place_pieces(summed, SEQUENCE_TOKENS)
     return placed.select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
+
+
+def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix by source takes, no source more than twice."""
+    return mixing.mix(read_table(spark, data_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of near equal bytes, near by source, language, size and id.
+
+    A document's size is its text in UTF-8 and 8 bytes for its id.
+    """
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    docs = stored(with_row_key(
+        read_table(spark, data_dir, "documents"), "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        kd_shards.text_position(F.col("source")).alias("by_source"), kd_shards.text_position(F.col("lang")).alias("by_lang")), "sizes")
+    total = docs.agg(F.sum("size")).first()[0] or 0
+    dimensions = {"source": F.col("by_source"), "lang": F.col("by_lang"), "size": F.log2("size"), "id": F.coalesce("doc_id", F.lit(0))}
+    placed = kd_shards.with_slots(kd_shards.kd_shards(docs, dimensions, "size", max(1, -(-total // SHARDS))))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest integer inner products of every fiftieth vector with all others."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.scaled_terms(F.col("embedding"), 256).alias("terms"))
+    return top_k.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -14,8 +15,8 @@ ID = np.dtype("<u4")
 MEMORY_WORDS = 1_000_000
 #: Separators to Python that are no white space to the tokenizers' patterns, or the other way round.
 _UNSURE_SPACE = re.compile(r"[\x1c-\x1f\u180e]")
-#: A run of letters and the marks after it; tokenizers always part them there.
-_LETTERS_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?$%&*#]+)")
+#: A run of letters and the marks after it, if any; tokenizers always part them there.
+_LETTERS_MARKS = re.compile(r"([^\W\d_]+)([.,;:!?$%&*#]*)")
 
 
 class TextEncoder:
@@ -30,19 +31,41 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix:
+            self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.by_word = self._ids(["One  two,\n3 four."])[0] == b"".join(self._ids(["One", "two,", "3", "four."]))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, ID).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Runs of letters go in one text, parted at the tokens that end a word."""
+        ids = np.frombuffer(self._ids([" ".join(words)])[0], ID)
+        ends = ID.itemsize * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words):
+            return self._ids(words)
+        whole, at = ids.tobytes(), [0, *ends.tolist()]
+        return [whole[a:b] for a, b in zip(at, at[1:])]
+
     def _learn(self, words: set[str]) -> None:
-        parts = {}
+        parts, letters_only, others = {}, set(), set()
         for word in words:
             m = _LETTERS_MARKS.fullmatch(word)
-            letters, marks = m.groups() if m else (word, "")
-            parts[word] = letters.lower() if letters.isascii() and letters.isalpha() and self.lower else letters, marks
-        new = list({p for pair in parts.values() for p in pair if p not in self.known})
-        self.known.update(zip(new, self._ids(new)))
+            if m:
+                letters, marks = m.groups()
+                if self.lower and letters.isascii():
+                    letters = letters.lower()
+                parts[word] = letters, marks
+                letters_only.add(letters)
+                others.add(marks)
+            else:
+                others.add(word)
+        for new, ids in ((letters_only, self._word_ids), (others, self._ids)):
+            if new := [w for w in new if w not in self.known]:
+                self.known.update(zip(new, ids(new)))
         for word, (letters, marks) in parts.items():
             self.known[word] = self.known[letters] + self.known[marks]
 

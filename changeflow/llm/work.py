@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.session import work_dir
@@ -55,3 +56,28 @@ def fresh_names(df: DataFrame, *names: str) -> list[str]:
 def buckets_for(rows: int, rows_each: int) -> int:
     """How many buckets keep a bucket near ``rows_each`` rows, whatever the table's size."""
     return max(1, math.ceil(rows / rows_each))
+
+
+def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A few rows from the driver as a table, held in the plan itself."""
+    names = [field.split()[0] for field in schema.split(", ")]
+    text = json.dumps([dict(zip(names, row)) for row in rows])
+    return spark.range(1).select(F.inline(F.from_json(F.lit(text), f"array<struct<{schema}>>")))
+
+
+def sum_before(rows: DataFrame, by: list[str], part: Column, order: list[str], value: Column, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over the rows before a row of its group.
+
+    A group is in the order of ``part``, then of the columns ``order``. ``part``
+    cuts it into runs of bounded size: each run is summed by itself and starts
+    from the total of the runs before, so no group has to fit into one task.
+    The columns ``by`` must not be null.
+    """
+    run, total, within = fresh_names(rows, "run", "total", "within")
+    cut = rows.withColumn(run, part)
+    totals = cut.groupBy(*by, run).agg(F.sum(value).alias(total))
+    earlier_runs = Window.partitionBy(*by).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*by, run).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(*by, run, F.coalesce(F.sum(total).over(earlier_runs), F.lit(0)).alias(total))
+    summed = cut.withColumn(within, F.coalesce(F.sum(value).over(earlier_rows), F.lit(0)))
+    return summed.join(starts, [*by, run]).select(*rows.columns, (F.col(total) + F.col(within)).alias(name))
