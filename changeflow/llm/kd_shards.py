@@ -23,7 +23,7 @@ STRIPS = 4096
 VALUE_STEPS, TIE_STEPS = 1 << 20, 1 << 32
 #: The error of a split that is small enough, as a part of a shard's bytes.
 TOLERANCE = 0.001
-ROWS_PER_GROUP = 100_000
+ROWS_PER_GROUP = 1_000
 
 
 def text_position(column: Column) -> Column:

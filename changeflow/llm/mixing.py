@@ -25,7 +25,7 @@ WEIGHTS = (3, 1, 2)
 SHARE = 1.5
 MAX_EPOCHS = 2
 SEED = 17
-ROWS_PER_GROUP = 100_000
+ROWS_PER_GROUP = 1_000
 
 
 def water_level(sources: DataFrame, budget: float, max_epochs: float) -> float:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from changeflow.llm.tokens import ID, by_slice, encoder
 from changeflow.llm.work import ROW_KEY, buckets_for, small_table, stored, sum_before, with_row_key
 
-ROWS_PER_GROUP = 100_000
+ROWS_PER_GROUP = 1_000
 PIECES = "doc_id long, row_file long, row_index long, piece int, start long, length int, ids binary"
 PLACES = "length int, first long, last long, sequence_id long, offset long"
 
