@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import exact_dedup, kd_shards, mixing, packing, token_planes, top_k
+from changeflow.llm import exact_dedup, kd_shards, mixing, near_dedup, packing, token_planes, top_k
 from changeflow.llm.tokens import tokenizer_path
 from changeflow.llm.work import ROW_KEY, stored, with_row_key
 from changeflow.session import work_dir
@@ -69,3 +69,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest integer inner products of every fiftieth vector with all others."""
     vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.scaled_terms(F.col("embedding"), 256).alias("terms"))
     return top_k.top_k(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of texts that share 85 % of their three-word shingles."""
+    found = near_dedup.near_copies(read_table(spark, data_dir, "documents"), width=3, percent=85, rows=6, bands=32)
+    return found.select("doc_id", "n_shingles", "component_id", "kept")
