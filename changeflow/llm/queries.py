@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import exact_dedup, kd_shards, mixing, near_dedup, packing, token_planes, top_k
+from changeflow.llm import exact_dedup, kd_shards, language, mixing, near_dedup, packing, token_planes, top_k
 from changeflow.llm.tokens import tokenizer_path
 from changeflow.llm.work import ROW_KEY, stored, with_row_key
 from changeflow.session import work_dir
@@ -75,3 +75,15 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its component of texts that share 85 % of their three-word shingles."""
     found = near_dedup.near_copies(read_table(spark, data_dir, "documents"), width=3, percent=85, rows=6, bands=32)
     return found.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document by models that learn from two thirds of the labelled ones.
+
+    The split is by a hash of the id; ``held_out`` marks the third that the
+    models never saw, on which their accuracy can be measured.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    models = language.train(docs.where(~held_out).select("doc_id", "text", "lang"))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), models).drop("text")
