@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import exact_dedup, kd_shards, language, mixing, near_dedup, packing, token_planes, top_k
+from changeflow.llm import exact_dedup, kd_shards, language, mixing, near_dedup, packing, personal_data, token_planes, top_k
 from changeflow.llm.tokens import tokenizer_path
 from changeflow.llm.work import ROW_KEY, stored, with_row_key
 from changeflow.session import work_dir
@@ -87,3 +87,17 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
     models = language.train(docs.where(~held_out).select("doc_id", "text", "lang"))
     return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), models).drop("text")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data of every document: counts and a digest for the usual forms, and all spans.
+
+    Spans read kind:start:end. The counts and the digest are of the patterns'
+    spans; ``spans`` and ``n_added`` also have what the sequence model found.
+    """
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    joined = lambda column: F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    count = lambda kind: F.size(F.filter("pattern_spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *[count(kind) for kind in personal_data.KINDS], F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("all_spans").alias("spans"),
+        (F.size("all_spans") - F.size("pattern_spans")).cast("long").alias("n_added"))
