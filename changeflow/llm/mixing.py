@@ -16,6 +16,7 @@ from itertools import islice
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from changeflow.functions.ids import dense_ids
 from changeflow.llm.work import ROW_KEY, fresh_names, stored, sum_before, with_row_key
@@ -78,7 +79,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     return ordered.select("doc_id", *ROW_KEY, "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def first_words(texts: pd.Series, counts: pd.Series) -> pd.Series:
     """The start of each text up to the end of its ``counts``-th word."""
     return pd.Series([text[: next(islice(re.finditer(WORD, text), n - 1, None)).end()] for text, n in zip(texts, counts)])
