@@ -32,14 +32,14 @@ def text_position(column: Column) -> Column:
     return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
 
 
-def kd_shards(rows: DataFrame, dimensions: dict[str, Column], size: str, target_bytes: int) -> DataFrame:
+def kd_shards(rows: DataFrame, dimensions: list[Column], size: str, target_bytes: int) -> DataFrame:
     """Add shard (from 0) to ``rows``, which need a row key and a positive ``size``.
 
     The number of shards follows from the target. The driver holds a few
     numbers for each shard and nothing of the rows. An empty table stays empty.
     """
-    spark, names = rows.sparkSession, list(dimensions)
-    points = stored(rows.select(*ROW_KEY, F.col(size).alias("bytes"), *[c.cast("double").alias(n) for n, c in dimensions.items()]), "points")
+    spark, names = rows.sparkSession, [f"axis_{i}" for i in range(len(dimensions))]
+    points = stored(rows.select(*ROW_KEY, F.col(size).alias("bytes"), *[c.cast("double").alias(n) for n, c in zip(names, dimensions)]), "points")
     total, *ends = points.agg(F.sum("bytes"), *[f(n) for n in names for f in (F.min, F.max)]).first()
     tie = F.pmod(F.xxhash64(*ROW_KEY), F.lit(TIE_STEPS))
     places = []

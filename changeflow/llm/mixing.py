@@ -56,10 +56,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     they take ``share`` times all words. Returns doc_id, row key, size,
     source_size, target (the source's) and taken (repeats counted). Texts that
     are null or have no word have the size 0 and are not taken. The same rows
-    and seed give the same mix.
+    and seed give the same mix, wherever they are stored.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
-    rows = stored(with_row_key(docs, F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size")), "sizes")
+    rows = stored(with_row_key(docs, F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), size.alias("size"), F.xxhash64("text").alias("text_hash")), "sizes")
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_rows"))
     turn = F.element_at(F.array(*[F.lit(float(w)) for w in weights]), ((F.col("source_id") - 1) % len(weights) + 1).cast("int"))
     sources = stored(dense_ids(sizes, [F.col("source").asc_nulls_last()], 0, "source_id").withColumn("weight", turn), "sources")
@@ -70,8 +70,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
         "epochs", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0))
 
     r, g = rows.alias("r"), goals.alias("g")
-    joined = r.join(g, F.col("r.source").eqNullSafe(F.col("g.source"))).select("r.doc_id", *ROW_KEY, "size", "source_id", "source_rows", "source_size", "target", "epochs")
-    dealt = joined.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", *ROW_KEY), 11) / F.lit(float(1 << 53)))
+    joined = r.join(g, F.col("r.source").eqNullSafe(F.col("g.source"))).select("r.doc_id", *ROW_KEY, "size", "text_hash", "source_id", "source_rows", "source_size", "target", "epochs")
+    dealt = joined.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 11) / F.lit(float(1 << 53)))
     group = F.floor(F.col("draw") * F.ceil(F.col("source_rows") / ROWS_PER_GROUP))
     ordered = sum_before(dealt, ["source_id"], group, ["draw", "doc_id", *ROW_KEY], F.col("size"), "before")
     rest = F.round("target").cast("long") - F.col("epochs") * F.col("source_size") - F.col("before")

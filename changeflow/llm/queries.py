@@ -60,7 +60,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "documents"), "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         kd_shards.text_position(F.col("source")).alias("by_source"), kd_shards.text_position(F.col("lang")).alias("by_lang")), "sizes")
     total = docs.agg(F.sum("size")).first()[0] or 0
-    dimensions = {"source": F.col("by_source"), "lang": F.col("by_lang"), "size": F.log2("size"), "id": F.coalesce("doc_id", F.lit(0))}
+    dimensions = [F.col("by_source"), F.col("by_lang"), F.log2("size"), F.coalesce("doc_id", F.lit(0))]
     placed = kd_shards.with_slots(kd_shards.kd_shards(docs, dimensions, "size", max(1, -(-total // SHARDS))))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
