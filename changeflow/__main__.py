@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from changeflow.plans import decoding, delivery, enrichment, exports, state
 from changeflow.session import build_session
-from changeflow.streaming import jobs
+from changeflow.streams import jobs
 
 MODULES = [decoding, enrichment, state, delivery, exports, jobs]
 

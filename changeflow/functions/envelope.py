@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from changeflow.schemas import CHANGE_OPS, KEY_DDL, SOURCE_DDL
 
 # Strict JSON: no single-quoted strings.
-_JSON_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
 # Epoch milliseconds that a timestamp can hold (years 0001 to 9999).
 _MIN_EPOCH_MS = -62135596800000
@@ -43,11 +43,7 @@ def message_text(value: Column) -> Column:
 
 
 def readable(value: Column) -> Column:
-    """True when the bytes are non-empty valid UTF-8 that could be one JSON object.
-
-    A JSON object's text ends with ``}``; the check rejects trailing garbage
-    that a streaming JSON parser would otherwise ignore.
-    """
+    """True when the bytes are non-empty valid UTF-8 that could be one JSON object."""
     text = message_text(value)
     return (
         value.isNotNull()
@@ -71,7 +67,7 @@ def envelope_ddl(fields: list[tuple[str, str]] | None, parts: tuple[str, ...] =
     image = "variant" if fields is None else "struct<" + ", ".join(f"`{n}`: variant" for n, _ in fields) + ">"
     types = {"before": image, "after": image, "source": SOURCE_DDL, "op": "string", "ts_ms": "bigint"}
     payload_ddl = ", ".join(f"{p}: {types[p]}" for p in parts)
-    return f"struct<payload: struct<{payload_ddl}>, _corrupt: string>"
+    return f"struct<payload: struct<{payload_ddl}>>"
 
 
 def _ends_with_brace(text: Column) -> Column:
@@ -85,21 +81,23 @@ def _starts_with_brace(text: Column) -> Column:
         F.ltrim(text, F.lit(_JSON_SPACE)).startswith("{"))
 
 
-def parse_envelope(value: Column, fields: list[tuple[str, str]] | None,
-                   parts: tuple[str, ...] = ALL_PARTS) -> Column:
-    """Parse message bytes into the envelope struct, or null when unreadable."""
-    return F.when(readable(value), F.from_json(message_text(value), envelope_ddl(fields, parts), _JSON_OPTIONS))
-
-
 def with_envelope(messages: DataFrame, fields: list[tuple[str, str]] | None,
                   parts: tuple[str, ...] = ALL_PARTS, value_col: str = "value") -> DataFrame:
-    """Add the parsed envelope as one column, parsed exactly once per record.
+    """Add the parsed envelope as one column, parsed exactly once per record; null when unreadable.
+
+    The parser stops at the end of the first value, whatever follows. So the
+    text is parsed as an array of itself and a null: only if nothing but one
+    value stands in it does the array have these two elements.
 
     Later filters on the envelope must not be pushed below this projection,
     because Catalyst would then copy the JSON parse into the filter. Callers
     therefore select rows with :func:`keep_rows` rather than ``where``.
     """
-    return messages.withColumn(ENVELOPE_COLUMN, parse_envelope(F.col(value_col), fields, parts))
+    value = F.col(value_col)
+    listed = F.concat(F.lit("["), message_text(value), F.lit(",null]"))
+    parsed = F.when(readable(value), F.from_json(listed, f"array<{envelope_ddl(fields, parts)}>", _JSON_OPTIONS))
+    whole = F.when(F.size("_parsed") == 2, F.get("_parsed", F.lit(0)))
+    return messages.withColumn("_parsed", parsed).withColumn(ENVELOPE_COLUMN, whole).drop("_parsed")
 
 
 def keep_rows(df: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
@@ -129,9 +127,27 @@ def image_present(img: Column) -> Column:
     return img.isNotNull()
 
 
-def typed_value(v: Column, kind: str) -> Column:
+# A member of an object that is a number: its name, and the number.
+_NUMBER_MEMBER = r'("(?:[^"\\]|\\.)*+"\s*+:\s*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def sent_number(value: Column, image: str, field: str) -> Column:
+    """The text of a number in an image field as it was sent, such as 12.50 or 1e3.
+
+    Parsers keep a number's value only, so the numbers of the message are put in
+    quotes and it is parsed again. Few records have such a number in a text field.
+    """
+    quoted = F.regexp_replace(message_text(value), _NUMBER_MEMBER, '$1"$2"')
+    parsed = F.from_json(quoted, f"struct<payload: struct<{image}: struct<`{field}`: string>>>", _JSON_OPTIONS)
+    return parsed.getField("payload").getField(image).getField(field)
+
+
+def typed_value(v: Column, kind: str, sent: Column | None = None) -> Column:
     """A field's variant typed by its JSON type; null when it does not fit.
 
+    ``sent`` is the text that a string field takes from a number with a fraction
+    or an exponent, where it has the same value (see :func:`sent_number`).
+
     kind is ``bigint``, ``int``, ``string`` or ``epoch_ms_ntz`` (a JSON integer of
     epoch milliseconds read as zone-less wall-clock time).
     """
@@ -141,7 +157,12 @@ def typed_value(v: Column, kind: str) -> Column:
     if kind == "int":
         return F.when(t == "BIGINT", F.try_variant_get(v, "$", "int"))
     if kind == "string":
-        return F.when(t.isin(*_SCALAR_TYPES) | t.startswith("DECIMAL"), F.variant_get(v, "$", "string"))
+        plain = F.variant_get(v, "$", "string")
+        text = F.when(t.isin(*_SCALAR_TYPES) | t.startswith("DECIMAL"), plain)
+        if sent is None:
+            return text
+        same = F.coalesce(sent.try_cast("double") == plain.try_cast("double"), F.lit(False))
+        return F.when(t.isin("DOUBLE", "FLOAT") | t.startswith("DECIMAL"), F.when(same, sent).otherwise(plain)).otherwise(text)
     if kind == "epoch_ms_ntz":
         return epoch_ms_to_ntz(F.when(t == "BIGINT", F.variant_get(v, "$", "bigint")))
     raise ValueError(f"unknown field kind {kind!r}")
@@ -166,10 +187,11 @@ def spark_type(kind: str) -> str:
     return {"bigint": "bigint", "int": "int", "string": "string", "epoch_ms_ntz": "timestamp_ntz"}[kind]
 
 
-def image_struct(img: Column, fields: list[tuple[str, str]], prefix: str = "") -> list[Column]:
-    """Typed columns of one parsed image; all null when the image is not an object."""
+def image_struct(image: str, fields: list[tuple[str, str]], prefix: str = "") -> list[Column]:
+    """Typed columns of the parsed image ``before`` or ``after``; all null when it is not an object."""
+    img = payload(F.col(ENVELOPE_COLUMN)).getField(image)
     return [
-        typed_value(img.getField(name), kind).cast(spark_type(kind)).alias(prefix + name)
+        typed_value(img.getField(name), kind, sent_number(F.col("value"), image, name) if kind == "string" else None).cast(spark_type(kind)).alias(prefix + name)
         for name, kind in fields
     ]
 
@@ -215,11 +237,7 @@ def reject_reason(value: Column, env: Column, fields: list[tuple[str, str]]) ->
     Tombstones (null value) are not rejects.
     """
     p = payload(env)
-    corrupt = env.getField("_corrupt")
-    # from_json reports syntax errors and a non-object payload alike; tell them
-    # apart with a strict parse, which only these rare records pay for.
-    root_is_object = is_object(F.try_parse_json(message_text(value)))
-    unparsable = env.isNull() | (p.isNull() & corrupt.isNotNull() & ~root_is_object)
+    unparsable = env.isNull()
     op = p.getField("op")
     before, after = p.getField("before"), p.getField("after")
     needed_ok = F.when(op == "d", image_present(before)).otherwise(image_present(after))

@@ -14,9 +14,3 @@ from pyspark.sql import functions as F
 def uniform_int(seed: int, tag: str, key: Column, low: int, count: int) -> Column:
     """An integer drawn uniformly from low .. low + count - 1."""
     return (F.lit(low) + F.pmod(F.xxhash64(F.lit(seed), F.lit(tag), key), F.lit(count))).cast("int")
-
-
-def pick(values: list[str], seed: int, tag: str, key: Column) -> Column:
-    """One of ``values``, uniformly."""
-    idx = uniform_int(seed, tag, key, 1, len(values))
-    return F.element_at(F.array(*[F.lit(v) for v in values]), idx)

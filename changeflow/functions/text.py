@@ -34,8 +34,3 @@ def normalize_location(col: Column) -> Column:
     apply it to distinct values rather than to every row.
     """
     return _normalize(col)
-
-
-def code_points(col: Column) -> Column:
-    """Length in Unicode code points, as stored (no trimming)."""
-    return F.char_length(col)

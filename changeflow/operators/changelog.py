@@ -29,8 +29,7 @@ def decode_images(messages: DataFrame, fields: list[tuple[str, str]], keep: list
     """
     keep = keep or []
     env = E.with_envelope(messages, fields, ("after",))
-    after = E.payload(_env()).getField("after")
-    cols = [F.col(c) for c in keep] + E.image_struct(after, fields)
+    cols = [F.col(c) for c in keep] + E.image_struct("after", fields)
     return E.keep_rows(env, E.decoded_after(_env()), cols)
 
 
@@ -44,7 +43,7 @@ def _log_exprs(fields: list[tuple[str, str]], extra: list[str], parts: tuple[str
 
     def image(name: str, prefix: str) -> list[Column]:
         if name in parts:
-            return E.image_struct(p.getField(name), fields, prefix)
+            return E.image_struct(name, fields, prefix)
         return [F.lit(None).cast(E.spark_type(k)).alias(prefix + n) for n, k in fields]
 
     derived = {
@@ -153,15 +152,6 @@ def first_copies(log: DataFrame) -> DataFrame:
     return picked.select(*IDENTITY, "_first.*", "copies")
 
 
-def log_order(prefix: str = "") -> Column:
-    """Log order of a change: binlog file as text, then position, then row."""
-    return F.struct(
-        F.col(prefix + "source_file").alias("file"),
-        F.col(prefix + "source_pos").alias("pos"),
-        F.col(prefix + "source_row").alias("row"),
-    )
-
-
 def record_kinds(messages: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Every record with its kind: ``payload.op`` for change-log rows, 'tombstone'
     for a null value, 'unreadable' otherwise. Only the op is parsed."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators.changelog import change_id
+from changeflow.operators.enrich import salted, salted_copies
 from changeflow.schemas import CHANGE_OPS
 
 
@@ -106,14 +107,19 @@ def current_rows(export: DataFrame, log: DataFrame, fields: list[str]) -> DataFr
     return live_rows(merged_state(export, log, fields), fields)
 
 
-def remove_referencing(children: DataFrame, parent_keys: DataFrame, fk: str) -> DataFrame:
+def remove_referencing(children: DataFrame, parent_keys: DataFrame, fk: str, hot: DataFrame | None = None) -> DataFrame:
     """Drop child rows whose foreign key is one of ``parent_keys.id`` (a cascade).
 
-    A null key, or a key no parent ever had, stays. The key set is joined with
-    a left anti join; AQE broadcasts it at run time when it is small.
+    A null key, or a key no parent ever had, stays. The keys are joined with a
+    left anti join; AQE broadcasts them at run time when they are few, and
+    splits a parent with many children. It can't do so where the keys come
+    grouped by id: pass ``hot`` (see ``hot_keys``) there to spread such parents.
     """
-    keys = parent_keys.select(F.col("id").alias("_key")).distinct()
-    return children.join(keys, children[fk] == keys["_key"], "left_anti")
+    keys = parent_keys.select(F.col("id").alias("_key"))
+    if hot is None:
+        return children.join(keys, children[fk] == keys["_key"], "left_anti")
+    spread, copies = salted(children, fk, "id", hot), salted_copies(keys, "_key", hot)
+    return spread.join(copies, (spread[fk] == copies["_key"]) & (spread["_salt"] == copies["_key_salt"]), "left_anti").drop("_salt")
 
 
 def versions(log: DataFrame, fields: list[str], bucket_bytes: int = 64 << 20) -> DataFrame:

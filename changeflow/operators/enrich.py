@@ -33,43 +33,51 @@ def enrich(users: DataFrame, activities: DataFrame, extra_activity_columns: list
     return joined.select(*USER_ACTIVITY_COLUMNS, *extra)
 
 
-def hot_keys(activities: DataFrame, key: str = "user_id", share: float = 0.01) -> DataFrame:
-    """Keys holding at least ``share`` of all rows (nulls excluded).
+def hot_keys(activities: DataFrame, key: str = "user_id", share: float | None = None) -> DataFrame:
+    """Keys holding at least ``share`` of all rows (nulls excluded): hot_key, rows, salts.
 
-    At most ``1 / share`` keys can qualify, so the result has a proven size
-    bound and may be broadcast. Counting is a partially aggregated group-by.
+    By default a key is hot when it fills a shuffle partition by itself, and
+    ``salts`` is how many partitions its rows would fill. At most ``1 / share``
+    keys can qualify, so the result has a proven size bound and may be
+    broadcast. Counting is a partially aggregated group-by.
     """
-    counts = activities.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    share = share or 1 / int(activities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = activities.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
     total = activities.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("_n") >= F.col("_total") * share).select(
-        F.col(key).alias("hot_key")
+    return counts.crossJoin(F.broadcast(total)).where(F.col("rows") >= F.col("_total") * share).select(
+        F.col(key).alias("hot_key"), "rows", F.ceil(F.col("rows") / (F.col("_total") * share)).cast("bigint").alias("salts")
     )
 
 
-def salted_enrich(users: DataFrame, activities: DataFrame, hot: DataFrame, buckets: int = 8,
+def salted(rows: DataFrame, key: str, spread_by: str, hot: DataFrame) -> DataFrame:
+    """Add ``_salt``: a hot key's rows are spread over its salts by a hash of ``spread_by``.
+
+    The same row gets the same salt on every replay; other keys have salt 0.
+    """
+    h = F.broadcast(hot.select(F.col("hot_key").alias("_hot"), F.col("salts").alias("_salts")))
+    salt = F.coalesce(F.pmod(F.xxhash64(spread_by), F.col("_salts")), F.lit(0)).cast("bigint")
+    return rows.join(h, F.col(key) == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
+
+
+def salted_copies(keys: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Repeat each row of a hot key once for each of its salts, in ``_key_salt``."""
+    h = F.broadcast(hot.select(F.col("hot_key").alias("_hot"), F.col("salts").alias("_salts")))
+    salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.coalesce(F.col("_salts"), F.lit(1)) - 1))
+    return keys.join(h, F.col(key) == F.col("_hot"), "left").withColumn("_key_salt", salts).drop("_hot", "_salts")
+
+
+def salted_enrich(users: DataFrame, activities: DataFrame, hot: DataFrame,
                   extra_activity_columns: list[str] | None = None) -> DataFrame:
-    """:func:`enrich` with each hot user's workouts spread over ``buckets`` join keys.
-
-    A workout of a hot user gets salt ``pmod(xxhash64(id), buckets)`` (the same
-    on every replay); the hot user's images are repeated once per salt, other
-    users and workouts keep salt 0. Every pair still meets exactly once, but a
-    user holding a large share of all workouts no longer sits in one join (or
-    join-state) partition. ``hot`` (column ``hot_key``) must be small, e.g. from
-    :func:`hot_keys`; it is broadcast.
+    """:func:`enrich` with each hot user's workouts spread over several join keys.
+
+    ``hot`` comes from :func:`hot_keys`. A hot user's images are repeated once
+    per salt, so every pair still meets exactly once, but a user holding a large
+    share of all workouts no longer sits in one join (or join-state) partition.
     """
     extra = extra_activity_columns or []
-    hot_b = F.broadcast(hot.select(F.col("hot_key").alias("_hot")).distinct())
-    a = activities.select(
+    a = salted(activities.select(
         F.col("id").alias("activity_id"), "user_id", "activity_type", "intensity", "duration", *extra
-    )
-    a = a.join(hot_b, a["user_id"] == hot_b["_hot"], "left").withColumn(
-        "_salt", F.when(F.col("_hot").isNotNull(), F.pmod(F.xxhash64("activity_id"), F.lit(buckets))).otherwise(0)
-    ).drop("_hot")
-    u = users.select(F.col("id").alias("_uid"), "birth_year", "location", "gender")
-    u = u.join(hot_b, u["_uid"] == hot_b["_hot"], "left").withColumn(
-        "_usalt",
-        F.explode(F.when(F.col("_hot").isNotNull(), F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>"))
-                  .otherwise(F.array(F.lit(0).cast("bigint")))),
-    ).drop("_hot")
-    joined = a.join(u, (a["user_id"] == u["_uid"]) & (a["_salt"] == u["_usalt"]), "inner")
+    ), "user_id", "activity_id", hot)
+    u = salted_copies(users.select(F.col("id").alias("_uid"), "birth_year", "location", "gender"), "_uid", hot)
+    joined = a.join(u, (a["user_id"] == u["_uid"]) & (a["_salt"] == u["_key_salt"]), "inner")
     return joined.select(*USER_ACTIVITY_COLUMNS, *extra)

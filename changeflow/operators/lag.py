@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.clock import utc_date
@@ -18,22 +18,35 @@ def with_lag(log: DataFrame) -> DataFrame:
     )
 
 
+#: Lags are summed in ranges of so many milliseconds, so that a day with any number of lags fits its tasks.
+LAG_RANGE_MS = 60_000
+
+
 def lag_stats(log: DataFrame) -> DataFrame:
     """Per topic and source date: changes, min, max, mean and exact p50 / p99 lag.
 
     The percentiles are discrete (the smallest lag with at least that share of
-    rows at or below it). Spark keeps a value -> count map per group, bounded
-    by the number of distinct lag values, not by the rows.
+    rows at or below it). Rows are counted per lag, and the counts added up in
+    two steps: over the ranges of a day, then over the lags within each range.
     """
-    lagged = with_lag(log)
-    return lagged.groupBy("topic", "source_date").agg(
-        F.count(F.lit(1)).alias("changes"),
-        F.min("lag_ms").alias("min_lag_ms"),
-        F.max("lag_ms").alias("max_lag_ms"),
-        F.avg("lag_ms").alias("avg_lag_ms"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_ms)").cast("bigint").alias("p50_lag_ms"),
-        F.expr("percentile_disc(0.99) WITHIN GROUP (ORDER BY lag_ms)").cast("bigint").alias("p99_lag_ms"),
-    )
+    day, whole = ["topic", "source_date"], ["topic", "source_date", "_range"]
+    lagged = with_lag(log).where(F.col("lag_ms").isNotNull())
+    counts = lagged.groupBy(*day, "lag_ms").agg(F.count(F.lit(1)).alias("_n")).withColumn("_range", F.floor(F.col("lag_ms") / LAG_RANGE_MS))
+    earlier = Window.partitionBy(*day).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    per_range = counts.groupBy(*whole).agg(F.sum("_n").alias("_rows")).select(
+        *whole, F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy(*day)).alias("_total"))
+    up_to = F.sum("_n").over(Window.partitionBy(*whole).orderBy("lag_ms"))
+    c, r = counts.withColumn("_up_to", up_to).alias("c"), per_range.alias("r")
+    same = (F.col("c.topic").eqNullSafe(F.col("r.topic")) & F.col("c.source_date").eqNullSafe(F.col("r.source_date"))
+            & (F.col("c._range") == F.col("r._range")))
+    reached = F.col("_before") + F.col("_up_to")
+    quantiles = c.join(r, same).groupBy("c.topic", "c.source_date").agg(*[
+        F.min(F.when(reached * 100 >= F.col("_total") * q, F.col("lag_ms"))).alias(f"p{q}_lag_ms") for q in (50, 99)]).alias("q")
+    stats = with_lag(log).groupBy(*day).agg(
+        F.count(F.lit(1)).alias("changes"), F.min("lag_ms").alias("min_lag_ms"), F.max("lag_ms").alias("max_lag_ms"), F.avg("lag_ms").alias("avg_lag_ms")).alias("s")
+    of_day = F.col("s.topic").eqNullSafe(F.col("q.topic")) & F.col("s.source_date").eqNullSafe(F.col("q.source_date"))
+    return stats.join(quantiles, of_day, "left").select("s.*", "p50_lag_ms", "p99_lag_ms")
 
 
 def lag_quantiles_approx(log: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -140,12 +140,16 @@ def approx_city_leaders(rows: DataFrame, max_items_tracked: int = 10000) -> Data
 
     ``approx_top_k`` keeps a bounded sketch per city and merges partial
     sketches, so no (city, user) shuffle is needed. With ``max_items_tracked``
-    items the count error stays well below 1% of a city's rows.
+    items the count error stays well below 1% of a city's rows. Where nothing
+    stands out, the sketch names no item; then any item is within the error,
+    and the smallest is reported with the count 1.
     """
-    top_sport = F.expr(f"approx_top_k(activity_type, 1, {max_items_tracked})")[0]
-    top_user = F.expr(f"approx_top_k(user_id, 1, {max_items_tracked})")[0]
+    def top(column: str) -> Column:
+        found = F.get(F.expr(f"approx_top_k({column}, 1, {max_items_tracked})"), F.lit(0))
+        return F.coalesce(found, F.struct(F.min(column).alias("item"), F.lit(1).cast("bigint").alias("count")))
+
     agg = rows.where(F.col("location").isNotNull()).groupBy("location").agg(
-        top_sport.alias("s"), top_user.alias("u")
+        top("activity_type").alias("s"), top("user_id").alias("u")
     )
     return agg.select(
         F.col("location").alias("city"),

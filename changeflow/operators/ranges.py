@@ -8,8 +8,7 @@ every row falls in exactly one range whatever the bounds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def range_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
@@ -27,22 +26,14 @@ def range_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
     return preds
 
 
-def range_index(column: Column, lower: int, upper: int, n: int) -> Column:
-    """0-based range of a key under the same rule as :func:`range_predicates`."""
-    if n <= 1 or upper <= lower:
-        return F.lit(0)
-    n = min(n, upper - lower)
-    stride = (upper - lower) // n
-    idx = F.floor((column - F.lit(lower)) / F.lit(stride)).cast("int")
-    return F.coalesce(F.least(F.greatest(idx, F.lit(0)), F.lit(n - 1)), F.lit(0))
-
-
 def scan_ranges(df: DataFrame, column: str, lower: int, upper: int, n: int) -> DataFrame:
-    """The table split into ``n`` key ranges, one range per partition.
+    """The table read as ``n`` key ranges, each by a filter that reaches the scan.
 
-    One scan tags each row with its range and a hash exchange on that tag
-    places each range in its own task; a JDBC source instead takes
-    :func:`range_predicates` as its read predicates and needs no exchange.
+    No rows are moved. Where the table's files are ordered by the key, a range
+    reads its own part of them only; a JDBC source takes the same predicates.
     """
-    tagged = df.withColumn("_range", range_index(F.col(column), lower, upper, n))
-    return tagged.repartition(max(n, 1), "_range").drop("_range")
+    out = None
+    for predicate in range_predicates(column, lower, upper, n):
+        part = df.where(predicate)
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -51,14 +51,15 @@ def redelivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: records, distinct changes, redelivered copies and the first replay time.
 
     The first delivery of each change identity comes from a partially
-    aggregated ``min`` and is joined back on the identity (null-safe), so even
+    aggregated ``min`` over the identities, which are parsed and stored once. It is joined back on the identity (null-safe), so even
     a change delivered a huge number of times is split by adaptive skew handling
     instead of being ranked in one task.
     """
     log = L.with_identity(
         both_logs(spark, data_dir, ["source_table", "timestamp"], ("before", "after", "source", "op"))
         .where(F.col("op").isin(*CHANGE_OPS))
-    )
+    ).select("topic", "partition", "offset", "timestamp", *L.IDENTITY)
+    log = C.written(spark, log, None, "identities")
     firsts = log.groupBy(*L.IDENTITY).agg(F.min(F.struct("partition", "offset")).alias("_f"))
     firsts = firsts.select(*[F.col(c).alias(f"_i_{c}") for c in L.IDENTITY], "_f")
     cond = None
@@ -97,7 +98,9 @@ def op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def capture_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and UTC source date: changes and the exact min, max, mean, p50 and p99 capture lag
     (connector capture time minus source commit time), to watch how far the connector trails."""
-    return LG.lag_stats(both_logs(spark, data_dir, ["source_ms", "capture_ms"], ("source", "ts_ms")))
+    log = both_logs(spark, data_dir, ["source_ms", "capture_ms"], ("source", "ts_ms"))
+    # Parsed once and stored, since both the counts and the means read it.
+    return LG.lag_stats(C.written(spark, log.select("topic", "source_ts", "source_ms", "capture_ms"), None, "lags"))
 
 
 def capture_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,16 +80,18 @@ def append_with_ids(spark: SparkSession, data_dir: str, table_dir: str | None =
     return new_rows
 
 
-def partitioned_table_scan(spark: SparkSession, data_dir: str, ranges: int = 8,
+def partitioned_table_scan(spark: SparkSession, data_dir: str, ranges: int | None = None,
                            lower: int | None = None, upper: int | None = None) -> DataFrame:
-    """The whole activity table read as ``ranges`` id ranges, one per task.
+    """The whole activity table read as id ranges, each a filter on the scan.
 
-    Without bounds, the id range is taken from the table (one small aggregate);
-    any bounds give the same rows, they only change how the work splits.
+    Without bounds, the id range is taken from the table, and without a number
+    of ranges there is one for every million rows (one small aggregate); any
+    choice gives the same rows and only changes how the work splits.
     """
     acts = tables.activity_export(spark, data_dir)
-    if lower is None or upper is None:
-        lo, hi = acts.agg(F.min("id"), F.max("id")).first()
+    if ranges is None or lower is None or upper is None:
+        rows, lo, hi = acts.agg(F.count(F.lit(1)), F.min("id"), F.max("id")).first()
+        ranges = ranges or 1 + rows // 1_000_000
         lower = lo if lower is None else lower
         upper = hi if upper is None else upper
     return scan_ranges(acts, "id", lower or 0, upper or 0, ranges)
@@ -227,16 +229,12 @@ def synthetic_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users owning at least 1% of the exported workouts, with their share.
 
-    These are the join keys the enrichment streams salt; at most 100 users can
-    qualify.
+    Joins spread such users over several tasks; at most 100 users can qualify.
     """
     acts = tables.activity_export(spark, data_dir)
-    hot = hot_keys(acts)
-    counts = acts.groupBy("user_id").agg(F.count(F.lit(1)).alias("workouts"))
     total = acts.agg(F.count(F.lit(1)).alias("_total"))
-    joined = counts.join(F.broadcast(hot), counts["user_id"] == hot["hot_key"], "left_semi")
-    return joined.crossJoin(F.broadcast(total)).select(
-        "user_id", "workouts", (F.col("workouts") / F.col("_total")).alias("share")
+    return hot_keys(acts, share=0.01).crossJoin(F.broadcast(total)).select(
+        F.col("hot_key").alias("user_id"), F.col("rows").alias("workouts"), (F.col("rows") / F.col("_total")).alias("share")
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.operators import changes as CH
 from changeflow.operators import leaders as LD
 from changeflow.operators.changelog import first_copies
-from changeflow.operators.enrich import enrich
+from changeflow.operators.enrich import hot_keys, salted_enrich
 from changeflow.plans import common as C
 from changeflow.plans import sqlparts as S
 from changeflow.plans.enrichment import leaders_sql
@@ -54,7 +54,7 @@ def live_activities(spark: SparkSession, data_dir: str) -> DataFrame:
 def cascaded_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live workouts without those of users whose last change is a delete."""
     return CH.remove_referencing(live_activities(spark, data_dir), CH.deleted_from(user_state(spark, data_dir)),
-                                 "user_id")
+                                 "user_id", hot_keys(tables.activity_export(spark, data_dir)))
 
 
 def apply_user_changes(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
@@ -108,9 +108,12 @@ def user_activity_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The inner join with the current users already drops workouts of deleted
     users (a deleted user is not current), which is the cascade; so the user
-    change log is parsed and shuffled once.
+    change log is parsed and shuffled once. The users arrive grouped by id,
+    which keeps Spark from splitting a user with many workouts, so the users
+    that own many exported workouts are salted.
     """
-    return enrich(live_users(spark, data_dir), live_activities(spark, data_dir), ["datetime"])
+    hot = hot_keys(tables.activity_export(spark, data_dir))
+    return salted_enrich(live_users(spark, data_dir), live_activities(spark, data_dir), hot, ["datetime"])
 
 
 def city_stats_current(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Parquet table writers.
 
-A table is a folder of parquet files. Streaming sinks write each micro-batch
+A table is a folder of parquet files. Stream sinks write each micro-batch
 into its own ``batch_id=<n>`` partition with a partition overwrite, so a batch
 that is replayed after a failure replaces its earlier, possibly partial,
 output instead of adding to it: the table holds every batch exactly once.
@@ -8,10 +8,12 @@ output instead of adding to it: the table holds every batch exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.session import path_exists, remove_own_folder, work_dir
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -36,24 +38,49 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema=None, with_batch: bool = False) -> DataFrame:
-    """A table written by :func:`write_batch`, without the batch column unless asked for."""
+    """A table written by :func:`write_batch`, without the batch column unless asked for.
+
+    With a ``schema``, a table that isn't there yet is empty. A table that is
+    there and can't be read is an error.
+    """
+    if schema is not None and not path_exists(spark, path):
+        empty = spark.createDataFrame([], schema)
+        return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint")) if with_batch else empty
     reader = spark.read
     if schema is not None:
         reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType())]))
-    try:
-        df = reader.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
-        empty = spark.createDataFrame([], schema)
-        return empty.withColumn(BATCH_COLUMN, F.lit(None).cast("bigint")) if with_batch else empty
+    df = reader.parquet(path)
     return df if with_batch else df.drop(BATCH_COLUMN)
 
 
 def replace_table(df: DataFrame, path: str, schema) -> None:
-    """Replace a table whole, casting to its declared column types first."""
-    typed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-    typed.write.mode("overwrite").parquet(path)
+    """Replace a table whole, keeping its declared column types and NOT NULL columns.
+
+    The new rows are computed and checked in a folder of their own first, so a
+    null where none may be leaves the old table as it was.
+    """
+    def column(field: T.StructField) -> Column:
+        value = F.col(field.name).cast(field.dataType)
+        if not field.nullable:
+            value = F.coalesce(value, F.raise_error(F.lit(f"null in the NOT NULL column {field.name}")).cast(field.dataType))
+        return value.alias(field.name)
+
+    spark = df.sparkSession
+    staged = work_dir(spark, "replace_table")
+    df.select(*[column(f) for f in schema.fields]).write.parquet(staged)
+    spark.read.schema(schema).parquet(staged).write.mode("overwrite").parquet(path)
+    remove_own_folder(spark, staged)
+
+
+def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table of :func:`replace_table` with its NOT NULL columns declared as such.
+
+    Parquet readers take every column as nullable; a default that is never used
+    tells Spark otherwise.
+    """
+    df = spark.read.schema(schema).parquet(path)
+    default = lambda f: F.lit("" if isinstance(f.dataType, T.StringType) else 0).cast(f.dataType)
+    return df.select(*[F.col(f.name) if f.nullable else F.coalesce(F.col(f.name), default(f)).alias(f.name) for f in schema.fields])
 
 
 def reset_table(spark: SparkSession, path: str, schema) -> None:

@@ -29,15 +29,3 @@ def topic_stream(
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return reader.load()
-
-
-def topic_batch(spark: SparkSession, servers: str, topic: str) -> DataFrame:
-    """All retained records of one topic as a batch DataFrame."""
-    return (
-        spark.read.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", "earliest")
-        .option("endingOffsets", "latest")
-        .load()
-    )

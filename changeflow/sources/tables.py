@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.schemas import MESSAGE_SCHEMA
+from changeflow.session import is_folder, path_exists
 
 USER_MESSAGES = "user_messages"
 ACTIVITY_MESSAGES = "activity_messages"
@@ -61,18 +62,20 @@ def workout_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, WORKOUT_UPLOADS)
 
 
-def message_stream(
-    spark: SparkSession,
-    directory: str,
-    file_glob: str = "*.parquet",
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Landed topic records read as a stream: each new file is new records.
+def message_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A table of landed topic records read as a stream: each new file is new records.
 
-    This is the offline stand-in for :func:`changeflow.sources.kafka.topic_stream`;
-    both deliver the same columns, so every streaming job accepts either.
+    ``path`` is the table's folder, or its only file. This is the offline
+    stand-in for :func:`changeflow.sources.kafka.topic_stream`; both deliver the
+    same columns, so every job on streams accepts either.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(directory)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    if not path_exists(spark, path):
+        raise FileNotFoundError(path)
+    # Spark streams folders only: read the file's folder, with its name as the filter.
+    folder, name = os.path.split(path)
+    return reader.option("pathGlobFilter", name).parquet(folder)

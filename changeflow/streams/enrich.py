@@ -21,15 +21,18 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import leaders as LD
 from changeflow.operators.changelog import decode_images
 from changeflow.operators.enrich import enrich, salted_enrich
 from changeflow.schemas import ACTIVITY_FIELDS, USER_FIELDS
+from changeflow.session import path_exists
 from changeflow.sinks.tables import write_batch, write_table
-from changeflow.streaming.runner import path_exists, start, use_rocksdb_state
+from changeflow.streams.runner import start, use_rocksdb_state
+
+HOT_USERS = "hot_key bigint, salts bigint"
 
 
 def decoded_streams(user_records: DataFrame, activity_records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -37,34 +40,28 @@ def decoded_streams(user_records: DataFrame, activity_records: DataFrame) -> tup
     return decode_images(user_records, USER_FIELDS), decode_images(activity_records, ACTIVITY_FIELDS)
 
 
-def enriched_stream(user_records: DataFrame, activity_records: DataFrame,
-                    hot_users: DataFrame | None = None, buckets: int = 8) -> DataFrame:
+def enriched_stream(user_records: DataFrame, activity_records: DataFrame, hot_users: DataFrame) -> DataFrame:
     """Stream of (user image, activity image) pairs; unbounded symmetric join state.
 
-    With ``hot_users`` (column ``hot_key``, a small static table such as
-    :func:`changeflow.operators.enrich.hot_keys` over stored rows), those users'
-    workouts are salted over ``buckets`` join-state partitions.
+    The workouts of ``hot_users`` (see :func:`pinned_hot_users`) are spread over
+    several join-state partitions.
     """
     users, activities = decoded_streams(user_records, activity_records)
-    if hot_users is not None and buckets > 1:
-        return salted_enrich(users, activities, hot_users, buckets)
-    return enrich(users, activities)
+    return salted_enrich(users, activities, hot_users)
 
 
-def pinned_hot_users(hot_users: DataFrame | None, checkpoint: str) -> DataFrame | None:
-    """The hot-user set a checkpoint was started with.
+def pinned_hot_users(spark: SparkSession, hot_users: DataFrame | None, checkpoint: str) -> DataFrame:
+    """The hot users and salts that a checkpoint was started with.
 
     Salting shapes the join state, so a restarted job must salt exactly as
-    before: the set given at the first start is stored beside the checkpoint
-    and read back on every restart, whatever is passed later.
+    before: what is given at the first start, be it nothing, is stored beside
+    the checkpoint and read back on every restart, whatever is passed later.
     """
-    if hot_users is None:
-        return None
-    spark = hot_users.sparkSession
     path = checkpoint.rstrip("/") + "_hot_users"
     if not path_exists(spark, path):
-        write_table(hot_users.select("hot_key"), path)
-    return spark.read.parquet(path)
+        hot = hot_users.select("hot_key", "salts") if hot_users is not None else spark.createDataFrame([], HOT_USERS)
+        write_table(hot, path)
+    return spark.read.schema(HOT_USERS).parquet(path)
 
 
 def table_writer(table_path: str, quarantine_path: str):
@@ -83,44 +80,43 @@ def table_writer(table_path: str, quarantine_path: str):
 
 
 def to_table(user_records: DataFrame, activity_records: DataFrame, table_path: str, quarantine_path: str,
-             checkpoint: str, trigger: dict | None = None, hot_users: DataFrame | None = None,
-             buckets: int = 8) -> StreamingQuery:
+             checkpoint: str, trigger: dict | None = None, hot_users: DataFrame | None = None) -> StreamingQuery:
     """Start the enrichment job that appends to the user_activity table.
 
     ``hot_users`` is pinned to the checkpoint at the first start (see
-    :func:`pinned_hot_users`); ``buckets`` must stay the same across restarts.
+    :func:`pinned_hot_users`).
     """
     use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(hot_users, checkpoint), buckets)
+    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(user_records.sparkSession, hot_users, checkpoint))
     writer = pairs.writeStream.foreachBatch(table_writer(table_path, quarantine_path))
     return start(writer, checkpoint, trigger)
 
 
 def to_files(user_records: DataFrame, activity_records: DataFrame, path: str, checkpoint: str,
-             trigger: dict | None = None, hot_users: DataFrame | None = None, buckets: int = 8) -> StreamingQuery:
+             trigger: dict | None = None, hot_users: DataFrame | None = None) -> StreamingQuery:
     """Start the enrichment job appending every emitted pair to a parquet folder."""
     use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(hot_users, checkpoint), buckets)
+    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(user_records.sparkSession, hot_users, checkpoint))
     return start(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
 
 
 def console_printer(capture_path: str | None = None, out=None):
     """foreachBatch function printing a whole micro-batch (every row, untruncated).
 
-    With ``capture_path`` the printed rows are also kept, per batch id, so a
-    caller can read back exactly what was printed.
+    Spark's driver holds the rows of one partition at a time. With
+    ``capture_path`` the printed rows are also kept, per batch id, so a caller
+    can read back exactly what was printed.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
         stream = out or sys.stdout
         batch.persist()
         try:
-            n = batch.count()
-            print("-------------------------------------------", file=stream)
-            print(f"Batch: {batch_id}", file=stream)
-            print("-------------------------------------------", file=stream)
+            line = "-------------------------------------------"
+            print(f"{line}\nBatch: {batch_id}\n{line}\n|{'|'.join(batch.columns)}|", file=stream)
+            for row in batch.toLocalIterator():
+                print(f"|{'|'.join('NULL' if v is None else str(v) for v in row)}|", file=stream)
             stream.flush()
-            batch.show(max(n, 1), truncate=False)
             if capture_path:
                 write_batch(batch, capture_path, batch_id)
         finally:
@@ -130,13 +126,14 @@ def console_printer(capture_path: str | None = None, out=None):
 
 
 def to_console(user_records: DataFrame, activity_records: DataFrame, checkpoint: str,
-               trigger: dict | None = None, capture_path: str | None = None) -> StreamingQuery:
+               trigger: dict | None = None, capture_path: str | None = None,
+               hot_users: DataFrame | None = None) -> StreamingQuery:
     """Print both decoded input schemas, then start printing every micro-batch of pairs."""
     use_rocksdb_state(user_records.sparkSession)
     users, activities = decoded_streams(user_records, activity_records)
     activities.printSchema()
     users.printSchema()
-    pairs = enrich(users, activities)
+    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(user_records.sparkSession, hot_users, checkpoint))
     return start(pairs.writeStream.foreachBatch(console_printer(capture_path)), checkpoint, trigger)
 
 
@@ -151,11 +148,11 @@ def stream_static(activity_records: DataFrame, users: DataFrame, path: str, chec
 
 def enrich_topics_to_table(spark, servers: str, user_topic: str, activity_topic: str, table_path: str,
                            quarantine_path: str, checkpoint: str, hot_users: DataFrame | None = None,
-                           buckets: int = 8, trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None) -> StreamingQuery:
     """The enrichment job wired to Kafka: both topics from their earliest record
     into the user_activity table and its quarantine, exactly once."""
     from changeflow.sources.kafka import topic_stream
 
     users = topic_stream(spark, servers, user_topic)
     activities = topic_stream(spark, servers, activity_topic)
-    return to_table(users, activities, table_path, quarantine_path, checkpoint, trigger, hot_users, buckets)
+    return to_table(users, activities, table_path, quarantine_path, checkpoint, trigger, hot_users)

@@ -1,4 +1,4 @@
-"""Streaming jobs run to completion over landed topic records.
+"""Jobs on streams, run to completion over landed topic records.
 
 Each function reads the two topics' records of a data directory as file
 streams (the offline stand-in for the Kafka topics), runs its job until the
@@ -11,40 +11,43 @@ from __future__ import annotations
 
 import functools
 import os
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import changelog as L
 from changeflow.operators.enrich import hot_keys
 from changeflow.session import work_dir
-from changeflow.schemas import ACTIVITY_LOG_FIELDS, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
-from changeflow.sinks.tables import read_batches
+from changeflow.schemas import ACTIVITY_LOG_FIELDS, CITY_STATS_SCHEMA, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
+from changeflow.sinks.tables import read_batches, read_declared
 from changeflow.sources import tables
 from changeflow.sources.tables import message_stream
-from changeflow.streaming import enrich as EN
-from changeflow.streaming import landing as LA
-from changeflow.streaming import tables as TB
-from changeflow.streaming.runner import state_partitions
-from changeflow.streaming.synthetic import synthetic_activities
+from changeflow.streams import enrich as EN
+from changeflow.streams import landing as LA
+from changeflow.streams import tables as TB
+from changeflow.streams.runner import start, state_partitions
+from changeflow.streams.synthetic import synthetic_activities
 
 DRAIN = {"availableNow": True}
 
 
-def topic_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None):
+def topic_paths(data_dir: str) -> list[str]:
+    """The tables of landed user and activity records."""
+    return [tables.table_path(data_dir, name) for name in (tables.USER_MESSAGES, tables.ACTIVITY_MESSAGES)]
+
+
+def topic_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> list[DataFrame]:
     """The user and activity record streams of a data directory."""
-    users = message_stream(spark, data_dir, f"{tables.USER_MESSAGES}.parquet", max_files_per_trigger)
-    acts = message_stream(spark, data_dir, f"{tables.ACTIVITY_MESSAGES}.parquet", max_files_per_trigger)
-    return users, acts
+    return [message_stream(spark, path, max_files_per_trigger) for path in topic_paths(data_dir)]
 
 
 def hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users owning at least 1% of the exported workouts (at most 100 ids).
+    """Users whose landed workouts would fill a join-state partition by themselves.
 
-    The streaming joins salt these users' workouts over several join-state
-    partitions; the set only tunes the layout, never the result.
+    The joins of streams salt these users' workouts over several partitions; the
+    set only tunes the layout, never the result.
     """
-    return hot_keys(tables.activity_export(spark, data_dir))
+    records = tables.activity_messages(spark, data_dir)
+    return hot_keys(L.decode_images(records, [("user_id", "bigint")]))
 
 
 def _await(query) -> None:
@@ -54,11 +57,11 @@ def _await(query) -> None:
 
 
 def sized(job):
-    """Run a whole streaming job with state partitions sized to the cluster."""
+    """Run a whole job on streams with state partitions sized to its landed records."""
 
     @functools.wraps(job)
     def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
-        with state_partitions(spark):
+        with state_partitions(spark, *topic_paths(data_dir)):
             return job(spark, data_dir, *args, **kwargs)
 
     return run
@@ -96,9 +99,9 @@ def enrich_changes_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_changes_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row the console job printed, read back in full."""
     work = work_dir(spark, "enrich_changes_to_console")
-    users, acts = topic_streams(spark, data_dir)
+    users, acts = topic_streams(spark, data_dir, max_files_per_trigger=4)
     capture = os.path.join(work, "printed")
-    _await(EN.to_console(users, acts, os.path.join(work, "checkpoint"), DRAIN, capture))
+    _await(EN.to_console(users, acts, os.path.join(work, "checkpoint"), DRAIN, capture, hot_users(spark, data_dir)))
     return read_batches(spark, capture, USER_ACTIVITY_SCHEMA).select(*USER_ACTIVITY_COLUMNS)
 
 
@@ -110,7 +113,7 @@ def city_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     _await(run_enrich_to_table(spark, users, acts, work, hot=hot_users(spark, data_dir)))
     target = os.path.join(work, "city_stats")
     TB.refresh_loop(spark, os.path.join(work, "user_activity"), target, runs=1)
-    return spark.read.parquet(target)
+    return read_declared(spark, target, CITY_STATS_SCHEMA)
 
 
 @sized
@@ -200,31 +203,28 @@ def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@sized
 def synthetic_activity_stream(spark: SparkSession, data_dir: str, batches: int = 3,
-                              rows_per_batch: int | None = None) -> DataFrame:
-    """A few micro-batches of the synthetic workout stream for load tests.
+                              rows_per_second: int | None = None, seconds: float = 2.0) -> DataFrame:
+    """``batches`` micro-batches of the synthetic workout stream for load tests.
 
     Workouts go to users of the exported user table, with sports seen in the
-    exported workouts; by default each micro-batch holds as many rows as there
-    are exported workouts.
+    exported workouts. A micro-batch starts every ``seconds`` with the rows of
+    that time at the rate of ``rows_per_second``; by default a micro-batch has
+    as many rows as there are exported workouts. The job takes as long as its
+    micro-batches do.
     """
     work = work_dir(spark, "synthetic_activity_stream")
     users = tables.user_export(spark, data_dir)
-    sports = tables.activity_export(spark, data_dir).select("activity_type")
-    n = rows_per_batch or tables.activity_export(spark, data_dir).count()
-    stream = synthetic_activities(spark, users, sports, rows_per_batch=n)
+    acts = tables.activity_export(spark, data_dir)
+    n = max(1, round(rows_per_second * seconds)) if rows_per_second else max(1, acts.count())
+    stream = synthetic_activities(spark, users, acts.select("activity_type"), rows_per_batch=n)
     path = os.path.join(work, "activity")
-    q = stream.writeStream.format("parquet").option("path", path).option(
-        "checkpointLocation", os.path.join(work, "checkpoint")).trigger(processingTime="0 seconds").start()
-    deadline = time.time() + 600
+    q = start(stream.writeStream.format("parquet").option("path", path), os.path.join(work, "checkpoint"),
+              {"processingTime": f"{round(1000 * seconds)} milliseconds"})
     try:
-        while time.time() < deadline:
-            q.awaitTermination(0.2)
-            if q.exception() is not None:
-                raise q.exception()
+        while not q.awaitTermination(0.2):
             progress = q.lastProgress
-            if progress and progress.get("batchId", -1) >= batches - 1:
+            if progress and progress["batchId"] >= batches - 1:
                 break
     finally:
         q.stop()

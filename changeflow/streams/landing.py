@@ -7,25 +7,17 @@ union; each record is decoded with the fields of its own topic.
 from __future__ import annotations
 
 import os
-import sys
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changeflow.operators import changelog as L
 from changeflow.operators.quality import rejected_records
 from changeflow.schemas import ACTIVITY_LOG_FIELDS, ACTIVITY_TOPIC, CHANGE_OPS, USER_FIELDS, USER_TOPIC
 from changeflow.sinks.tables import replace_table, write_batch
-from changeflow.streaming.runner import start, use_rocksdb_state
-
-# The state function runs on executors; ship it with the task instead of
-# requiring the package to be installed there.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+from changeflow.streams.runner import start, use_rocksdb_state
 
 def topic_fields(user_topic: str = USER_TOPIC, activity_topic: str = ACTIVITY_TOPIC):
     """Topic name -> (table name, decoder fields) for both topics."""
@@ -38,16 +30,21 @@ def landing_writer(out_dir: str, topics: dict):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        held = []
         try:
+            rejected = None
             for topic, (name, fields) in topics.items():
-                recs = L.classified_records(batch.where(F.col("topic") == topic), fields)
-                recs = recs.persist()
+                recs = L.classified_records(batch.where(F.col("topic") == topic), fields).persist()
+                held.append(recs)
                 write_batch(recs.where(F.col("landed")).select(*L.log_columns(fields)),
                             os.path.join(out_dir, f"{name}_log"), batch_id)
-                write_batch(recs.where(F.col("reason").isNotNull()).select(
-                    "topic", "partition", "offset", "reason", "raw"), os.path.join(out_dir, "quarantine"), batch_id)
-                recs.unpersist()
+                mine = recs.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason", "raw")
+                rejected = mine if rejected is None else rejected.unionByName(mine)
+            # One write for all topics: a second one would replace the batch's rows of the first.
+            write_batch(rejected, os.path.join(out_dir, "quarantine"), batch_id)
         finally:
+            for recs in held:
+                recs.unpersist()
             batch.unpersist()
 
     return write
@@ -88,57 +85,33 @@ def op_counts(records: DataFrame, path: str, checkpoint: str, topics: dict | Non
     return start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 
 
-_PASSED = T.StructType([
-    T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()), T.StructField("op", T.StringType()), T.StructField("id", T.LongType()),
-])
-
-
-def _first_delivery(key, pdfs, state: GroupState):
-    """Pass the earliest record of a change identity the first time it is seen.
-
-    The identity's records arrive as Arrow chunks; only the running earliest
-    record is kept, so memory stays constant however many copies a batch holds.
-    """
-    if state.exists:
-        return
-    best = None
-    for chunk in pdfs:
-        if not len(chunk):
-            continue
-        first = chunk.sort_values(["partition", "offset"]).head(1)
-        if best is None or (first["partition"].iat[0], first["offset"].iat[0]) < (
-            best["partition"].iat[0], best["offset"].iat[0]
-        ):
-            best = first
-    if best is None:
-        return
-    state.update((True,))
-    yield best[["topic", "partition", "offset", "op", "id"]]
-
-
 def dedupe(records: DataFrame, path: str, checkpoint: str, topics: dict | None = None,
            trigger: dict | None = None) -> StreamingQuery:
     """Drop redelivered change records before downstream use.
 
-    State per change identity remembers that it passed, with no expiry: a
-    replay after a connector outage can come any number of micro-batches
-    later. Within one micro-batch the copy with the smallest (partition,
-    offset) passes.
+    The state holds, per change identity and with no expiry, its first record
+    and the times of the first and the latest micro-batch that had it: a replay
+    after a connector outage can come any number of micro-batches later. An
+    identity passes while both times are the same, so only in its first
+    micro-batch; there the copy with the smallest (partition, offset) stands
+    for all. A micro-batch keeps its time when it is run again.
     """
     use_rocksdb_state(records.sparkSession)
     topics = topics or topic_fields()
-    parts = []
+    identity = ["source_table", "id", "source_file", "source_pos", "source_row"]
+    changes = None
     for t, (_, fields) in topics.items():
         log = L.change_log(records.where(F.col("topic") == t), fields, ["source_table"])
-        parts.append(log.where(F.col("op").isin(*CHANGE_OPS)).select(
+        part = log.where(F.col("op").isin(*CHANGE_OPS)).select(
             "topic", "partition", "offset", "op", L.change_id(log).alias("id"),
-            "source_table", "source_file", "source_pos", "source_row"))
-    changes = parts[0]
-    for p in parts[1:]:
-        changes = changes.unionByName(p)
-    passed = changes.groupBy("source_table", "id", "source_file", "source_pos", "source_row").applyInPandasWithState(
-        _first_delivery, _PASSED, T.StructType([T.StructField("seen", T.BooleanType())]), "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return start(passed.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
+            "source_table", "source_file", "source_pos", "source_row")
+        changes = part if changes is None else changes.unionByName(part)
+    seen = changes.withColumn("at", F.current_timestamp()).groupBy(*identity).agg(
+        F.min(F.struct("at", "partition", "offset", "topic", "op")).alias("first"), F.max("at").alias("latest"))
+    passed = seen.where(F.col("first.at") == F.col("latest")).select(
+        "first.topic", "first.partition", "first.offset", "first.op", "id")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, path, batch_id)
+
+    return start(passed.writeStream.outputMode("update").foreachBatch(write), checkpoint, trigger)

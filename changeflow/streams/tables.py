@@ -26,9 +26,10 @@ from changeflow.operators import changes as CH
 from changeflow.operators import leaders as LD
 from changeflow.operators.changelog import change_log
 from changeflow.schemas import CHANGE_OPS, CITY_STATS_SCHEMA, USER_ACTIVITY_SCHEMA, USER_FIELDS
+from changeflow.session import make_dirs, path_exists
 from changeflow.sinks.tables import read_batches, replace_table, write_batch, write_table
-from changeflow.streaming.enrich import enriched_stream, pinned_hot_users
-from changeflow.streaming.runner import make_dirs, path_exists, start, use_rocksdb_state
+from changeflow.streams.enrich import enriched_stream, pinned_hot_users
+from changeflow.streams.runner import start, use_rocksdb_state
 
 USER_STATE_FIELDS = ["birth_year", "location", "gender"]
 
@@ -119,11 +120,10 @@ def read_user_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def stored_rows_stream(user_records: DataFrame, activity_records: DataFrame, path: str, checkpoint: str,
-                       trigger: dict | None = None, hot_users: DataFrame | None = None,
-                       buckets: int = 8) -> StreamingQuery:
+                       trigger: dict | None = None, hot_users: DataFrame | None = None) -> StreamingQuery:
     """Stage one: append the stored rows of the enrichment stream to ``path``."""
     use_rocksdb_state(user_records.sparkSession)
-    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(hot_users, checkpoint), buckets)
+    pairs = enriched_stream(user_records, activity_records, pinned_hot_users(user_records.sparkSession, hot_users, checkpoint))
     writer = LD.stored_rows(pairs).writeStream.format("parquet").option("path", path).outputMode("append")
     return start(writer, checkpoint, trigger)
 
@@ -193,7 +193,7 @@ def city_counts_stream(stored_path: str, leaders_dir: str, published_path: str,
 
 
 def city_stats_streams(user_records: DataFrame, activity_records: DataFrame, out_dir: str,
-                       trigger: dict | None = None, hot_users: DataFrame | None = None, buckets: int = 8,
+                       trigger: dict | None = None, hot_users: DataFrame | None = None,
                        wait: bool = False) -> list[StreamingQuery]:
     """Start both stages under ``out_dir`` (stored rows, leaders, city_stats, checkpoints).
 
@@ -202,7 +202,7 @@ def city_stats_streams(user_records: DataFrame, activity_records: DataFrame, out
     """
     stored = os.path.join(out_dir, "stored")
     first = stored_rows_stream(user_records, activity_records, stored, os.path.join(out_dir, "checkpoint_join"),
-                               trigger, hot_users, buckets)
+                               trigger, hot_users)
     if wait:
         _finish(first)
     second = city_counts_stream(stored, os.path.join(out_dir, "leaders"), os.path.join(out_dir, "city_stats"),

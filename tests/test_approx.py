@@ -46,3 +46,10 @@ def test_approx_lag_quantiles_rank_error(spark):
         for q, got in [(0.5, r.p50_lag_ms), (0.99, r.p99_lag_ms)]:
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1
+
+
+def test_leaders_of_a_city_where_nobody_stands_out(spark):
+    rows = spark.range(100_000).select(F.lit("Ulm").alias("location"), F.col("id").cast("string").alias("activity_type"), F.col("id").alias("user_id"))
+    [r] = LD.approx_city_leaders(rows).collect()
+    assert r.city == "Ulm" and r.popular_sport is not None and r.popular_sport_count <= 1000
+    assert r.most_active_user is not None and r.most_active_user_activity_count <= 1000

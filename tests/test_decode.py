@@ -94,3 +94,24 @@ def test_json_white_space_around_the_object(spark):
     assert [r.offset for r in got] == [0]
     reasons = {r.offset: r.reason for r in rejected_records(t.frame(spark), USER_FIELDS).collect()}
     assert reasons == {1: "unparsable"}
+
+
+def test_only_one_object_may_stand_in_a_value(spark):
+    t = Topic(USER_TOPIC)
+    body = envelope("c", "user", after=user(1, 1980, "Ulm", "male"))
+    for more in (b"", b"}", b' {"a":1}', b"," + body, b"] " + body, body, b"]}"):
+        t.add(body + more)
+    assert [r.offset for r in L.decode_images(t.frame(spark), USER_FIELDS, ["offset"]).collect()] == [0]
+    reasons = {r.offset: r.reason for r in rejected_records(t.frame(spark), USER_FIELDS).collect()}
+    assert reasons == dict.fromkeys(range(1, 7), "unparsable")
+
+
+def test_numbers_in_text_fields_keep_their_text(spark):
+    t = Topic(USER_TOPIC)
+    sent = ["12.50", "1e3", "1.0", "-0.10", "7", "123456789012345678901234567890"]
+    for i, number in enumerate(sent):
+        # the gender holds text that looks like a member with a number
+        t.add(envelope("u", "user", before=user(i, 1980, "9.90", "x"), after=user(i, 1980, "PLACE", 'a \\": 1.50, "b')).replace(b'"PLACE"', number.encode()))
+    rows = L.change_log(t.frame(spark), USER_FIELDS).orderBy("offset").collect()
+    assert [r.after_location for r in rows] == sent
+    assert {r.before_location for r in rows} == {"9.90"} and {r.after_gender for r in rows} == {'a \\": 1.50, "b'}

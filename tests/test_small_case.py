@@ -73,7 +73,7 @@ def test_salted_join_equals_plain_join(spark):
                                  "id bigint, user_id bigint, activity_type string, intensity int, duration int")
     hot = hot_keys(acts, share=0.2)
     assert [r.hot_key for r in hot.collect()] == [1]
-    salted = salted_enrich(users, acts, hot, buckets=4)
+    salted = salted_enrich(users, acts, hot)
     assert spark_rows(salted) == spark_rows(enrich(users, acts))
     assert salted.count() == 2 * (3 + 300 + 1) + 4
 

@@ -1,9 +1,9 @@
-"""The streaming jobs run to completion over the landed tables equal their batch results."""
+"""The jobs on streams, run to completion over the landed tables, equal their batch results."""
 
 import pytest
 
 from changeflow.plans import decoding, delivery, enrichment, state
-from changeflow.streaming import jobs
+from changeflow.streams import jobs
 from tests.helpers import assert_same, duck, sf_dir
 
 CASES = [
@@ -35,7 +35,15 @@ def test_stream_job_matches_batch_result(spark, data, name, sql):
 
 def test_synthetic_stream_draws_existing_users(spark, data):
     d, _ = data
-    rows = jobs.synthetic_activity_stream(spark, d, batches=2, rows_per_batch=500)
+    rows = jobs.synthetic_activity_stream(spark, d, batches=2, rows_per_second=500, seconds=1.0)
     users = {r.id for r in spark.read.parquet(f"{d}/user_export.parquet").select("id").collect()}
     got = rows.collect()
-    assert len(got) >= 1000 and {r.user_id for r in got} <= users
+    assert len(got) >= 1000 and len(got) % 500 == 0 and {r.user_id for r in got} <= users
+
+
+@pytest.mark.parametrize("name", ["enrich_changes_to_table", "stream_rejected_messages"])
+def test_tables_of_many_files_stream_whole(spark, data, name, tmp_path):
+    d, con = data
+    for table in ("user_messages", "activity_messages"):
+        spark.read.parquet(f"{d}/{table}.parquet").repartition(5).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert_same(getattr(jobs, name)(spark, str(tmp_path)), con, dict(CASES)[name])

@@ -1,4 +1,4 @@
-"""Streaming jobs equal their batch forms for any micro-batch split, across restarts.
+"""Jobs on streams equal their batch forms for any micro-batch split, across restarts.
 
 Records are made up for the tests (see tests/messages.py). Each step writes
 new files into the input folders and runs the job until drained on the same
@@ -8,16 +8,19 @@ checkpoint, as a restart would.
 import os
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from changeflow.operators import changelog as L
 from changeflow.operators import leaders as LD
 from changeflow.operators.enrich import enrich
 from changeflow.operators.quality import rejected_records
 from changeflow.session import shared_dir
-from changeflow.schemas import ACTIVITY_FIELDS, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
-from changeflow.sinks.tables import read_batches
-from changeflow.streaming import enrich as EN
-from changeflow.streaming import landing as LA
-from changeflow.streaming import tables as TB
+from changeflow.schemas import ACTIVITY_FIELDS, CITY_STATS_SCHEMA, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
+from changeflow.sinks.tables import read_batches, read_declared, replace_table
+from changeflow.streams import enrich as EN
+from changeflow.streams import landing as LA
+from changeflow.streams import tables as TB
 from tests.helpers import spark_rows
 from tests.messages import ACTIVITY_TOPIC, USER_TOPIC, Topic, activity, envelope, user
 
@@ -139,6 +142,7 @@ def test_landing_rejects_and_counts(spark):
     for step in schedule(feed):
         step()
         feed.users.add(None).add(b"{broken")  # a tombstone and a junk record (made up)
+        feed.acts.add(b"junk")
         feed.push()
         u, a = feed.streams()
         records = u.unionByName(a)
@@ -153,6 +157,10 @@ def test_landing_rejects_and_counts(spark):
     rej = spark.read.parquet(feed.path("rej")).select("topic", "partition", "offset", "reason", "raw")
     assert spark_rows(rej) == spark_rows(rejected_records(users, USER_FIELDS).unionByName(
         rejected_records(acts, ACTIVITY_FIELDS)))
+    assert spark_rows(read_batches(spark, os.path.join(feed.path("land"), "quarantine")).select(*rej.columns)) == spark_rows(rej)
+    LA.landing_writer(feed.path("land"), LA.topic_fields())(users.unionByName(acts), 0)  # run again, the whole feed as the first batch
+    again = read_batches(spark, os.path.join(feed.path("land"), "quarantine"), with_batch=True).where("batch_id = 0")
+    assert spark_rows(again.select(*rej.columns)) == spark_rows(rej)
     counts = {(r.topic, r.kind): r.records for r in spark.read.parquet(feed.path("ops")).collect()}
     assert counts[(USER_TOPIC, "tombstone")] == 6 and counts[(USER_TOPIC, "unreadable")] == 6
     assert counts[(ACTIVITY_TOPIC, "c")] == 4
@@ -214,7 +222,7 @@ def test_console_prints_schemas_and_every_row(spark, capsys):
     drain(EN.to_console(u, a, feed.path("c"), DRAIN))
     out = capsys.readouterr().out
     assert out.count("root") == 2 and "activity_type" in out and "Batch: 0" in out
-    assert out.count("| Essen") + out.count("|Essen") >= 2
+    assert out.count("|Essen|") >= 2
 
 
 def test_refresh_replaces_whole_table(spark):
@@ -254,8 +262,8 @@ def test_salted_stream_join_matches_batch(spark):
         feed.push()
         u, a = feed.streams()
         # the hot set changes between restarts; the one from the first start must stay in force
-        hot = spark.createDataFrame([(1 if feed.step < 3 else 2,)], "hot_key bigint")
-        drain(EN.to_table(u, a, feed.path("t"), feed.path("q"), feed.path("c"), DRAIN, hot_users=hot, buckets=4))
+        hot = spark.createDataFrame([(1, 4) if feed.step < 3 else (2, 3)], "hot_key bigint, salts bigint") if feed.step != 4 else None
+        drain(EN.to_table(u, a, feed.path("t"), feed.path("q"), feed.path("c"), DRAIN, hot_users=hot))
     users, acts = feed.all_records()
     pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
     got = read_batches(spark, feed.path("t")).select(*USER_ACTIVITY_COLUMNS)
@@ -286,3 +294,22 @@ def test_refresh_before_any_rows_gives_empty_stats(spark):
     target = feed.path("city_stats")
     TB.refresh_once(spark, feed.path("not_written_yet"), target)
     assert spark.read.parquet(target).count() == 0
+
+
+def test_unreadable_table_is_an_error(spark):
+    feed = Feed(spark)
+    os.makedirs(feed.path("t"))
+    with open(os.path.join(feed.path("t"), "part-0.parquet"), "w") as f:
+        f.write("not parquet, made up for the test")
+    with pytest.raises(Exception):
+        TB.refresh_once(spark, feed.path("t"), feed.path("city_stats"))
+
+
+def test_null_city_leaves_the_old_stats(spark):
+    path = Feed(spark).path("city_stats")
+    good = spark.createDataFrame([("Ulm", "run", 1, 1, 1)], CITY_STATS_SCHEMA)
+    replace_table(good, path, CITY_STATS_SCHEMA)
+    with pytest.raises(Exception, match="NOT NULL"):
+        replace_table(good.withColumn("city", F.lit(None)), path, CITY_STATS_SCHEMA)
+    back = read_declared(spark, path, CITY_STATS_SCHEMA)
+    assert spark_rows(back) == spark_rows(good) and back.schema == CITY_STATS_SCHEMA
