@@ -3,7 +3,7 @@
     python -m changeflow list
     python -m changeflow run city_stats --data /data/cdc --out /tables/city_stats
 
-Batch jobs are computed and written as parquet; streaming jobs run until the
+Batch jobs are computed and written as parquet; jobs on streams run until the
 landed records are drained, then their result is written the same way.
 """
 

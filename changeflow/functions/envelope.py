@@ -10,7 +10,7 @@ survive. Unknown fields are skipped by the parser. Only the payload parts a
 job reads are parsed.
 
 All functions here build Column expressions, so decoding stays inside the JVM
-and works the same on batch and streaming DataFrames. The JSON text is parsed
+and works the same on batch and stream DataFrames. The JSON text is parsed
 once per record (see :func:`with_envelope`).
 """
 

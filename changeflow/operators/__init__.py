@@ -1 +1 @@
-"""DataFrame -> DataFrame operators; each works on batch and, where Spark allows, streaming inputs."""
+"""DataFrame -> DataFrame operators; each works on batch and, where Spark allows, stream inputs."""

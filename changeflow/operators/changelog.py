@@ -2,7 +2,7 @@
 
 Both operators parse each record's JSON once and select rows with a generator
 (see :func:`changeflow.functions.envelope.keep_rows`), so they run as one
-narrow stage on batch and streaming inputs alike.
+narrow stage on batch and stream inputs alike.
 """
 
 from __future__ import annotations

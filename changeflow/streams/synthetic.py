@@ -19,7 +19,7 @@ from changeflow.functions.synth import uniform_int
 
 def synthetic_activities(spark: SparkSession, users: DataFrame, sports: DataFrame, rows_per_batch: int,
                          seed: int = 42, first_id: int = 1) -> DataFrame:
-    """Streaming DataFrame of workouts: id, user_id, activity_type, intensity, duration, datetime."""
+    """Stream of workouts: id, user_id, activity_type, intensity, duration, datetime."""
     user_ix = dense_ids(users.where(F.col("id").isNotNull()).select("id").distinct(), [F.col("id")], 0, "_ix")
     sport_ix = dense_ids(
         sports.where(F.col("activity_type").isNotNull()).select("activity_type").distinct(),
