@@ -12,22 +12,29 @@ length and deals them to the places that the plan has for that length.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.tokens import ID, by_slice, encoder
+from changeflow.llm.token_planes import from_planes, to_planes
+from changeflow.llm.tokens import ID, by_slice, encoder, text_slices
 from changeflow.llm.work import ROW_KEY, buckets_for, small_table, stored, sum_before, with_row_key
 
 ROWS_PER_GROUP = 1_000
 PIECES = "doc_id long, row_file long, row_index long, piece int, start long, length int, ids binary"
+SEQUENCES = "sequence_id long, doc_ids array<long>, lengths array<int>, n_tokens long, ids binary"
 PLACES = "length int, first long, last long, sequence_id long, offset long"
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
-    """The documents' ids, each with its end id, cut every ``capacity`` ids; a null text is empty."""
+def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, form: Callable[[bytes], bytes] = bytes) -> DataFrame:
+    """The documents' ids, each with its end id, cut every ``capacity`` ids; a null text is empty.
+
+    ``form`` is applied to the bytes of each piece's ids.
+    """
     def cut(rows: pa.RecordBatch) -> pa.RecordBatch:
         encode, end = encoder(tokenizer).encode, np.array([end_id], ID).tobytes()
         of, piece, start, ids = [], [], [], []
@@ -39,7 +46,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> D
                 start.append(k * capacity)
                 ids.append(whole[at : at + capacity * ID.itemsize])
         columns = [rows[c].take(pa.array(of, pa.int64())) for c in ("doc_id", *ROW_KEY)]
-        columns += [pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array([len(x) // ID.itemsize for x in ids], pa.int32()), pa.array(ids, pa.binary())]
+        columns += [pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array([len(x) // ID.itemsize for x in ids], pa.int32()), pa.array(map(form, ids), pa.binary())]
         return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in PIECES.split(", ")])
 
     return with_row_key(docs, F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(by_slice(cut), PIECES)
@@ -129,18 +136,38 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         *[F.col(f"n.{c}") for c in pieces.columns], (F.col("p.sequence_id") + F.col("number") - F.col("p.first")).alias("sequence_id"), F.col("p.offset").alias("offset"))
 
 
+def squeezed(ids: bytes) -> bytes:
+    """The ids of a piece for the way between tasks: byte planes, compressed."""
+    return zstandard.compress(to_planes(np.frombuffer(ids, ID), False).tobytes(), 1)
+
+
+def expanded(planes: bytes) -> bytes:
+    """The ids that :func:`squeezed` made small."""
+    cells = np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(ID.itemsize, -1)
+    return from_planes(cells, cells.shape[1], False).tobytes()
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
     """The packed sequences of all documents, a row each.
 
     Returns sequence_id, doc_ids and lengths (of its pieces, in their order),
     n_tokens, and ids (little-endian, 32 bits each). Every row of ``docs``
     is packed, repeated ones as often as they occur. An empty table gives none.
+
+    The documents are encoded twice, first for the lengths that the plan needs
+    and then for the ids, which takes less disk than keeping all ids in between.
     """
-    placed = place_pieces(stored(cut_pieces(docs, tokenizer, end_id, capacity), "pieces"), capacity)
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length")))
-    return (
-        placed.groupBy("sequence_id")
-        .agg(parts.alias("parts"), F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)").alias("ids"))
-        .select("sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"),
-                (F.octet_length("ids") / ID.itemsize).cast("long").alias("n_tokens"), "ids")
-    )
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            parts = rows["parts"].to_pylist()
+            ids = [b"".join(expanded(p["ids"]) for p in row) for row in parts]
+            cells = [[[p["doc_id"] for p in row] for row in parts], [[p["length"] for p in row] for row in parts], [len(x) // ID.itemsize for x in ids], ids]
+            kinds = [pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([rows["sequence_id"], *map(pa.array, cells, kinds)], [f.split()[0] for f in SEQUENCES.split(", ")])
+
+    key = [*ROW_KEY, "piece"]
+    lengths = stored(cut_pieces(docs, tokenizer, end_id, capacity).select(*key, "length"), "lengths")
+    places = place_pieces(lengths, capacity).select(*key, "sequence_id", "offset")
+    pieces = cut_pieces(docs, tokenizer, end_id, capacity, squeezed).join(places, key)
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    return pieces.groupBy("sequence_id").agg(parts.alias("parts")).mapInArrow(assemble, SEQUENCES)
