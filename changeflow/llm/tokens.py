@@ -12,7 +12,7 @@ import pyarrow as pa
 
 ID = np.dtype("<u4")
 #: Words remembered by one Python worker; at about 150 bytes each.
-MEMORY_WORDS = 1_000_000
+MEMORY_WORDS = 500_000
 #: Separators to Python that are no white space to the tokenizers' patterns, or the other way round.
 _UNSURE_SPACE = re.compile(r"[\x1c-\x1f\u180e]")
 #: A run of letters and the marks after it, if any; tokenizers always part them there.
