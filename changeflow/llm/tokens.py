@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 
 ID = np.dtype("<u4")
-#: Words remembered by one Python worker; at about 150 bytes each.
-MEMORY_WORDS = 500_000
+#: When a Python worker has met so many words, it forgets those not used since it last had; at about 150 bytes each.
+MEMORY_WORDS = 400_000
 #: Separators to Python that are no white space to the tokenizers' patterns, or the other way round.
 _UNSURE_SPACE = re.compile(r"[\x1c-\x1f\u180e]")
 #: A run of letters and the marks after it, if any; tokenizers always part them there.
@@ -30,7 +30,7 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core already
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
         suffix = json.loads(self.tokenizer.to_str())["model"].get("end_of_word_suffix")
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -50,7 +50,13 @@ class TextEncoder:
         whole, at = ids.tobytes(), [0, *ends.tolist()]
         return [whole[a:b] for a, b in zip(at, at[1:])]
 
-    def _learn(self, words: set[str]) -> None:
+    def _unknown(self, words: set[str]) -> list[str]:
+        """The words without remembered ids; those remembered from before are carried over."""
+        new = [w for w in words if w not in self.known]
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        return [w for w in new if w not in self.known]
+
+    def _learn(self, words: list[str]) -> None:
         parts, letters_only, others = {}, set(), set()
         for word in words:
             m = _LETTERS_MARKS.fullmatch(word)
@@ -64,7 +70,7 @@ class TextEncoder:
             else:
                 others.add(word)
         for new, ids in ((letters_only, self._word_ids), (others, self._ids)):
-            if new := [w for w in new if w not in self.known]:
+            if new := self._unknown(new):
                 self.known.update(zip(new, ids(new)))
         for word, (letters, marks) in parts.items():
             self.known[word] = self.known[letters] + self.known[marks]
@@ -84,8 +90,8 @@ class TextEncoder:
             return b"".join([self.known[w] for w in words])
         except KeyError:
             if len(self.known) > MEMORY_WORDS:
-                self.known.clear()
-            self._learn({w for w in words if w not in self.known})
+                self.known, self.older = {}, self.known
+            self._learn(self._unknown(set(words)))
             return b"".join([self.known[w] for w in words])
 
 
