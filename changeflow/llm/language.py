@@ -25,6 +25,8 @@ from changeflow.llm.shingles import mixed, numbers, text_chunks
 ORDER = 4
 #: Labelled documents that the models learn from, over all languages.
 SAMPLE_DOCUMENTS = 2000
+#: Characters that one of them gives at most. Prediction always reads whole texts.
+SAMPLE_CHARS = 50_000
 #: Characters of one text that are taken at once.
 PIECE_CHARS = 1 << 20
 #: Letters that a model has never seen share their probability evenly over so many.
@@ -197,7 +199,7 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lang
     picked = F.lit(False)
     for lang, n in counts.items():
         picked |= (F.col("lang") == lang) & (draw < math.ceil(1_000_000 * min(1, sample_documents / len(counts) / n)))
-    rows = sorted((r["doc_id"], r["text"], r["lang"]) for r in labelled.where(picked).select("doc_id", "text", "lang").collect())
+    rows = sorted((r["doc_id"], r["text"], r["lang"]) for r in labelled.where(picked).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").collect())
     return _fit(rows) if rows else None
 
 

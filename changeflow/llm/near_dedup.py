@@ -49,7 +49,7 @@ def signatures(docs: DataFrame, width: int, rows: int, bands: int) -> DataFrame:
                 order = shingles * factors[k] + shifts[k]
                 np.minimum.reduceat(order, bounds[full], out=extremes[0, k])
                 np.maximum.reduceat(order, bounds[full], out=extremes[1, k])
-            hashes = mixed((extremes.reshape(bands, rows, -1) * parts[:, None]).sum(axis=1)).view(np.int64).T
+            hashes = mixed((extremes.reshape(bands, rows, len(full)) * parts[:, None]).sum(axis=1)).view(np.int64).T
             sizes, digests, found = np.zeros(chunk.num_rows, np.int64), [None] * chunk.num_rows, [None] * chunk.num_rows
             for i, band in zip(full, hashes):
                 one = distinct(shingles[bounds[i] : bounds[i + 1]])

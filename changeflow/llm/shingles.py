@@ -86,7 +86,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iter
 
     Null texts count as empty; a longer text comes alone.
     """
-    for batch in batches:
+    for batch in (b for b in batches if b.num_rows):
         texts = batch[column].cast(pa.large_binary())
         if texts.null_count:
             texts = texts.fill_null(b"")

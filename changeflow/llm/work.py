@@ -14,7 +14,7 @@ from changeflow.session import work_dir
 ROW_KEY = ["row_file", "row_index"]
 
 
-def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder as Parquet and return it reread.
 
     This cuts the lineage: what follows reads files that every executor can
@@ -23,7 +23,7 @@ def stored(df: DataFrame, name: str, *partition_by: str) -> DataFrame:
     DataFrame is read later.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

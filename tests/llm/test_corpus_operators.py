@@ -242,3 +242,10 @@ def test_personal_data_in_unusual_forms(table, odd, empty):
     assert spans[3] == [] and found[4].all_spans == found[4].pattern_spans and len(spans[4]) == 2
     assert personal_data.find_personal_data(odd).count() == len(ODD_ROWS)
     assert personal_data.find_personal_data(empty).count() == 0
+
+
+def test_tables_without_any_word(table):
+    blank = table([(1, None), (2, ""), (3, " \n")])
+    assert {(r.component_id, r.kept) for r in near_dedup.near_copies(blank).collect()} == {(1, True), (2, True), (3, True)}
+    assert {r.taken for r in mixing.mix(blank).collect()} == {0}
+    assert language.identify(blank, language.train(blank)).where("lang_pred = 'und' AND rejected").count() == 3
