@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import exact_dedup, kd_shards, language, mixing, near_dedup, packing, personal_data, token_planes, top_k
+from changeflow.llm import exact_dedup, kd_shards, language, mixing, near_dedup, packing, passages, personal_data, token_planes, top_k
 from changeflow.llm.tokens import tokenizer_path
 from changeflow.llm.work import ROW_KEY, stored, with_row_key
 from changeflow.session import work_dir
@@ -101,3 +101,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind) for kind in personal_data.KINDS], F.sha2(joined("pattern_spans"), 256).alias("base_sha256"), joined("all_spans").alias("spans"),
         (F.size("all_spans") - F.size("pattern_spans")).cast("long").alias("n_added"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passages of 50 words or more that a document shares with an earlier one."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
