@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.shingles import numbers, shingle_hashes, text_chunks, word_hashes
@@ -48,8 +48,7 @@ def compact_windows(order: np.ndarray, least: int) -> list[int]:
 def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 2) -> DataFrame:
     """The passages of about ``min_words`` words or more that stand in an earlier document too.
 
-    Returns doc_id, start_word and end_word (exclusive, at most ``min_words`` -
-    ``WIDTH`` words to either side of the shared shingle), and where the passage
+    Returns doc_id, start_word and end_word (exclusive), and where the passage
     stands first: first_doc_id and first_start_word. Nine of any ten tiles in a row
     must agree. Rows without a doc_id, text or enough words have no passage.
     """
@@ -98,4 +97,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 2)
     found = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(windows, WINDOWS)
     # The first row of a group stands for it, so a group of any size passes by in constant memory.
     grouped = found.repartition("function", "value").sortWithinPartitions("function", "value", "doc_id", "position")
-    return grouped.mapInArrow(compare, PASSAGES).distinct()
+    return joined_stretches(grouped.mapInArrow(compare, PASSAGES))
+
+
+def joined_stretches(found: DataFrame) -> DataFrame:
+    """Stretches of the same two documents that overlap or touch, at the same distance, as one passage."""
+    distance = F.col("start_word") - F.col("first_start_word")
+    order = Window.partitionBy("doc_id", "first_doc_id", "distance").orderBy("start_word", "end_word")
+    earlier = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(F.col("start_word") > earlier, 1).otherwise(0)
+    parts = found.withColumn("distance", distance).withColumn("apart", apart).withColumn("passage", F.sum("apart").over(order))
+    return parts.groupBy("doc_id", "first_doc_id", "distance", "passage").agg(
+        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("first_start_word").alias("first_start_word"),
+    ).select("doc_id", "start_word", "end_word", "first_doc_id", "first_start_word")
