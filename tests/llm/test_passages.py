@@ -26,3 +26,16 @@ def test_shared_passages_are_found_and_others_left_alone(table, odd, empty):
         assert n >= 45 and here[r.start_word : r.end_word] == there[r.first_start_word : r.first_start_word + n]
     repeated_passages(odd).collect()
     assert repeated_passages(empty).count() == 0
+
+
+def test_passages_with_an_inserted_word_are_found(table):
+    rng = random.Random(6)
+    words = lambda n: [f"w{rng.randint(0, 10**9)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 200, 2):
+        shared = words(60 + i % 4 * 10)
+        half = len(shared) // 2
+        rows += [(i, " ".join(words(40) + shared + words(40))), (i + 1, " ".join(words(70) + shared[:half] + ["new"] + shared[half:] + words(30)))]
+    found = repeated_passages(table(rows)).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == {(i + 1, i) for i in range(0, 200, 2)} and len(found) == 100
+    assert all(r.end_word - r.start_word > 60 and r.start_word == 70 and r.first_start_word == 40 for r in found)
