@@ -39,3 +39,15 @@ def test_passages_with_an_inserted_word_are_found(table):
     found = repeated_passages(table(rows)).collect()
     assert {(r.doc_id, r.first_doc_id) for r in found} == {(i + 1, i) for i in range(0, 200, 2)} and len(found) == 100
     assert all(r.end_word - r.start_word > 60 and r.start_word == 70 and r.first_start_word == 40 for r in found)
+
+
+def test_common_lines_do_not_hide_the_passages_around_them(table):
+    rng = random.Random(7)
+    words = lambda n: [f"w{rng.randint(0, 10**9)}" for _ in range(n)]
+    line = words(35)
+    passages = [words(12) + line + words(13) for _ in range(20)]
+    rows = [(i, " ".join(words(50) + line + words(50))) for i in range(20)]
+    rows += [(20 + i, " ".join(words(50) + passages[i % 20] + words(50))) for i in range(60)]
+    found = repeated_passages(table(rows)).collect()
+    assert {r.doc_id for r in found} == set(range(40, 80))
+    assert all((r.doc_id - r.first_doc_id) % 20 == 0 for r in found)
