@@ -117,6 +117,10 @@ price 12.50 24.90 and 36.00 each
 scores @ home were 10 11 12
 """
 
+#: Words of a long run that are labelled at once, and how many more on both sides: more than any span has,
+#: since even a card number written digit by digit has 19.
+PIECE, OVERLAP = 128, 32
+
 STATES = ["O"] + [f"{edge}-{kind}" for kind in KINDS for edge in "BI"]
 
 
@@ -245,7 +249,9 @@ def model_spans(model: ShapeModel, texts: list[str]) -> list[list[Span]]:
     """The model's spans in each text.
 
     Only words next to a digit, a bracket or an at sign can be in a span. So
-    each run of such words is labelled by itself; a run is at most 64 words.
+    each run of such words is labelled by itself. Long runs are labelled in pieces
+    with ``OVERLAP`` more words on both sides; a span is taken from the piece in
+    which it starts.
     """
     runs, places = [], []
     for i, text in enumerate(texts):
@@ -258,12 +264,14 @@ def model_spans(model: ShapeModel, texts: list[str]) -> list[list[Span]]:
         near[:-1] |= marked[1:]
         at = np.flatnonzero(near)
         for run in np.split(at, np.flatnonzero(np.diff(at) > 1) + 1):
-            for k in range(0, len(run), 64):
-                runs.append([text[slice(*words[w])] for w in run[k : k + 64]])
-                places.append((i, [words[w] for w in run[k : k + 64]]))
+            for k in range(0, len(run), PIECE):
+                low = max(0, k - OVERLAP)
+                piece = [words[w] for w in run[low : k + PIECE + OVERLAP]]
+                runs.append([text[slice(*w)] for w in piece])
+                places.append((i, piece, range(k - low, k - low + PIECE)))
     out: list[list[Span]] = [[] for _ in texts]
-    for (i, words), states in zip(places, model.label(runs)):
-        starts = [t for t, s in enumerate(states) if s % 2]
+    for (i, words, own), states in zip(places, model.label(runs)):
+        starts = [t for t, s in enumerate(states) if s % 2 and t in own]
         for t in starts:
             end = t + 1
             while end < len(states) and states[end] == states[t] + 1:
@@ -271,7 +279,7 @@ def model_spans(model: ShapeModel, texts: list[str]) -> list[list[Span]]:
             a, b = words[t][0], words[end - 1][1]
             core = re.search(r"[\w+(\[].*[\w)\]]", texts[i][a:b], re.S)
             kind = int(states[t]) // 2
-            if core and _passes(kind, core[0]):
+            if core and _passes(kind, core[0]) and (not out[i] or out[i][-1][2] <= a + core.start()):
                 out[i].append((kind, a + core.start(), a + core.end()))
     return out
 

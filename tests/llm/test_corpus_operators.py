@@ -244,6 +244,15 @@ def test_personal_data_in_unusual_forms(table, odd, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_numbers_in_long_lists_are_found_wherever_they_stand():
+    # The numbers are made up for the test.
+    model = personal_data.ShapeModel(personal_data.labelled_lines(personal_data.EXAMPLES))
+    numbers = [f"(0211) 555 {i:04}" for i in range(150)]
+    for before in ("", "fax ", "12 fax ", "1 12 fax "):
+        text = before + " or ".join(numbers)
+        assert [text[a:b] for _, a, b in personal_data.model_spans(model, [text])[0]] == numbers
+
+
 def test_tables_without_any_word(table):
     blank = table([(1, None), (2, ""), (3, " \n")])
     assert {(r.component_id, r.kept) for r in near_dedup.near_copies(blank).collect()} == {(1, True), (2, True), (3, True)}
