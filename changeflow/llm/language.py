@@ -32,6 +32,8 @@ PIECE_CHARS = 1 << 20
 #: Letters that a model has never seen share their probability evenly over so many.
 ALPHABET = 1 << 16
 UNKNOWN = "und"
+#: Numbers of characters, as powers of two, for which it is known how surprising a text may be.
+LENGTHS = range(3, 15)
 _BREAK = "\0" * (ORDER - 1)
 _FACTORS = numbers(ORDER, 9)
 _letters = np.zeros(0, bool)
@@ -96,7 +98,7 @@ class LanguageModels:
             self.keys.append(keys)
             self.log_p.append(np.log(p).astype(np.float32))
             self.log_rest.append(np.log(rest).astype(np.float32))
-        self.scale, self.usual, self.spread = 1.0, np.zeros(len(counted)), np.full(len(counted), np.inf)
+        self.scale, self.usual, self.limit = 1.0, np.zeros(len(counted)), np.full((len(counted), len(LENGTHS)), np.inf)
 
     @staticmethod
     def _count(codes: np.ndarray) -> dict[int, tuple[np.ndarray, ...]]:
@@ -163,9 +165,19 @@ class LanguageModels:
         self.scale = min(loss, key=loss.get)
         best = nats.argmin(axis=0)
         for i in range(len(self.languages)):
-            if len(mine := np.flatnonzero(best == i)) > 1:
-                self.usual[i] = np.median(nats[i, mine])
-                self.spread[i] = np.abs((nats[i, mine] - self.usual[i]) * np.sqrt(letters[mine])).max()
+            if (best == i).any():
+                self.usual[i] = np.median(nats[i, best == i])
+        for k, length in enumerate(LENGTHS):
+            above, best, letters = self._above(*self.nats([t[: 1 << length] for t in texts]))
+            above, best = above[letters > 0], best[letters > 0]
+            for i in np.unique(best):
+                # A language with few texts takes the deviations of all.
+                self.limit[i, k] = 3 * np.quantile(above[best == i] if (best == i).sum() >= 20 else above, 0.99)
+
+    def _above(self, nats: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How far each text lies above what is usual for its best language, that language, and the letters."""
+        best = nats.argmin(axis=0)
+        return nats[best, np.arange(len(best))] - self.usual[best], best, letters
 
     @staticmethod
     def _shares(nats: np.ndarray, scale: float) -> np.ndarray:
@@ -176,13 +188,13 @@ class LanguageModels:
         """For each text its language, how sure that is (0 to 1), and whether it is rejected.
 
         A text is rejected if it has no letter, or if its nats per letter lie
-        above what is usual for its language by more than 3, and by more than
-        twice the largest deviation met in calibration for its length.
+        above what is usual for its language by more than three times what 99 %
+        of the calibration's texts, cut to its length, stay below.
         """
         nats, letters = self.nats([t or "" for t in texts])
-        best, each = nats.argmin(axis=0), np.arange(len(texts))
-        above = nats[best, each] - self.usual[best]
-        odd = (above > 3) & (above * np.sqrt(letters) > 2 * self.spread[best])
+        above, best, _ = self._above(nats, letters)
+        each, size = np.arange(len(texts)), np.log2(np.maximum(letters, 1))
+        odd = above > self.limit[best, np.clip(size.astype(int) - LENGTHS[0], 0, len(LENGTHS) - 1)]
         score = np.where(letters > 0, self._shares(nats, self.scale)[best, each], 0.0)
         return [self.languages[b] if n else UNKNOWN for b, n in zip(best, letters)], score, odd | (letters == 0)
 

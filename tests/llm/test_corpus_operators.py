@@ -13,6 +13,7 @@ from changeflow.llm import kd_shards, language, mixing, near_dedup, personal_dat
 from changeflow.llm.components import components
 from changeflow.llm.shingles import shingle_hashes, text_chunks, word_hashes
 from changeflow.llm.work import ROW_KEY, stored, with_row_key
+from tests.helpers import sf_dir
 from tests.llm.conftest import ODD_ROWS
 
 
@@ -204,6 +205,14 @@ def test_languages_of_held_out_texts(table, odd, empty):
     assert language.train(empty) is None and language.identify(odd, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_an_unlearned_language_of_the_same_script_is_rejected(spark):
+    rows = [r for r in spark.read.parquet(f"{sf_dir('sf0.01')}/documents.parquet").where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang").collect()]
+    for unlearned in ("en", "fr"):
+        models = language._fit(sorted(tuple(r) for r in rows if r.lang != unlearned and r.doc_id % 3))
+        rejected = {new: np.mean(models.predict([r.text for r in rows if (r.lang == unlearned) == new and r.doc_id % 3 == 0])[2]) for new in (True, False)}
+        assert rejected[True] > 0.9 and rejected[False] < 0.03
+
+
 def test_probabilities_of_the_next_letter_add_up():
     models = language.LanguageModels({"a": ["abc abd bcd " * 5], "b": ["xyz abc"]})
     codes = language.letter_codes(["abc abd bcd xyz"])[0]
