@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +25,8 @@ from changeflow.llm.shingles import mixed, numbers, text_chunks
 ORDER = 4
 #: Labelled documents that the models learn from, over all languages.
 SAMPLE_DOCUMENTS = 2000
-#: Characters that one of them gives at most. Prediction always reads whole texts.
-SAMPLE_CHARS = 50_000
+#: Characters that one of them gives at most, in so many pieces. Prediction always reads whole texts.
+SAMPLE_CHARS, SAMPLE_PIECES = 50_000, 50
 #: Characters of one text that are taken at once.
 PIECE_CHARS = 1 << 20
 #: Letters that a model has never seen share their probability evenly over so many.
@@ -199,6 +199,14 @@ class LanguageModels:
         return [self.languages[b] if n else UNKNOWN for b, n in zip(best, letters)], score, odd | (letters == 0)
 
 
+def sampled_text(text: Column) -> Column:
+    """A text as it is, or if it is long, pieces from its beginning to its end."""
+    size = SAMPLE_CHARS // SAMPLE_PIECES
+    start = lambda k: F.floor((F.length(text) - size) * k / (SAMPLE_PIECES - 1)).cast("int") + 1
+    pieces = F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_PIECES - 1)), lambda k: F.substring(text, start(k), F.lit(size)))
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(F.array_join(pieces, " "))
+
+
 def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> LanguageModels | None:
     """Models from a table with doc_id, text and lang, rows with a null left out; None if no row is left.
 
@@ -211,7 +219,7 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Lang
     picked = F.lit(False)
     for lang, n in counts.items():
         picked |= (F.col("lang") == lang) & (draw < math.ceil(1_000_000 * min(1, sample_documents / len(counts) / n)))
-    rows = sorted((r["doc_id"], r["text"], r["lang"]) for r in labelled.where(picked).select("doc_id", F.substring("text", 1, SAMPLE_CHARS).alias("text"), "lang").collect())
+    rows = sorted((r["doc_id"], r["text"], r["lang"]) for r in labelled.where(picked).select("doc_id", sampled_text(F.col("text")).alias("text"), "lang").collect())
     return _fit(rows) if rows else None
 
 

@@ -213,6 +213,12 @@ def test_an_unlearned_language_of_the_same_script_is_rejected(spark):
         assert rejected[True] > 0.9 and rejected[False] < 0.03
 
 
+def test_long_training_texts_are_sampled_to_their_end(table):
+    texts = ["a" * 50_000, "a" * 60_000 + "b" * 60_000 + "c"]
+    short, long = (r[0] for r in table(list(enumerate(texts))).orderBy("doc_id").select(language.sampled_text(F.col("text"))).collect())
+    assert short == texts[0] and long[-1] == "c" and abs(long.count("a") - long.count("b")) <= 1000 and len(long) < 51_000
+
+
 def test_probabilities_of_the_next_letter_add_up():
     models = language.LanguageModels({"a": ["abc abd bcd " * 5], "b": ["xyz abc"]})
     codes = language.letter_codes(["abc abd bcd xyz"])[0]
