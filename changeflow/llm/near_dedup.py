@@ -26,10 +26,10 @@ from pyspark.sql import functions as F
 from changeflow.functions.ids import dense_ids
 from changeflow.llm.components import components
 from changeflow.llm.shingles import mixed, numbers, shingle_hashes, text_chunks, word_hashes
-from changeflow.llm.work import ROW_KEY, buckets_for, stored, with_row_key
+from changeflow.llm.work import ROW_KEY, stored, with_row_key
 
-BLOCK_NODES = 512
-NODES_PER_TASK = 2048
+#: The most nodes, and about the most shingles, that are compared at once.
+BLOCK_NODES, BLOCK_SHINGLES = 512, 1 << 19
 SIGNATURES = "doc_id long, row_file long, row_index long, n_shingles long, digest binary, bands array<long>"
 SETS = "node long, shingles binary"
 LINKS = "a long, b long"
@@ -110,24 +110,32 @@ def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _compare(blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between the nodes of each block (an array column ``nodes``), at most one per node and block."""
+    """Links between the nodes of each block (an array column ``nodes``), at most one per node and block.
+
+    A task reads its blocks one after the other and holds the sets of one only.
+    """
     members = blocks.select("nodes").distinct().select(F.xxhash64("nodes").alias("block"), F.explode("nodes").alias("node"))
     members = stored(members, "members")
-    tasks = buckets_for(members.count(), NODES_PER_TASK)
 
-    def compare(table: pa.Table) -> pa.Table:
-        nodes, blocks = table["node"].to_numpy(), table["block"].to_numpy()
-        order = np.lexsort((nodes, blocks))
-        every = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-        for one in np.split(order, np.flatnonzero(np.diff(blocks[order])) + 1):
-            label = linked([every[i] for i in one], percent)
-            other = np.flatnonzero(label != np.arange(len(one)))
-            a.append(nodes[one[other]])
-            b.append(nodes[one[label[other]]])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+    def links_of(nodes: list[int], sets: list[bytes]) -> pa.RecordBatch:
+        label = linked([np.frombuffer(s, np.uint64) for s in sets], percent)
+        other, nodes = np.flatnonzero(label != np.arange(len(nodes))), np.array(nodes, np.int64)
+        return pa.RecordBatch.from_arrays([pa.array(nodes[other]), pa.array(nodes[label[other]])], ["a", "b"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, nodes, sets = None, [], []
+        for rows in batches:
+            for at, node, held in zip(rows["block"].to_pylist(), rows["node"].to_pylist(), rows["shingles"]):
+                if at != block:
+                    if nodes:
+                        yield links_of(nodes, sets)
+                    block, nodes, sets = at, [], []
+                nodes.append(node)
+                sets.append(held.as_py())
+        if nodes:
+            yield links_of(nodes, sets)
 
-    return members.join(sets, "node").groupBy(F.pmod("block", F.lit(tasks)).alias("task")).applyInArrow(compare, LINKS)
+    return members.join(sets, "node").repartition("block").sortWithinPartitions("block", "node").mapInArrow(compare, LINKS)
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, rows: int = 5, bands: int = 32) -> DataFrame:
@@ -145,21 +153,23 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80, rows: int =
     texts = signed.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*")
     nodes = stored(dense_ids(texts, ["no_id", "doc_id", *ROW_KEY], 0, "node").drop("no_id"), "nodes")
 
-    banded = signed.join(nodes.select("node", *ROW_KEY), ROW_KEY).select("node", F.posexplode("bands").alias("band", "value"))
-    groups = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("hub")).where("n > 1")
+    banded = signed.join(nodes.select("node", *ROW_KEY), ROW_KEY).select("node", "n_shingles", F.posexplode("bands").alias("band", "value"))
+    parts = F.greatest(F.ceil(F.count(F.lit(1)) / (BLOCK_NODES / 2)), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES))
+    groups = banded.groupBy("band", "value").agg(F.count(F.lit(1)).alias("n"), parts.alias("parts"), F.min("node").alias("hub")).where("n > 1")
+    groups = stored(groups.drop("n"), "groups")  # read anew, so that Spark can split a band that many texts share
     members = stored(banded.join(groups, ["band", "value"]), "candidates")
     sets = stored(shingle_sets(docs, nodes.join(members.select("node").distinct(), "node").select("node", *ROW_KEY), width), "sets")
 
     # Each block holds the group's first node, so that a group of copies is linked in one pass.
-    block = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / (BLOCK_NODES / 2)))
-    blocks = members.groupBy("band", "value", "n", "hub", block.alias("block")).agg(F.collect_list("node").alias("others"))
+    block = F.pmod(F.xxhash64("node"), F.col("parts"))
+    blocks = members.groupBy("band", "value", "parts", "hub", block.alias("block")).agg(F.collect_list("node").alias("others"))
     blocks = stored(blocks.withColumn("nodes", F.array_sort(F.array_union("others", F.array("hub")))), "blocks")
     links = stored(_compare(blocks, sets, percent), "links")
     labels = components(links)
 
     # Groups of several blocks that aren't one component yet: compare the blocks with each other.
     label = F.coalesce("component", "node")
-    large = blocks.where(F.col("n") > BLOCK_NODES / 2)
+    large = blocks.where("parts > 1")
     spread = (
         large.select("band", "value", "block", F.explode("nodes").alias("node")).join(labels, "node", "left")
         .groupBy("band", "value", "block").agg(F.min(label).alias("low"), F.max(label).alias("high"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from changeflow.session import work_dir
 
 ROW_KEY = ["row_file", "row_index"]
+#: Rows that a Python worker gets at once while a table is stored: texts can be long.
+BATCH_ROWS = 1_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,9 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     files stay as long as the checkpoints beside them, since the returned
     DataFrame is read later.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(min(BATCH_ROWS, int(old)) if int(old) > 0 else BATCH_ROWS))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(key, old)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_row_key(docs: DataFrame, *columns: Column) -> DataFrame:
