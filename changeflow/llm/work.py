@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +18,20 @@ ROW_KEY = ["row_file", "row_index"]
 BATCH_ROWS = 1_000
 
 
+@contextmanager
+def _writing(spark: SparkSession) -> Iterator[None]:
+    """Small batches for Python workers, and no shuffle files left once the table is written."""
+    rows, cleanup = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    old = {key: spark.conf.get(key) for key in (rows, cleanup)}
+    spark.conf.set(rows, str(min(BATCH_ROWS, int(old[rows])) if int(old[rows]) > 0 else BATCH_ROWS))
+    spark.conf.set(cleanup, "true")
+    try:
+        yield
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder as Parquet and return it reread.
 
@@ -24,15 +40,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     files stay as long as the checkpoints beside them, since the returned
     DataFrame is read later.
     """
-    spark, path = df.sparkSession, work_dir(df.sparkSession, name)
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(min(BATCH_ROWS, int(old)) if int(old) > 0 else BATCH_ROWS))
-    try:
+    path = work_dir(df.sparkSession, name)
+    with _writing(df.sparkSession):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(key, old)
-    return spark.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def with_row_key(docs: DataFrame, *columns: Column) -> DataFrame:
