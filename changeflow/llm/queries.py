@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import exact_dedup, kd_shards, language, mixing, near_dedup, packing, passages, personal_data, token_planes, top_k
+from changeflow.llm import clustering, exact_dedup, kd_shards, language, line_dedup, mixing, near_dedup, packing, passages, personal_data, token_planes, top_k
 from changeflow.llm.tokens import tokenizer_path
 from changeflow.llm.work import ROW_KEY, stored, with_row_key
 from changeflow.session import work_dir
@@ -106,3 +106,15 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The passages of 50 words or more that a document shares with an earlier one."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def centroid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector of 64 finite components with its cluster among 16, after three rounds."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", clustering.scaled_point(F.col("embedding"), 64, 64).alias("point"))
+    return clustering.cluster(vectors, k=16, rounds=3, seed=1)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document has, how many go because an earlier one has them, and a digest of the rest."""
+    left = line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
