@@ -170,7 +170,7 @@ def add_documents(index: LineIndex, docs: DataFrame) -> tuple[LineIndex, DataFra
     groups = stored(groups.join(known, "digest", "left"), "known")
 
     shared = stored(groups.where("first < last OR before IS NOT NULL").select("digest", "before", F.least("first", "before").alias("stays")), "shared")
-    dropped = new.join(shared, "digest").where("doc <> stays").select("digest", "doc").distinct()
+    dropped = new.join(shared, "digest").where("doc <> stays").select("digest", "doc")
     taken_over = shared.where("before > stays").select("digest", F.col("before").alias("doc"))
     changes = stored(dropped.unionByName(taken_over).withColumn("dropped", F.lit(True)), "changes")
 
