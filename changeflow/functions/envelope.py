@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from changeflow.schemas import CHANGE_OPS, KEY_DDL, SOURCE_DDL
 
-# Strict JSON: no single-quoted strings.
-_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# Strict JSON: no single-quoted strings, no NaN or Infinity.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Epoch milliseconds that a timestamp can hold (years 0001 to 9999).
 _MIN_EPOCH_MS = -62135596800000
@@ -33,6 +33,9 @@ _SCALAR_TYPES = ["STRING", "BIGINT", "BOOLEAN", "DOUBLE", "FLOAT"]
 
 ENVELOPE_COLUMN = "_env"
 
+# Field of the element that ends a parsed array, see with_envelope.
+_END = "_end"
+
 # White space JSON allows around values: space, tab, line feed, carriage return.
 _JSON_SPACE = " \t\n\r"
 
@@ -67,7 +70,7 @@ def envelope_ddl(fields: list[tuple[str, str]] | None, parts: tuple[str, ...] =
     image = "variant" if fields is None else "struct<" + ", ".join(f"`{n}`: variant" for n, _ in fields) + ">"
     types = {"before": image, "after": image, "source": SOURCE_DDL, "op": "string", "ts_ms": "bigint"}
     payload_ddl = ", ".join(f"{p}: {types[p]}" for p in parts)
-    return f"struct<payload: struct<{payload_ddl}>>"
+    return f"struct<payload: struct<{payload_ddl}>, {_END}: string>"
 
 
 def _ends_with_brace(text: Column) -> Column:
@@ -86,17 +89,20 @@ def with_envelope(messages: DataFrame, fields: list[tuple[str, str]] | None,
     """Add the parsed envelope as one column, parsed exactly once per record; null when unreadable.
 
     The parser stops at the end of the first value, whatever follows. So the
-    text is parsed as an array of itself and a null: only if nothing but one
-    value stands in it does the array have these two elements.
+    text is parsed as an array of itself and an element that holds its hash.
+    Only if nothing but one value stands in the text does the array end with
+    that element: no text can write its own hash into itself.
 
     Later filters on the envelope must not be pushed below this projection,
     because Catalyst would then copy the JSON parse into the filter. Callers
     therefore select rows with :func:`keep_rows` rather than ``where``.
     """
     value = F.col(value_col)
-    listed = F.concat(F.lit("["), message_text(value), F.lit(",null]"))
+    mark = F.xxhash64(value).cast("string")
+    listed = F.concat(F.lit("["), message_text(value), F.lit(f',{{"{_END}":"'), mark, F.lit('"}]'))
     parsed = F.when(readable(value), F.from_json(listed, f"array<{envelope_ddl(fields, parts)}>", _JSON_OPTIONS))
-    whole = F.when(F.size("_parsed") == 2, F.get("_parsed", F.lit(0)))
+    ended = (F.size("_parsed") == 2) & (F.get("_parsed", F.lit(1)).getField(_END) == mark)
+    whole = F.when(ended, F.get("_parsed", F.lit(0)))
     return messages.withColumn("_parsed", parsed).withColumn(ENVELOPE_COLUMN, whole).drop("_parsed")
 
 
@@ -222,7 +228,7 @@ def key_id(key: Column) -> Column:
     text = key.cast("string")
     parsed = F.when(
         key.isNotNull() & F.is_valid_utf8(text) & _ends_with_brace(text),
-        F.from_json(text, KEY_DDL, {"allowSingleQuotes": "false"}),
+        F.from_json(text, KEY_DDL, _JSON_OPTIONS),
     )
     v = parsed.getField("payload").getField("id")
     return F.when(F.schema_of_variant(v) == "BIGINT", F.variant_get(v, "$", "bigint"))

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.functions import envelope as E
 from changeflow.functions.clock import utc_date
+from changeflow.schemas import table_schema
 
 RECORD_COLUMNS = ["topic", "partition", "offset"]
 
@@ -121,6 +123,13 @@ def log_columns(fields: list[tuple[str, str]]) -> list[str]:
     )
 
 
+def log_schema(fields: list[tuple[str, str]], *more: str) -> StructType:
+    """The columns of a stored change log, and ``more`` of them given as "name type"."""
+    images = [f"{image}_{name} {E.spark_type(kind)}" for image in ("before", "after") for name, kind in fields]
+    source = ["source_ts timestamp", "capture_ts timestamp", "snapshot string", "server_id bigint", "source_file string", "source_pos bigint", "source_row int"]
+    return table_schema(", ".join(["topic string", "partition int", "offset bigint", "op string", *images, *source, *more]))
+
+
 def change_id(log: DataFrame) -> Column:
     """Id of the row a change touches: before_id for a delete, else after_id."""
     return F.when(log["op"] == "d", log["before_id"]).otherwise(log["after_id"])

@@ -206,3 +206,9 @@ USER_ACTIVITY_STREAM_STATIC_SQL = (
     f"SELECT a.user_id, a.id AS activity_id, u.birth_year, u.location, u.gender, a.activity_type, a.intensity, "
     f"a.duration FROM user_export u JOIN ({S.ACTIVITY_IMAGES}) a ON u.id = a.user_id"
 )
+
+JOIN_STATE_USAGE_SQL = f"""
+SELECT coalesce(u.id, a.user_id) AS user_id, coalesce(u.n, 0) AS user_images, coalesce(a.n, 0) AS activity_images
+FROM (SELECT id, count(*) AS n FROM ({S.USER_IMAGES}) WHERE id IS NOT NULL GROUP BY id) u
+FULL JOIN (SELECT user_id, count(*) AS n FROM ({S.ACTIVITY_IMAGES}) WHERE user_id IS NOT NULL GROUP BY user_id) a ON u.id = a.user_id
+"""

@@ -8,6 +8,17 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
+_TYPES = {
+    "string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType(),
+    "binary": T.BinaryType(), "date": T.DateType(), "timestamp": T.TimestampType(), "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
+def table_schema(columns: str) -> T.StructType:
+    """A schema from "name type, name type, ...", also where no session runs yet."""
+    return T.StructType([T.StructField(name, _TYPES[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+
+
 # Default topic names: <server prefix>.<database>.<table>.
 USER_TOPIC = "fitcdc.workouts.user"
 ACTIVITY_TOPIC = "fitcdc.workouts.activity"

@@ -51,6 +51,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder; none if it isn't there."""
+    fs, p = _file_system(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file that isn't there yet, and its folder."""
+    fs, p = _file_system(spark, path)
+    fs.create(p, False).close()
+
+
 def make_dirs(spark: SparkSession, path: str) -> None:
     """Create a folder (and parents) if missing."""
     fs, p = _file_system(spark, path)

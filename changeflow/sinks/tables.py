@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.session import path_exists, remove_own_folder, work_dir
+from changeflow.session import path_exists
+from changeflow.sinks.versions import publish, read_version
 
 BATCH_COLUMN = "batch_id"
 
@@ -26,8 +27,17 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.parquet(path)
 
 
+_own: dict[str, set[int]] = {}
+
+
+def own_batches(path: str) -> set[int]:
+    """The micro-batches of a table that this process wrote."""
+    return _own.setdefault(path, set())
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Idempotently write one micro-batch: rerunning a batch id replaces its rows."""
+    own_batches(path).add(batch_id)
     (
         df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
         .write.mode("overwrite")
@@ -53,11 +63,12 @@ def read_batches(spark: SparkSession, path: str, schema=None, with_batch: bool =
     return df if with_batch else df.drop(BATCH_COLUMN)
 
 
-def replace_table(df: DataFrame, path: str, schema) -> None:
+def replace_table(df: DataFrame, path: str, schema) -> str:
     """Replace a table whole, keeping its declared column types and NOT NULL columns.
 
-    The new rows are computed and checked in a folder of their own first, so a
-    null where none may be leaves the old table as it was.
+    Readers see the old rows until the new ones are complete. A null where none
+    may be is an error and leaves the old table as it was. Returns the folder of
+    the new rows, so that a job can remove those of its own that it replaced.
     """
     def column(field: T.StructField) -> Column:
         value = F.col(field.name).cast(field.dataType)
@@ -65,24 +76,20 @@ def replace_table(df: DataFrame, path: str, schema) -> None:
             value = F.coalesce(value, F.raise_error(F.lit(f"null in the NOT NULL column {field.name}")).cast(field.dataType))
         return value.alias(field.name)
 
-    spark = df.sparkSession
-    staged = work_dir(spark, "replace_table")
-    df.select(*[column(f) for f in schema.fields]).write.parquet(staged)
-    spark.read.schema(schema).parquet(staged).write.mode("overwrite").parquet(path)
-    remove_own_folder(spark, staged)
+    return publish(df.select(*[column(f) for f in schema.fields]), path)
 
 
 def read_declared(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A table of :func:`replace_table` with its NOT NULL columns declared as such.
+    """A table of :func:`replace_table` (empty before the first run) with its NOT NULL columns declared as such.
 
     Parquet readers take every column as nullable; a default that is never used
     tells Spark otherwise.
     """
-    df = spark.read.schema(schema).parquet(path)
+    df = read_version(spark, path, schema)
     default = lambda f: F.lit("" if isinstance(f.dataType, T.StringType) else 0).cast(f.dataType)
     return df.select(*[F.col(f.name) if f.nullable else F.coalesce(F.col(f.name), default(f)).alias(f.name) for f in schema.fields])
 
 
-def reset_table(spark: SparkSession, path: str, schema) -> None:
+def reset_table(spark: SparkSession, path: str, schema) -> str:
     """Create, or empty, a table with the given column types."""
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+    return replace_table(spark.createDataFrame([], schema), path, schema)

@@ -80,15 +80,17 @@ def table_writer(table_path: str, quarantine_path: str):
 
 
 def to_table(user_records: DataFrame, activity_records: DataFrame, table_path: str, quarantine_path: str,
-             checkpoint: str, trigger: dict | None = None, hot_users: DataFrame | None = None) -> StreamingQuery:
+             checkpoint: str, trigger: dict | None = None, hot_users: DataFrame | None = None, write=None) -> StreamingQuery:
     """Start the enrichment job that appends to the user_activity table.
 
+    ``write(batch, batch_id)`` replaces :func:`table_writer`, e.g. to do upkeep between micro-batches.
+
     ``hot_users`` is pinned to the checkpoint at the first start (see
     :func:`pinned_hot_users`).
     """
     use_rocksdb_state(user_records.sparkSession)
     pairs = enriched_stream(user_records, activity_records, pinned_hot_users(user_records.sparkSession, hot_users, checkpoint))
-    writer = pairs.writeStream.foreachBatch(table_writer(table_path, quarantine_path))
+    writer = pairs.writeStream.foreachBatch(write or table_writer(table_path, quarantine_path))
     return start(writer, checkpoint, trigger)
 
 

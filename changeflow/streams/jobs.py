@@ -16,18 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import changelog as L
 from changeflow.operators.enrich import hot_keys
-from changeflow.session import work_dir
-from changeflow.schemas import ACTIVITY_LOG_FIELDS, CITY_STATS_SCHEMA, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
-from changeflow.sinks.tables import read_batches, read_declared
+from changeflow.session import path_exists, work_dir
+from changeflow.schemas import ACTIVITY_LOG_FIELDS, CITY_STATS_SCHEMA, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS, table_schema
+from changeflow.sinks.compaction import compact, read_compacted
+from changeflow.sinks.tables import own_batches, read_batches, read_declared, write_table
+from changeflow.sinks.versions import read_version
 from changeflow.sources import tables
 from changeflow.sources.tables import message_stream
 from changeflow.streams import enrich as EN
 from changeflow.streams import landing as LA
+from changeflow.streams import join_state as ST
 from changeflow.streams import tables as TB
+from changeflow.streams import trends as TR
 from changeflow.streams.runner import start, state_partitions
 from changeflow.streams.synthetic import synthetic_activities
 
 DRAIN = {"availableNow": True}
+REJECTS_SCHEMA = table_schema("topic string, partition int, offset bigint, reason string, raw binary")
 
 
 def topic_paths(data_dir: str) -> list[str]:
@@ -95,6 +100,24 @@ def enrich_changes_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@sized
+def compact_user_activity(spark: SparkSession, data_dir: str, upkeep_every: int = 3) -> DataFrame:
+    """The user_activity table after its micro-batches were merged, during the stream and at its end."""
+    work = work_dir(spark, "compact_user_activity")
+    table = os.path.join(work, "user_activity")
+    users, acts = topic_streams(spark, data_dir, max_files_per_trigger=1)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        EN.table_writer(table, os.path.join(work, "quarantine"))(batch, batch_id)
+        if batch_id % upkeep_every == upkeep_every - 1:  # the batch before this one is finished for good
+            compact(spark, table, USER_ACTIVITY_SCHEMA, batch_id - 1)
+
+    _await(EN.to_table(users, acts, table, "", os.path.join(work, "checkpoint"), DRAIN, hot_users(spark, data_dir), write))
+    for _ in range(2):  # the second run removes what the first one merged
+        compact(spark, table, USER_ACTIVITY_SCHEMA, max(own_batches(table), default=-1))
+    return read_compacted(spark, table, USER_ACTIVITY_SCHEMA)
+
+
 @sized
 def enrich_changes_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row the console job printed, read back in full."""
@@ -137,21 +160,17 @@ def stream_change_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "stream_change_log_landing")
     out = os.path.join(work, "tables")
     _await(LA.land(_records(spark, data_dir), out, os.path.join(work, "checkpoint"), trigger=DRAIN))
+    landed = landed_tables(spark, out)
     logs = [
-        read_batches(spark, os.path.join(out, f"{name}_log")).select("topic", "partition", "offset", "op")
-        for name in ("user", "activity")
+        landed[name].select("topic", "partition", "offset", "op") for name in ("user_log", "activity_log")
     ]
     return logs[0].unionByName(logs[1])
 
 
 def landed_tables(spark: SparkSession, out: str) -> dict[str, DataFrame]:
     """The user and activity change-log tables and the quarantine of a landing folder."""
-    return {
-        "user_log": read_batches(spark, os.path.join(out, "user_log")).select(*L.log_columns(USER_FIELDS)),
-        "activity_log": read_batches(spark, os.path.join(out, "activity_log")).select(
-            *L.log_columns(ACTIVITY_LOG_FIELDS)),
-        "quarantine": read_batches(spark, os.path.join(out, "quarantine")),
-    }
+    schemas = {"user_log": L.log_schema(USER_FIELDS), "activity_log": L.log_schema(ACTIVITY_LOG_FIELDS), "quarantine": REJECTS_SCHEMA}
+    return {name: read_batches(spark, os.path.join(out, name), schema) for name, schema in schemas.items()}
 
 
 @sized
@@ -160,7 +179,7 @@ def stream_rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "stream_rejected_messages")
     path = os.path.join(work, "quarantine")
     _await(LA.rejects(_records(spark, data_dir), path, os.path.join(work, "checkpoint"), trigger=DRAIN))
-    return spark.read.parquet(path).select("topic", "partition", "offset", "reason", "raw")
+    return spark.read.schema(REJECTS_SCHEMA).parquet(path)
 
 
 @sized
@@ -169,7 +188,7 @@ def stream_op_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "stream_op_counts")
     path = os.path.join(work, "op_counts")
     _await(LA.op_counts(_records(spark, data_dir), path, os.path.join(work, "checkpoint"), trigger=DRAIN))
-    return spark.read.parquet(path)
+    return read_declared(spark, path, LA.OP_COUNTS_SCHEMA)
 
 
 @sized
@@ -178,7 +197,7 @@ def stream_dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "stream_dedupe_messages")
     path = os.path.join(work, "passed")
     _await(LA.dedupe(_records(spark, data_dir), path, os.path.join(work, "checkpoint"), trigger=DRAIN))
-    return spark.read.parquet(path).select("topic", "partition", "offset", "op", "id")
+    return read_batches(spark, path, LA.PASSED_SCHEMA)
 
 
 @sized
@@ -198,9 +217,33 @@ def stream_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     work = work_dir(spark, "stream_city_stats")
     users, acts = topic_streams(spark, data_dir)
     TB.city_stats_streams(users, acts, work, DRAIN, hot_users(spark, data_dir), wait=True)
-    return spark.read.parquet(os.path.join(work, "city_stats")).select(
-        "city", "popular_sport", "popular_sport_count", "most_active_user", "most_active_user_activity_count"
-    )
+    return read_declared(spark, os.path.join(work, "city_stats"), CITY_STATS_SCHEMA)
+
+
+@sized
+def stream_sport_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Workouts and minutes per hour and sport, each workout by its last change, once drained."""
+    work = work_dir(spark, "stream_sport_trends")
+    path = os.path.join(work, "trends")
+    _await(TR.sport_trends(topic_streams(spark, data_dir)[1], path, os.path.join(work, "checkpoint"), DRAIN))
+    return read_version(spark, path, TR.TRENDS_SCHEMA)
+
+
+@sized
+def join_state_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many user and workout images the enrichment stream holds per user, from its stored state.
+
+    The rows held per state partition and side are written beside the job's output.
+    """
+    work = work_dir(spark, "join_state_usage")
+    users, acts = topic_streams(spark, data_dir)
+    checkpoint = os.path.join(work, "checkpoint")
+    _await(EN.to_files(users, acts, os.path.join(work, "pairs"), checkpoint, DRAIN, hot_users(spark, data_dir)))
+    if not path_exists(spark, os.path.join(checkpoint, "state")):  # no micro-batch has run
+        return spark.createDataFrame([], "user_id bigint, user_images bigint, activity_images bigint")
+    held = ST.held_images(spark, checkpoint)
+    write_table(ST.rows_per_partition(held), os.path.join(work, "state_partitions"))
+    return ST.images_per_user(held)
 
 
 def synthetic_activity_stream(spark: SparkSession, data_dir: str, batches: int = 3,

@@ -10,15 +10,18 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import changelog as L
 from changeflow.operators.quality import rejected_records
-from changeflow.schemas import ACTIVITY_LOG_FIELDS, ACTIVITY_TOPIC, CHANGE_OPS, USER_FIELDS, USER_TOPIC
+from changeflow.schemas import ACTIVITY_LOG_FIELDS, ACTIVITY_TOPIC, CHANGE_OPS, USER_FIELDS, USER_TOPIC, table_schema
 from changeflow.sinks.tables import replace_table, write_batch
 from changeflow.streams.runner import start, use_rocksdb_state
 
+OP_COUNTS_SCHEMA = table_schema("topic string, kind string, records bigint")
+PASSED_SCHEMA = table_schema("topic string, partition int, offset bigint, op string, id bigint")
+
+
 def topic_fields(user_topic: str = USER_TOPIC, activity_topic: str = ACTIVITY_TOPIC):
     """Topic name -> (table name, decoder fields) for both topics."""
     return {user_topic: ("user", USER_FIELDS), activity_topic: ("activity", ACTIVITY_LOG_FIELDS)}
@@ -76,11 +79,9 @@ def op_counts(records: DataFrame, path: str, checkpoint: str, topics: dict | Non
     topics = topics or topic_fields()
     kinds = L.record_kinds(records.where(F.col("topic").isin(*topics))).select("topic", "kind")
     counts = kinds.groupBy("topic", "kind").agg(F.count(F.lit(1)).alias("records"))
-    schema = T.StructType([T.StructField("topic", T.StringType()), T.StructField("kind", T.StringType()),
-                           T.StructField("records", T.LongType())])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        replace_table(batch, path, schema)
+        replace_table(batch, path, OP_COUNTS_SCHEMA)
 
     return start(counts.writeStream.outputMode("complete").foreachBatch(publish), checkpoint, trigger)
 

@@ -24,14 +24,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import changes as CH
 from changeflow.operators import leaders as LD
-from changeflow.operators.changelog import change_log
+from changeflow.operators.changelog import change_log, log_schema
 from changeflow.schemas import CHANGE_OPS, CITY_STATS_SCHEMA, USER_ACTIVITY_SCHEMA, USER_FIELDS
-from changeflow.session import make_dirs, path_exists
+from changeflow.session import make_dirs, path_exists, remove_own_folder
 from changeflow.sinks.tables import read_batches, replace_table, write_batch, write_table
 from changeflow.streams.enrich import enriched_stream, pinned_hot_users
 from changeflow.streams.runner import start, use_rocksdb_state
 
 USER_STATE_FIELDS = ["birth_year", "location", "gender"]
+USER_CHANGES = log_schema(USER_FIELDS, "source_table string")
 
 
 # Current user table ----------------------------------------------------------
@@ -80,7 +81,7 @@ def _fold(spark: SparkSession, table_dir: str, upto: int) -> DataFrame:
     """State covering batches below ``upto``: the newest older state plus later changes."""
     base = latest_state_version(spark, table_dir, below=upto)
     state = spark.read.parquet(_state_path(table_dir, base))
-    changes = read_batches(spark, os.path.join(table_dir, "changes"), with_batch=True)
+    changes = read_batches(spark, os.path.join(table_dir, "changes"), USER_CHANGES, with_batch=True)
     newer = changes.where((F.col("batch_id") >= base) & (F.col("batch_id") < upto)).drop("batch_id")
     return CH.merged_state(None, newer, USER_STATE_FIELDS, state)
 
@@ -98,12 +99,9 @@ def read_user_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current user table: the newest compacted state with later changes folded in."""
     version = latest_state_version(spark, table_dir)
     state = spark.read.parquet(_state_path(table_dir, version))
-    changes_path = os.path.join(table_dir, "changes")
-    if path_exists(spark, changes_path):
-        changes = read_batches(spark, changes_path, with_batch=True)
-        newer = changes.where(F.col("batch_id") >= version).drop("batch_id")
-        state = CH.merged_state(None, newer, USER_STATE_FIELDS, state)
-    return CH.live_rows(state, USER_STATE_FIELDS).where(F.col("id").isNotNull())
+    changes = read_batches(spark, os.path.join(table_dir, "changes"), USER_CHANGES, with_batch=True)
+    newer = changes.where(F.col("batch_id") >= version).drop("batch_id")
+    return CH.live_rows(CH.merged_state(None, newer, USER_STATE_FIELDS, state), USER_STATE_FIELDS).where(F.col("id").isNotNull())
 
 
 # Running city counts -------------------------------------------------------
@@ -220,8 +218,11 @@ def _finish(query: StreamingQuery) -> None:
 
 # Periodic refresh ------------------------------------------------------------
 
-def refresh_once(spark: SparkSession, user_activity_path: str, city_stats_path: str, write=None) -> None:
-    """Reread the whole stored table and replace city_stats with its leaders.
+#: Earlier results that a refresh loop leaves to readers that began before the latest one.
+KEPT_REFRESHES = 3
+
+def refresh_once(spark: SparkSession, user_activity_path: str, city_stats_path: str, write=None) -> str | None:
+    """Reread the whole stored table and replace city_stats with its leaders; returns the new rows' folder.
 
     ``write(df)`` replaces the target another way, e.g. a JDBC table through
     ``functools.partial(changeflow.sinks.jdbc.replace, url=..., table=..., properties=...)``
@@ -233,18 +234,20 @@ def refresh_once(spark: SparkSession, user_activity_path: str, city_stats_path:
     leaders = LD.city_leaders(rows)
     if write is not None:
         write(leaders.select(*[F.col(f.name).cast(f.dataType) for f in CITY_STATS_SCHEMA.fields]))
-    else:
-        replace_table(leaders, city_stats_path, CITY_STATS_SCHEMA)
+        return None
+    return replace_table(leaders, city_stats_path, CITY_STATS_SCHEMA)
 
 
 def refresh_loop(spark: SparkSession, user_activity_path: str, city_stats_path: str, interval_s: float = 10.0,
                  runs: int | None = None, stop: threading.Event | None = None, write=None) -> int:
     """Refresh city_stats every ``interval_s`` seconds after the previous run ends,
     until ``stop`` is set or ``runs`` runs are done. Returns the runs made."""
-    made = 0
+    made, folders = 0, []
     while (runs is None or made < runs) and not (stop and stop.is_set()):
-        refresh_once(spark, user_activity_path, city_stats_path, write)
+        folders.append(refresh_once(spark, user_activity_path, city_stats_path, write))
         made += 1
+        if write is None and made > KEPT_REFRESHES:  # readers may still be at the one before
+            remove_own_folder(spark, folders.pop(0))
         if runs is not None and made >= runs:
             break
         if stop:

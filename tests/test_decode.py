@@ -115,3 +115,17 @@ def test_numbers_in_text_fields_keep_their_text(spark):
     rows = L.change_log(t.frame(spark), USER_FIELDS).orderBy("offset").collect()
     assert [r.after_location for r in rows] == sent
     assert {r.before_location for r in rows} == {"9.90"} and {r.after_gender for r in rows} == {'a \\": 1.50, "b'}
+
+
+def test_strict_json(spark):
+    t = Topic(USER_TOPIC)
+    body = envelope("c", "user", after=user(1, 1980, "Ulm", "male"))
+    t.add(body)
+    t.add(body + b',null],{"x":1}')  # made up to close the list that the parser puts around a value
+    t.add(body + b',{"_end":"0"}],{"x":1}')
+    t.add(body.replace(b"1980", b"NaN"))
+    t.add(body.replace(b"1980", b"-Infinity"))
+    assert [r.offset for r in L.decode_images(t.frame(spark), USER_FIELDS, ["offset"]).collect()] == [0]
+    assert [r.offset for r in L.change_log(t.frame(spark), USER_FIELDS).collect()] == [0]
+    reasons = {r.offset: r.reason for r in rejected_records(t.frame(spark), USER_FIELDS).collect()}
+    assert reasons == dict.fromkeys(range(1, 5), "unparsable")

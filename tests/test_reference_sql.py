@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from changeflow.plans import decoding, delivery, enrichment, exports, state
+from changeflow.plans import behaviour, decoding, delivery, enrichment, exports, loading, state
 from tests.helpers import assert_same, duck, sf_dir
 
 PLANS = [
@@ -22,6 +22,8 @@ PLANS = [
     (exports, ["user_count", "constraint_violations", "orphan_activity", "append_with_ids",
                "partitioned_table_scan", "user_profile", "activity_profile", "activity_timestamps",
                "location_variants", "hot_users"]),
+    (behaviour, ["training_sessions", "signup_retention"]),
+    (loading, ["load_source_tables"]),
 ]
 CASES = [(m, n) for m, names in PLANS for n in names]
 DIRS = ["sf0.01", "odd"]

@@ -2,13 +2,14 @@
 
 import pytest
 
-from changeflow.plans import decoding, delivery, enrichment, state
+from changeflow.plans import behaviour, decoding, delivery, enrichment, state
 from changeflow.streams import jobs
 from tests.helpers import assert_same, duck, sf_dir
 
 CASES = [
     ("stream_user_activity", enrichment.USER_ACTIVITY_SQL),
     ("enrich_changes_to_table", enrichment.STORED_USER_ACTIVITY_SQL),
+    ("compact_user_activity", enrichment.STORED_USER_ACTIVITY_SQL),
     ("enrich_changes_to_console", enrichment.USER_ACTIVITY_SQL),
     ("city_stats_refresh", enrichment.CITY_STATS_SQL),
     ("user_activity_stream_static", enrichment.USER_ACTIVITY_STREAM_STATIC_SQL),
@@ -18,6 +19,8 @@ CASES = [
     ("stream_dedupe_messages", delivery.PASSED_RECORDS_SQL),
     ("stream_apply_user_changes", state.APPLY_USER_CHANGES_SQL),
     ("stream_city_stats", enrichment.CITY_STATS_SQL),
+    ("stream_sport_trends", behaviour.SPORT_TRENDS_SQL),
+    ("join_state_usage", enrichment.JOIN_STATE_USAGE_SQL),
 ]
 
 
@@ -47,3 +50,11 @@ def test_tables_of_many_files_stream_whole(spark, data, name, tmp_path):
     for table in ("user_messages", "activity_messages"):
         spark.read.parquet(f"{d}/{table}.parquet").repartition(5).write.parquet(str(tmp_path / f"{table}.parquet"))
     assert_same(getattr(jobs, name)(spark, str(tmp_path)), con, dict(CASES)[name])
+
+
+def test_empty_topics(spark, tmp_path):
+    for table in ("user_messages", "activity_messages", "user_export", "activity_export"):
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for name, _ in CASES:
+        found = getattr(jobs, name)(spark, str(tmp_path))
+        assert found.columns and found.collect() == [], name

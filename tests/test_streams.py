@@ -17,10 +17,12 @@ from changeflow.operators.enrich import enrich
 from changeflow.operators.quality import rejected_records
 from changeflow.session import shared_dir
 from changeflow.schemas import ACTIVITY_FIELDS, CITY_STATS_SCHEMA, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
-from changeflow.sinks.tables import read_batches, read_declared, replace_table
+from changeflow.sinks import compaction, versions
+from changeflow.sinks.tables import own_batches, read_batches, read_declared, replace_table, write_batch
 from changeflow.streams import enrich as EN
 from changeflow.streams import landing as LA
 from changeflow.streams import tables as TB
+from changeflow.streams import trends as TR
 from tests.helpers import spark_rows
 from tests.messages import ACTIVITY_TOPIC, USER_TOPIC, Topic, activity, envelope, user
 
@@ -161,7 +163,7 @@ def test_landing_rejects_and_counts(spark):
     LA.landing_writer(feed.path("land"), LA.topic_fields())(users.unionByName(acts), 0)  # run again, the whole feed as the first batch
     again = read_batches(spark, os.path.join(feed.path("land"), "quarantine"), with_batch=True).where("batch_id = 0")
     assert spark_rows(again.select(*rej.columns)) == spark_rows(rej)
-    counts = {(r.topic, r.kind): r.records for r in spark.read.parquet(feed.path("ops")).collect()}
+    counts = {(r.topic, r.kind): r.records for r in read_declared(spark, feed.path("ops"), LA.OP_COUNTS_SCHEMA).collect()}
     assert counts[(USER_TOPIC, "tombstone")] == 6 and counts[(USER_TOPIC, "unreadable")] == 6
     assert counts[(ACTIVITY_TOPIC, "c")] == 4
 
@@ -209,7 +211,7 @@ def test_city_stats_stream_matches_batch(spark):
         # after every step the published leaders equal the batch leaders of the rows so far
         users, acts = feed.all_records()
         pairs = enrich(L.decode_images(users, USER_FIELDS), L.decode_images(acts, ACTIVITY_FIELDS))
-        published = spark.read.parquet(os.path.join(feed.path("city"), "city_stats"))
+        published = read_declared(spark, os.path.join(feed.path("city"), "city_stats"), CITY_STATS_SCHEMA)
         assert spark_rows(published) == spark_rows(LD.city_leaders(LD.stored_rows(pairs)))
 
 
@@ -234,7 +236,7 @@ def test_refresh_replaces_whole_table(spark):
     drain(EN.to_table(u, a, feed.path("t"), feed.path("q"), feed.path("c"), DRAIN))
     target = feed.path("city_stats")
     assert TB.refresh_loop(spark, feed.path("t"), target, interval_s=0.01, runs=2) == 2
-    stats = spark.read.parquet(target)
+    stats = read_declared(spark, target, CITY_STATS_SCHEMA)
     assert [f.dataType.simpleString() for f in stats.schema.fields] == ["string", "string", "bigint", "bigint",
                                                                        "bigint"]
     users, acts = feed.all_records()
@@ -293,7 +295,7 @@ def test_refresh_before_any_rows_gives_empty_stats(spark):
     feed = Feed(spark)
     target = feed.path("city_stats")
     TB.refresh_once(spark, feed.path("not_written_yet"), target)
-    assert spark.read.parquet(target).count() == 0
+    assert read_declared(spark, target, CITY_STATS_SCHEMA).count() == 0
 
 
 def test_unreadable_table_is_an_error(spark):
@@ -313,3 +315,65 @@ def test_null_city_leaves_the_old_stats(spark):
         replace_table(good.withColumn("city", F.lit(None)), path, CITY_STATS_SCHEMA)
     back = read_declared(spark, path, CITY_STATS_SCHEMA)
     assert spark_rows(back) == spark_rows(good) and back.schema == CITY_STATS_SCHEMA
+
+
+def test_readers_see_a_whole_table_while_it_is_replaced(spark, monkeypatch):
+    path = Feed(spark).path("city_stats")
+    rows = lambda n: spark.createDataFrame([(f"city {i}", "run", n, i, n) for i in range(n)], CITY_STATS_SCHEMA)
+    replace_table(rows(3), path, CITY_STATS_SCHEMA)
+    reader = read_declared(spark, path, CITY_STATS_SCHEMA)
+    replace_table(rows(5), path, CITY_STATS_SCHEMA)
+    assert reader.count() == 3 and read_declared(spark, path, CITY_STATS_SCHEMA).count() == 5
+
+    def crash(*_):
+        raise OSError("made up for the test")
+
+    monkeypatch.setattr(versions, "create_file", crash)
+    with pytest.raises(OSError):
+        replace_table(rows(7), path, CITY_STATS_SCHEMA)
+    assert read_declared(spark, path, CITY_STATS_SCHEMA).count() == 5
+
+
+@pytest.mark.parametrize("split", [1, 3, 99])
+def test_trends_take_back_what_an_earlier_version_counted(spark, split):
+    hour = 3_600_000
+    at = 1_772_694_000_000  # a full hour
+    change = lambda op, i, pos, **row: envelope(op, "activity", pos=pos, **{("before" if op == "d" else "after"): activity(i, 1, row.get("sport"), 1, row.get("minutes"), row.get("at", at))})
+    changes = [
+        change("c", 1, 1, sport="run", minutes=30), change("c", 2, 2, sport="run", minutes=20), change("c", 3, 3, sport=None, minutes=None),
+        change("u", 1, 6, sport="yoga", minutes=45, at=at + hour), change("u", 1, 4, sport="swim", minutes=1),  # the older one comes late
+        change("c", 2, 2, sport="run", minutes=20), change("d", 2, 7), change("c", 4, 8, sport="run", minutes=5, at=None),
+    ]
+    feed = Feed(spark)
+    for i, one in enumerate(changes):
+        feed.acts.add(one)
+        if i % split == split - 1 or i == len(changes) - 1:
+            feed.push()
+            drain(TR.sport_trends(feed.streams()[1], feed.path("trends"), feed.path("ckpt"), DRAIN))
+    rows = {(str(r.hour), r.activity_type, r.workouts, r.minutes) for r in versions.read_version(spark, feed.path("trends"), TR.TRENDS_SCHEMA).collect()}
+    assert rows == {("2026-03-05 08:00:00", "yoga", 1, 45), ("2026-03-05 07:00:00", None, 1, 0), ("None", "run", 1, 5)}
+
+
+def test_merged_batches_can_come_again(spark, monkeypatch):
+    table = Feed(spark).path("t")
+    schema = USER_ACTIVITY_SCHEMA
+    batch = lambda n: spark.createDataFrame([(n, i, 1980, "Ulm", "male", "run", 1, 30) for i in range(3)], schema)
+    ids = lambda: sorted(r.user_id for r in compaction.read_compacted(spark, table, schema).collect())
+    for n in range(6):
+        write_batch(batch(n), table, n)
+    compaction.compact(spark, table, schema, 4)
+    write_batch(batch(4), table, 4)
+    assert ids() == sorted([*range(6)] * 3)
+    write_batch(batch(6), table, 6)
+
+    def crash(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(compaction, "publish", crash)
+        with pytest.raises(OSError):
+            compaction.compact(spark, table, schema, 6)
+    assert ids() == sorted([*range(7)] * 3)
+    for _ in range(2):
+        assert compaction.compact(spark, table, schema, 6) <= 2
+    assert ids() == sorted([*range(7)] * 3) and not own_batches(table)
