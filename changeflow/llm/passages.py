@@ -8,6 +8,11 @@ two for each ``min_words`` words. Two stretches have the same smallest shingle
 as often as their sets of shingles agree, so similar ones nearly always meet for
 one of a few functions.
 
+A line that many texts share brings many windows together that have nothing else in
+common. So windows are parted by the smallest shingle for a second function too,
+before any words are sent around: only stretches that meet for both functions of a
+pair go on.
+
 Windows that meet are only candidates. Each is compared with the first of its
 group by the full sets of shingles around the place. What the first one doesn't
 settle is grouped anew, by the smallest shingles for further functions as well,
@@ -33,6 +38,7 @@ WIDTH = 5
 #: Windows that are taken at once.
 BLOCK = 1 << 13
 ANCHORS = "key long, row_file long, row_index long, place long"
+PAIRED = "key long, row_file long, row_index long, place long, low int, high int"
 WINDOWS = "key long, settled boolean, doc_id long, position long, low int, high int, words binary"
 PASSAGES = "doc_id long, start_word long, end_word long, first_doc_id long, first_start_word long"
 COMPARED = f"{WINDOWS}, {PASSAGES.replace('doc_id long, start', 'later_doc_id long, start', 1)}"
@@ -137,6 +143,22 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield rest, part
 
 
+def anchors_of(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.StructArray]]:
+    """The anchors of all rows, a block at a time, and the number of each one's row."""
+    found, of = rows["anchors"].flatten(), np.repeat(np.arange(rows.num_rows), rows["anchors"].value_lengths().to_numpy())
+    for i in range(0, len(found), BLOCK):
+        yield of[i : i + BLOCK], found[i : i + BLOCK]
+
+
+def runs(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The runs of equal values in each row from ``low`` to ``high``: row, first and last place, and value."""
+    place = np.arange(values.shape[1])
+    inside = (place >= low[:, None]) & (place <= high[:, None])
+    row, start = np.nonzero(inside & ((place == low[:, None]) | (values != np.roll(values, 1, axis=1))))
+    end = np.where(np.append(row[1:] == row[:-1], False), np.append(start[1:], 0) - 1, high[row]) if len(row) else start
+    return row, start, end, values[row, start]
+
+
 def groups_of(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal keys starts, and the number of each row's run."""
     new = np.concatenate([[True], key[1:] != key[:-1]])
@@ -153,7 +175,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 4,
     """
     least = min_words - WIDTH + 1
     around = np.arange(1 - least, least)
-    factors = numbers(functions, 11)
+    factors, seconds = numbers(functions, 11), numbers(functions, 14)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
@@ -179,28 +201,37 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 4,
             keep[0] &= part < 2
             yield rows.filter(pa.array(keep))
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
-            words, word_bounds = word_hashes(data, offsets)
-            shingles, bounds = shingle_hashes(words, word_bounds, WIDTH)
-            short = (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
-            found = rows["anchors"].flatten()
-            of_all = np.repeat(np.arange(rows.num_rows), rows["anchors"].value_lengths().to_numpy())
-            for i in range(0, len(found), BLOCK):
-                key, place, of = found.field("key")[i : i + BLOCK], np.asarray(found.field("place")[i : i + BLOCK]), of_all[i : i + BLOCK]
-                at, factor = place // functions, factors[place % functions]
+            shingles, bounds = shingle_hashes(*word_hashes(data, offsets), WIDTH)
+            for of, found in anchors_of(rows):
+                place = np.asarray(found.field("place"))
+                at, factor = place // functions, place % functions
                 near = (at + bounds[of])[:, None] + around
                 within = (near >= bounds[of][:, None]) & (near < bounds[of + 1][:, None])
-                order = shingles[np.clip(near, 0, len(shingles) - 1)] * factor[:, None]
+                near = shingles[np.clip(near, 0, len(shingles) - 1)]
+                order = near * factors[factor][:, None]
                 lower = ~within | (order < order[:, least - 1 : least])
                 left = np.where(lower[:, least - 2 :: -1].any(axis=1), lower[:, least - 2 :: -1].argmax(axis=1), least - 1)
                 right = np.where(lower[:, least:].any(axis=1), lower[:, least:].argmax(axis=1), least - 1)
-                near = (at + word_bounds[of])[:, None] + np.arange(1 - least, least + WIDTH - 1)
-                within = (near >= word_bounds[of][:, None]) & (near < word_bounds[of + 1][:, None])
+                both = mixed(np.asarray(found.field("key")).view(np.uint64)[:, None] + smallest(near * seconds[factor][:, None], least))
+                row, low, high, key = runs(both, least - 1 - left, right)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(key.view(np.int64)), *(rows[c].take(pa.array(of[row])) for c in ROW_KEY), pa.array(at[row]),
+                    pa.array(low.astype(np.int32)), pa.array(high.astype(np.int32))], _names(PAIRED))
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_chunks(batches):
+            words, bounds = word_hashes(data, offsets)
+            short = (words >> np.uint64(48)).astype(np.uint16) | np.uint16(1)
+            for of, found in anchors_of(rows):
+                at = np.asarray(found.field("place"))
+                near = (at + bounds[of])[:, None] + np.arange(1 - least, least + WIDTH - 1)
+                within = (near >= bounds[of][:, None]) & (near < bounds[of + 1][:, None])
                 text = np.where(within, short[np.clip(near, 0, len(short) - 1)], 0).astype(np.uint16)
                 yield pa.RecordBatch.from_arrays([
-                    key, pa.array(np.zeros(len(at), bool)), rows["doc_id"].take(pa.array(of)), pa.array(at),
-                    pa.array((least - 1 - left).astype(np.int32)), pa.array(right.astype(np.int32)), pa.array([t.tobytes() for t in text], pa.binary())], _names(WINDOWS))
+                    found.field("key"), pa.array(np.zeros(len(at), bool)), rows["doc_id"].take(pa.array(of)), pa.array(at),
+                    found.field("low"), found.field("high"), pa.array([t.tobytes() for t in text], pa.binary())], _names(WINDOWS))
 
     def compare(level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         further = numbers(level * (level + 1) // 2, 13)[-level:].astype(np.uint32)
@@ -233,19 +264,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 4,
             finer = np.repeat(key[stay].view(np.uint64)[:, None], least, axis=1)
             for factor in further:
                 finer = mixed(finer * np.uint64(3) + smallest(shingles[stay] * factor, least))
-            place = np.arange(least)
-            inside = (place >= low[stay][:, None]) & (place <= high[stay][:, None])
-            new = inside & ((place == low[stay][:, None]) | (finer != np.roll(finer, 1, axis=1)))
-            row, start = np.nonzero(new)
+            row, start, end, finest = runs(finer, low[stay], high[stay])
             of = stay[row]
-            end = np.where(np.append(row[1:] == row[:-1], False), np.append(start[1:], 0) - 1, high[of]) if len(row) else start
             taken = rows.take(pa.array(of))
-            yield compared(windows=[pa.array(finer[row, start].view(np.int64)), pa.array(settled[of]), taken["doc_id"], taken["position"], pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), taken["words"]])
+            yield compared(windows=[pa.array(finest.view(np.int64)), pa.array(settled[of]), taken["doc_id"], taken["position"], pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), taken["words"]])
 
     keyed = with_row_key(docs, F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    met = keyed.select("text", *ROW_KEY).mapInArrow(anchors, ANCHORS).repartition("key").sortWithinPartitions("key").mapInArrow(shared, ANCHORS)
-    wanted = met.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("key", "place")).alias("anchors"))
-    rows = keyed.join(wanted, ROW_KEY).select("doc_id", "text", "anchors").mapInArrow(windows, WINDOWS)
+    together = lambda rows, schema: rows.repartition("key").sortWithinPartitions("key").mapInArrow(shared, schema)
+
+    def with_anchors(met: DataFrame, *columns: str) -> DataFrame:
+        lists = met.groupBy(*ROW_KEY).agg(F.collect_list(F.struct(*columns)).alias("anchors"))
+        return keyed.join(lists, ROW_KEY).select("doc_id", *ROW_KEY, "text", "anchors")
+
+    met = stored(together(keyed.select("text", *ROW_KEY).mapInArrow(anchors, ANCHORS), ANCHORS), "anchors")
+    met = stored(together(with_anchors(met, "key", "place").mapInArrow(paired, PAIRED), PAIRED), "paired")
+    rows = with_anchors(met, "key", "place", "low", "high").mapInArrow(windows, WINDOWS)
     found = []
     for level in count(1):
         grouped = rows.repartition("key").sortWithinPartitions("key", "settled", "doc_id", "position")
@@ -278,6 +311,8 @@ def joined_stretches(found: DataFrame, drift: int) -> DataFrame:
     order = Window.partitionBy(*pair, "band").orderBy("start_word", "end_word")
     earlier = F.max("end_word").over(order.rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.withColumn("apart", F.when(F.col("start_word") > earlier, 1).otherwise(0)).withColumn("passage", F.sum("apart").over(order))
-    return parts.groupBy(*pair, "band", "passage").agg(
-        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("first_start_word").alias("first_start_word"),
-    ).select("doc_id", "start_word", "end_word", "first_doc_id", "first_start_word")
+    whole = parts.groupBy(*pair, "band", "passage").agg(
+        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.min("first_start_word").alias("first_start_word"))
+    # Some windows meet those of a later copy only: the earliest one counts.
+    earliest = F.min(F.struct("first_doc_id", "first_start_word")).alias("first")
+    return whole.groupBy("doc_id", "start_word", "end_word").agg(earliest).select("doc_id", "start_word", "end_word", "first.*")
