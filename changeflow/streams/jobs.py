@@ -90,11 +90,16 @@ def run_enrich_to_table(spark: SparkSession, user_records: DataFrame, activity_r
 
 
 @sized
+def store_user_activity(spark: SparkSession, data_dir: str, work: str) -> None:
+    """Run the enrichment job into ``work`` until both streams are drained."""
+    users, acts = topic_streams(spark, data_dir)
+    _await(run_enrich_to_table(spark, users, acts, work, hot=hot_users(spark, data_dir)))
+
+
 def enrich_changes_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user_activity table the enrichment job writes once both streams are drained."""
     work = work_dir(spark, "enrich_changes_to_table")
-    users, acts = topic_streams(spark, data_dir)
-    _await(run_enrich_to_table(spark, users, acts, work, hot=hot_users(spark, data_dir)))
+    store_user_activity(spark, data_dir, work)
     return read_batches(spark, os.path.join(work, "user_activity"), USER_ACTIVITY_SCHEMA).select(
         *USER_ACTIVITY_COLUMNS
     )
@@ -128,12 +133,10 @@ def enrich_changes_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, capture, USER_ACTIVITY_SCHEMA).select(*USER_ACTIVITY_COLUMNS)
 
 
-@sized
 def city_stats_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """city_stats after a refresh run that starts once the enrichment job has drained both streams."""
     work = work_dir(spark, "city_stats_refresh")
-    users, acts = topic_streams(spark, data_dir)
-    _await(run_enrich_to_table(spark, users, acts, work, hot=hot_users(spark, data_dir)))
+    store_user_activity(spark, data_dir, work)
     target = os.path.join(work, "city_stats")
     TB.refresh_loop(spark, os.path.join(work, "user_activity"), target, runs=1)
     return read_declared(spark, target, CITY_STATS_SCHEMA)

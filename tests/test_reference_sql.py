@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from changeflow.plans import behaviour, decoding, delivery, enrichment, exports, loading, state
+from changeflow.plans import behaviour, decoding, delivery, enrichment, erasure, exports, loading, reconcile, state
 from tests.helpers import assert_same, duck, sf_dir
 
 PLANS = [
@@ -24,6 +24,8 @@ PLANS = [
                "location_variants", "hot_users"]),
     (behaviour, ["training_sessions", "signup_retention"]),
     (loading, ["load_source_tables"]),
+    (reconcile, ["reconcile_exports"]),
+    (erasure, ["erase_deleted_users"]),
 ]
 CASES = [(m, n) for m, names in PLANS for n in names]
 DIRS = ["sf0.01", "odd"]
