@@ -8,7 +8,8 @@ Readers that filter by source or by size then need a few of the shards only.
 A split is found without sorting: each round sums the bytes of every node in
 4096 strips of the range that is still open and goes on in the strip where the
 median lies. Points with equal values are told apart by a hash, so a value that
-a third of all rows share can be split too.
+a third of all rows share can be split too. Rows of one group, such as copies of a
+text, have the same hash: they stay together unless they weigh too much for that.
 """
 
 from __future__ import annotations
@@ -16,36 +17,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.ids import dense_ids
 from changeflow.llm.work import ROW_KEY, buckets_for, small_table, stored, sum_before
 
 STRIPS = 4096
-#: Positions along a dimension: 20 bits for the value, 32 for the hash that parts equal ones.
-VALUE_STEPS, TIE_STEPS = 1 << 20, 1 << 32
-#: The error of a split that is small enough, as a part of a shard's bytes.
-TOLERANCE = 0.001
+#: Positions along a dimension: 20 bits for the value, 20 for the group's hash, 12 for that of the row.
+VALUE_STEPS, GROUP_STEPS, ROW_STEPS = 1 << 20, 1 << 20, 1 << 12
+#: The error of a split that is small enough, and one that keeps a group whole, as parts of a shard's bytes.
+TOLERANCE, GROUP_TOLERANCE = 0.001, 0.05
 ROWS_PER_GROUP = 1_000
 
 
-def text_position(column: Column) -> Column:
-    """A number that orders texts by their first 7 bytes; null comes first."""
-    start = F.rpad(F.hex(F.substring(F.encode(column, "UTF-8"), 1, 7)), 14, "0")
-    return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
+def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add ``name``: the place of a text among all different ones of its column; null comes first, as 0."""
+    values = dense_ids(rows.where(F.col(column).isNotNull()).select(F.col(column).alias("_value")).distinct(), ["_value"], 0, name)
+    ranked = rows.join(stored(values, "ranks"), F.col(column) == F.col("_value"), "left")
+    return ranked.select(*rows.columns, F.coalesce(name, F.lit(0)).alias(name))
 
 
-def kd_shards(rows: DataFrame, dimensions: list[Column], size: str, target_bytes: int) -> DataFrame:
+def kd_shards(rows: DataFrame, dimensions: list[Column], size: str, target_bytes: int, group: Column | None = None) -> DataFrame:
     """Add shard (from 0) to ``rows``, which need a row key and a positive ``size``.
 
+    Rows with the same ``group``, whose dimensions must be equal too, stay together
+    if that costs a split no more than a twentieth of a shard.
     The number of shards follows from the target. The driver holds a few
     numbers for each shard and nothing of the rows. An empty table stays empty.
     """
     spark, names = rows.sparkSession, [f"axis_{i}" for i in range(len(dimensions))]
-    points = stored(rows.select(*ROW_KEY, F.col(size).alias("bytes"), *[c.cast("double").alias(n) for n, c in zip(names, dimensions)]), "points")
+    points = stored(rows.select(*ROW_KEY, F.col(size).alias("bytes"), *[c.cast("double").alias(n) for n, c in zip(names, dimensions)], *([] if group is None else [group.alias("together")])), "points")
+    group = None if group is None else F.col("together")
     total, *ends = points.agg(F.sum("bytes"), *[f(n) for n in names for f in (F.min, F.max)]).first()
-    tie = F.pmod(F.xxhash64(*ROW_KEY), F.lit(TIE_STEPS))
+    own = F.xxhash64(*ROW_KEY)
+    tie = F.pmod(own if group is None else F.xxhash64(group), F.lit(GROUP_STEPS)) * ROW_STEPS + F.pmod(F.shiftright(own, 20), F.lit(ROW_STEPS))
     places = []
     for n, low, high in zip(names, ends[::2], ends[1::2]):
         share = (F.col(n) - F.lit(low)) / F.lit(high - low) if total and high > low else F.lit(0.0)
-        places.append(F.floor(share * (VALUE_STEPS - 1)) * TIE_STEPS + tie)
+        places.append(F.floor(share * (VALUE_STEPS - 1)) * (GROUP_STEPS * ROW_STEPS) + tie)
     points = stored(points.select(*ROW_KEY, "bytes", F.array(*places).alias("at"), F.lit(0).alias("node")), "points")
 
     leaves = {0: max(1, -(-(total or 0) // target_bytes))}  # first shard of each open node: its number of shards
@@ -58,6 +65,12 @@ def kd_shards(rows: DataFrame, dimensions: list[Column], size: str, target_bytes
     return rows.join(points.select(*ROW_KEY, F.col("node").alias("shard")), ROW_KEY)
 
 
+def _strip(span: int) -> int:
+    """The width of a strip of an open range: whole groups until the range lies within one."""
+    step = -(-span // STRIPS)
+    return -(-step // ROW_STEPS) * ROW_STEPS if span > ROW_STEPS else step
+
+
 def _split(points: DataFrame, leaves: dict[int, int], dimensions: int, target_bytes: int) -> dict[int, tuple[int, int]]:
     """For each node with several shards: its widest dimension, and the position where to cut it."""
     spark = points.sparkSession
@@ -66,9 +79,9 @@ def _split(points: DataFrame, leaves: dict[int, int], dimensions: int, target_by
     for node, total, *ends in points.groupBy("node").agg(F.sum("bytes"), *spans).collect():
         if (k := leaves[node]) > 1:
             dim = max(range(dimensions), key=lambda d: ends[2 * d + 1] - ends[2 * d])
-            search[node] = dim, ends[2 * dim], ends[2 * dim + 1] + 1, total * (k // 2) / k
+            search[node] = dim, ends[2 * dim] // ROW_STEPS * ROW_STEPS, ends[2 * dim + 1] + 1, total * (k // 2) / k
     while search:
-        table = small_table(spark, [(node, dim, low, max(1, -(-(high - low) // STRIPS)), high, goal) for node, (dim, low, high, goal) in search.items()],
+        table = small_table(spark, [(node, dim, low, _strip(high - low), high, goal) for node, (dim, low, high, goal) in search.items()],
                             "node int, dim int, low long, step long, high long, goal double")
         at = F.element_at("at", F.col("dim") + 1)
         strips = (
@@ -82,7 +95,8 @@ def _split(points: DataFrame, leaves: dict[int, int], dimensions: int, target_by
             r = found[node]
             low = r["low"] + r["s"]["strip"] * r["step"]
             before = r["s"]["up_to"] - r["s"]["bytes"]
-            if r["step"] == 1 or r["s"]["bytes"] <= TOLERANCE * target_bytes:
+            whole = r["step"] == ROW_STEPS and r["s"]["bytes"] <= GROUP_TOLERANCE * target_bytes
+            if r["step"] == 1 or whole or r["s"]["bytes"] <= TOLERANCE * target_bytes:
                 nearer = r["s"]["up_to"] - r["goal"] < r["goal"] - before
                 done[node] = dim, low + r["step"] * nearer
                 del search[node]

@@ -53,15 +53,22 @@ def mixed_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in 24 shards of near equal bytes, near by source, language, size and id.
 
-    A document's size is its text in UTF-8 and 8 bytes for its id.
+    A document's size is its text in UTF-8 and 8 bytes for its id. Copies of a text
+    share a shard unless there are too many of them for even shards.
     """
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     docs = stored(with_row_key(
         read_table(spark, data_dir, "documents"), "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        kd_shards.text_position(F.col("source")).alias("by_source"), kd_shards.text_position(F.col("lang")).alias("by_lang")), "sizes")
+        F.xxhash64(text).alias("same_text"), "source", "lang"), "sizes")
     total = docs.agg(F.sum("size")).first()[0] or 0
-    dimensions = [F.col("by_source"), F.col("by_lang"), F.log2("size"), F.coalesce("doc_id", F.lit(0))]
-    placed = kd_shards.with_slots(kd_shards.kd_shards(docs, dimensions, "size", max(1, -(-total // SHARDS))))
+    # Copies of a text stand where the first of them does.
+    first = docs.groupBy("same_text").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "source", "lang")).alias("first")).where("n > 1")
+    docs = docs.join(stored(first.drop("n"), "copies"), "same_text", "left")
+    at = {c: F.when(F.col("first").isNotNull(), F.col(f"first.{c}")).otherwise(F.col(c)).alias(f"at_{c}") for c in ("doc_id", "source", "lang")}
+    docs = stored(docs.select("doc_id", *ROW_KEY, "size", "text_crc32", "same_text", *at.values()), "placed")
+    docs = kd_shards.with_rank(kd_shards.with_rank(docs, "at_source", "by_source"), "at_lang", "by_lang")
+    dimensions = [F.col("by_source"), F.col("by_lang"), F.log2("size"), F.coalesce("at_doc_id", F.lit(0))]
+    placed = kd_shards.with_slots(kd_shards.kd_shards(docs, dimensions, "size", max(1, -(-total // SHARDS)), F.col("same_text")))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.llm import kd_shards, language, mixing, near_dedup, personal_data, top_k
+from changeflow.llm import kd_shards, language, mixing, near_dedup, personal_data, queries, top_k
 from changeflow.llm.components import components
 from changeflow.llm.shingles import shingle_hashes, text_chunks, word_hashes
 from changeflow.llm.work import ROW_KEY, stored, with_row_key
@@ -69,7 +69,8 @@ def test_mixed_documents_hold_the_words_taken(odd, empty):
 def shard(docs, shards):
     rows = stored(with_row_key(docs, "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("bytes")), "rows")
     total = rows.agg(F.sum("bytes")).first()[0] or 0
-    by = [kd_shards.text_position(F.col("source")), F.col("bytes")]
+    rows = kd_shards.with_rank(rows, "source", "by_source")
+    by = [F.col("by_source"), F.col("bytes")]
     return kd_shards.with_slots(kd_shards.kd_shards(rows, by, "bytes", max(1, -(-total // shards))))
 
 
@@ -85,6 +86,20 @@ def test_shards_are_even_even_where_all_points_agree(table):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_hold_few_sources_and_whole_groups(spark, tmp_path):
+    rows = [(i, f"text {i // 3 if i % 50 else 'of many'} " * 9, "en", f"https://example.org/feeds/{i // 3 % 24:02}" if i % 70 > 2 else None, 0) for i in range(2400)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r for r in queries.document_shards(spark, str(tmp_path)).collect()}
+    shards, sources = defaultdict(set), defaultdict(set)
+    for i, text, _, source, _ in rows:
+        shards[text].add(found[i].shard)
+        sources[found[i].shard].add(source)
+    size = np.bincount([r.shard for r in found.values()], [r.size for r in found.values()])
+    assert len(size) == 24 and size.max() < 1.1 * size.min()
+    assert np.mean([len(s) for s in sources.values()]) < 12
+    assert sum(len(s) > 1 for s in shards.values()) <= 1
+
+
 def test_shards_of_odd_and_empty_tables(odd, empty):
     found = shard(odd, 4).collect()
     assert len(found) == len(ODD_ROWS) and {r.shard for r in found} <= set(range(4))
