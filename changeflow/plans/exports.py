@@ -85,13 +85,14 @@ def partitioned_table_scan(spark: SparkSession, data_dir: str, ranges: int | Non
     """The whole activity table read as id ranges, each a filter on the scan.
 
     Without bounds, the id range is taken from the table, and without a number
-    of ranges there is one for every million rows (one small aggregate); any
-    choice gives the same rows and only changes how the work splits.
+    of ranges there is one for every million rows, but no more than the cluster has
+    cores (one small aggregate); any choice gives the same rows and only changes how
+    the work splits.
     """
     acts = tables.activity_export(spark, data_dir)
     if ranges is None or lower is None or upper is None:
         rows, lo, hi = acts.agg(F.count(F.lit(1)), F.min("id"), F.max("id")).first()
-        ranges = ranges or 1 + rows // 1_000_000
+        ranges = ranges or min(1 + rows // 1_000_000, spark.sparkContext.defaultParallelism)
         lower = lo if lower is None else lower
         upper = hi if upper is None else upper
     return scan_ranges(acts, "id", lower or 0, upper or 0, ranges)
