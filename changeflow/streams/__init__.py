@@ -1 +1 @@
-"""Structured Streaming jobs over the change topics."""
+"""Jobs on the change topics as they arrive."""

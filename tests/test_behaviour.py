@@ -5,7 +5,7 @@ import os
 import random
 
 from changeflow.operators.intervals import with_merged_start
-from changeflow.plans import loading
+from changeflow.plans import loading, reconcile
 from changeflow.schemas import USER_EXPORT_SCHEMA
 from changeflow.sinks.tables import read_declared
 from tests.helpers import sf_dir, spark_rows
@@ -41,3 +41,14 @@ def test_loading_again_changes_nothing(spark, tmp_path):
     loaded = [row[0] for row in users]
     assert max(users.values()) == 1 and len(set(loaded)) == len(loaded)
     assert {row[1] for row in workouts} - {None} <= set(loaded)
+
+
+def test_each_finding_of_the_exports(spark):
+    at = lambda day: dt.datetime(2026, 3, day, 12, tzinfo=dt.timezone.utc)
+    history = [(1, "a", at(3), None), (2, "a", at(3), None), (3, "a", at(3), at(5)), (4, "a", at(3), at(12)), (4, "b", at(12), None), (5, "a", at(3), at(11)), (6, None, at(3), None), (7, "a", at(13), None)]
+    export = [(2, "b"), (2, "a"), (3, "a"), (4, "b"), (4, "a"), (6, None), (8, "a")]
+    deletes = [(3, at(5)), (5, at(11))]
+    found = reconcile.findings(
+        spark.createDataFrame(export, "id long, v string"), spark.createDataFrame(history, "id long, v string, valid_from timestamp, valid_to timestamp"),
+        spark.createDataFrame(deletes, "id long, deleted_at timestamp"), ["v"], "2026-03-12")
+    assert {tuple(r) for r in found.collect()} == {(1, "missing", 0, 1), (2, "different", 2, 1), (3, "unexpected", 1, 0), (8, "unexpected", 1, 0)}
