@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from changeflow.plans import behaviour, decoding, delivery, enrichment, erasure, exports, loading, reconcile, state
+from changeflow.plans import behaviour, decoding, delivery, enrichment, erasure, exports, history, loading, reconcile, state
 from tests.helpers import assert_same, duck, sf_dir
 
 PLANS = [
@@ -25,6 +25,7 @@ PLANS = [
     (behaviour, ["training_sessions", "signup_retention"]),
     (loading, ["load_source_tables"]),
     (reconcile, ["reconcile_exports"]),
+    (history, ["city_stats_history", "sport_demographics"]),
     (erasure, ["erase_deleted_users"]),
 ]
 CASES = [(m, n) for m, names in PLANS for n in names]
