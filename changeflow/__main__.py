@@ -15,22 +15,23 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from changeflow.plans import decoding, delivery, enrichment, exports, state
+from changeflow.plans import behaviour, decoding, delivery, enrichment, erasure, exports, history, loading, reconcile, state
 from changeflow.session import build_session
 from changeflow.streams import jobs
 
-MODULES = [decoding, enrichment, state, delivery, exports, jobs]
+MODULES = [decoding, enrichment, state, delivery, exports, behaviour, history, loading, reconcile, erasure, jobs]
 
 
 def available_jobs() -> dict:
-    """Public functions of the plan and job modules taking (spark, data_dir)."""
+    """Public functions of the plan and job modules that need (spark, data_dir) only."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(inspect.unwrap(fn)).parameters)
-            if params[:2] == ["spark", "data_dir"]:
+            params = inspect.signature(inspect.unwrap(fn)).parameters
+            more = list(params.values())[2:]
+            if list(params)[:2] == ["spark", "data_dir"] and all(p.default is not p.empty for p in more):
                 found[name] = fn
     return found
 
