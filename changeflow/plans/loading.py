@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changeflow.plans.common import written
 from changeflow.schemas import ACTIVITY_EXPORT_SCHEMA, ACTIVITY_SOURCE_MAX_LENGTH, USER_EXPORT_SCHEMA, USER_SOURCE_MAX_LENGTH, table_schema
 from changeflow.session import work_dir
-from changeflow.sinks.tables import read_declared, replace_table, reset_table
+from changeflow.sinks.tables import read_declared, replace_table
 from changeflow.sources import tables
 
 REFUSED_SCHEMA = table_schema("id bigint, rule string, row string, copies bigint")
@@ -52,7 +52,7 @@ def load_source_tables(spark: SparkSession, data_dir: str, table_dir: str | None
     folder = table_dir or work_dir(spark, "source_tables")
     place = lambda name: os.path.join(folder, name)
     for name, schema in (("user", USER_EXPORT_SCHEMA), ("activity", ACTIVITY_EXPORT_SCHEMA)):
-        reset_table(spark, place(name), schema)
+        replace_table(spark.createDataFrame([], schema), place(name), schema)
     users = tables.user_export(spark, data_dir).withColumn("rule", length_rule(USER_SOURCE_MAX_LENGTH))
     of_users = load_table(spark, users, USER_EXPORT_SCHEMA, place("user"), place("user_refused"))
 
