@@ -8,8 +8,10 @@ two for each ``min_words`` words. Two stretches have the same smallest shingle
 as often as their sets of shingles agree, so similar ones nearly always meet for
 one of a few functions.
 
-Windows that meet are only candidates. Each is compared with the first of its
-group by the full sets of shingles around the place. What the first one doesn't
+Windows that meet are only candidates. Those whose words all around agree too are
+exact repeats: all but the first are settled at once, by a hash of these words. Each
+of the others is compared with the first of its group by the full sets of shingles
+around the place, for which its words are fetched. What the first one doesn't
 settle is grouped anew, by the smallest shingles for further functions as well,
 until no window is left that has both no match and a possible partner. So a line
 that many texts share doesn't hide the longer passages around it.
@@ -32,10 +34,13 @@ from changeflow.llm.work import ROW_KEY, stored, with_row_key
 WIDTH = 5
 #: Windows that are taken at once.
 BLOCK = 1 << 13
-ANCHORS = "key long, row_file long, row_index long, place long"
+ANCHORS = "key long, around long, doc_id long, row_file long, row_index long, place long"
 WINDOWS = "key long, settled boolean, doc_id long, position long, low int, high int, words binary"
 PASSAGES = "doc_id long, start_word long, end_word long, first_doc_id long, first_start_word long"
-COMPARED = f"{WINDOWS}, {PASSAGES.replace('doc_id long, start', 'later_doc_id long, start', 1)}"
+#: Either a window whose words are still to be compared, or a passage that is an exact repeat.
+MET = f"key long, row_file long, row_index long, place long, {PASSAGES}"
+LATER = f"later_{PASSAGES}"
+COMPARED = f"{WINDOWS}, {LATER}"
 
 
 def _names(schema: str) -> list[str]:
@@ -137,9 +142,19 @@ def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordB
         yield rest, part
 
 
-def groups_of(key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def words_around(words: np.ndarray, low: np.ndarray, high: np.ndarray, at: np.ndarray, before: int, after: int) -> np.ndarray:
+    """A hash of the words from ``before`` places before ``at`` to ``after`` behind it, within each text's bounds."""
+    out = np.zeros(len(at), np.uint64)
+    for k, factor in zip(range(-before, after), numbers(before + after, 14)):
+        near = at + k
+        inside = (near >= low) & (near < high)
+        out += np.where(inside, words[np.clip(near, 0, len(words) - 1)], 0) * factor
+    return mixed(out)
+
+
+def groups_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each run of equal keys starts, and the number of each row's run."""
-    new = np.concatenate([[True], key[1:] != key[:-1]])
+    new = np.concatenate([[True], np.any([key[1:] != key[:-1] for key in keys], axis=0)])
     return np.flatnonzero(new), np.cumsum(new) - 1
 
 
@@ -152,12 +167,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 4,
     doc_id, text or enough words have no passage.
     """
     least = min_words - WIDTH + 1
-    around = np.arange(1 - least, least)
+    reach = np.arange(1 - least, least)
     factors = numbers(functions, 11)
+    lengths = min_words + 1  # how many words follow a place, up to min_words
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
-            shingles, bounds = shingle_hashes(*word_hashes(data, offsets), WIDTH)
+            words, word_bounds = word_hashes(data, offsets)
+            shingles, bounds = shingle_hashes(words, word_bounds, WIDTH)
             if len(shingles) < least:
                 continue
             text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -166,18 +183,32 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 4,
                 order = shingles * factors[k]
                 at = np.unique(smallest_places(order, least)[inside])
                 of = text[at]
-                yield pa.RecordBatch.from_arrays([pa.array(order[at].view(np.int64)), *(rows[c].take(pa.array(of)) for c in ROW_KEY), pa.array((at - bounds[of]) * functions + k)], _names(ANCHORS))
+                place = at - bounds[of]
+                low, high = word_bounds[of], word_bounds[of + 1]
+                around = words_around(words, low, high, low + place, least - 1, min_words)
+                place_key = (place * lengths + np.minimum(high - low - place, min_words)) * functions + k
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(order[at].view(np.int64)), pa.array(around.view(np.int64)),
+                    *(rows[c].take(pa.array(of)) for c in ("doc_id", *ROW_KEY)), pa.array(place_key)], _names(ANCHORS))
 
-    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, part in whole_groups(batches):
-            key, file, index = (np.asarray(rows[c]) for c in ("key", *ROW_KEY))
+            key, around, doc, place = (np.asarray(rows[c]) for c in ("key", "around", "doc_id", "place"))
             starts, group = groups_of(key)
-            head = starts[group]
-            several = np.logical_or.reduceat((file != file[head]) | (index != index[head]), starts)
+            firsts, run = groups_of(key, around)
+            head = firsts[run]
+            repeat = np.flatnonzero(doc != doc[head])
+            at, length = np.divmod(place // functions, lengths)
+            start = np.maximum(at + 1 - least, 0)
+            yield one_of(MET, PASSAGES, [pa.array(x) for x in (doc[repeat], start[repeat], (at + length)[repeat], doc[head[repeat]], start[head[repeat]])])
+            keep = np.zeros(len(key), bool)
+            keep[firsts] = True
+            several = np.logical_or.reduceat(keep & (doc != doc[starts[group]]), starts)
             several[0] |= part > 0
-            keep = several[group]
+            keep &= several[group]
             keep[0] &= part < 2
-            yield rows.filter(pa.array(keep))
+            left = rows.filter(pa.array(keep))
+            yield one_of(MET, "key long, row_file long, row_index long, place long", [left[c] for c in ("key", *ROW_KEY, "place")])
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_chunks(batches):
@@ -188,8 +219,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 4,
             of_all = np.repeat(np.arange(rows.num_rows), rows["anchors"].value_lengths().to_numpy())
             for i in range(0, len(found), BLOCK):
                 key, place, of = found.field("key")[i : i + BLOCK], np.asarray(found.field("place")[i : i + BLOCK]), of_all[i : i + BLOCK]
-                at, factor = place // functions, factors[place % functions]
-                near = (at + bounds[of])[:, None] + around
+                at, factor = place // functions // lengths, factors[place % functions]
+                near = (at + bounds[of])[:, None] + reach
                 within = (near >= bounds[of][:, None]) & (near < bounds[of + 1][:, None])
                 order = shingles[np.clip(near, 0, len(shingles) - 1)] * factor[:, None]
                 lower = ~within | (order < order[:, least - 1 : least])
@@ -224,7 +255,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 4,
                 a, b = at[own] + first + 1 - least, at[other] + other_first + 1 - least
                 end = np.where(later, at[own] + last, at[other] + other_last) + 1 - least + WIDTH
                 passage = [np.where(later, doc[own], doc[other]), np.where(later, a, b), end, np.where(later, doc[other], doc[own]), np.where(later, b, a)]
-                yield compared(passages=[pa.array(x[told]) for x in passage])
+                yield one_of(COMPARED, LATER, [pa.array(x[told]) for x in passage])
                 settled[own] = True
                 pair = pair[~hit]
             left = np.bincount(group[stay & ~settled], minlength=len(starts)) > 0
@@ -240,13 +271,14 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 4,
             of = stay[row]
             end = np.where(np.append(row[1:] == row[:-1], False), np.append(start[1:], 0) - 1, high[of]) if len(row) else start
             taken = rows.take(pa.array(of))
-            yield compared(windows=[pa.array(finer[row, start].view(np.int64)), pa.array(settled[of]), taken["doc_id"], taken["position"], pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), taken["words"]])
+            yield one_of(COMPARED, WINDOWS, [pa.array(finer[row, start].view(np.int64)), pa.array(settled[of]), taken["doc_id"], taken["position"], pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), taken["words"]])
 
     keyed = with_row_key(docs, F.col("doc_id").cast("long").alias("doc_id"), F.col("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
-    met = keyed.select("text", *ROW_KEY).mapInArrow(anchors, ANCHORS).repartition("key").sortWithinPartitions("key").mapInArrow(shared, ANCHORS)
-    wanted = met.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("key", "place")).alias("anchors"))
+    placed = keyed.mapInArrow(anchors, ANCHORS).repartition("key").sortWithinPartitions("key", "around", "doc_id", "place")
+    met = stored(placed.mapInArrow(exact, MET), "repeats")
+    found = [met.where("key IS NULL").select(*_names(PASSAGES))]
+    wanted = met.where("key IS NOT NULL").groupBy(*ROW_KEY).agg(F.collect_list(F.struct("key", "place")).alias("anchors"))
     rows = keyed.join(wanted, ROW_KEY).select("doc_id", "text", "anchors").mapInArrow(windows, WINDOWS)
-    found = []
     for level in count(1):
         grouped = rows.repartition("key").sortWithinPartitions("key", "settled", "doc_id", "position")
         out = stored(grouped.mapInArrow(partial(compare, level), COMPARED), "passages")
@@ -256,12 +288,13 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, functions: int = 4,
             return joined_stretches(reduce(DataFrame.unionAll, found), least // 4)
 
 
-def compared(windows: list[pa.Array] | None = None, passages: list[pa.Array] | None = None) -> pa.RecordBatch:
-    """Rows that hold either windows to compare again or passages."""
-    n = len((windows or passages)[0])
+def one_of(schema: str, part: str, columns: list[pa.Array]) -> pa.RecordBatch:
+    """Rows of ``schema`` that have values in the columns of ``part`` only."""
     types = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
-    none = lambda schema: [pa.nulls(n, types[field.split()[1]]) for field in schema.split(", ")]
-    return pa.RecordBatch.from_arrays([*(windows or none(WINDOWS)), *(passages or none(PASSAGES))], _names(COMPARED))
+    given = dict(zip(_names(part), columns))
+    return pa.RecordBatch.from_arrays([
+        given.get(name, pa.nulls(len(columns[0]), types[kind])) for name, kind in (field.split() for field in schema.split(", "))
+    ], _names(schema))
 
 
 def joined_stretches(found: DataFrame, drift: int) -> DataFrame:
