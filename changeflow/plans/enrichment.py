@@ -207,6 +207,12 @@ USER_ACTIVITY_STREAM_STATIC_SQL = (
     f"a.duration FROM user_export u JOIN ({S.ACTIVITY_IMAGES}) a ON u.id = a.user_id"
 )
 
+SYNC_USER_ACTIVITY_SQL = S.accepted(
+    f"SELECT after_user_id AS user_id, a.id AS activity_id, u.after_birth_year AS birth_year, u.after_location AS location, "
+    f"u.after_gender AS gender, after_activity_type AS activity_type, after_intensity AS intensity, after_duration AS duration "
+    f"FROM ({S.last_images(S.ACTIVITY_LOG)}) a JOIN ({S.last_images(S.USER_LOG)}) u ON after_user_id = u.id"
+)
+
 JOIN_STATE_USAGE_SQL = f"""
 SELECT coalesce(u.id, a.user_id) AS user_id, coalesce(u.n, 0) AS user_images, coalesce(a.n, 0) AS activity_images
 FROM (SELECT id, count(*) AS n FROM ({S.USER_IMAGES}) WHERE id IS NOT NULL GROUP BY id) u

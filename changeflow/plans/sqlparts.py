@@ -93,12 +93,28 @@ PAIRS = (
     f"FROM ({USER_IMAGES}) u JOIN ({ACTIVITY_IMAGES}) a ON u.id = a.user_id"
 )
 
-STORED = (
-    f"SELECT * FROM ({PAIRS}) WHERE user_id IS NOT NULL AND activity_id IS NOT NULL "
-    f"AND birth_year IS NOT NULL AND location IS NOT NULL AND gender IS NOT NULL "
-    f"AND activity_type IS NOT NULL AND length(location) <= 100 AND length(gender) <= 10 "
-    f"AND length(activity_type) <= 100"
-)
+
+def accepted(pairs: str) -> str:
+    """SQL: the pairs within the limits of the user_activity table."""
+    return (
+        f"SELECT * FROM ({pairs}) WHERE user_id IS NOT NULL AND activity_id IS NOT NULL "
+        f"AND birth_year IS NOT NULL AND location IS NOT NULL AND gender IS NOT NULL "
+        f"AND activity_type IS NOT NULL AND length(location) <= 100 AND length(gender) <= 10 "
+        f"AND length(activity_type) <= 100"
+    )
+
+
+STORED = accepted(PAIRS)
+
+
+def last_images(log_sql: str) -> str:
+    """SQL: the after-image of each id's last change in log order; none if that is a delete."""
+    return (
+        f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY source_file DESC NULLS LAST, "
+        f"source_pos DESC NULLS LAST, source_row DESC NULLS LAST) AS n FROM (SELECT *, CASE WHEN op = 'd' THEN before_id "
+        f"ELSE after_id END AS id FROM ({log_sql}) WHERE op IN ('r', 'c', 'u', 'd')) WHERE id IS NOT NULL) WHERE n = 1 AND op <> 'd'"
+    )
+
 
 def first_changes(log_sql: str) -> str:
     """SQL: one change per identity (smallest partition, then offset) with op r, c, u or d."""

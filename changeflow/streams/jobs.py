@@ -26,6 +26,7 @@ from changeflow.sources.tables import message_stream
 from changeflow.streams import enrich as EN
 from changeflow.streams import landing as LA
 from changeflow.streams import join_state as ST
+from changeflow.streams import sync as SY
 from changeflow.streams import tables as TB
 from changeflow.streams import trends as TR
 from changeflow.streams.runner import start, state_partitions
@@ -232,6 +233,19 @@ def stream_sport_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_version(spark, path, TR.TRENDS_SCHEMA)
 
 
+@sized
+def sync_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per current workout of a current user, with the latest values of both, once drained.
+
+    Unlike the table of ``enrich_changes_to_table``, which gets a row for each pair of
+    images, this one follows updates and deletes of either side.
+    """
+    work = work_dir(spark, "sync_user_activity")
+    path = os.path.join(work, "user_activity")
+    _await(SY.sync_user_activity(*topic_streams(spark, data_dir), path, os.path.join(work, "checkpoint"), DRAIN))
+    return SY.read_synced(spark, path)
+
+
 @sized
 def join_state_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many user and workout images the enrichment stream holds per user, from its stored state.

@@ -20,6 +20,7 @@ CASES = [
     ("stream_apply_user_changes", state.APPLY_USER_CHANGES_SQL),
     ("stream_city_stats", enrichment.CITY_STATS_SQL),
     ("stream_sport_trends", behaviour.SPORT_TRENDS_SQL),
+    ("sync_user_activity", enrichment.SYNC_USER_ACTIVITY_SQL),
     ("join_state_usage", enrichment.JOIN_STATE_USAGE_SQL),
 ]
 

@@ -21,6 +21,7 @@ from changeflow.sinks import compaction, versions
 from changeflow.sinks.tables import own_batches, read_batches, read_declared, replace_table, write_batch
 from changeflow.streams import enrich as EN
 from changeflow.streams import landing as LA
+from changeflow.streams import sync as SY
 from changeflow.streams import tables as TB
 from changeflow.streams import trends as TR
 from tests.helpers import spark_rows
@@ -354,6 +355,35 @@ def test_trends_take_back_what_an_earlier_version_counted(spark, split):
     assert rows == {("2026-03-05 08:00:00", "yoga", 1, 45), ("2026-03-05 07:00:00", None, 1, 0), ("None", "run", 1, 5)}
 
 
+@pytest.mark.parametrize("split", [1, 4, 99])
+def test_synced_table_follows_updates_deletes_and_the_quarantine(spark, split):
+    # Made-up users and workouts; each change is (topic, op, image, log position).
+    changes = [
+        ("a", "c", activity(1, 1, "run", 1, 30), 1), ("u", "c", user(1, 1980, "Ulm", "male"), 2), ("u", "c", user(2, 1990, "x" * 101, "female"), 3),
+        ("a", "c", activity(2, 2, "row", None, None), 4), ("a", "c", activity(3, 1, "swim", 2, 20), 5), ("a", "c", activity(4, 3, "run", 1, 10), 6),
+        ("a", "c", activity(5, 2**60 + 1, "run", 1, 10), 7), ("u", "c", user(2**60 + 1, 1970, "Bonn", "male"), 8),
+        ("u", "c", user(3, 1985, "Kiel", "female"), 9), ("u", "u", user(1, 1981, "Köln", "male"), 12), ("u", "u", user(1, 1900, "late", "male"), 11),
+        ("a", "u", activity(3, 3, "swim", 2, 25), 13), ("a", "d", activity(1, 1, "run", 1, 30), 14), ("a", "c", activity(1, 1, "run", 1, 30), 1),
+        ("a", "c", activity(6, 1, "yoga", 0, 5), 15), ("a", "c", activity(7, None, "yoga", 0, 5), 16), ("a", "c", activity(8, 4, None, 0, 5), 17),
+        ("u", "c", user(4, 1999, "Jena", "male"), 18), ("u", "u", user(2, 1990, "Rom", "female"), 19), ("u", "d", user(3, 1985, "Kiel", "female"), 20),
+    ]
+    feed = Feed(spark)
+    refused = []
+    for i, (topic, op, image, pos) in enumerate(changes):
+        record = envelope(op, "user" if topic == "u" else "activity", pos=pos, **{"before" if op == "d" else "after": image})
+        (feed.users if topic == "u" else feed.acts).add(record)
+        if i % split == split - 1 or i == len(changes) - 1:
+            feed.push()
+            drain(SY.sync_user_activity(*feed.streams(), feed.path("synced"), feed.path("ckpt"), DRAIN))
+            refused.append({(r.activity_id, r.rule) for r in SY.read_quarantine(spark, feed.path("synced")).collect()})
+    rows = sorted(tuple(r) for r in SY.read_synced(spark, feed.path("synced")).collect())
+    assert rows == [
+        (1, 6, 1981, "Köln", "male", "yoga", 0, 5), (2, 2, 1990, "Rom", "female", "row", None, None),
+        (2**60 + 1, 5, 1970, "Bonn", "male", "run", 1, 10),
+    ]
+    assert refused[-1] == {(8, "null_activity_type")} and (split > 4 or {(2, "long_location")} in refused)
+
+
 def test_merged_batches_can_come_again(spark, monkeypatch):
     table = Feed(spark).path("t")
     schema = USER_ACTIVITY_SCHEMA
