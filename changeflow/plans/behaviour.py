@@ -82,3 +82,14 @@ last AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY source_file DESC,
 SELECT date_trunc('hour', after_datetime) AS hour, after_activity_type AS activity_type, count(*) AS workouts, sum(coalesce(after_duration, 0))::BIGINT AS minutes
 FROM last WHERE n = 1 AND op <> 'd' GROUP BY 1, 2
 """
+TRAINING_REMINDERS_SQL = f"""
+WITH w AS (SELECT DISTINCT after_user_id AS user_id, source_ts AS t FROM ({S.ACTIVITY_LOG}) WHERE op = 'c' AND after_user_id IS NOT NULL AND source_ts IS NOT NULL),
+due AS (
+    SELECT user_id, t, t + INTERVAL 72 HOUR AS remind_at FROM (SELECT *, lead(t) OVER (PARTITION BY user_id ORDER BY t) AS next FROM w)
+    WHERE (next IS NULL OR next > t + INTERVAL 72 HOUR) AND t + INTERVAL 72 HOUR <= (SELECT max(t) FROM w)),
+c AS (SELECT *, CASE WHEN op = 'd' THEN before_id ELSE after_id END AS id FROM ({S.USER_LOG}) WHERE op IN ('r', 'c', 'u', 'd')),
+known AS (
+    SELECT due.*, op, row_number() OVER (PARTITION BY user_id, t ORDER BY source_file DESC, source_pos DESC, source_row DESC) AS n
+    FROM due JOIN c ON c.id = user_id AND c.source_ts <= remind_at)
+SELECT user_id, t AS last_workout_at, remind_at FROM known WHERE n = 1 AND op <> 'd'
+"""

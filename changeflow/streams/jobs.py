@@ -26,6 +26,7 @@ from changeflow.sources.tables import message_stream
 from changeflow.streams import enrich as EN
 from changeflow.streams import landing as LA
 from changeflow.streams import join_state as ST
+from changeflow.streams import reminders as RM
 from changeflow.streams import sync as SY
 from changeflow.streams import tables as TB
 from changeflow.streams import trends as TR
@@ -246,6 +247,15 @@ def sync_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return SY.read_synced(spark, path)
 
 
+@sized
+def stream_training_reminders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users to remind, and when, because three days have passed since a workout, once drained."""
+    work = work_dir(spark, "stream_training_reminders")
+    path = os.path.join(work, "reminders")
+    _await(RM.training_reminders(*topic_streams(spark, data_dir), path, os.path.join(work, "checkpoint"), DRAIN))
+    return RM.read_reminders(spark, path)
+
+
 @sized
 def join_state_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many user and workout images the enrichment stream holds per user, from its stored state.

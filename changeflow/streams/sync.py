@@ -5,10 +5,8 @@ Two steps follow each micro-batch:
 * The state holds the last change of each user and workout and the user it belonged
   to. Only a newer change leaves the state, as a correction: the row that a user's
   part of the table gets, or the one it loses. Copies and older changes end here.
-* The table lies in buckets of users. Buckets that have corrections are written anew
-  into a folder of their own; an index, published whole, says where each bucket lies.
-  So readers see all of a micro-batch or nothing of it, and one that runs again after a
-  crash starts from the same buckets as the first time.
+* The table lies in buckets of users, and those that have corrections are written anew
+  (see ``sinks.buckets``).
 
 Beside the joined rows, a bucket keeps its users and workouts, whether they have a
 partner or not, and the joined rows that break the table's limits (the quarantine).
@@ -16,12 +14,10 @@ partner or not, and the joined rows that break the table's limits (the quarantin
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -29,8 +25,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from changeflow.operators.changelog import change_id, change_log
 from changeflow.operators.leaders import rejected_pairs, sink_accepts
 from changeflow.schemas import ACTIVITY_FIELDS, CHANGE_OPS, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
-from changeflow.session import file_names, remove_own_folder
-from changeflow.sinks.versions import publish, published, read_version
+from changeflow.sinks.buckets import bucket_writer, read_part
 from changeflow.streams.runner import start, use_rocksdb_state
 
 #: Log position, and the user whose part of the table has the row (null if none has).
@@ -38,8 +33,7 @@ LAST = "file string, pos long, row long, user_id string"
 #: Values travel as text, because pandas would turn whole numbers beside nulls into floats.
 VALUES = ["birth_year", "location", "gender", "activity_type", "intensity", "duration"]
 CORRECTIONS = ", ".join(["activity_id long, present boolean, user_id string", *(f"{v} string" for v in VALUES)])
-INDEX = "part string, bucket int, buckets int, folder string"
-SOURCE, STORED, REFUSED = "source", "stored", "refused"
+STORED, REFUSED = "stored", "refused"
 
 
 def correct(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -75,68 +69,12 @@ def source_changes(records: DataFrame, fields: list[tuple[str, str]], user: str,
     ).where("id IS NOT NULL")
 
 
-def _rows(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
-    paths = [os.path.join(path, folder) for folder in folders]
-    return spark.read.schema(USER_ACTIVITY_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], USER_ACTIVITY_SCHEMA)
-
-
-def _bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("user_id"), F.lit(buckets)).cast("int")
-
-
-def corrections_writer(path: str):
-    """foreachBatch function: write the buckets that have corrections anew and publish where all buckets lie.
-
-    There are as many buckets as shuffle partitions when the first one is written.
-    Folders that neither this index nor the one before needs are removed if this
-    process wrote them.
-    """
-    index_path, made = os.path.join(path, "index"), set()
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark, name = batch.sparkSession, f"{batch_id:012d}"
-        version = max((v for v in published(spark, index_path) if v < name), default=None)
-        before = read_version(spark, index_path, INDEX, version).collect() if version else []
-        buckets = before[0].buckets if before else int(spark.conf.get("spark.sql.shuffle.partitions"))
-        batch = batch.persist()
-        try:
-            changes = batch.select("present", *[F.col(f.name).cast(f.dataType) for f in USER_ACTIVITY_SCHEMA])
-            touched = {r.bucket for r in changes.select(_bucket(buckets).alias("bucket")).distinct().collect()}
-            if not touched:
-                return
-            folder = f"rows-{uuid.uuid4().hex}"
-            made.add(folder)
-            old = _rows(spark, path, [r.folder for r in before if r.part == SOURCE and r.bucket in touched])
-            _parts(corrected(old, changes)).withColumn("bucket", _bucket(buckets)).hint("rebalance", F.col("part"), F.col("bucket")).write.partitionBy(
-                "part", "bucket").parquet(os.path.join(path, folder))
-        finally:
-            batch.unpersist()
-        index = [tuple(r) for r in before if r.bucket not in touched]
-        for part in (SOURCE, STORED, REFUSED):
-            inside = f"{folder}/part={part}"
-            index += [(part, int(b.split("=")[1]), buckets, f"{inside}/{b}") for b in file_names(spark, os.path.join(path, inside))]
-        publish(spark.createDataFrame(index, INDEX).coalesce(1), index_path, name)
-        for unused in made - {f.split("/")[0] for *_, f in [*index, *before]}:
-            remove_own_folder(spark, os.path.join(path, unused))
-            made.remove(unused)
-
-    return write
-
-
-def corrected(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """Users (without an activity_id) and workouts after their corrections."""
-    keys = changes.select(F.col("user_id").alias("_user"), F.col("activity_id").alias("_activity"))
-    kept = rows.join(keys, (F.col("user_id") == F.col("_user")) & F.col("activity_id").eqNullSafe(F.col("_activity")), "left_anti")
-    return kept.unionByName(changes.where("present").drop("present"))
-
-
-def _parts(rows: DataFrame) -> DataFrame:
-    """The users and workouts themselves, and their joined rows, stored or refused."""
+def joined_rows(rows: DataFrame) -> DataFrame:
+    """The workouts joined to their users (rows without an activity_id), stored or refused."""
     users = rows.where("activity_id IS NULL").select("user_id", "birth_year", "location", "gender")
     workouts = rows.where("activity_id IS NOT NULL").drop("birth_year", "location", "gender")
     pairs = workouts.join(users, "user_id").select(*USER_ACTIVITY_COLUMNS)
-    part = F.when(sink_accepts(pairs), STORED).otherwise(REFUSED)
-    return rows.withColumn("part", F.lit(SOURCE)).unionByName(pairs.withColumn("part", part))
+    return pairs.withColumn("part", F.when(sink_accepts(pairs), STORED).otherwise(REFUSED))
 
 
 def sync_user_activity(user_records: DataFrame, activity_records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -144,19 +82,16 @@ def sync_user_activity(user_records: DataFrame, activity_records: DataFrame, pat
     use_rocksdb_state(user_records.sparkSession)
     changes = source_changes(user_records, USER_FIELDS, "id", False).unionByName(source_changes(activity_records, ACTIVITY_FIELDS, "user_id", True))
     corrections = changes.groupBy("workout", "id").applyInPandasWithState(correct, CORRECTIONS, LAST, "update", GroupStateTimeout.NoTimeout)
-    return start(corrections.writeStream.outputMode("update").foreachBatch(corrections_writer(path)), checkpoint, trigger)
-
-
-def _published_part(spark: SparkSession, path: str, part: str) -> DataFrame:
-    index = read_version(spark, os.path.join(path, "index"), INDEX)
-    return _rows(spark, path, [r.folder for r in index.where(F.col("part") == part).collect()])
+    corrections = corrections.select("present", *[F.col(f.name).cast(f.dataType) for f in USER_ACTIVITY_SCHEMA])
+    writer = bucket_writer(path, USER_ACTIVITY_SCHEMA, ["user_id", "activity_id"], joined_rows)
+    return start(corrections.writeStream.outputMode("update").foreachBatch(writer), checkpoint, trigger)
 
 
 def read_synced(spark: SparkSession, path: str) -> DataFrame:
     """The user_activity rows as of the last finished micro-batch."""
-    return _published_part(spark, path, STORED)
+    return read_part(spark, path, STORED, USER_ACTIVITY_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The joined rows that the table refuses at present, one for each rule they break."""
-    return rejected_pairs(_published_part(spark, path, REFUSED))
+    return rejected_pairs(read_part(spark, path, REFUSED, USER_ACTIVITY_SCHEMA))

@@ -21,6 +21,7 @@ CASES = [
     ("stream_city_stats", enrichment.CITY_STATS_SQL),
     ("stream_sport_trends", behaviour.SPORT_TRENDS_SQL),
     ("sync_user_activity", enrichment.SYNC_USER_ACTIVITY_SQL),
+    ("stream_training_reminders", behaviour.TRAINING_REMINDERS_SQL),
     ("join_state_usage", enrichment.JOIN_STATE_USAGE_SQL),
 ]
 
@@ -37,6 +38,12 @@ def test_stream_job_matches_batch_result(spark, data, name, sql):
     assert_same(getattr(jobs, name)(spark, d), con, sql)
 
 
+@pytest.mark.parametrize("name", ["sync_user_activity", "stream_training_reminders"])
+def test_corrected_tables_on_odd_records(spark, name):
+    d = sf_dir("odd")
+    assert_same(getattr(jobs, name)(spark, d), duck(d), dict(CASES)[name])
+
+
 def test_synthetic_stream_draws_existing_users(spark, data):
     d, _ = data
     rows = jobs.synthetic_activity_stream(spark, d, batches=2, rows_per_second=500, seconds=1.0)

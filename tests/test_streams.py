@@ -17,10 +17,11 @@ from changeflow.operators.enrich import enrich
 from changeflow.operators.quality import rejected_records
 from changeflow.session import shared_dir
 from changeflow.schemas import ACTIVITY_FIELDS, CITY_STATS_SCHEMA, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS
-from changeflow.sinks import compaction, versions
+from changeflow.sinks import buckets, compaction, versions
 from changeflow.sinks.tables import own_batches, read_batches, read_declared, replace_table, write_batch
 from changeflow.streams import enrich as EN
 from changeflow.streams import landing as LA
+from changeflow.streams import reminders as RM
 from changeflow.streams import sync as SY
 from changeflow.streams import tables as TB
 from changeflow.streams import trends as TR
@@ -384,6 +385,52 @@ def test_synced_table_follows_updates_deletes_and_the_quarantine(spark, split):
     assert refused[-1] == {(8, "null_activity_type")} and (split > 4 or {(2, "long_location")} in refused)
 
 
+@pytest.mark.parametrize("split", [3, 99])
+def test_reminders_are_withdrawn_when_late_records_disprove_them(spark, split):
+    start, hour = 1_772_409_600_000, 3_600_000
+    # Made-up records: (hour, op, user), as workouts or as changes of the user.
+    logged = [("u", 0, "c", 1), ("a", 1, "c", 1), ("a", 200, "c", 9), ("u", 0, "c", 2), ("a", 2, "c", 2), ("u", 74, "d", 2),
+              ("u", 0, "c", 3), ("a", 3, "c", 3), ("u", 76, "d", 3), ("a", 73, "c", 1), ("a", 5, "u", 3), ("a", 129, "c", 3), ("a", 3, "c", 3), ("a", 1, "c", 4)]
+    feed = Feed(spark)
+    seen = []
+    for i, (topic, at, op, who) in enumerate(logged):
+        image = user(who, 1980, "Ulm", "male") if topic == "u" else activity(i, who, "run", 1, 30)
+        record = envelope(op, "user" if topic == "u" else "activity", pos=at * 100 + i, ts_ms=start + at * hour, **{"before" if op == "d" else "after": image})
+        (feed.users if topic == "u" else feed.acts).add(record)
+        if i % split == split - 1 or i == len(logged) - 1:
+            feed.push()
+            drain(RM.training_reminders(*feed.streams(), feed.path("reminders"), feed.path("ckpt"), DRAIN))
+            found = RM.read_reminders(spark, feed.path("reminders")).selectExpr("user_id", "unix_millis(last_workout_at)", "unix_millis(remind_at)").collect()
+            seen.append({(r[0], (r[1] - start) // hour, (r[2] - start) // hour) for r in found})
+    assert seen[-1] == {(1, 73, 145), (3, 3, 75)}
+    assert split == 99 or seen[0] == {(1, 1, 73)}
+
+
+def test_a_corrected_batch_can_come_again(spark, monkeypatch):
+    path = Feed(spark).path("buckets")
+    schema = "user_id long, activity_id long"
+    derive = lambda rows: rows.groupBy("user_id").agg(F.count("activity_id").alias("activity_id")).withColumn("part", F.lit("counts"))
+    batch = lambda *rows: spark.createDataFrame(rows, f"present boolean, {schema}")
+    counts = lambda: {tuple(r) for r in buckets.read_part(spark, path, "counts", schema).collect()}
+    write = lambda n, *rows: buckets.bucket_writer(path, schema, ["user_id", "activity_id"], derive)(batch(*rows), n)
+    write(0, (True, 1, 10), (True, 1, 11), (True, 2, 20))
+    again = [(False, 1, 10), (True, 2, 21), (True, 3, 30)]
+
+    def crash(*_):
+        raise OSError("made up for the test")
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(buckets, "publish", crash)
+        with pytest.raises(OSError):
+            write(1, *again)
+    assert counts() == {(1, 2), (2, 1)}
+    for _ in range(2):
+        write(1, *again)
+        assert counts() == {(1, 1), (2, 2), (3, 1)}
+    write(2, (False, 1, 11), (False, 2, 20), (False, 2, 21), (False, 3, 30))
+    assert counts() == set()
+
+
 def test_merged_batches_can_come_again(spark, monkeypatch):
     table = Feed(spark).path("t")
     schema = USER_ACTIVITY_SCHEMA
