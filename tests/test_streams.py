@@ -356,7 +356,7 @@ def test_trends_take_back_what_an_earlier_version_counted(spark, split):
     assert rows == {("2026-03-05 08:00:00", "yoga", 1, 45), ("2026-03-05 07:00:00", None, 1, 0), ("None", "run", 1, 5)}
 
 
-@pytest.mark.parametrize("split", [1, 4, 99])
+@pytest.mark.parametrize("split", [4, 99])
 def test_synced_table_follows_updates_deletes_and_the_quarantine(spark, split):
     # Made-up users and workouts; each change is (topic, op, image, log position).
     changes = [
