@@ -1,20 +1,17 @@
 """Workouts and minutes per sport and hour, kept right while workouts are corrected and deleted.
 
-The state holds each workout's last change and what it counted. A later change
-takes that back and counts the workout anew, in the same hour or another, however
-old it is; an older change or a copy that arrives late does nothing. Each
-micro-batch adds what it changed to the totals of the one before.
+The state holds each workout's changes, with the time of the micro-batch that brought
+them. So every micro-batch can tell which change counted before it and which one counts
+now: it takes the one back and counts the other, in the same hour or another, however
+old it is. An older change or a copy that arrives late does nothing. Each micro-batch
+adds what it changed to the totals of the one before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changeflow.operators.changelog import change_id, change_log
 from changeflow.schemas import ACTIVITY_LOG_FIELDS, CHANGE_OPS, table_schema
@@ -22,43 +19,32 @@ from changeflow.sinks.versions import publish, published, read_version
 from changeflow.streams.runner import start, use_rocksdb_state
 
 TRENDS_SCHEMA = table_schema("hour timestamp_ntz, activity_type string, workouts bigint, minutes bigint")
-#: Log position, then what the change counts. An hour is its number since 1970.
-LAST = "file string, pos long, row long, workouts long, hour long, activity_type string, minutes long"
-DELTAS = "hour long, activity_type string, workouts long, minutes long"
-
-
-def _plain(value):
-    return None if pd.isna(value) else value
-
-
-def count_anew(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What one workout's new changes add to the totals and take from them."""
-    old = state.get if state.exists else None
-    last = old
-    for frame in changes:
-        for change in frame.drop(columns="id").itertuples(index=False, name=None):
-            if last is None or change[:3] > tuple(last[:3]):
-                last = change
-    if last is old:
-        return
-    last = (last[0], int(last[1]), int(last[2]), int(last[3]), *map(_plain, last[4:6]), int(last[6]))
-    state.update(last)
-    rows = [(hour, sport, sign * n, sign * minutes) for sign, change in ((-1, old), (1, last)) if change for n, hour, sport, minutes in [change[3:]] if n]
-    hours, sports, workouts, minutes = zip(*rows) if rows else [()] * 4
-    yield pd.DataFrame({"hour": pd.array([_plain(h) for h in hours], "Int64"), "activity_type": pd.Series(sports, dtype=object), "workouts": pd.Series(workouts, dtype="int64"), "minutes": pd.Series(minutes, dtype="int64")})
+#: A change in log order, with the time of its micro-batch and what it counts.
+CHANGE = ["file", "pos", "row", "at", "workouts", "hour", "activity_type", "minutes"]
 
 
 def workout_changes(records: DataFrame) -> DataFrame:
     """The changes of the workout topic with their log position and what they count."""
     log = change_log(records, ACTIVITY_LOG_FIELDS).where(F.col("op").isin(*CHANGE_OPS))
-    hour = F.timestamp_diff("HOUR", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.date_trunc("HOUR", "after_datetime"))
     return log.select(
         change_id(log).alias("id"), F.coalesce("source_file", F.lit("")).alias("file"), F.coalesce("source_pos", F.lit(-1)).cast("long").alias("pos"),
         F.coalesce("source_row", F.lit(-1)).cast("long").alias("row"), F.when(F.col("op") == "d", 0).otherwise(1).cast("long").alias("workouts"),
-        hour.cast("long").alias("hour"), F.col("after_activity_type").alias("activity_type"), F.coalesce("after_duration", F.lit(0)).cast("long").alias("minutes"),
+        F.date_trunc("HOUR", "after_datetime").cast("timestamp_ntz").alias("hour"), F.col("after_activity_type").alias("activity_type"), F.coalesce("after_duration", F.lit(0)).cast("long").alias("minutes"),
     ).where("id IS NOT NULL")
 
 
+def count_anew(changes: DataFrame) -> DataFrame:
+    """What each micro-batch adds to the totals and takes from them.
+
+    A workout's state grows with the number of its changes.
+    """
+    seen = changes.withColumn("at", F.current_timestamp()).groupBy("id").agg(F.collect_set(F.struct(*CHANGE)).alias("changes"), F.max("at").alias("now"))
+    before = F.array_max(F.filter("changes", lambda change: change["at"] < F.col("now")))
+    counted = lambda change, sign: F.struct(F.lit(sign).alias("sign"), change.alias("change"))
+    moved = seen.select(F.explode(F.array(counted(F.array_max("changes"), 1), counted(before, -1))).alias("c")).where("c.change.workouts > 0")
+    return moved.select("c.change.hour", "c.change.activity_type", F.col("c.sign").cast("long").alias("workouts"), (F.col("c.sign") * F.col("c.change.minutes")).alias("minutes"))
+
+
 def totals_writer(path: str):
     """foreachBatch function: the totals before the batch and its changes make the next version of the table.
 
@@ -67,8 +53,7 @@ def totals_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark, name = batch.sparkSession, f"{batch_id:012d}"
         before = max((v for v in published(spark, path) if v < name), default=None)
-        hour = F.timestamp_add("HOUR", F.col("hour"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("hour")
-        totals = batch.select(hour, "activity_type", "workouts", "minutes")
+        totals = batch
         if before:
             totals = totals.unionByName(read_version(spark, path, TRENDS_SCHEMA, before))
         summed = totals.groupBy("hour", "activity_type").agg(F.sum("workouts").alias("workouts"), F.sum("minutes").alias("minutes"))
@@ -80,5 +65,4 @@ def totals_writer(path: str):
 def sport_trends(records: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep the totals at ``path`` up to date with the workout topic's records."""
     use_rocksdb_state(records.sparkSession)
-    deltas = workout_changes(records).groupBy("id").applyInPandasWithState(count_anew, DELTAS, LAST, "update", GroupStateTimeout.NoTimeout)
-    return start(deltas.writeStream.outputMode("update").foreachBatch(totals_writer(path)), checkpoint, trigger)
+    return start(count_anew(workout_changes(records)).writeStream.outputMode("update").foreachBatch(totals_writer(path)), checkpoint, trigger)
