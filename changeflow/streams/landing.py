@@ -29,15 +29,16 @@ def topic_fields(user_topic: str = USER_TOPIC, activity_topic: str = ACTIVITY_TO
 
 def landing_writer(out_dir: str, topics: dict):
     """foreachBatch function: per topic, the typed change log and the quarantine,
-    each written idempotently into the batch's partition."""
+    each written idempotently into the batch's partition. Between the writes only
+    the typed columns are held, and the raw bytes of rejects."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         held = []
         try:
             rejected = None
             for topic, (name, fields) in topics.items():
-                recs = L.classified_records(batch.where(F.col("topic") == topic), fields).persist()
+                recs = L.classified_records(batch.where(F.col("topic") == topic), fields)
+                recs = recs.withColumn("raw", F.when(F.col("reason").isNotNull(), F.col("raw"))).persist()
                 held.append(recs)
                 write_batch(recs.where(F.col("landed")).select(*L.log_columns(fields)),
                             os.path.join(out_dir, f"{name}_log"), batch_id)
@@ -48,7 +49,6 @@ def landing_writer(out_dir: str, topics: dict):
         finally:
             for recs in held:
                 recs.unpersist()
-            batch.unpersist()
 
     return write
 

@@ -170,6 +170,19 @@ def test_landing_rejects_and_counts(spark):
     assert counts[(ACTIVITY_TOPIC, "c")] == 4
 
 
+def test_landing_holds_raw_bytes_of_rejects_only(spark, monkeypatch):
+    feed, held = Feed(spark), []
+    feed.acts.add(envelope("c", "activity", pos=1, after=activity(1, 1, "run", 1, 30)))
+    feed.acts.add(b"made up for the test: no JSON")
+    feed.push()
+    frame = type(feed.acts.frame(spark, feed.acts.rows))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: held.append(df) or persist(df, *level))
+    LA.landing_writer(feed.path("land"), LA.topic_fields())(feed.acts.frame(spark, feed.acts.rows), 0)
+    assert held and all("value" not in df.columns for df in held)
+    assert [bytes(r.raw) for df in held for r in df.where("raw IS NOT NULL").collect()] == [b"made up for the test: no JSON"]
+
+
 def test_dedupe_drops_late_copies(spark):
     feed = Feed(spark)
     first = envelope("c", "user", after=user(7, 1980, "Ulm", "male"), pos=70)
