@@ -19,9 +19,13 @@ Sinks:
 
 from __future__ import annotations
 
+import lzma
 import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import leaders as LD
@@ -102,10 +106,25 @@ def to_files(user_records: DataFrame, activity_records: DataFrame, path: str, ch
     return start(pairs.writeStream.format("parquet").option("path", path).outputMode("append"), checkpoint, trigger)
 
 
+def packed_lines(rows: DataFrame) -> DataFrame:
+    """The rows as lines of text, thousands of them compressed into one value.
+
+    Like rows lie together, so that a line takes few bytes on its way to where it is printed.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text = "\n".join(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([lzma.compress(text.encode(), preset=1)], pa.binary())], ["lines"])
+
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("NULL")) for c in rows.columns]
+    line = F.concat(F.lit("|"), F.concat_ws("|", *values), F.lit("|")).alias("line")
+    return rows.sortWithinPartitions(*rows.columns).select(line).mapInArrow(pack, "lines binary")
+
+
 def console_printer(capture_path: str | None = None, out=None):
     """foreachBatch function printing a whole micro-batch (every row, untruncated).
 
-    Spark's driver holds the rows of one partition at a time. With
+    Spark's driver holds the rows of one partition at a time, compressed. With
     ``capture_path`` the printed rows are also kept, per batch id, so a caller
     can read back exactly what was printed.
     """
@@ -113,15 +132,18 @@ def console_printer(capture_path: str | None = None, out=None):
     def show(batch: DataFrame, batch_id: int) -> None:
         stream = out or sys.stdout
         batch.persist()
+        packed = packed_lines(batch).persist()
         try:
+            packed.count()  # all partitions at once; printing asks for one after the other
             line = "-------------------------------------------"
             print(f"{line}\nBatch: {batch_id}\n{line}\n|{'|'.join(batch.columns)}|", file=stream)
-            for row in batch.toLocalIterator():
-                print(f"|{'|'.join('NULL' if v is None else str(v) for v in row)}|", file=stream)
+            for some in packed.toLocalIterator():
+                print(lzma.decompress(some.lines).decode(), file=stream)
             stream.flush()
             if capture_path:
                 write_batch(batch, capture_path, batch_id)
         finally:
+            packed.unpersist()
             batch.unpersist()
 
     return show

@@ -5,6 +5,7 @@ new files into the input folders and runs the job until drained on the same
 checkpoint, as a restart would.
 """
 
+import lzma
 import os
 import tempfile
 
@@ -242,6 +243,14 @@ def test_console_prints_schemas_and_every_row(spark, capsys):
     assert out.count("|Essen|") >= 2
 
 
+def test_printed_rows_reach_the_console_compressed(spark):
+    rows = spark.range(0, 50_000, 1, 4).selectExpr("id DIV 10 AS user_id", "id", "'Lindenau' AS location", "CAST(NULL AS INT) AS duration")
+    packed = EN.packed_lines(rows).collect()
+    text = [line for some in packed for line in lzma.decompress(some.lines).decode().split("\n")]
+    assert sorted(text) == sorted(f"|{i // 10}|{i}|Lindenau|NULL|" for i in range(50_000))
+    assert sum(len(some.lines) for some in packed) < 5 * 50_000  # bytes
+
+
 def test_refresh_replaces_whole_table(spark):
     feed = Feed(spark)
     for step in schedule(feed):
