@@ -2,9 +2,10 @@
 
 Two steps follow each micro-batch:
 
-* The state holds the last change of each user and workout and the user it belonged
-  to. Only a newer change leaves the state, as a correction: the row that a user's
-  part of the table gets, or the one it loses. Copies and older changes end here.
+* The state holds the last change of each user and workout and the users it has belonged
+  to. What a micro-batch touches leaves the state as corrections: the row that the last
+  user's part of the table has now, and that the others' parts have none. So copies and
+  older changes alter nothing.
 * The table lies in buckets of users, and those that have corrections are written anew
   (see ``sinks.buckets``).
 
@@ -14,13 +15,9 @@ partner or not, and the joined rows that break the table's limits (the quarantin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from changeflow.operators.changelog import change_id, change_log
 from changeflow.operators.leaders import rejected_pairs, sink_accepts
@@ -28,44 +25,27 @@ from changeflow.schemas import ACTIVITY_FIELDS, CHANGE_OPS, USER_ACTIVITY_COLUMN
 from changeflow.sinks.buckets import bucket_writer, read_part
 from changeflow.streams.runner import start, use_rocksdb_state
 
-#: Log position, and the user whose part of the table has the row (null if none has).
-LAST = "file string, pos long, row long, user_id string"
-#: Values travel as text, because pandas would turn whole numbers beside nulls into floats.
 VALUES = ["birth_year", "location", "gender", "activity_type", "intensity", "duration"]
-CORRECTIONS = ", ".join(["activity_id long, present boolean, user_id string", *(f"{v} string" for v in VALUES)])
 STORED, REFUSED = "stored", "refused"
 
 
-def correct(key: tuple, changes: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The rows that the table gains and loses by the new changes of one user or workout."""
-    workout, row_id = key
-    old = last = state.get if state.exists else None
-    for frame in changes:
-        for change in frame.drop(columns=["workout", "id"]).itertuples(index=False, name=None):
-            if last is None or change[:3] > tuple(last[:3]):
-                last = change
-    if last is old:
-        return
-    user, *values = (None if pd.isna(v) else v for v in last[3:])
-    state.update((last[0], int(last[1]), int(last[2]), user))
-    rows = [(True, user, *values)] if user is not None else []
-    if old and old[3] is not None and old[3] != user:
-        rows.append((False, old[3], *[None] * len(VALUES)))
-    if rows:
-        out = pd.DataFrame(rows, columns=["present", "user_id", *VALUES], dtype=object).astype({"present": bool})
-        out.insert(0, "activity_id", pd.array([int(row_id) if workout else None] * len(rows), "Int64"))
-        yield out
+def corrections(changes: DataFrame) -> DataFrame:
+    """The rows that the table has, or has no more, by the last change of each user and workout."""
+    last = changes.groupBy("workout", "id").agg(F.max(F.struct("file", "pos", "row", "user_id", *VALUES)).alias("last"), F.collect_set("user_id").alias("users"))
+    rows = last.select("workout", "id", "last", F.explode("users").alias("user_id"))
+    present = F.col("user_id").eqNullSafe(F.col("last.user_id"))
+    return rows.select(present.alias("present"), "user_id", F.when(F.col("workout"), F.col("id")).alias("activity_id"), *[F.col(f"last.{v}") for v in VALUES])
 
 
 def source_changes(records: DataFrame, fields: list[tuple[str, str]], user: str, workout: bool) -> DataFrame:
     """A topic's changes: log position, the user they belong to (null after a delete) and their values."""
     log = change_log(records, fields).where(F.col("op").isin(*CHANGE_OPS))
     own = {name for name, _ in fields}
-    text = lambda name: F.col(f"after_{name}").cast("string") if name in own else F.lit(None).cast("string")
+    value = lambda name: (F.col(f"after_{name}") if name in own else F.lit(None)).cast(USER_ACTIVITY_SCHEMA[name].dataType)
     return log.select(
         F.lit(workout).alias("workout"), change_id(log).alias("id"), F.coalesce("source_file", F.lit("")).alias("file"),
         F.coalesce("source_pos", F.lit(-1)).cast("long").alias("pos"), F.coalesce("source_row", F.lit(-1)).cast("long").alias("row"),
-        F.when(F.col("op") != "d", text(user)).alias("user_id"), *[text(v).alias(v) for v in VALUES],
+        F.when(F.col("op") != "d", F.col(f"after_{user}")).alias("user_id"), *[value(v).alias(v) for v in VALUES],
     ).where("id IS NOT NULL")
 
 
@@ -81,10 +61,9 @@ def sync_user_activity(user_records: DataFrame, activity_records: DataFrame, pat
     """Keep the table at ``path`` equal to the join of the current workouts and users."""
     use_rocksdb_state(user_records.sparkSession)
     changes = source_changes(user_records, USER_FIELDS, "id", False).unionByName(source_changes(activity_records, ACTIVITY_FIELDS, "user_id", True))
-    corrections = changes.groupBy("workout", "id").applyInPandasWithState(correct, CORRECTIONS, LAST, "update", GroupStateTimeout.NoTimeout)
-    corrections = corrections.select("present", *[F.col(f.name).cast(f.dataType) for f in USER_ACTIVITY_SCHEMA])
+    corrected = corrections(changes).select("present", *USER_ACTIVITY_COLUMNS)
     writer = bucket_writer(path, USER_ACTIVITY_SCHEMA, ["user_id", "activity_id"], joined_rows)
-    return start(corrections.writeStream.outputMode("update").foreachBatch(writer), checkpoint, trigger)
+    return start(corrected.writeStream.outputMode("update").foreachBatch(writer), checkpoint, trigger)
 
 
 def read_synced(spark: SparkSession, path: str) -> DataFrame:

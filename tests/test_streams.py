@@ -378,11 +378,15 @@ def test_trends_take_back_what_an_earlier_version_counted(spark, split):
     assert rows == {("2026-03-05 08:00:00", "yoga", 1, 45), ("2026-03-05 07:00:00", None, 1, 0), ("None", "run", 1, 5)}
 
 
-def test_trends_count_every_workout_inside_spark(spark, capsys):
+@pytest.mark.parametrize("changed", [
+    lambda records: TR.count_anew(TR.workout_changes(records)),
+    lambda records: SY.corrections(SY.source_changes(records, ACTIVITY_FIELDS, "user_id", True)),
+], ids=["trends", "synced"])
+def test_every_workout_is_counted_inside_spark(spark, capsys, changed):
     feed = Feed(spark)
     feed.acts.add(envelope("c", "activity", pos=1, after=activity(1, 1, "run", 1, 30)))
     feed.push()
-    TR.count_anew(TR.workout_changes(feed.streams()[1])).explain()
+    changed(feed.streams()[1]).explain()
     plan = capsys.readouterr().out
     assert "StateStoreSave" in plan and "Python" not in plan and "Pandas" not in plan  # a Python call for each workout takes milliseconds
 
