@@ -42,9 +42,11 @@ def hot_keys(activities: DataFrame, key: str = "user_id", share: float | None =
     broadcast. Counting is a partially aggregated group-by.
     """
     share = share or 1 / int(activities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = activities.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-    total = activities.agg(F.count(F.lit(1)).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).where(F.col("rows") >= F.col("_total") * share).select(
+    counts = activities.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    total = counts.agg(F.sum("rows").alias("_total"))
+    # Nulls are left out after the join: so both sides are the same aggregation, and Spark reads the workouts once.
+    filled = F.when(F.col(key).isNotNull(), F.col("rows"))
+    return counts.crossJoin(F.broadcast(total)).where(filled >= F.col("_total") * share).select(
         F.col(key).alias("hot_key"), "rows", F.ceil(F.col("rows") / (F.col("_total") * share)).cast("bigint").alias("salts")
     )
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import changelog as L
 from changeflow.operators.enrich import hot_keys
-from changeflow.session import path_exists, work_dir
+from changeflow.session import file_names, path_exists, work_dir
 from changeflow.schemas import ACTIVITY_LOG_FIELDS, CITY_STATS_SCHEMA, USER_ACTIVITY_COLUMNS, USER_ACTIVITY_SCHEMA, USER_FIELDS, table_schema
 from changeflow.sinks.compaction import compact, read_compacted
 from changeflow.sinks.tables import own_batches, read_batches, read_declared, write_table
@@ -42,9 +42,14 @@ def topic_paths(data_dir: str) -> list[str]:
     return [tables.table_path(data_dir, name) for name in (tables.USER_MESSAGES, tables.ACTIVITY_MESSAGES)]
 
 
-def topic_streams(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> list[DataFrame]:
-    """The user and activity record streams of a data directory."""
-    return [message_stream(spark, path, max_files_per_trigger) for path in topic_paths(data_dir)]
+def topic_streams(spark: SparkSession, data_dir: str, micro_batches: int | None = None) -> list[DataFrame]:
+    """The user and activity record streams of a data directory, in at most so many micro-batches (default: one).
+
+    A micro-batch has a cost for every state partition. As partitions grow with the
+    landed records, the number of micro-batches must not.
+    """
+    files = lambda path: sum(not name.startswith(("_", ".")) for name in file_names(spark, path))
+    return [message_stream(spark, path, max(1, -(-files(path) // micro_batches)) if micro_batches else None) for path in topic_paths(data_dir)]
 
 
 def hot_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +117,7 @@ def compact_user_activity(spark: SparkSession, data_dir: str, upkeep_every: int
     """The user_activity table after its micro-batches were merged, during the stream and at its end."""
     work = work_dir(spark, "compact_user_activity")
     table = os.path.join(work, "user_activity")
-    users, acts = topic_streams(spark, data_dir, max_files_per_trigger=1)
+    users, acts = topic_streams(spark, data_dir, micro_batches=8)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         EN.table_writer(table, os.path.join(work, "quarantine"))(batch, batch_id)
@@ -129,7 +134,7 @@ def compact_user_activity(spark: SparkSession, data_dir: str, upkeep_every: int
 def enrich_changes_to_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row the console job printed, read back in full."""
     work = work_dir(spark, "enrich_changes_to_console")
-    users, acts = topic_streams(spark, data_dir, max_files_per_trigger=4)
+    users, acts = topic_streams(spark, data_dir, micro_batches=4)
     capture = os.path.join(work, "printed")
     _await(EN.to_console(users, acts, os.path.join(work, "checkpoint"), DRAIN, capture, hot_users(spark, data_dir)))
     return read_batches(spark, capture, USER_ACTIVITY_SCHEMA).select(*USER_ACTIVITY_COLUMNS)

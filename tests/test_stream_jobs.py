@@ -60,6 +60,15 @@ def test_tables_of_many_files_stream_whole(spark, data, name, tmp_path):
     assert_same(getattr(jobs, name)(spark, str(tmp_path)), con, dict(CASES)[name])
 
 
+def test_micro_batches_do_not_grow_with_the_files(spark, tmp_path):
+    for table in ("user_messages", "activity_messages"):
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{table}.parquet").repartition(20).write.parquet(str(tmp_path / f"{table}.parquet"))
+    for stream in jobs.topic_streams(spark, str(tmp_path), micro_batches=4):
+        query = stream.writeStream.format("noop").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert len(query.recentProgress) == 4 and sum(p.numInputRows for p in query.recentProgress) > 0
+
+
 def test_empty_topics(spark, tmp_path):
     for table in ("user_messages", "activity_messages", "user_export", "activity_export"):
         spark.read.parquet(f"{sf_dir('sf0.001')}/{table}.parquet").limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
